@@ -17,7 +17,6 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.similarity import ONE_WAY_RULE, NeighborRule
 from starcast.session import side_by_side
 from starcast.sources import delimited
-from starcast.sources.workspace import materialize
 
 
 class Case(IntEnum):
@@ -62,9 +61,8 @@ def predict_files(
     predictor = Case(case)
     rejects_path = rejects_path or _beside(output_path)
     ratings, requests = _read_inputs(spark, training_path, request_path, rejects_path)
-    predictions = materialize(predict_case(predictor, ratings, requests, rule))
-    delimited.append_predictions(predictions, output_path, f"{rejects_path}/predictions")
-    return predictions
+    predictions = predict_case(predictor, ratings, requests, rule)
+    return delimited.append_predictions(predictions, output_path, f"{rejects_path}/predictions")
 
 
 def evaluate_files(
@@ -90,7 +88,7 @@ def compare_cases(
 
     def run(case: Case) -> tuple[str, DataFrame]:
         name = case.name.lower()
-        predictions = materialize(predict_case(case, ratings, requests))
+        predictions = predict_case(case, ratings, requests)
         delimited.append_predictions(predictions, f"{output_path}/{name}", f"{rejects_path}/{name}")
         return f"rmse_{name}", delimited.read_predictions(spark, f"{output_path}/{name}")
 

@@ -10,7 +10,7 @@ from starcast.functions.correlation import as_weight, pearson
 from starcast.functions.values import billionths
 from starcast.operators.indexing import decode_column
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.ordering import best_first, top_k
+from starcast.operators.ordering import MAX_TOP_K, best_first, top_k
 from starcast.operators.overlap import MIN_OVERLAP, pair_moments
 
 SYMMETRIC = "symmetric"
@@ -37,6 +37,8 @@ class NeighborRule:
     full_trust_at: int | None = None
 
     def __post_init__(self) -> None:
+        if not 1 <= self.k <= MAX_TOP_K:
+            raise ValueError(f"k must be between 1 and {MAX_TOP_K}, not {self.k}.")
         if self.direction not in DIRECTIONS:
             raise ValueError(f"direction must be one of {DIRECTIONS}, not {self.direction!r}.")
         if self.full_trust_at is not None and self.full_trust_at < 1:

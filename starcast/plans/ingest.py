@@ -12,7 +12,7 @@ from starcast.operators.validation import split_by_status, with_status
 from starcast.plans import inputs, sql
 from starcast.sources import delimited
 from starcast.sources.tables import read_checked_table, read_table
-from starcast.sources.workspace import fresh_path, materialize, write_table
+from starcast.sources.workspace import fresh_path, write_table
 
 
 def typed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def predictions_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = attach(
         inputs.requests(spark, data_dir), id_means(inputs.ratings(spark, data_dir)), "mean"
     )
-    predictions = materialize(requests.select(*PAIR, mean_prediction().alias("prediction")))
+    predictions = requests.select(*PAIR, mean_prediction().alias("prediction"))
     folder = fresh_path(spark, "mean-predictions")
     delimited.append_predictions(predictions, f"{folder}/output", f"{folder}/rejects")
     return delimited.read_predictions(spark, f"{folder}/output")

@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from starcast.axes import PAIR
 from starcast.functions.values import parse_decimal
 from starcast.sources.text import append_with_header, read_lines, read_text
+from starcast.sources.workspace import materialize
 
 # The header of prediction output. Only the header has spaces after its commas.
 PREDICTION_HEADER = "user_id, business_id, prediction"
@@ -89,19 +90,22 @@ def scan(spark: SparkSession, path: str, layout: Layout, rejects_path: str) -> D
     return good_lines(parsed)
 
 
-def append_predictions(predictions: DataFrame, path: str, rejects_path: str) -> None:
+def append_predictions(predictions: DataFrame, path: str, rejects_path: str) -> DataFrame:
     """Add predictions to an output folder, unquoted and unrounded. Earlier files stay as they are.
 
     The format cannot hold an id with a comma or a line break. Such rows are appended to the
-    Parquet table at `rejects_path` instead. The predictions are read twice, so pass a stored table
-    if they are costly to compute.
+    Parquet table at `rejects_path` instead. Returns the rows that were written, with all their
+    columns.
     """
-    rows = predictions.select(*SCORES.schema.names)
+    rows = materialize(predictions)
     unwritable = F.concat_ws("", *PAIR).rlike(r"[,\r\n]")
-    rejects = rows.where(unwritable).withColumn("reason", F.lit("separator_in_id"))
-    rejects.write.parquet(rejects_path, "append")
+    rejects = rows.where(unwritable).select(*SCORES.schema.names)
+    rejects.withColumn("reason", F.lit("separator_in_id")).write.parquet(rejects_path, "append")
+
+    written = rows.where(~unwritable)
     line = F.concat_ws(",", *PAIR, F.col("prediction").cast("string"))
-    append_with_header(rows.where(~unwritable), line, PREDICTION_HEADER, path)
+    append_with_header(written, line, PREDICTION_HEADER, path)
+    return written
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.sources.workspace import materialize
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 ROW_COUNTER_BITS = 33
@@ -67,7 +67,11 @@ def export_lines(lines: DataFrame, path: str) -> str:
 
 
 def append_with_header(rows: DataFrame, line: Column, header: str, path: str) -> None:
-    """Add one line per row to a folder of text files, each of which starts with `header`."""
+    """Add one line per row to a folder of text files, each of which starts with `header`.
+
+    The rows must come from files. Spark would work out the lines of an in-memory table ahead of
+    time, before it is cut into partitions.
+    """
     _write(rows.select(F.concat_ws("\n", F.when(_starts_file(), header), line)), path, "append")
 
 

@@ -36,7 +36,8 @@ def _evaluate(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _compare(spark: SparkSession, options: Namespace) -> dict:
-    return compare_cases(spark, options.training, options.validation, options.output).first().asDict()
+    errors = compare_cases(spark, options.training, options.validation, options.output)
+    return errors.first().asDict()
 
 
 def _parser() -> ArgumentParser:

@@ -13,10 +13,11 @@ def dot(left: str, right: str, length: int) -> Column:
     return F.expr(" + ".join(f"`{left}`[{i}] * `{right}`[{i}]" for i in range(length)))
 
 
-def unit(vector: str) -> Column:
-    """The vector scaled to length 1. A vector of zeros stays as it is."""
+def length(vector: str) -> Column:
+    """The Euclidean length of an array column."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x))
 
-    def scale(squares: Column) -> Column:
-        return F.transform(vector, lambda x: F.when(squares > 0, x / F.sqrt(squares)).otherwise(0.0))
 
-    return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x, scale)
+def unit(vector: str) -> Column:
+    """The vector scaled to length 1. A vector of zeros stays as it is."""
+    return F.transform(vector, lambda x: F.coalesce(F.try_divide(x, length(vector)), F.lit(0.0)))

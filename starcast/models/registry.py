@@ -15,13 +15,13 @@ _KINDS = {kind.__name__: kind for kind in (FactorModel, NeighborModel)}
 
 
 class ModelRegistry:
-    """Hands models from a training job to scoring jobs. A model is current only once it is whole."""
+    """Hands models from a training job to scoring jobs. Only a whole model becomes current."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.store = TableStore(spark, path, keys={})
 
     def publish(self, model: Model, events: int = 0) -> None:
-        """Save a model and make it current. `events` counts the feed events that it learned from."""
+        """Save a model and make it current. `events` counts the feed events behind it."""
         folder = f"models/{uuid4().hex}"
         model.save(f"{self.store.path}/{folder}")
         self.store.commit({}, folder=folder, kind=type(model).__name__, events=events)

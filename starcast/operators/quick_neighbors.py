@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.axes import Axis, one_axis
+from starcast.axes import Axis
 from starcast.functions.correlation import moment_sums
 from starcast.operators.joins import lookup
 from starcast.operators.matrix import RatingMatrix
@@ -20,7 +20,7 @@ from starcast.operators.similarity import NeighborRule, nearest_neighbors, pair_
 from starcast.sources.workspace import materialize
 
 # An id's preferences are drawn from this many of its most popular ratings.
-POPULAR_RATINGS = 4
+POPULAR_RATINGS = 8
 
 
 def near_best_neighbors(
@@ -28,13 +28,18 @@ def near_best_neighbors(
 ) -> DataFrame:
     """`(a, b, n, weight, rank)` with true weights, each at most `tolerance` below the best."""
     rule = NeighborRule(k=k)
-    guesses = materialize(nearest_neighbors(_verify(_likely_pairs(matrix, axis, k), matrix, axis), rule))
+    verified = _verify(_likely_pairs(matrix, axis, k), matrix, axis)
+    guesses = materialize(nearest_neighbors(verified, rule))
     settled = guesses.where((F.col("rank") == k) & (F.col("weight") > 1 - tolerance)).select("a")
 
-    everyone = one_axis(matrix.index, axis, "idx").toDF("a")
-    unsettled = everyone.join(settled, "a", "left_anti").toDF("idx")
+    # An id whose stars are all equal correlates with nobody, and needs no search either.
+    ranges = matrix.cells.groupBy(F.col(axis.idx).alias("a"))
+    varied = ranges.agg((F.min("stars") < F.max("stars")).alias("varies")).where("varies")
+    unsettled = varied.join(settled, "a", "left_anti").select(F.col("a").alias("idx"))
     exact = nearest_neighbors(pair_weights(matrix, axis, focus=unsettled), rule)
-    return guesses.join(settled, "a", "left_semi").unionByName(exact.join(settled, "a", "left_anti"))
+
+    kept_guesses = guesses.join(settled, "a", "left_semi")
+    return kept_guesses.unionByName(exact.join(settled, "a", "left_anti"))
 
 
 def _likely_pairs(matrix: RatingMatrix, axis: Axis, k: int) -> DataFrame:
@@ -46,7 +51,7 @@ def _likely_pairs(matrix: RatingMatrix, axis: Axis, k: int) -> DataFrame:
     other = axis.other
     popular = top_k(matrix.cells, [axis.idx], [F.desc(other.n), F.asc(other.idx)], POPULAR_RATINGS)
     by_stars = F.sort_array(F.collect_list(F.struct("stars", other.idx)))
-    holders = popular.groupBy(axis.idx, axis.n).agg(by_stars.alias("rated"))
+    holders = materialize(popular.groupBy(axis.idx, axis.n).agg(by_stars.alias("rated")))
 
     comparisons = [
         F.struct(F.get("rated", i).alias("worse"), F.get("rated", j).alias("better"))

@@ -38,7 +38,8 @@ def hot_keys(ratings: DataFrame, share: float = 0.001) -> DataFrame:
 
 def rater_sketches(ratings: DataFrame) -> DataFrame:
     """`(business_id, sketch)`: a HyperLogLog of each business's raters."""
-    return ratings.groupBy(ITEM.id).agg(F.hll_sketch_agg(USER.id, RATER_SKETCH_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg(USER.id, RATER_SKETCH_BITS)
+    return ratings.groupBy(ITEM.id).agg(sketch.alias("sketch"))
 
 
 def merge_rater_sketches(sketches: DataFrame) -> DataFrame:

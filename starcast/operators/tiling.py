@@ -1,6 +1,6 @@
 """Cut the work of a many-to-many match into tiles of bounded size.
 
-Adaptive execution judges a join by the bytes it reads. That misses a key with a modest number of
+Adaptive execution sizes a join by the bytes it reads. That misses a key with a modest number of
 rows on both sides, whose product is huge. Here such a key becomes a grid: each left row picks one
 row of the grid and each right row one column, so any two of them share exactly one tile.
 """

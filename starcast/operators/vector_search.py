@@ -1,58 +1,31 @@
 """Exact top-k search by dot product or cosine, without comparing every query with every point.
 
-Points are grouped into cells, and a small summary of the cells gives an upper bound on the score
-that a query can reach in each. A query first searches its most promising cells. The k-th best
-score found there is a floor, and a second pass visits just the cells whose bound reaches it.
-Spark routes the queries to the cells, and NumPy scores one bounded tile at a time.
-
-The functions that run in tasks are closures over NumPy arrays, so executors need not have this
-package installed.
+A query first visits the most promising cell of a `VectorIndex`. The k-th best score found there is
+its *floor*, and a second pass visits just the cells whose ceiling reaches that floor. Spark routes
+the queries to the cells, and NumPy scores one bounded tile at a time.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.vectors import unit
 from starcast.operators.joins import lookup, spread
-from starcast.operators.ordering import number_rows, top_k
+from starcast.operators.ordering import top_k
 from starcast.operators.tiling import TILE, cut_into_tiles
+from starcast.operators.vector_index import VectorIndex
 from starcast.sources.workspace import materialize
 
 SCORES = "query string, point string, score double"
 
-FIRST_CELLS = 2
+# Queries and points per side of a tile, whose scores then take about 32 MB.
 TILE_SIDE = 2048
 
-# Bounds are widened by this share, so that rounding cannot rule out a cell.
-BOUND_SLACK = 1e-9
-
-# The most numbers in one matrix of queries by cells.
-BOUNDS_PER_STEP = 2**22
-
-# Dot products: the points in the first shell, and the angles at which shells are measured.
-FIRST_SHELL = 128
-ANGLES = np.linspace(0.0, math.pi, 33)
-
-# Cosines: the most pivots, which every task receives.
-MAX_PIVOTS = 2**16
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """Points `(point, vector, cell)`, and a function from queries to their bound in every cell."""
-
-    points: DataFrame
-    count: int
-    bounds: Callable[[np.ndarray], np.ndarray]
-
 
 def top_dot_products(
     queries: DataFrame, points: DataFrame, k: int, excluded: DataFrame | None = None
@@ -60,11 +33,11 @@ def top_dot_products(
     """`(query, point, score, rank)` for each query's `k` points of highest dot product.
 
     The inputs are `(query, vector)` and `(point, vector)` with string ids, and optionally the
-    distinct `(query, point)` pairs that must not be returned. Ties go to the lower point.
+    `(query, point)` pairs that must not be returned. Ties go to the lower point.
     """
-    if queries.isEmpty() or points.isEmpty():
-        return _no_results(queries)
-    return _search(queries, _shells(points, queries), k, excluded)
+    if points.isEmpty():
+        return _no_results(points)
+    return _search(queries, VectorIndex.by_length_and_direction(points), k, excluded)
 
 
 def nearest_by_cosine(points: DataFrame, k: int) -> DataFrame:
@@ -78,131 +51,50 @@ def nearest_by_cosine(points: DataFrame, k: int) -> DataFrame:
     directions = points.select("point", unit("vector").alias("vector"))
     lowest = materialize(top_k(directions, ["vector"], [F.asc("point")], k + 1))
     queries = lowest.where(F.col("rank") == 1).select(F.col("point").alias("query"), "vector")
-    found = _search(queries, _voronoi_cells(lowest.drop("rank")), k + 1, None)
+    found = _search(queries, VectorIndex.by_direction(lowest), k + 1, None)
 
     copies = lookup(directions.toDF("copy", "vector"), queries, ["vector"]).select("copy", "query")
     others = lookup(copies, found, ["query"]).where(F.col("copy") != F.col("point"))
     return _best(others.select(F.col("copy").alias("query"), "point", "score"), k)
 
 
-def _shells(points: DataFrame, queries: DataFrame) -> _Cells:
-    """Shells of doubling size, from the most to the least promising point for a typical query.
-
-    Rating factors of users point in much the same direction. So split each vector into its part
-    *along* the mean query and the length of its part *across*. By Cauchy-Schwarz, the dot product
-    of these two-dimensional shadows bounds the real one (compare Li et al., 2017).
-    """
-    centre = _mean_vector(points)
-    heading = _mean_vector(queries)
-    heading /= np.linalg.norm(heading) or 1.0
-
-    def shadow(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        along = vectors @ heading
-        return along, np.linalg.norm(vectors - np.outer(along, heading), axis=1)
-
-    def with_shadow(rows: DataFrame, origin: np.ndarray) -> DataFrame:
-        @F.pandas_udf("along double, across double")
-        def cast(vectors: pd.Series) -> pd.DataFrame:
-            return pd.DataFrame(dict(zip(("along", "across"), shadow(np.stack(vectors) - origin))))
-
-        return rows.withColumn("shadow", cast("vector")).select(*rows.columns, "shadow.*")
-
-    def reach(angle: float) -> Column:
-        return F.col("along") * math.cos(angle) + F.col("across") * math.sin(angle)
-
-    typical = with_shadow(queries, 0 * centre).agg(F.avg(F.atan2("across", "along"))).first()[0]
-    ranked = number_rows(
-        with_shadow(points, centre).withColumn("lag", -reach(typical)), "lag", "place"
-    )
-    placed = ranked.withColumn("cell", F.floor(F.log2(F.col("place") / FIRST_SHELL + 1)))
-    outlines = placed.groupBy("cell").agg(F.array(*[F.max(reach(angle)) for angle in ANGLES]))
-    outline = np.array([reaches for _, reaches in sorted(outlines.collect())]).T
-
-    def bounds(vectors: np.ndarray) -> np.ndarray:
-        along, across = shadow(vectors)
-        angle = np.arctan2(across, along)[:, None]
-        # A direction is a positive mix of the two measured ones around it, and so is its bound.
-        low = np.minimum(angle[:, 0] // ANGLES[1], len(ANGLES) - 2).astype(int)
-        past = angle - ANGLES[low, None]
-        mixed = outline[low] * np.sin(ANGLES[1] - past) + outline[low + 1] * np.sin(past)
-        length = np.hypot(along, across)[:, None]
-        return (vectors @ centre)[:, None] + length * mixed / math.sin(ANGLES[1])
-
-    return _Cells(placed.select("point", "vector", "cell"), outline.shape[1], bounds)
-
-
-def _voronoi_cells(points: DataFrame) -> _Cells:
-    """One cell around each of about sqrt(n) pivots, for vectors of length at most 1.
-
-    A point of another cell is no nearer than the plane between that pivot and the query's own.
-    """
-    wanted = min(MAX_PIVOTS, math.isqrt(points.count()))
-    chosen = points.orderBy(F.xxhash64("point"), "point").limit(wanted).collect()
-    pivots = np.array([row.vector for row in chosen])
-    step = max(1, BOUNDS_PER_STEP // len(pivots))
+def _search(
+    queries: DataFrame, index: VectorIndex, k: int, excluded: DataFrame | None
+) -> DataFrame:
+    ceilings = index.ceilings()
 
     @F.pandas_udf("long")
-    def nearest_pivot(vectors: pd.Series) -> pd.Series:
-        parts = np.split(np.stack(vectors), range(step, len(vectors), step))
-        return pd.Series(np.concatenate([(part @ pivots.T).argmax(axis=1) for part in parts]))
-
-    def bounds(vectors: np.ndarray) -> np.ndarray:
-        scores = vectors @ pivots.T
-        own = pivots[scores.argmax(axis=1)]
-        apart = np.sqrt(np.maximum(2 - 2 * own @ pivots.T, 0) + 1e-12)
-        to_plane = (scores.max(axis=1, keepdims=True) - scores) / apart
-        return 1 - to_plane**2 / 2
-
-    placed = materialize(points.withColumn("cell", nearest_pivot("vector")))
-    return _Cells(placed, len(pivots), bounds)
-
-
-def _search(queries: DataFrame, cells: _Cells, k: int, excluded: DataFrame | None) -> DataFrame:
-    bounds = cells.bounds
-    step = max(1, BOUNDS_PER_STEP // cells.count)
-
-    def in_steps(values: pd.Series) -> list[np.ndarray]:
-        return np.split(np.stack(values), range(step, len(values), step))
-
-    @F.pandas_udf("array<long>")
     def most_promising(vectors: pd.Series) -> pd.Series:
-        leaders = [np.argsort(-bounds(part))[:, :FIRST_CELLS] for part in in_steps(vectors)]
-        return pd.Series(list(np.concatenate(leaders)))
+        return pd.Series(map(np.nanargmax, ceilings(vectors)))
 
     @F.pandas_udf("array<long>")
     def within_reach(vectors: pd.Series, floors: pd.Series) -> pd.Series:
-        reachable = []
-        for part, floor in zip(in_steps(vectors), in_steps(floors)):
-            best = bounds(part)
-            slack = BOUND_SLACK * (1 + np.abs(best))
-            reachable.extend(map(np.flatnonzero, best + slack >= floor[:, None]))
-        return pd.Series(reachable, dtype=object)
-
-    def visit(routed: DataFrame) -> DataFrame:
-        visits = routed.select("query", "vector", F.explode("cells").alias("cell"))
-        return _score(visits, cells.points, k, excluded)
-
-    first_route = materialize(queries.withColumn("cells", most_promising("vector")))
-    found = materialize(_best(visit(first_route), k))
-
-    floor = F.coalesce("score", F.lit(-math.inf))
-    second_route = materialize(
-        first_route.join(found.where(F.col("rank") == k), "query", "left").select(
-            "query", "vector", F.array_except(within_reach("vector", floor), "cells").alias("cells")
-        )
+        reaches = (ceiling >= floor for ceiling, floor in zip(ceilings(vectors), floors))
+        return pd.Series(map(np.flatnonzero, reaches), dtype=object)
+
+    def visit(routes: DataFrame) -> DataFrame:
+        visits = routes.select("query", "vector", "floor", F.explode("cells").alias("cell"))
+        return _score(visits, index.points, k, excluded)
+
+    first_routes = materialize(
+        queries.withColumns({"floor": F.lit(-math.inf), "cells": F.array(most_promising("vector"))})
+    )
+    found = materialize(_best(visit(first_routes), k))
+
+    kth_scores = found.where(F.col("rank") == k).select("query", "score")
+    second_routes = materialize(
+        first_routes.join(kth_scores, "query", "left")
+        .withColumn("floor", F.coalesce("score", "floor"))
+        .withColumn("cells", F.array_except(within_reach("vector", "floor"), "cells"))
     )
-    return _best(found.drop("rank").unionByName(visit(second_route)), k)
+    return _best(found.drop("rank").unionByName(visit(second_routes)), k)
 
 
 def _score(visits: DataFrame, points: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
-    """`(query, point, score)` for at least the `k` best points of each cell that a query visits."""
+    """`(query, point, score)`: per visited tile, a query's `k` best points that reach its floor."""
     asking, offered = cut_into_tiles(visits, points, ["cell"], ("query", "point"), TILE_SIDE)
     if excluded is not None:
-        places = offered.where(F.col("tile_row") == 0).select("point", "cell", "tile_column")
-        part_of_tile = ["query", "cell", "tile_column"]
-        skips = lookup(excluded, places, ["point"]).groupBy(*part_of_tile)
-        skips = skips.agg(F.collect_list("point").alias("skip"))
-        asking = lookup(asking, skips, part_of_tile, "left")
+        asking = _with_points_to_skip(asking, offered, excluded)
 
     def score_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         candidates = candidates.sort_by("point")
@@ -218,33 +110,34 @@ def _score(visits: DataFrame, points: DataFrame, k: int, excluded: DataFrame | N
                 skip = queries["skip"].combine_chunks()
                 skipped = pc.index_in(skip.flatten(), candidates["point"].combine_chunks())
                 scores[skip.value_parent_indices().to_numpy(), skipped.to_numpy()] = -np.inf
+
             last = min(k, len(candidates))
-            kth = np.partition(scores, -last, axis=1)[:, -last, None]
-            rows, columns = np.nonzero((scores >= kth) & (scores > -np.inf))
+            kth = np.partition(scores, -last, axis=1)[:, -last]
+            floors = np.maximum(kth, queries["floor"].to_numpy())
+            rows, columns = np.nonzero((scores >= floors[:, None]) & (scores > -np.inf))
+            # Ties with the k-th score can leave a query more than k points. Keep the lowest.
             order = np.lexsort((columns, -scores[rows, columns], rows))
             kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
             rows, columns = rows[kept], columns[kept]
-        return pa.table(
-            {
-                "query": queries["query"].take(rows),
-                "point": candidates["point"].take(columns),
-                "score": scores[rows, columns],
-            }
-        )
+        found = [queries["query"].take(rows), candidates["point"].take(columns)]
+        return pa.table([*found, scores[rows, columns]], ["query", "point", "score"])
 
     tile = ["cell", *TILE]
     tiles = spread(asking, *tile).groupBy(*tile).cogroup(spread(offered, *tile).groupBy(*tile))
     return tiles.applyInArrow(score_tile, SCORES)
 
 
-def _best(scores: DataFrame, k: int) -> DataFrame:
-    return top_k(scores, ["query"], [F.desc("score"), F.asc("point")], k)
+def _with_points_to_skip(asking: DataFrame, offered: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Add `skip`, a query's excluded points in one tile, so the list is no longer than a side."""
+    places = offered.where(F.col("tile_row") == 0).select("point", "cell", "tile_column")
+    query_in_tile = ["query", "cell", "tile_column"]
+    skips = lookup(excluded, places, ["point"]).groupBy(*query_in_tile)
+    return lookup(asking, skips.agg(F.collect_set("point").alias("skip")), query_in_tile, "left")
 
 
-def _mean_vector(rows: DataFrame) -> np.ndarray:
-    means = rows.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col")).collect()
-    return np.array([mean for _, mean in sorted(means)])
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    return top_k(scores, ["query"], [F.desc("score"), F.asc("point")], k)
 
 
-def _no_results(rows: DataFrame) -> DataFrame:
-    return rows.sparkSession.createDataFrame([], f"{SCORES}, rank int")
+def _no_results(points: DataFrame) -> DataFrame:
+    return points.sparkSession.createDataFrame([], f"{SCORES}, rank int")

@@ -32,7 +32,8 @@ def als_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every request by its factors' dot product, or from means if an id is unseen."""
-    return FactorModel.fit(inputs.ratings(spark, data_dir)).predict(inputs.requests(spark, data_dir))
+    model = FactorModel.fit(inputs.ratings(spark, data_dir))
+    return model.predict(inputs.requests(spark, data_dir))
 
 
 def als_recommend_top_n(spark: SparkSession, data_dir: str) -> DataFrame:

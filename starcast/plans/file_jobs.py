@@ -1,5 +1,7 @@
 """The jobs of `starcast.jobs`, run on the tables of raw lines written out as text files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.axes import ITEM, USER
@@ -68,5 +70,5 @@ def _run_cases(spark: SparkSession, data_dir: str, *cases: Case) -> DataFrame:
 def _files(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
     """The paths of the tables as text files, followed by an unused path for output."""
     folder = fresh_path(spark, "file-job")
-    paths = side_by_side(spark, lambda name: inputs.text_files(spark, data_dir, name, folder), tables)
-    return [*paths, f"{folder}/output"]
+    export = partial(inputs.text_files, spark, data_dir, folder=folder)
+    return [*side_by_side(spark, export, tables), f"{folder}/output"]

@@ -30,9 +30,10 @@ def on_both_axes(
     query: Callable[[RatingMatrix, Axis], DataFrame],
     label: str = "axis",
 ) -> DataFrame:
-    """The results of a query for users and for businesses, from one matrix, told apart by `label`."""
+    """A query's results for users and for businesses, from one matrix, told apart by `label`."""
     shared = matrix(spark, data_dir)
-    return union_all(side_by_side(spark, lambda axis: labelled(query(shared, axis), axis, label), AXES))
+    results = side_by_side(spark, lambda axis: labelled(query(shared, axis), axis, label), AXES)
+    return union_all(results)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ FROM {sql.best(scored, 10, group="user_id", score="prediction", tie="business_id
 def cold_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests whose user or business training has not seen."""
     requests = inputs.requests(spark, data_dir)
-    return select_cold(requests, id_means(inputs.ratings(spark, data_dir))).select(*requests.columns)
+    means = id_means(inputs.ratings(spark, data_dir))
+    return select_cold(requests, means).select(*requests.columns)
 
 
 COLD_REQUESTS_SQL = f"""{sql.TABLES}

@@ -97,7 +97,7 @@ CAPPED_USER_PEARSON_SQL = f"""{sql.TABLES},
 latest AS (
     SELECT * FROM cells
     QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY seq DESC) <= {LATEST_RATERS})
-SELECT a AS user_a, b AS user_b, n, weight FROM {sql.weights(USER, "latest")}"""
+SELECT a AS user_a, b AS user_b, n, weight FROM {sql.pearson(USER, "latest")}"""
 
 
 def nonzero_similarities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ over the raw lines. The functions return subqueries on those names.
 
 from collections.abc import Callable, Iterable
 
-from starcast.axes import AXES, Axis
+from starcast.axes import AXES, ITEM, USER, Axis
 
 HAS_IDS = "user_id <> '' AND business_id <> ''"
 IS_RATING = f"{HAS_IDS} AND isfinite(stars)"
@@ -35,12 +35,30 @@ def fields(table: str, value: str) -> str:
         FROM {table}))"""
 
 
-_DERIVED = """
+def co_ratings(axis: Axis, cells: str = "cells") -> str:
+    """Every two ids `a < b` with each key that they share, and their stars `x` and `y`."""
+    return f"""(
+    SELECT l.{axis.id} AS a, r.{axis.id} AS b, {axis.other.id}, l.stars AS x, r.stars AS y
+    FROM {cells} l JOIN {cells} r USING ({axis.other.id}) WHERE l.{axis.id} < r.{axis.id})"""
+
+
+def pearson(axis: Axis, cells: str = "cells") -> str:
+    """`(a, b, n, weight)` for the pairs that share two keys or more."""
+    return f"""(
+    SELECT a, b, count(*) AS n,
+        CASE WHEN min(x) < max(x) AND min(y) < max(y) AND round(corr(x, y), 9) <> 0
+            THEN corr(x, y) ELSE 0 END AS weight
+    FROM {co_ratings(axis, cells)} GROUP BY a, b HAVING count(*) >= 2)"""
+
+
+_DERIVED = f"""
 cells AS (
     SELECT user_id, business_id, max(seq) AS seq, arg_max(stars, seq) AS stars
     FROM train GROUP BY ALL),
 user_means AS (SELECT user_id, avg(stars) AS user_mean FROM train GROUP BY ALL),
-item_means AS (SELECT business_id, avg(stars) AS item_mean FROM train GROUP BY ALL)"""
+item_means AS (SELECT business_id, avg(stars) AS item_mean FROM train GROUP BY ALL),
+user_weights AS {pearson(USER)},
+item_weights AS {pearson(ITEM)}"""
 
 TABLES = f"""WITH RECURSIVE
 train AS (SELECT seq, user_id, business_id, stars FROM ratings WHERE {IS_RATING}),
@@ -90,26 +108,16 @@ def index(axis: Axis) -> str:
     FROM {axis.name}_means)"""
 
 
-def co_ratings(axis: Axis, cells: str = "cells") -> str:
-    """Every two ids `a < b` with each key that they share, and their stars `x` and `y`."""
-    return f"""(
-    SELECT l.{axis.id} AS a, r.{axis.id} AS b, {axis.other.id}, l.stars AS x, r.stars AS y
-    FROM {cells} l JOIN {cells} r USING ({axis.other.id}) WHERE l.{axis.id} < r.{axis.id})"""
-
-
-def weights(axis: Axis, cells: str = "cells") -> str:
-    """`(a, b, n, weight)` for the pairs that share two keys or more."""
-    return f"""(
-    SELECT a, b, count(*) AS n,
-        CASE WHEN min(x) < max(x) AND min(y) < max(y) AND round(corr(x, y), 9) <> 0
-            THEN corr(x, y) ELSE 0 END AS weight
-    FROM {co_ratings(axis, cells)} GROUP BY a, b HAVING count(*) >= 2)"""
+def weights(axis: Axis) -> str:
+    """The name under which the `WITH` clause computes `pearson` once for an axis."""
+    return f"{axis.name}_weights"
 
 
 def edges(pairs: str, condition: str = "true") -> str:
     """Both directions of the pairs of non-zero weight, as far as they meet the condition."""
     return f"""(
-    SELECT * FROM (SELECT unnest([p.a, p.b]) AS a, unnest([p.b, p.a]) AS b, n, weight FROM {pairs} p)
+    SELECT * FROM (
+        SELECT unnest([p.a, p.b]) AS a, unnest([p.b, p.a]) AS b, n, weight FROM {pairs} p)
     WHERE round(weight, 9) <> 0 AND {condition})"""
 
 

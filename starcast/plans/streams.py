@@ -86,7 +86,9 @@ WHERE requested_at IS NOT NULL GROUP BY ALL"""
 
 def stream_score_item_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the request stream with an item-based model that is fitted and saved beforehand."""
-    scored = _score(spark, data_dir, lambda: NeighborModel.fit(inputs.matrix(spark, data_dir), ITEM))
+    scored = _score(
+        spark, data_dir, lambda: NeighborModel.fit(inputs.matrix(spark, data_dir), ITEM)
+    )
     return scored.select("request_id", *PAIR, "prediction", "source")
 
 

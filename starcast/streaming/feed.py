@@ -82,7 +82,8 @@ def match_feedback(
     asked = usable_requests(requests).where(F.isnotnull("requested_at"))
     asked = asked.select("request_id", *PAIR, "requested_at", period(asked_at).alias("period"))
     rated = first_deliveries(usable_ratings(feed).where(F.isnotnull("rated_at")))
-    rated = rated.withColumn("period", F.explode(F.array(period(rated_at), period(rated_at) - span)))
+    this_and_previous = F.array(period(rated_at), period(rated_at) - span)
+    rated = rated.withColumn("period", F.explode(this_and_previous))
 
     delay = rated_at - asked_at
     matches = asked.join(rated, [*PAIR, "period"]).where(delay.between(0, span))

@@ -12,8 +12,9 @@ MIDNIGHT = datetime(2025, 2, 1, tzinfo=UTC)
 WEEK = timedelta(days=7)
 TICK = timedelta(microseconds=1)
 
-# The last two sort one way as UTF-8 bytes and the other way as UTF-16 code units.
-ODD_IDS = ["user_id", " ", "#x", '"q"', "a\\", "x10", "x2", "X2", "y" * 1500, "\uff5a", "\U0001f35c"]
+# These two sort one way as UTF-8 bytes and the other way as UTF-16 code units.
+WIDE_IDS = ["\uff5a", "\U0001f35c"]
+ODD_IDS = ["user_id", " ", "#x", '"q"', "a\\", "x10", "x2", "X2", "y" * 1500, *WIDE_IDS]
 
 BAD_ROWS = [
     (None, "b", 3.0),

@@ -36,7 +36,9 @@ def random_triples(seed, users, businesses, size):
         return f"{prefix}{int(ids * chance.random() ** 2)}"
 
     stars = [1.0, 2.0, 2.5, 3.0, 4.0, 5.0]
-    return [(skewed("u", users), skewed("b", businesses), chance.choice(stars)) for _ in range(size)]
+    return [
+        (skewed("u", users), skewed("b", businesses), chance.choice(stars)) for _ in range(size)
+    ]
 
 
 def run_sql(data_dir, statement):

@@ -74,13 +74,15 @@ def test_warm_requests_get_dot_products_and_cold_ones_their_fallback(spark, data
 
     assert (cold.fallback == cold.prediction).all()
     _, fallbacks = run_sql(data_dir, neighbors.COLD_START_FALLBACK_SQL)
-    assert_same_rows(cold[["user_id", "business_id", "prediction", "source"]].itertuples(), fallbacks)
+    columns = ["user_id", "business_id", "prediction", "source"]
+    assert_same_rows(cold[columns].itertuples(), fallbacks)
 
 
 def test_predictions_beat_the_overall_mean_on_held_out_requests(spark, sample_dir):
     ratings = inputs.ratings(spark, sample_dir)
     rows = FactorModel.fit(ratings).score(inputs.truth(spark, sample_dir)).toPandas()
-    assert rmse(rows.stars, rows.prediction) < 0.95 * rmse(rows.stars, ratings.toPandas().stars.mean())
+    overall_mean = ratings.toPandas().stars.mean()
+    assert rmse(rows.stars, rows.prediction) < 0.95 * rmse(rows.stars, overall_mean)
 
 
 def test_new_users_get_the_best_vectors_for_the_trained_businesses(spark, data_dir):
@@ -95,8 +97,10 @@ def test_new_users_get_the_best_vectors_for_the_trained_businesses(spark, data_d
 def test_folding_in_only_adds_and_only_once(spark, tmp_path):
     model = FactorModel.fit(ratings_of(spark, planted(True)[:200]), AlsSettings(iterations=2))
     model.save(str(tmp_path))
-    known = planted(True)[0]
-    arrivals = ratings_of(spark, [("new", known[1], 5.0), ("lost", "unknown", 1.0), (*known[:2], 1.0)])
+    user, business, _ = planted(True)[0]
+    arrivals = ratings_of(
+        spark, [("new", business, 5.0), ("lost", "unknown", 1.0), (user, business, 1.0)]
+    )
 
     fold_into_saved_model(str(tmp_path), arrivals)
     extended = fold_into_saved_model(str(tmp_path), arrivals)
@@ -104,7 +108,7 @@ def test_folding_in_only_adds_and_only_once(spark, tmp_path):
     assert extended.settings == model.settings
     assert sorted(row for row in rows if row.id != "new") == sorted(model.table.collect())
     assert sorted(rows) == sorted(model.fold_in(arrivals).table.collect())
-    assert extended.predict(frame(spark, [("new", known[1])], PAIRS)).first().source == "als"
+    assert extended.predict(frame(spark, [("new", business)], PAIRS)).first().source == "als"
 
 
 def test_without_ratings_every_request_gets_the_default(spark):

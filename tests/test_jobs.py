@@ -9,7 +9,7 @@ from starcast import predict_files
 from starcast.cli import main
 from starcast.plans import file_jobs, sql
 from tests.support import assert_same_rows, run_sql
-from tests.test_neighbors import TRIPLES
+from tests.worked_example import TRIPLES
 
 VALIDATION = "user_id,business_id,stars\nu1,b4,5\nu5,b3,3\nu9,b9,3\nu9,b9\n"
 

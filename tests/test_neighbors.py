@@ -1,4 +1,4 @@
-"""Neighbourhood prediction on a matrix that is small enough to work out by hand."""
+"""Neighbourhood prediction against a worked example and against brute force."""
 
 import pytest
 
@@ -16,47 +16,7 @@ from tests.support import (
     ratings_of,
     transposed,
 )
-
-# Stars for the businesses b1 to b6; a dot is no rating.
-GRID = {
-    "u1": "534...",
-    "u2": "4235..",
-    "u3": "15324.",
-    "u4": "3333..",
-    "u5": "21..5.",
-    "u6": "2251..",
-    "u7": "..4..2",
-}
-TRIPLES = [
-    (user, f"b{place}", float(stars))
-    for user, row in GRID.items()
-    for place, stars in enumerate(row, 1)
-    if stars != "."
-]
-
-VARIANTS = [
-    (USER, NeighborRule()),
-    (USER, NeighborRule(direction="forward")),
-    (USER, NeighborRule(k=1)),
-    (ITEM, NeighborRule()),
-    (ITEM, NeighborRule(direction="forward")),
-    (ITEM, NeighborRule(k=1)),
-]
-
-# One prediction per variant.
-EXPECTED = {
-    ("u1", "b4"): (5.250000, 5.250000, 5.500000, 3.577570, 2.750000, 4.916667),
-    ("u1", "b5"): (4.666667, 4.666667, 4.000000, 5.416667, 4.500000, 6.666667),
-    ("u1", "b6"): (4.000000, 4.000000, 4.000000, 2.000000, 2.000000, 2.000000),
-    ("u2", "b1"): (4.177085, 4.035378, 4.500000, 4.737884, 4.737884, 2.833333),
-    ("u4", "b5"): (3.000000, 3.000000, 3.000000, 4.416667, 4.500000, 4.666667),
-    ("u5", "b3"): (2.421384, 2.666667, 2.666667, 5.333333, 3.666667, 5.333333),
-    ("u6", "b5"): (3.500000, 2.500000, 3.500000, 4.416667, 4.500000, 3.666667),
-    ("u7", "b1"): (3.000000, 3.000000, 3.000000, 2.833333, 2.833333, 2.833333),
-    ("u9", "b1"): (2.833333,) * 6,
-    ("u1", "b9"): (4.000000,) * 6,
-    ("u9", "b9"): (2.750000,) * 6,
-}
+from tests.worked_example import EXPECTED, TRIPLES, VARIANTS
 
 
 @pytest.fixture(scope="module")
@@ -123,13 +83,13 @@ def test_shortlists_of_very_active_neighbours_change_no_recommendation(spark):
         for i in range(150)
     ]
     triples = random_triples(3, users=80, businesses=40, size=300) + very_active
-    model = NeighborModel.fit(RatingMatrix.build(ratings_of(spark, triples)), USER, NeighborRule(k=3))
+    matrix = RatingMatrix.build(ratings_of(spark, triples))
+    model = NeighborModel.fit(matrix, USER, NeighborRule(k=3))
 
-    signs = {weight > 0 for _, _, other, _, weight in exact_neighbors(triples, 3) if other == "busy"}
-    assert signs == {True, False}
-    assert_same_rows(
-        recommend_by_neighbors(model, shortlist=60).collect(), recommend_by_neighbors(model).collect()
-    )
+    weights = [weight for _, _, other, _, weight in exact_neighbors(triples, 3) if other == "busy"]
+    assert min(weights) < 0 < max(weights)
+    in_full = recommend_by_neighbors(model).collect()
+    assert_same_rows(recommend_by_neighbors(model, shortlist=60).collect(), in_full)
 
 
 def test_quick_neighbours_have_true_weights_close_to_the_best(spark):
@@ -137,7 +97,7 @@ def test_quick_neighbours_have_true_weights_close_to_the_best(spark):
     matrix = RatingMatrix.build(ratings_of(spark, triples))
     found = decode_pairs(near_best_neighbors(matrix, USER), matrix.index, USER, "a", "b").collect()
 
-    best = {(user, rank): (other, weight) for user, rank, other, _, weight in exact_neighbors(triples)}
+    best = {(a, rank): (b, weight) for a, rank, b, _, weight in exact_neighbors(triples)}
     weights = exact_weights(triples)
     assert sorted((row.a, row.rank) for row in found) == sorted(best)
     assert len({(row.a, row.b) for row in found}) == len(found)

@@ -43,6 +43,6 @@ def test_distinct_raters_of_the_tables(spark, data_dir):
 def test_overlapping_loads_count_a_rater_once(spark, tmp_path):
     raters = StoredRaterCounts(spark, str(tmp_path))
     for start in (0, 100_000, 100_000):
-        users = spark.range(start, start + 200_000).select(F.col("id").cast("string").alias("user_id"))
-        raters.merge(users.withColumn("business_id", F.lit("hot")))
+        users = spark.range(start, start + 200_000)
+        raters.merge(users.selectExpr("string(id) AS user_id", "'hot' AS business_id"))
     assert dict(raters.read().collect()) == {"hot": pytest.approx(300_000, rel=0.05)}

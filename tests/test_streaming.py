@@ -1,5 +1,6 @@
 """Streams give the batch answer although their input comes in shuffled pieces and they crash."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -75,7 +76,7 @@ def test_feedback(run_in_pieces, data_dir):
 
 def test_cold_starts(spark, run_in_pieces, data_dir):
     means = materialize(id_means(inputs.ratings(spark, data_dir)))
-    store = run_in_pieces(lambda rows, path: scoring.watch_cold_starts(rows, means, path), "requests")
+    store = run_in_pieces(partial(scoring.watch_cold_starts, means=means), "requests")
     assert_matches(store.read("days"), data_dir, streams.STREAM_COLD_START_DAILY_SQL)
 
 
@@ -100,7 +101,8 @@ def test_streamed_factor_predictions_equal_the_batch_ones(spark, data_dir):
 
 
 def test_newer_models_take_over_and_never_know_the_future(spark, data_dir):
-    scored = {row.request_id: row for row in streams.stream_retrain_and_score(spark, data_dir).collect()}
+    rows = streams.stream_retrain_and_score(spark, data_dir).collect()
+    scored = {row.request_id: row for row in rows}
     _, requests = run_sql(
         data_dir,
         f"""{sql.TABLES}
@@ -108,7 +110,7 @@ def test_newer_models_take_over_and_never_know_the_future(spark, data_dir):
             EXISTS (FROM feed f WHERE f.user_id = asked.user_id AND rated_at < requested_at)
         FROM asked ORDER BY requested_at NULLS FIRST""",
     )
-    assert sorted(scored) == sorted(request[0] for request in requests)
+    assert sorted(row.request_id for row in rows) == sorted(request[0] for request in requests)
     versions = [scored[request[0]].model_version for request in requests]
     assert versions == sorted(versions)
     assert len(set(versions)) > 1

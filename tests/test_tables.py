@@ -16,9 +16,8 @@ def test_a_table_that_breaks_its_schema_is_refused_with_every_fault(spark, tmp_p
 
 
 def test_any_table_can_be_read_as_ratings(spark):
-    reviews = frame(
-        spark, [(1, 7, "cafe", "4.5"), (2, 8, "cafe", "n/a")], "no int, who int, at string, x string"
-    )
+    rows = [(1, 7, "cafe", "4.5"), (2, 8, "cafe", "n/a")]
+    reviews = frame(spark, rows, "no int, who int, at string, x string")
     ratings = as_ratings(reviews, user="who", business="at", stars="x", order="no")
     assert usable_ratings(ratings).collect() == [(1, "7", "cafe", 4.5)]
 

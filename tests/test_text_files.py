@@ -2,7 +2,6 @@
 
 import gzip
 
-import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 

@@ -14,14 +14,21 @@ from starcast.functions.values import billionths, clip
 CONSTANT_TOLERANCE = 1e-12
 
 
-def moment_terms(x: Column, y: Column) -> dict[str, Column]:
-    """What one observation adds to each of the sums that `pearson` reads, by column name."""
+def _terms(x: Column, y: Column) -> dict[str, Column]:
     return {"n": F.lit(1), "sx": x, "sy": y, "sxx": x * x, "syy": y * y, "sxy": x * y}
 
 
 def moment_sums(x: str, y: str) -> list[Column]:
-    """Aggregates: the sums of the `moment_terms` of two columns."""
-    return [F.sum(term).alias(name) for name, term in moment_terms(F.col(x), F.col(y)).items()]
+    """Aggregates: the count `n` and the five sums over two columns that `pearson` reads."""
+    return [F.sum(term).alias(name) for name, term in _terms(F.col(x), F.col(y)).items()]
+
+
+def plus_observation(x: Column, y: Column) -> dict[str, Column]:
+    """The columns of `moment_sums` with one more observation, unless either value is null."""
+    exists = x.isNotNull() & y.isNotNull()
+    return {
+        name: F.col(name) + F.when(exists, term).otherwise(0) for name, term in _terms(x, y).items()
+    }
 
 
 def pearson() -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starcast.axes import IDX_PAIR, Axis
 from starcast.functions.correlation import weighted_deviation
+from starcast.operators.crowds import contending_pairs
 from starcast.operators.fallback import cold_source, mean_prediction
 from starcast.operators.indexing import decode, decode_column
 from starcast.operators.joins import attach, lookup
@@ -46,7 +47,7 @@ class NeighborModel:
         cls, matrix: RatingMatrix, axis: Axis, rule: NeighborRule = DEFAULT_RULE
     ) -> NeighborModel:
         """Find and store the neighbours of every id on `axis`."""
-        neighbors = nearest_neighbors(pair_weights(matrix, axis), rule)
+        neighbors = nearest_neighbors(contending_pairs(matrix, axis, rule), rule)
         return cls(matrix, axis, rule, materialize(neighbors))
 
     def votes(self, pairs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.axes import Axis
-from starcast.functions.correlation import moment_sums, moment_terms
+from starcast.functions.correlation import moment_sums, plus_observation
 from starcast.operators.joins import lookup
 from starcast.operators.tiling import TILE_SIDE, tiled_join
 from starcast.sources.workspace import materialize
@@ -37,20 +37,15 @@ _CANDIDATE = ["a", "b", "anchor", "anchor_x"]
 def pair_moments(
     cells: DataFrame, axis: Axis, focus: DataFrame | None = None, tile_side: int = TILE_SIDE
 ) -> DataFrame:
-    """One row per pair that shares two or more keys: `a`, `b` and the sums of `moment_terms`.
+    """One row per pair that shares two or more keys: `a`, `b` and their `moment_sums`.
 
     `cells` are those of a `RatingMatrix`. `a` and `b` are numbers on `axis`, in either order. If
     `focus` lists distinct numbers in a column `idx`, only pairs with one of them are formed.
     """
     entries = _entries(cells, axis)
     met = _meetings(entries, focus, tile_side).groupBy(*_CANDIDATE).agg(*moment_sums("x", "y"))
-
-    anchor_terms = moment_terms(F.col("anchor_x"), F.col("anchor_y"))
-    completed = [
-        (F.col(name) + F.nvl2("anchor_y", term, F.lit(0))).alias(name)
-        for name, term in anchor_terms.items()
-    ]
-    pairs = _look_up_anchor(met, entries).select("a", "b", *completed)
+    with_anchor = plus_observation(F.col("anchor_x"), F.col("anchor_y"))
+    pairs = _look_up_anchor(met, entries).withColumns(with_anchor).select("a", "b", *with_anchor)
     return pairs.where(F.col("n") >= MIN_OVERLAP)
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.axes import Axis
@@ -44,6 +44,13 @@ class NeighborRule:
         if self.full_trust_at is not None and self.full_trust_at < 1:
             raise ValueError(f"full_trust_at must be positive, not {self.full_trust_at}.")
 
+    def weight(self) -> Column:
+        """What the `weight` of a pair with `n` shared ratings counts for; null for too few."""
+        weight = F.col("weight")
+        if self.full_trust_at is not None:
+            weight = weight * F.least("n", F.lit(self.full_trust_at)) / self.full_trust_at
+        return F.when(F.col("n") >= self.min_overlap, weight)
+
 
 DEFAULT_RULE = NeighborRule()
 ONE_WAY_RULE = NeighborRule(direction=FORWARD)
@@ -72,21 +79,12 @@ def directed_edges(pairs: DataFrame, rule: NeighborRule = DEFAULT_RULE) -> DataF
 
     Pairs of weight zero give no edge. Negative weights stay.
     """
-    weight = F.col("weight")
-    if rule.full_trust_at is not None:
-        weight = weight * F.least("n", F.lit(rule.full_trust_at)) / rule.full_trust_at
+    weight = rule.weight().alias("weight")
     ends = [("a", "b")] if rule.direction == FORWARD else [("a", "b"), ("b", "a")]
-    edges = [
-        F.struct(F.col(start).alias("a"), F.col(end).alias("b"), "n", weight.alias("weight"))
-        for start, end in ends
-    ]
+    edges = [F.struct(F.col(a).alias("a"), F.col(b).alias("b"), "n", weight) for a, b in ends]
     # Filtering on the generator's output keeps Spark from pushing the test below the correlation,
     # which would compute the whole formula several times over.
-    return (
-        pairs.where(F.col("n") >= rule.min_overlap)
-        .select(F.inline(F.array(*edges)))
-        .where(billionths(F.col("weight")) != 0)
-    )
+    return pairs.select(F.inline(F.array(*edges))).where(billionths(F.col("weight")) != 0)
 
 
 def nearest_neighbors(pairs: DataFrame, rule: NeighborRule = DEFAULT_RULE) -> DataFrame:

@@ -4,18 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.axes import ITEM, USER, Axis, one_axis
+from starcast.models.neighbors import NeighborModel
 from starcast.operators.indexing import decode
 from starcast.operators.joins import lookup
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.overlap import co_ratings
 from starcast.operators.quick_neighbors import near_best_neighbors
-from starcast.operators.similarity import (
-    ONE_WAY_RULE,
-    decode_pairs,
-    directed_edges,
-    nearest_neighbors,
-    pair_weights,
-)
+from starcast.operators.similarity import ONE_WAY_RULE, decode_pairs, directed_edges, pair_weights
 from starcast.plans import inputs, sql
 
 # The raters that `capped_user_pearson` keeps for each business.
@@ -133,7 +128,7 @@ FROM {sql.per_axis(lambda axis: sql.edges(sql.weights(axis)))}"""
 def user_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar users of each user."""
     matrix = inputs.matrix(spark, data_dir)
-    return _neighbor_lists(nearest_neighbors(pair_weights(matrix, USER)), matrix, USER)
+    return _neighbor_lists(NeighborModel.fit(matrix, USER).neighbors, matrix, USER)
 
 
 USER_TOP_NEIGHBORS_SQL = _top_neighbors_sql(USER)
@@ -142,7 +137,7 @@ USER_TOP_NEIGHBORS_SQL = _top_neighbors_sql(USER)
 def item_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar businesses of each business."""
     matrix = inputs.matrix(spark, data_dir)
-    return _neighbor_lists(nearest_neighbors(pair_weights(matrix, ITEM)), matrix, ITEM)
+    return _neighbor_lists(NeighborModel.fit(matrix, ITEM).neighbors, matrix, ITEM)
 
 
 ITEM_TOP_NEIGHBORS_SQL = _top_neighbors_sql(ITEM)

@@ -88,13 +88,15 @@ def exact_weights(triples):
     return weights
 
 
-def exact_neighbors(triples, k=5):
+def exact_neighbors(triples, k=5, direction="symmetric", min_overlap=2, full_trust_at=None):
     """Rows `(user, rank, neighbour, n, weight)`, by brute force."""
     candidates = defaultdict(list)
-    for (a, b), (n, weight) in exact_weights(triples).items():
-        if round(weight, 9):
+    for (a, b), (n, correlation) in exact_weights(triples).items():
+        weight = correlation * min(1, n / (full_trust_at or n))
+        if round(weight, 9) and n >= min_overlap:
             candidates[a].append((-round(weight, 9), b, n, weight))
-            candidates[b].append((-round(weight, 9), a, n, weight))
+            if direction == "symmetric":
+                candidates[b].append((-round(weight, 9), a, n, weight))
     return [
         (user, rank, *found[1:])
         for user, options in candidates.items()

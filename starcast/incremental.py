@@ -150,8 +150,11 @@ class StoredNeighbors:
         """Take in usable ratings that carry their `ARRIVAL_ORDER`."""
         cells = self.store.read("cells", like=ratings)
         new_cells = materialize(_newer_rows(ratings, cells, ARRIVAL_ORDER))
-        restarred = _unmatched(new_cells, cells, [*PAIR, "stars"])
-        weights = self._weigh(_upsert(cells, new_cells, PAIR), restarred)
+        if self.store.version() == 0:
+            weights = self._weigh(RatingMatrix.build(new_cells))
+        else:
+            restarred = _unmatched(new_cells, cells, [*PAIR, "stars"])
+            weights = self._weigh_again(_upsert(cells, new_cells, PAIR), restarred)
 
         pairs = self.store.read("pairs", like=weights)
         new_pairs = materialize(weights.join(pairs, weights.columns, "left_anti"))
@@ -164,15 +167,18 @@ class StoredNeighbors:
         lists = self.store.read("lists")
         return lists.select(F.col("a").alias(self.axis.id), F.inline("neighbors"))
 
-    def _weigh(self, cells: DataFrame, restarred: DataFrame) -> DataFrame:
+    def _weigh(self, matrix: RatingMatrix, focus: DataFrame | None = None) -> DataFrame:
+        weights = pair_weights(matrix, self.axis, focus)
+        return decode_pairs(weights, matrix.index, self.axis, "a", "b")
+
+    def _weigh_again(self, cells: DataFrame, restarred: DataFrame) -> DataFrame:
         """All pairs of the restarred ids. They rest only on the keys that those ids have."""
         own, other = self.axis.id, self.axis.other.id
         touched = materialize(restarred.select(own).distinct())
         keys = lookup(cells, touched, [own], "left_semi").select(other).distinct()
         matrix = RatingMatrix.build(materialize(lookup(cells, keys, [other], "left_semi")))
         focus = one_axis(matrix.index, self.axis, "id", "idx").join(touched, own)
-        weights = pair_weights(matrix, self.axis, focus.select(self.axis.idx).toDF("idx"))
-        return decode_pairs(weights, matrix.index, self.axis, "a", "b")
+        return self._weigh(matrix, focus.select(self.axis.idx).toDF("idx"))
 
     def _rank(self, pairs: DataFrame, stale: DataFrame) -> DataFrame:
         """The new list of every stale id, null if it has no neighbour left."""

@@ -16,7 +16,16 @@ from starcast.operators.evaluation import matched_rmse
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.similarity import ONE_WAY_RULE, NeighborRule
 from starcast.session import side_by_side
-from starcast.sources import delimited
+from starcast.sources.delimited import (
+    REQUESTS,
+    SCORES,
+    TRAINING,
+    TRUTH,
+    Layout,
+    append_predictions,
+    read_predictions,
+    scan,
+)
 
 
 class Case(IntEnum):
@@ -27,16 +36,6 @@ class Case(IntEnum):
     ITEM = 3
 
 
-def predict_case(
-    case: Case, ratings: DataFrame, requests: DataFrame, rule: NeighborRule = ONE_WAY_RULE
-) -> DataFrame:
-    """Fit one predictor on usable ratings and apply it to usable requests."""
-    if case == Case.ALS:
-        return FactorModel.fit(ratings).predict(requests)
-    axis = USER if case == Case.USER else ITEM
-    return NeighborModel.fit(RatingMatrix.build(ratings), axis, rule).predict(requests)
-
-
 def predict_files(
     spark: SparkSession,
     training_path: str,
@@ -60,9 +59,11 @@ def predict_files(
     """
     predictor = Case(case)
     rejects_path = rejects_path or _beside(output_path)
-    ratings, requests = _read_inputs(spark, training_path, request_path, rejects_path)
-    predictions = predict_case(predictor, ratings, requests, rule)
-    return delimited.append_predictions(predictions, output_path, f"{rejects_path}/predictions")
+    training, requests = _scan_all(
+        spark, rejects_path, training=(training_path, TRAINING), requests=(request_path, REQUESTS)
+    )
+    predictions = _predict(predictor, training, requests, rule)
+    return append_predictions(predictions, output_path, f"{rejects_path}/predictions")
 
 
 def evaluate_files(
@@ -70,8 +71,9 @@ def evaluate_files(
 ) -> DataFrame:
     """One row `(n, rmse)` over the matches between a validation file and a prediction file."""
     rejects_path = rejects_path or _beside(prediction_path)
-    truth = delimited.scan(spark, validation_path, delimited.TRUTH, f"{rejects_path}/truth")
-    scores = delimited.scan(spark, prediction_path, delimited.SCORES, f"{rejects_path}/scores")
+    truth, scores = _scan_all(
+        spark, rejects_path, truth=(validation_path, TRUTH), scores=(prediction_path, SCORES)
+    )
     return matched_rmse(truth, {"rmse": scores})
 
 
@@ -83,27 +85,38 @@ def compare_cases(
     Returns one row `(n, rmse_als, rmse_user, rmse_item)`.
     """
     rejects_path = f"{output_path}/rejects"
-    ratings, requests = _read_inputs(spark, training_path, validation_path, rejects_path)
-    truth = delimited.scan(spark, validation_path, delimited.TRUTH, f"{rejects_path}/truth")
+    training, requests, truth = _scan_all(
+        spark,
+        rejects_path,
+        training=(training_path, TRAINING),
+        requests=(validation_path, REQUESTS),
+        truth=(validation_path, TRUTH),
+    )
 
     def run(case: Case) -> tuple[str, DataFrame]:
         name = case.name.lower()
-        predictions = predict_case(case, ratings, requests)
-        delimited.append_predictions(predictions, f"{output_path}/{name}", f"{rejects_path}/{name}")
-        return f"rmse_{name}", delimited.read_predictions(spark, f"{output_path}/{name}")
+        predictions = _predict(case, training, requests, ONE_WAY_RULE)
+        append_predictions(predictions, f"{output_path}/{name}", f"{rejects_path}/{name}")
+        return f"rmse_{name}", read_predictions(spark, f"{output_path}/{name}")
 
     return matched_rmse(truth, dict(side_by_side(spark, run, Case)))
 
 
-def _read_inputs(
-    spark: SparkSession, training_path: str, request_path: str, rejects_path: str
-) -> tuple[DataFrame, DataFrame]:
-    inputs = [
-        (training_path, delimited.TRAINING, f"{rejects_path}/training"),
-        (request_path, delimited.REQUESTS, f"{rejects_path}/requests"),
-    ]
-    ratings, requests = side_by_side(spark, lambda source: delimited.scan(spark, *source), inputs)
-    return ratings.withColumnRenamed("line_no", "seq"), requests.select(*PAIR)
+def _predict(case: Case, training: DataFrame, requests: DataFrame, rule: NeighborRule) -> DataFrame:
+    ratings, pairs = training.withColumnRenamed("line_no", "seq"), requests.select(*PAIR)
+    if case == Case.ALS:
+        return FactorModel.fit(ratings).predict(pairs)
+    axis = USER if case == Case.USER else ITEM
+    return NeighborModel.fit(RatingMatrix.build(ratings), axis, rule).predict(pairs)
+
+
+def _scan_all(
+    spark: SparkSession, rejects_path: str, **inputs: tuple[str, Layout]
+) -> list[DataFrame]:
+    """The good lines of each input. Its bad lines go to a table that bears the input's name."""
+    return side_by_side(
+        spark, lambda name: scan(spark, *inputs[name], f"{rejects_path}/{name}"), inputs
+    )
 
 
 def _beside(path: str) -> str:

@@ -47,7 +47,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would otherwise merge them into too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    settings = rows.sparkSession.conf
+    partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(partitions or settings.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ here rather than by Spark's CSV reader, which would drop blank lines unseen and
 missing field from an empty one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from starcast.axes import PAIR
 from starcast.functions.values import parse_decimal
-from starcast.sources.text import append_with_header, read_lines, read_text
+from starcast.sources.text import append_with_header, first_line, read_lines, read_text
 from starcast.sources.workspace import materialize
 
 # The header of prediction output. Only the header has spaces after its commas.
@@ -55,22 +56,12 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     The reason is null for a good line. Otherwise it is the first that applies of `header`,
     `blank`, `short`, `empty_id` and `bad_<value field>`.
     """
-    user, business, value = layout.schema
-    required = sum(not field.nullable for field in layout.schema)
-    reason = (
-        F.when(_is_header(lines, layout), "header")
-        .when(F.trim("line_text") == "", "blank")
-        .when(F.size("fields") < required, "short")
-        .when((F.col(user.name) == "") | (F.col(business.name) == ""), "empty_id")
-    )
-    if not value.nullable:
-        reason = reason.when(F.isnull(value.name), f"bad_{value.name}")
-    return _split(lines, layout.schema).withColumn("reason", reason).drop("fields")
+    return _parse(lines, layout.schema, _is_header(layout, lambda: _lowest_line(lines)))
 
 
 def drop_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     """The numbered lines that are not headers, wherever those stand."""
-    return lines.where(~_is_header(lines, layout))
+    return lines.where(~_is_header(layout, lambda: _lowest_line(lines)))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -85,7 +76,13 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 def scan(spark: SparkSession, path: str, layout: Layout, rejects_path: str) -> DataFrame:
     """Read the good lines of a file or folder, and append the others to a Parquet table."""
-    parsed = parse_lines(read_lines(spark, path), layout)
+    is_header = _is_header(layout, lambda: first_line(spark, path))
+
+    def parse(lines: DataFrame) -> DataFrame:
+        text_if_bad = F.when(F.isnotnull("reason"), F.col("line_text"))
+        return _parse(lines, layout.schema, is_header).withColumn("line_text", text_if_bad)
+
+    parsed = read_lines(spark, path, parse)
     bad_lines(parsed).withColumn("input_path", F.lit(path)).write.parquet(rejects_path, "append")
     return good_lines(parsed)
 
@@ -114,6 +111,20 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return _split(lines, SCORES.schema).select(*SCORES.schema.names)
 
 
+def _parse(lines: DataFrame, schema: StructType, is_header: Column) -> DataFrame:
+    user, business, value = schema
+    required = sum(not field.nullable for field in schema)
+    reason = (
+        F.when(is_header, "header")
+        .when(F.trim("line_text") == "", "blank")
+        .when(F.size("fields") < required, "short")
+        .when((F.col(user.name) == "") | (F.col(business.name) == ""), "empty_id")
+    )
+    if not value.nullable:
+        reason = reason.when(F.isnull(value.name), f"bad_{value.name}")
+    return _split(lines, schema).withColumn("reason", reason).drop("fields")
+
+
 def _split(lines: DataFrame, schema: StructType) -> DataFrame:
     user, business, value = schema.names
     return lines.withColumn("fields", F.split("line_text", ",", len(schema) + 1)).withColumns(
@@ -125,8 +136,11 @@ def _split(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _is_header(lines: DataFrame, layout: Layout) -> Column:
+def _is_header(layout: Layout, find_first_line: Callable[[], str | None]) -> Column:
     if layout.first_line_is_header:
-        first = lines.orderBy("line_no").first()
-        return F.col("line_text") == F.lit(first.line_text if first else None)
+        return F.col("line_text") == F.lit(find_first_line())
     return F.substring_index("line_text", ",", 1) == layout.schema.names[0]
+
+
+def _lowest_line(lines: DataFrame) -> str | None:
+    return lines.agg(F.min_by("line_text", "line_no")).first()[0]

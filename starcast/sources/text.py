@@ -1,6 +1,8 @@
 """Text files as tables of numbered lines, `(line_no, line_text)`, and back."""
 
 import re
+from collections.abc import Callable
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,23 +21,33 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line_text string").text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The line that `read_lines` numbers 1, found without opening the later files."""
+    text = read_text(spark, path)
+    for file in sorted(text.inputFiles(), key=_natural_order):
+        in_file = F.col("_metadata.file_path").endswith(urlsplit(file).path)
+        if line := text.where(in_file & (F.col("_metadata.file_block_start") == 0)).first():
+            return line.line_text
+    return None
+
+
+def read_lines(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """Number the lines of a file, or of a folder of files in name order, from 1.
 
     No line is shuffled. Tasks count through the splits they read, and each split is then shifted
     by the lines that come before it. That takes one summary row per split, as many as Spark holds
-    anyway to plan the scan.
+    anyway to plan the scan. The text is read once; `parse` may add or replace columns on the way.
     """
-    stamped = materialize(
-        read_text(spark, path).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("stamp"),
-            "line_text",
-        )
-    )
+    place = {
+        "file": F.col("_metadata.file_path"),
+        "start": F.col("_metadata.file_block_start"),
+        "stamp": F.monotonically_increasing_id(),
+    }
+    stamped = materialize(parse(read_text(spark, path).withColumns(place)))
     splits = stamped.groupBy("file", "start").agg(F.min("stamp"), F.count("*")).collect()
-    splits.sort(key=lambda split: (_natural_order(split.file), split.file, split.start))
+    splits.sort(key=lambda split: (_natural_order(split.file), split.start))
 
     shifts = {"file": [], "start": [], "shift": []}
     next_line = 1
@@ -46,15 +58,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         next_line += lines
 
     per_split = spark.createDataFrame(pa.table(shifts), "file string, start long, shift long")
-    return stamped.join(per_split, ["file", "start"]).select(
-        (F.col("stamp") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    line_no = (F.col("stamp") + F.col("shift")).alias("line_no")
+    return stamped.join(per_split, ["file", "start"]).select(line_no, *stamped.drop(*place).columns)
 
 
-def _natural_order(name: str) -> list[str | int]:
+def _natural_order(name: str) -> tuple[list[str | int], str]:
     """A sort key that puts `part-2` before `part-10`."""
     pieces = re.split(r"([0-9]+)", name)
-    return [int(piece) if place % 2 else piece for place, piece in enumerate(pieces)]
+    return [int(piece) if place % 2 else piece for place, piece in enumerate(pieces)], name
 
 
 def export_lines(lines: DataFrame, path: str) -> str:

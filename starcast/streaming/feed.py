@@ -1,7 +1,7 @@
 """Jobs over the rating feed, whose events may come late, twice or out of order.
 
-No lateness is promised, so these jobs set no watermark and forget nothing. That state
-is spread evenly by key and belongs in the RocksDB store that `starcast.session` recommends.
+No bound on lateness is assumed, so these jobs set no watermark and forget nothing. That state is
+spread evenly by key and kept on disk.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -1,10 +1,11 @@
 """Exactly-once delivery of micro-batches to a table store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.sources.store import TableStore
@@ -12,6 +13,14 @@ from starcast.sources.store import TableStore
 # Takes changed rows by table name, and notes, like `TableStore.commit`.
 Commit = Callable[..., None]
 
+# These streams accept events however late they come, so their state must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -49,4 +58,18 @@ def start_job(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(deliver)
-    return StreamJob(writer.start(checkpointLocation=f"{store.path}/checkpoint"), store)
+    with _unless_configured(stream.sparkSession, STATE_ON_DISK):
+        return StreamJob(writer.start(checkpointLocation=f"{store.path}/checkpoint"), store)
+
+
+@contextmanager
+def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings for a moment. A query keeps those that it was started with."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -59,6 +59,14 @@ def test_ingest(run_in_pieces, data_dir):
         assert_matches(store.read(table), data_dir, statement)
 
 
+def test_state_is_on_disk_and_the_session_is_left_as_it_was(spark, data_dir, tmp_path):
+    job = feed.track_means(stream_table(spark, data_dir, "rating_feed"), str(tmp_path))
+    job.finish()
+    for operator in job.query.lastProgress.stateOperators:
+        assert "rocksdbPutCount" in operator.customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_latest_ratings(run_in_pieces, data_dir):
     store = run_in_pieces(feed.track_latest_ratings, "rating_feed")
     assert_matches(store.read("ratings"), data_dir, streams.STREAM_LATEST_RATINGS_SQL)

@@ -6,7 +6,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from starcast.sources import delimited
-from starcast.sources.text import export_lines, read_lines
+from starcast.sources.text import export_lines, first_line, read_lines
 from tests.odd_tables import ODD_IDS
 from tests.support import PAIRS, assert_same_rows, frame
 
@@ -21,10 +21,11 @@ def test_lines_keep_their_order_across_splits_and_files(spark, configure, tmp_pa
     configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
     lines = [f"line {number}" if number % 9 else "" for number in range(1, 401)]
     (tmp_path / "part-1").write_text("")
-    (tmp_path / "part-2").write_text("\n".join(lines[:20]))
-    (tmp_path / "part-9.gz").write_bytes(gzip.compress("\n".join(lines[20:50]).encode()))
-    (tmp_path / "part-10").write_bytes("\r\n".join(lines[50:]).encode())
+    (tmp_path / "part-2").write_text("\n".join(lines[:89]))
+    (tmp_path / "part-9.gz").write_bytes(gzip.compress("\n".join(lines[89:150]).encode()))
+    (tmp_path / "part-10").write_bytes("\r\n".join(lines[150:]).encode())
     assert_same_rows(read_lines(spark, str(tmp_path)).collect(), enumerate(lines, 1))
+    assert first_line(spark, str(tmp_path)) == lines[0]
 
 
 def test_exported_lines_come_back_unchanged(spark, many_partitions, tmp_path):
@@ -49,7 +50,7 @@ def test_a_scan_sets_aside_each_bad_line_with_its_reason(spark, tmp_path):
         ("u5,b5,1e999", "bad_stars"),
         ("u5,b5,4f", "bad_stars"),
     ]
-    source, rejects = tmp_path / "train.csv", str(tmp_path / "rejects")
+    source, rejects = tmp_path / "100% of #1 train.csv", str(tmp_path / "rejects")
     source.write_text("\n".join(line for line, _ in cases))
 
     kept = delimited.scan(spark, str(source), delimited.TRAINING, rejects).collect()

@@ -1,4 +1,7 @@
-"""The jobs of `starcast.streaming`, run until they have caught up with the tables."""
+"""The jobs of `starcast.streaming`, run until they have caught up with the tables.
+
+Given the `folder` of an earlier run, a query resumes there and reads only the files added since.
+"""
 
 from collections.abc import Callable
 
@@ -11,14 +14,16 @@ from starcast.models.registry import Model, ModelRegistry
 from starcast.operators.ratings import id_means
 from starcast.plans import inputs, sql
 from starcast.sources.tables import read_table, stream_table
-from starcast.sources.workspace import fresh_path, write_table
+from starcast.sources.workspace import fresh_path, materialize
 from starcast.streaming import feed, retraining, scoring
 
 
-def stream_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Take in each feed event exactly once, as an accepted rating or into a quarantine."""
     events = stream_table(spark, data_dir, "rating_feed")
-    store = feed.ingest_ratings(events, fresh_path(spark, "ingest")).finish()
+    store = feed.ingest_ratings(events, folder or fresh_path(spark, "ingest")).finish()
     both = store.read("accepted").unionByName(store.read("quarantine"))
     return both.select("event_id", *PAIR, "stars", "rated_on", "status")
 
@@ -29,11 +34,13 @@ SELECT DISTINCT event_id, user_id, business_id, if(isfinite(stars), stars, NULL)
 FROM rating_feed"""
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_ratings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each user's current rating of each business, by event time."""
     events = stream_table(spark, data_dir, "rating_feed")
-    store = feed.track_latest_ratings(events, fresh_path(spark, "latest-ratings")).finish()
-    return store.read("ratings").select(*PAIR, "event_id", "stars")
+    job = feed.track_latest_ratings(events, folder or fresh_path(spark, "latest-ratings"))
+    return job.finish().read("ratings").select(*PAIR, "event_id", "stars")
 
 
 STREAM_LATEST_RATINGS_SQL = f"""{sql.TABLES}
@@ -42,21 +49,26 @@ QUALIFY row_number() OVER (
     PARTITION BY user_id, business_id ORDER BY rated_at DESC NULLS LAST, event_id DESC) = 1"""
 
 
-def stream_running_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_means(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """User and business means of the feed, kept current batch by batch."""
     events = stream_table(spark, data_dir, "rating_feed")
-    return feed.track_means(events, fresh_path(spark, "running-means")).finish().read("means")
+    job = feed.track_means(events, folder or fresh_path(spark, "running-means"))
+    return job.finish().read("means")
 
 
 STREAM_RUNNING_MEANS_SQL = f"""{sql.TABLES}
 SELECT axis, id, count(*) AS n, avg(stars) AS mean FROM {sql.both_axes("feed")} GROUP BY ALL"""
 
 
-def stream_request_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_feedback(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each request with the ratings of its pair that follow within a week, as live truth."""
     requests = stream_table(spark, data_dir, "requests")
     events = stream_table(spark, data_dir, "rating_feed")
-    job = feed.match_feedback(requests, events, fresh_path(spark, "feedback"))
+    job = feed.match_feedback(requests, events, folder or fresh_path(spark, "feedback"))
     return job.finish().read("feedback")
 
 
@@ -67,12 +79,14 @@ FROM asked JOIN feed USING (user_id, business_id)
 WHERE epoch_us(rated_at) - epoch_us(requested_at) BETWEEN 0 AND 604800000000"""
 
 
-def stream_cold_start_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cold_start_daily(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The daily share of requests with unseen ids, which tells when to train again."""
-    folder = fresh_path(spark, "cold-starts")
-    means = write_table(id_means(inputs.ratings(spark, data_dir)), f"{folder}/means")
+    means = materialize(id_means(inputs.ratings(spark, data_dir)))
     requests = stream_table(spark, data_dir, "requests")
-    return scoring.watch_cold_starts(requests, means, f"{folder}/counts").finish().read("days")
+    job = scoring.watch_cold_starts(requests, means, folder or fresh_path(spark, "cold-starts"))
+    return job.finish().read("days")
 
 
 STREAM_COLD_START_DAILY_SQL = f"""{sql.TABLES}
@@ -84,10 +98,12 @@ FROM (SELECT requested_at, {sql.COLD_SOURCE} AS source FROM asked {sql.WITH_MEAN
 WHERE requested_at IS NOT NULL GROUP BY ALL"""
 
 
-def stream_score_item_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_item_knn(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Score the request stream with an item-based model that is fitted and saved beforehand."""
     scored = _score(
-        spark, data_dir, lambda: NeighborModel.fit(inputs.matrix(spark, data_dir), ITEM)
+        spark, data_dir, folder, lambda: NeighborModel.fit(inputs.matrix(spark, data_dir), ITEM)
     )
     return scored.select("request_id", *PAIR, "prediction", "source")
 
@@ -96,9 +112,11 @@ STREAM_SCORE_ITEM_KNN_SQL = f"""{sql.TABLES}
 SELECT request_id, user_id, business_id, prediction, source FROM {sql.knn(ITEM)}"""
 
 
-def stream_score_als(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_als(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score the request stream with a factor model that is fitted and saved beforehand."""
-    scored = _score(spark, data_dir, lambda: FactorModel.fit(inputs.ratings(spark, data_dir)))
+    scored = _score(
+        spark, data_dir, folder, lambda: FactorModel.fit(inputs.ratings(spark, data_dir))
+    )
     return scored.select("request_id", *PAIR, "source", "fallback", "prediction")
 
 
@@ -113,8 +131,10 @@ def stream_retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", *PAIR, "source", "prediction", "model_version")
 
 
-def _score(spark: SparkSession, data_dir: str, fit: Callable[[], Model]) -> DataFrame:
-    folder = fresh_path(spark, "scoring")
+def _score(
+    spark: SparkSession, data_dir: str, folder: str | None, fit: Callable[[], Model]
+) -> DataFrame:
+    folder = folder or fresh_path(spark, "scoring")
     models = ModelRegistry(spark, f"{folder}/registry")
     models.publish_first(fit)
     requests = stream_table(spark, data_dir, "requests").select("request_id", *PAIR)

@@ -1,9 +1,11 @@
 """Properties of the physical plans that matter on a cluster."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from starcast import USER, NeighborModel
+from starcast import USER, AlsSettings, FactorModel, NeighborModel
 from starcast.operators.evaluation import error_bands, error_quantiles, matched_rmse
 from starcast.operators.joins import lookup
 from starcast.operators.similarity import nearest_neighbors, pair_weights
@@ -59,6 +61,14 @@ def test_neighbourhoods_use_only_equi_joins_and_no_python(spark, sample_dir, lik
     assert "row_number(), 5, Partial" in fitting
 
 
+def test_fitted_models_keep_nothing_on_executors(spark, sample_dir):
+    by_factors = FactorModel.fit(inputs.ratings(spark, sample_dir), AlsSettings(iterations=1))
+    by_neighbors = NeighborModel.fit(inputs.matrix(spark, sample_dir), USER)
+    for model in (by_factors, by_neighbors):
+        plan = final_plan(model.predict(inputs.requests(spark, sample_dir)))
+        assert set(re.findall(r"\w*Scan \w+", plan)) == {"FileScan parquet"}
+
+
 def test_validity_filters_and_column_choice_reach_the_scan(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(matrix.user_means(spark, sample_dir))

@@ -1,62 +1,59 @@
 """Streams give the batch answer although their input comes in shuffled pieces and they crash."""
 
-from functools import partial
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from starcast import ITEM, AlsSettings, FactorModel, NeighborModel
+from starcast import AlsSettings, FactorModel
 from starcast.models.registry import ModelRegistry
-from starcast.operators.ratings import id_means
-from starcast.plans import factors, inputs, sql, streams
+from starcast.plans import factors, sql, streams
 from starcast.sources.tables import stream_table
-from starcast.sources.workspace import materialize
-from starcast.streaming import feed, scoring
+from starcast.streaming import feed
 from starcast.streaming.retraining import retrain_if_due
 from tests.support import assert_same_rows, ratings_of, run_sql
 
 PIECES = 3
 
 
-@pytest.fixture
-def run_in_pieces(spark, data_dir, tmp_path):
-    """Deliver tables a piece at a time, and start the job anew after each delivery.
-
-    After the first run, the checkpoint loses its record that the batch finished. That is how a job
-    looks that died just after writing its output, and Spark then runs the batch again.
-    """
-
-    def run(start, *names):
-        for piece in range(PIECES):
-            for name in names:
-                table = pq.read_table(Path(data_dir) / f"{name}.parquet")
-                folder = tmp_path / f"{name}.parquet"
-                folder.mkdir(exist_ok=True)
-                rows = table.take(list(range(piece, len(table), PIECES)))
-                pq.write_table(rows, folder / f"{piece}.parquet")
-
-            sources = [stream_table(spark, str(tmp_path), name) for name in names]
-            store = start(*sources, path=str(tmp_path / "job")).finish()
-            if piece == 0:
-                for record in ("0", ".0.crc"):
-                    (tmp_path / "job/checkpoint/commits" / record).unlink()
-        assert store.version() == PIECES
-        return store
-
-    return run
-
-
-def assert_matches(rows, data_dir, statement):
-    columns, expected = run_sql(data_dir, statement)
-    assert_same_rows(rows.select(*columns).collect(), expected)
-
-
-def test_ingest(run_in_pieces, data_dir):
-    store = run_in_pieces(feed.ingest_ratings, "rating_feed")
-    for table, condition in [("accepted", "status = 'ok'"), ("quarantine", "status <> 'ok'")]:
-        statement = f"FROM ({streams.STREAM_RATING_INGEST_SQL}) WHERE {condition}"
-        assert_matches(store.read(table), data_dir, statement)
+@pytest.mark.parametrize(
+    ("query", "streamed"),
+    [
+        (streams.stream_rating_ingest, ["rating_feed"]),
+        (streams.stream_latest_ratings, ["rating_feed"]),
+        (streams.stream_running_means, ["rating_feed"]),
+        (streams.stream_request_feedback, ["requests", "rating_feed"]),
+        (streams.stream_cold_start_daily, ["requests"]),
+        (streams.stream_score_item_knn, ["requests"]),
+    ],
+)
+def test_pieces_restarts_and_a_crash_change_nothing(spark, data_dir, tmp_path, query, streamed):
+    shutil.copy(Path(data_dir) / "ratings.parquet", tmp_path)
+    job = tmp_path / "job"
+    for piece in range(PIECES):
+        for name in streamed:
+            table = pq.read_table(Path(data_dir) / f"{name}.parquet")
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            rows = table.take(list(range(piece, len(table), PIECES)))
+            pq.write_table(rows, tmp_path / f"{name}.parquet" / f"{piece}.parquet")
+
+        result = query(spark, str(tmp_path), str(job))
+        if piece == 0:
+            # As if the job had died just after writing its output. Spark runs the batch again.
+            (commits,) = job.rglob("commits")
+            for record in ("0", ".0.crc"):
+                (commits / record).unlink()
+
+    _, expected = run_sql(data_dir, getattr(streams, f"{query.__name__.upper()}_SQL"))
+    assert_same_rows(result.collect(), expected)
+
+
+def test_ingest_keeps_bad_events_apart(spark, data_dir, tmp_path):
+    events = stream_table(spark, data_dir, "rating_feed")
+    store = feed.ingest_ratings(events, str(tmp_path)).finish()
+    statuses = {name: {row.status for row in store.read(name).collect()} for name in store.keys}
+    assert statuses == {"accepted": {"ok"}, "quarantine": {"bad_user", "bad_business", "bad_stars"}}
 
 
 def test_state_is_on_disk_and_the_session_is_left_as_it_was(spark, data_dir, tmp_path):
@@ -67,36 +64,10 @@ def test_state_is_on_disk_and_the_session_is_left_as_it_was(spark, data_dir, tmp
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_latest_ratings(run_in_pieces, data_dir):
-    store = run_in_pieces(feed.track_latest_ratings, "rating_feed")
-    assert_matches(store.read("ratings"), data_dir, streams.STREAM_LATEST_RATINGS_SQL)
-
-
-def test_running_means(run_in_pieces, data_dir):
-    store = run_in_pieces(feed.track_means, "rating_feed")
-    assert_matches(store.read("means"), data_dir, streams.STREAM_RUNNING_MEANS_SQL)
-
-
-def test_feedback(run_in_pieces, data_dir):
-    store = run_in_pieces(feed.match_feedback, "requests", "rating_feed")
-    assert_matches(store.read("feedback"), data_dir, streams.STREAM_REQUEST_FEEDBACK_SQL)
-
-
-def test_cold_starts(spark, run_in_pieces, data_dir):
-    means = materialize(id_means(inputs.ratings(spark, data_dir)))
-    store = run_in_pieces(partial(scoring.watch_cold_starts, means=means), "requests")
-    assert_matches(store.read("days"), data_dir, streams.STREAM_COLD_START_DAILY_SQL)
-
-
-def test_scoring_fits_once_however_often_it_restarts(spark, run_in_pieces, data_dir, tmp_path):
-    def start(requests, path):
-        models = ModelRegistry(spark, str(tmp_path / "models"))
-        models.publish_first(lambda: NeighborModel.fit(inputs.matrix(spark, data_dir), ITEM))
-        return scoring.score_requests(requests, models, path)
-
-    predictions = run_in_pieces(start, "requests").read("predictions")
-    assert_matches(predictions, data_dir, streams.STREAM_SCORE_ITEM_KNN_SQL)
-    assert predictions.select("model_version").distinct().collect() == [(1,)]
+def test_a_restarted_scorer_keeps_its_model_and_repeats_no_row(spark, data_dir, tmp_path):
+    first, again = (streams.stream_score_als(spark, data_dir, str(tmp_path)) for _ in range(2))
+    assert sorted(first.collect()) == sorted(again.collect())
+    assert ModelRegistry(spark, f"{tmp_path}/registry").current()[0] == 1
 
 
 def test_streamed_factor_predictions_equal_the_batch_ones(spark, data_dir):

@@ -128,8 +128,7 @@ def _top_of_rankings(rankings: DataFrame, members: DataFrame, rule: NeighborRule
     bookmarks = lookup(members, entries.select(*tier).distinct(), ["proxy"]).withColumn("b", behind)
 
     both = entries.unionByName(bookmarks, allowMissingColumns=True)
-    both = both.withColumn("order", F.struct(*tier, "b", "member"))
-    placed, _ = running_total(both, "order", F.isnull("member").cast("int"), "place")
+    placed, _ = running_total(both, [*tier, "b", "member"], F.isnull("member").cast("int"), "place")
     entries, bookmarks = placed.where(F.isnull("member")), placed.where(F.isnotnull("member"))
 
     ends = entries.groupBy(*tier).agg(F.max("place").alias("end"))

@@ -128,7 +128,7 @@ def error_quantiles(
     over the distinct errors needs none, and is exact.
     """
     counts = error_counts(truth, scores).groupBy("error").agg(F.sum("matches").alias("matches"))
-    counts, n = running_total(counts, "error", F.col("matches"), "up_to")
+    counts, n = running_total(counts, ["error"], F.col("matches"), "up_to")
     places = [
         F.struct(F.lit(p).alias("p"), F.lit(max(1, -(-p * n // 100))).cast("long").alias("place"))
         for p in percentiles
@@ -144,7 +144,7 @@ def error_quantiles(
 def number_runs(parsed_lines: DataFrame) -> DataFrame:
     """Add `run_no` to the lines of an appended prediction file: the headers seen so far."""
     is_header = F.col("reason").eqNullSafe("header").cast("int")
-    return running_total(parsed_lines, "line_no", is_header, "run_no")[0]
+    return running_total(parsed_lines, ["line_no"], is_header, "run_no")[0]
 
 
 def errors_per_run(truth: DataFrame, scores: DataFrame) -> DataFrame:

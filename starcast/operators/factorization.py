@@ -26,9 +26,10 @@ from starcast.sources.workspace import enable_checkpoints, materialize
 RATINGS_PER_BLOCK = 2_000_000
 MIN_BLOCKS = 8
 
-# The limits of Spark's ALS: the ratings of one id that a block can take, and the greatest id.
+# The limits of Spark's ALS. Its tasks keep a buffer for every pair of blocks, and up to this many
+# blocks the ids also fit in 32 bits.
+MAX_BLOCKS = 1000
 MAX_RATINGS_PER_ID = 4 * RATINGS_PER_BLOCK
-MAX_BLOCK_IDX = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,9 @@ def factorize(
     if encoded.isEmpty():
         no_factors = F.array().cast("array<double>").alias("factors")
         return index.select("axis", "idx", no_factors).limit(0)
-    mentions, heaviest, last_idx = index.agg(F.sum("n"), F.max("n"), F.max("idx")).first()
-    if heaviest <= max_ratings_per_id and last_idx <= MAX_BLOCK_IDX:
-        blocks = max(MIN_BLOCKS, math.ceil(mentions / len(AXES) / RATINGS_PER_BLOCK))
+    ratings, heaviest = index.agg(F.sum("n") / len(AXES), F.max("n")).first()
+    blocks = max(MIN_BLOCKS, math.ceil(ratings / RATINGS_PER_BLOCK))
+    if heaviest <= max_ratings_per_id and blocks <= MAX_BLOCKS:
         sides = _factorize_in_blocks(encoded, settings, blocks)
     else:
         sides = _factorize_by_aggregation(encoded, settings)

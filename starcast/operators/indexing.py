@@ -18,7 +18,7 @@ UNSEEN = -1
 
 def number_ids(id_table: DataFrame) -> DataFrame:
     """Add `idx` to an id table. On each axis it runs from 0 in id order, without gaps."""
-    return number_rows(id_table, "id", "idx", per="axis")
+    return number_rows(id_table, ["id"], "idx", per="axis")
 
 
 def build_index(ratings: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ from starcast.sources.workspace import materialize
 # Up to this k, Spark by default trims every group to k rows per task before it shuffles.
 MAX_TOP_K = 1000
 
+# Above this k, the trimmed rows of all tasks would be too many for one. They are then trimmed once
+# more, in this many lanes.
+DIRECT_TOP_K = 50
+LANES = 256
+
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first `k` rows of each group, with their `rank` from 1.
@@ -21,8 +26,15 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int
     """
     if not 1 <= k <= MAX_TOP_K:
         raise ValueError(f"k must be between 1 and {MAX_TOP_K}, not {k}.")
-    window = Window.partitionBy(*group).orderBy(*order)
-    return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
+
+    def first_k(candidates: DataFrame, *keys: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    if k > DIRECT_TOP_K:
+        in_lanes = rows.withColumn("_lane", F.spark_partition_id() % LANES)
+        rows = first_k(in_lanes, *group, "_lane").drop("_lane", "rank")
+    return first_k(rows, *group)
 
 
 def best_first(score: str, tie_break: str) -> list[Column]:
@@ -30,15 +42,17 @@ def best_first(score: str, tie_break: str) -> list[Column]:
     return [billionths(F.col(score)).desc(), F.col(tie_break).asc()]
 
 
-def number_rows(rows: DataFrame, order: str, name: str, per: str | None = None) -> DataFrame:
-    """Add the column `name`, which counts 0, 1, 2 and so on in ascending `order`.
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, per: str | None = None
+) -> DataFrame:
+    """Add the column `name`, which counts 0, 1, 2 and so on by the unique key `order`.
 
     The rows are sorted into ranges, each task counts through its own range, and the ranges are
     shifted by the sizes of those before them. `per` may name a string column with a handful of
     values, such as `axis`; each value is then numbered separately.
     """
     series = F.col(per) if per else F.lit("")
-    ranged = _sort_into_ranges(rows, [per, order] if per else [order])
+    ranged = _sort_into_ranges(rows, [per, *order] if per else order)
     sizes = ranged.groupBy(series, "_range").agg(F.min("_stamp"), F.count("*")).collect()
 
     rows_before = Counter()
@@ -53,12 +67,14 @@ def number_rows(rows: DataFrame, order: str, name: str, per: str | None = None)
     return ranged.select(*rows.columns, (F.col("_stamp") + shift).alias(name))
 
 
-def running_total(rows: DataFrame, order: str, amount: Column, name: str) -> tuple[DataFrame, int]:
+def running_total(
+    rows: DataFrame, order: Sequence[str], amount: Column, name: str
+) -> tuple[DataFrame, int]:
     """Add the column `name`: the sum of the whole number `amount` up to and including each row.
 
-    `order` must be unique. Returns the rows and the total over all of them.
+    `order` is a unique key. Returns the rows and the total over all of them.
     """
-    ranged = _sort_into_ranges(rows, [order])
+    ranged = _sort_into_ranges(rows, order)
     total = 0
     carried = {}
     for range_no, subtotal in sorted(ranged.groupBy("_range").agg(F.sum(amount)).collect()):

@@ -26,6 +26,9 @@ from starcast.sources.workspace import materialize
 
 MIN_OVERLAP = 2
 
+# An entity with more keys than this is very active; see `_per_pair`.
+MAX_ORDINARY_KEYS = 2000
+
 # A key is an `idx` in the low bits under a popularity grade, so greater keys are more popular.
 IDX_BITS = 48
 GRADES_PER_DOUBLING = 8
@@ -43,9 +46,9 @@ def pair_moments(
     `focus` lists distinct numbers in a column `idx`, only pairs with one of them are formed.
     """
     entries = _entries(cells, axis)
-    met = _meetings(entries, focus, tile_side).groupBy(*_CANDIDATE).agg(*moment_sums("x", "y"))
+    met = _per_pair(_meetings(entries, focus, tile_side), entries, moment_sums("x", "y"))
     with_anchor = plus_observation(F.col("anchor_x"), F.col("anchor_y"))
-    pairs = _look_up_anchor(met, entries).withColumns(with_anchor).select("a", "b", *with_anchor)
+    pairs = met.withColumns(with_anchor).select("a", "b", *with_anchor)
     return pairs.where(F.col("n") >= MIN_OVERLAP)
 
 
@@ -57,7 +60,7 @@ def co_ratings(cells: DataFrame, axis: Axis, tile_side: int = TILE_SIDE) -> Data
     entries = _entries(cells, axis)
     meetings = _meetings(entries, None, tile_side)
     pairs = materialize(
-        _look_up_anchor(meetings.groupBy(*_CANDIDATE).count(), entries)
+        _per_pair(meetings, entries, [F.count("*").alias("count")])
         .where(F.isnotnull("anchor_y") | (F.col("count") >= MIN_OVERLAP))
         .select("a", "b", "anchor", "anchor_x", "anchor_y")
         .toDF("a", "b", "key", "x", "y")
@@ -81,9 +84,11 @@ def _entries(cells: DataFrame, axis: Axis) -> DataFrame:
 
 
 def _anchors(entries: DataFrame, focus: DataFrame | None) -> DataFrame:
-    """Each entity's anchor, its stars there, and whether the entity is in focus."""
+    """Each entity's anchor, its stars there, and whether it is very active and in focus."""
     anchors = entries.groupBy("entity").agg(
-        F.max("key").alias("anchor"), F.max_by("stars", "key").alias("anchor_stars")
+        F.max("key").alias("anchor"),
+        F.max_by("stars", "key").alias("anchor_stars"),
+        (F.count("*") > MAX_ORDINARY_KEYS).alias("is_active"),
     )
     if focus is None:
         return anchors.withColumn("in_focus", F.lit(True))
@@ -92,9 +97,9 @@ def _anchors(entries: DataFrame, focus: DataFrame | None) -> DataFrame:
 
 
 def _meetings(entries: DataFrame, focus: DataFrame | None, tile_side: int) -> DataFrame:
-    """One row per pair and shared key that is the anchor of neither: `_CANDIDATE`, key, x, y."""
-    anchored = lookup(entries, _anchors(entries, focus), ["entity"])
-    remaining = materialize(anchored.where(F.col("key") != F.col("anchor")))
+    """One row per `_CANDIDATE` and shared `key` that is neither's anchor, with stars `x`, `y`."""
+    anchored = lookup(entries, _anchors(entries, focus), ["entity"], "left")
+    remaining = materialize(anchored.where(~F.col("key").eqNullSafe(F.col("anchor"))))
     met = tiled_join(
         remaining.where("in_focus"), remaining, ["key"], ("entity", "entity"), tile_side
     )
@@ -106,15 +111,30 @@ def _meetings(entries: DataFrame, focus: DataFrame | None, tile_side: int) -> Da
         _either(left_is_a, "r.entity", "l.entity").alias("b"),
         _either(left_is_a, "l.anchor", "r.anchor").alias("anchor"),
         _either(left_is_a, "l.anchor_stars", "r.anchor_stars").alias("anchor_x"),
+        _either(left_is_a, "r.is_active", "l.is_active").alias("b_is_active"),
         "key",
         _either(left_is_a, "l.stars", "r.stars").alias("x"),
         _either(left_is_a, "r.stars", "l.stars").alias("y"),
     )
 
 
-def _look_up_anchor(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add `anchor_y`, the stars of `b` for the anchor of `a`, or null if it has none."""
-    return lookup(candidates, entries.toDF("b", "anchor", "anchor_y"), ["b", "anchor"], "left")
+def _per_pair(meetings: DataFrame, entries: DataFrame, aggregates: list[Column]) -> DataFrame:
+    """Aggregate each pair's meetings, and add `anchor_y`: the stars of `b` for the anchor, if any.
+
+    An ordinary pair meets just once or twice and in different tasks, so summing ahead of the
+    shuffle saves next to nothing. Its meetings go straight to where the lookup needs them, and one
+    shuffle does for both steps. That would overload the task of a very active `b`, whose meetings
+    are therefore summed first and then looked up by a join that Spark can split.
+    """
+    key = ["b", "anchor"]
+    ratings = entries.toDF(*key, "anchor_y")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_CANDIDATE).agg(*aggregates)
+
+    ordinary = summed(meetings.where(~F.col("b_is_active")).repartition(*key))
+    active = summed(meetings.where("b_is_active"))
+    return ordinary.join(ratings, key, "left").unionByName(lookup(active, ratings, key, "left"))
 
 
 def _either(condition: Column, if_true: str, if_false: str) -> Column:

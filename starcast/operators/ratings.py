@@ -42,8 +42,8 @@ def rated_set_pages(ratings: DataFrame, axis: Axis, page_size: int = MEMBERS_PER
     Returns the id, `page` from 0, and `members`. No task ever holds more of an id than a page.
     """
     member = axis.other.id
-    pairs = ratings.select(F.struct(axis.id, member).alias("pair")).distinct()
-    placed = number_rows(pairs, "pair", "place").select("pair.*", "place")
+    pairs = ratings.select(axis.id, member).distinct()
+    placed = number_rows(pairs, pairs.columns, "place")
     starts = placed.groupBy(axis.id).agg(F.min("place").alias("start"))
     page = F.floor((F.col("place") - F.col("start")) / page_size).alias("page")
     pages = lookup(placed, starts, [axis.id]).groupBy(axis.id, page)

@@ -38,15 +38,17 @@ def cut_into_tiles(
         F.ceil(F.count_if("is_left") / side).alias("_rows"),
         F.ceil(F.count_if(~F.col("is_left")) / side).alias("_columns"),
     )
-    grids = grids.where(F.least("_rows", "_columns") > 0)
+    # Nearly all keys have a single tile. Leaving them out keeps the table to be looked up small.
+    grids = grids.where((F.col("_rows") != 1) | (F.col("_columns") != 1))
+    height, width = (F.coalesce(bands, F.lit(1)) for bands in ("_rows", "_columns"))
 
     def place(rows: DataFrame, row: Column, column: Column) -> DataFrame:
-        tile = [row.alias(TILE[0]), column.alias(TILE[1])]
-        return lookup(rows, grids, keys).select(*rows.columns, *tile)
+        on_grid = lookup(rows, grids, keys, "left").where(height * width > 0)
+        return on_grid.select(*rows.columns, row.alias(TILE[0]), column.alias(TILE[1]))
 
     return (
-        place(left, _own_band(identities[0], "_rows"), _every_band("_columns")),
-        place(right, _every_band("_rows"), _own_band(identities[1], "_columns")),
+        place(left, _own_band(identities[0], height), _every_band(width)),
+        place(right, _every_band(height), _own_band(identities[1], width)),
     )
 
 
@@ -65,9 +67,9 @@ def tiled_join(
     return left.alias("l").join(right.alias("r").hint("merge"), tile_keys)
 
 
-def _own_band(identity: str, bands: str) -> Column:
-    return F.pmod(F.xxhash64(identity), F.col(bands))
+def _own_band(identity: str, bands: Column) -> Column:
+    return F.abs(F.try_mod(F.xxhash64(identity), bands))
 
 
-def _every_band(bands: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(bands) - 1))
+def _every_band(bands: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), bands - 1))

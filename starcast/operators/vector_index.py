@@ -53,7 +53,7 @@ class VectorIndex:
     def by_length_and_direction(cls, points: DataFrame) -> VectorIndex:
         """Index a non-empty table `(point, vector)`."""
         measured = points.withColumn("shortness", -length("vector"))
-        ranked = number_rows(measured, "shortness", "place")
+        ranked = number_rows(measured, ["shortness", "point"], "place")
         shell = F.floor(F.log2(F.col("place") / FIRST_SHELL + 1))
         return cls._build(ranked.select("point", "vector", shell.alias("shell")))
 

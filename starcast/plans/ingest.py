@@ -59,7 +59,7 @@ FROM {sql.fields("rating_lines", "stars")} WHERE reason IS NOT NULL"""
 def ratings_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training file as typed ratings, with `seq` counting the good lines from 1."""
     ratings = _scan(spark, data_dir, "rating_lines", delimited.TRAINING)
-    numbered = number_rows(ratings, "line_no", "place")
+    numbered = number_rows(ratings, ["line_no"], "place")
     return numbered.select((F.col("place") + 1).alias("seq"), *PAIR, "stars")
 
 

@@ -151,4 +151,4 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _axis_index(spark: SparkSession, data_dir: str, axis: Axis) -> DataFrame:
-    return number_rows(inputs.ratings(spark, data_dir).select(axis.id).distinct(), axis.id, "idx")
+    return number_rows(inputs.ratings(spark, data_dir).select(axis.id).distinct(), [axis.id], "idx")

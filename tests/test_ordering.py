@@ -20,7 +20,7 @@ def test_numbers_follow_byte_order_within_each_series(spark):
     rows = [(label, value) for label, values in series.items() for value in values]
     random.Random(0).shuffle(rows)
 
-    numbered = number_rows(frame(spark, rows, "axis string, id string"), "id", "idx", per="axis")
+    numbered = number_rows(frame(spark, rows, "axis string, id string"), ["id"], "idx", per="axis")
     expected = [
         (label, value, idx)
         for label, values in series.items()
@@ -32,18 +32,26 @@ def test_numbers_follow_byte_order_within_each_series(spark):
 def test_running_totals_carry_across_partitions(spark):
     amounts = [place % 4 for place in range(500)]
     rows = frame(spark, list(enumerate(amounts))[::-1], "place long, amount long")
-    totals, total = running_total(rows, "place", F.col("amount"), "so_far")
+    totals, total = running_total(rows, ["place"], F.col("amount"), "so_far")
     assert total == sum(amounts)
     assert [row.so_far for row in totals.orderBy("place").collect()] == list(accumulate(amounts))
 
 
 def test_no_rows_get_no_numbers(spark):
     rows = frame(spark, [], "place long")
-    assert number_rows(rows, "place", "idx").collect() == []
-    totals, total = running_total(rows, "place", F.col("place"), "so_far")
+    assert number_rows(rows, ["place"], "idx").collect() == []
+    totals, total = running_total(rows, ["place"], F.col("place"), "so_far")
     assert (totals.collect(), total) == ([], 0)
 
 
+@pytest.mark.parametrize("k", [3, 70])
+def test_top_k_of_a_hot_group_and_a_short_one(spark, k):
+    rows = spark.range(1000, numPartitions=6).withColumn("is_hot", F.col("id") >= 2)
+    expected = [(1000 - rank, True, rank) for rank in range(1, k + 1)]
+    found = top_k(rows, ["is_hot"], [F.desc("id")], k)
+    assert_same_rows(found.collect(), [*expected, (1, False, 1), (0, False, 2)])
+
+
 def test_top_k_refuses_a_k_that_would_shuffle_whole_groups(spark):
     with pytest.raises(ValueError):
         top_k(spark.range(3), ["id"], [F.col("id")], 1001)

@@ -24,6 +24,11 @@ def matrix(spark):
     return RatingMatrix.build(ratings_of(spark, TRIPLES))
 
 
+@pytest.fixture(autouse=True)
+def some_entities_are_very_active(monkeypatch):
+    monkeypatch.setattr(overlap, "MAX_ORDINARY_KEYS", 8)
+
+
 def weights_of(matrix, axis, **options):
     pairs = weigh(overlap.pair_moments(matrix.cells, axis, **options))
     return decode_pairs(pairs, matrix.index, axis, "a", "b").collect()

@@ -13,8 +13,13 @@ from starcast.session import build_session
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job and print its summary as a line of JSON."""
-    options = _parser().parse_args(arguments)
-    print(json.dumps(options.run(spark or build_session(f"starcast {options.job}"), options)))
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        summary = options.run(spark or build_session(f"starcast {options.job}"), options)
+    except (FileExistsError, FileNotFoundError, ValueError) as mistake:
+        parser.error(str(mistake))
+    print(json.dumps(summary))
 
 
 def _predict(spark: SparkSession, options: Namespace) -> dict:

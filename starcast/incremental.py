@@ -7,6 +7,7 @@ only the rows that changed.
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,27 +70,29 @@ class StoredMeans:
         self.store = TableStore(spark, path, {"sums": ID_KEY, "merged_events": []})
 
     def load_history(self, ratings: DataFrame) -> None:
-        """Start from the training ratings. Does nothing if the folder is already in use."""
-        if self.store.version() == 0:
-            self.store.commit({"sums": _star_sums(ratings)})
+        """Add the usable training ratings. Only the first call does anything."""
+        if not self.store.notes().get("has_history"):
+            self.store.commit({"sums": self._sums_with(ratings)}, has_history=True)
 
     def merge(self, events: DataFrame) -> None:
         """Add usable feed events, each `event_id` once."""
         events = events.select("event_id", *PAIR, "stars").distinct()
         merged = self.store.read("merged_events", like=events.select("event_id"))
         fresh = materialize(_unmatched(events, merged, ["event_id"]))
-
-        added = _star_sums(fresh)
-        before = _matching(self.store.read("sums", like=added), added, ID_KEY)
-        sums = before.unionByName(added).groupBy(*ID_KEY)
-        sums = sums.agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        self.store.commit({"sums": sums, "merged_events": fresh.select("event_id")})
+        self.store.commit({"sums": self._sums_with(fresh), "merged_events": fresh[["event_id"]]})
 
     def read(self) -> DataFrame:
         """The id table `(axis, id, n, mean)`."""
         mean = F.col("total") / F.col("n")
         return self.store.read("sums").select(*ID_KEY, "n", mean.alias("mean"))
 
+    def _sums_with(self, ratings: DataFrame) -> DataFrame:
+        """The new `n` and `total` of the ids that the ratings name."""
+        added = both_axes(ratings).select(*ID_KEY, F.lit(1).alias("n"), "stars")
+        added = _summed(added.withColumnRenamed("stars", "total"))
+        before = _matching(self.store.read("sums", like=added), added, ID_KEY)
+        return _summed(before.unionByName(added))
+
 
 class StoredIndex:
     """A dense numbering of users and businesses in which no number ever moves."""
@@ -148,6 +151,10 @@ class StoredNeighbors:
 
     def merge(self, ratings: DataFrame) -> None:
         """Take in usable ratings that carry their `ARRIVAL_ORDER`."""
+        settings = {"axis": self.axis.name, **asdict(self.rule)}
+        if (stored := self.store.notes()) and stored != settings:
+            raise ValueError(f"These lists were built with {stored}, not with {settings}.")
+
         cells = self.store.read("cells", like=ratings)
         new_cells = materialize(_newer_rows(ratings, cells, ARRIVAL_ORDER))
         if self.store.version() == 0:
@@ -160,7 +167,7 @@ class StoredNeighbors:
         new_pairs = materialize(weights.join(pairs, weights.columns, "left_anti"))
         stale = new_pairs.select(F.explode(F.array("a", "b")).alias("a")).distinct()
         lists = self._rank(_upsert(pairs, new_pairs, ["a", "b"]), stale)
-        self.store.commit({"cells": new_cells, "pairs": new_pairs, "lists": lists})
+        self.store.commit({"cells": new_cells, "pairs": new_pairs, "lists": lists}, **settings)
 
     def read(self) -> DataFrame:
         """The id, `rank`, `neighbor_id`, `n` and `weight` of every neighbour."""
@@ -215,6 +222,5 @@ def _newer_rows(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> Dat
     return last.join(held, PAIR, "left").where(is_newer).select(*rows.columns)
 
 
-def _star_sums(ratings: DataFrame) -> DataFrame:
-    per_id = both_axes(ratings).groupBy(*ID_KEY)
-    return per_id.agg(F.count("*").alias("n"), F.sum("stars").alias("total"))
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*ID_KEY).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))

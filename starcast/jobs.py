@@ -26,6 +26,7 @@ from starcast.sources.delimited import (
     read_predictions,
     scan,
 )
+from starcast.sources.files import exists, matches_any
 
 
 class Case(IntEnum):
@@ -66,6 +67,27 @@ def predict_files(
     return append_predictions(predictions, output_path, f"{rejects_path}/predictions")
 
 
+def predict_files_by_factors(
+    spark: SparkSession, training_path: str, request_path: str, output_path: str
+) -> DataFrame:
+    """Case 1 of `predict_files`."""
+    return predict_files(spark, training_path, request_path, Case.ALS, output_path)
+
+
+def predict_files_by_users(
+    spark: SparkSession, training_path: str, request_path: str, output_path: str
+) -> DataFrame:
+    """Case 2 of `predict_files`."""
+    return predict_files(spark, training_path, request_path, Case.USER, output_path)
+
+
+def predict_files_by_businesses(
+    spark: SparkSession, training_path: str, request_path: str, output_path: str
+) -> DataFrame:
+    """Case 3 of `predict_files`."""
+    return predict_files(spark, training_path, request_path, Case.ITEM, output_path)
+
+
 def evaluate_files(
     spark: SparkSession, validation_path: str, prediction_path: str, rejects_path: str | None = None
 ) -> DataFrame:
@@ -84,6 +106,8 @@ def compare_cases(
 
     Returns one row `(n, rmse_als, rmse_user, rmse_item)`.
     """
+    if exists(spark, output_path):
+        raise FileExistsError(f"{output_path} exists, and its old predictions would count too.")
     rejects_path = f"{output_path}/rejects"
     training, requests, truth = _scan_all(
         spark,
@@ -114,6 +138,9 @@ def _scan_all(
     spark: SparkSession, rejects_path: str, **inputs: tuple[str, Layout]
 ) -> list[DataFrame]:
     """The good lines of each input. Its bad lines go to a table that bears the input's name."""
+    for path, _ in inputs.values():
+        if not matches_any(spark, path):
+            raise FileNotFoundError(f"There is no input at {path}.")
     return side_by_side(
         spark, lambda name: scan(spark, *inputs[name], f"{rejects_path}/{name}"), inputs
     )

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast import jobs
 from starcast.axes import ITEM, USER
-from starcast.jobs import Case, compare_cases, evaluate_files, predict_files
 from starcast.plans import inputs, sql
 from starcast.session import side_by_side
 from starcast.sources.delimited import read_predictions
@@ -15,12 +15,14 @@ from starcast.sources.workspace import fresh_path
 def als_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case 1: predict the request file by matrix factorisation, with means for unseen ids."""
     training, requests, output = _files(spark, data_dir, "rating_lines", "request_lines")
-    return predict_files(spark, training, requests, Case.ALS, output)
+    return jobs.predict_files_by_factors(spark, training, requests, output)
 
 
 def user_knn_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case 2: predict the request file from the five most similar users of greater id."""
-    return _run_cases(spark, data_dir, Case.USER)
+    training, requests, output = _files(spark, data_dir, "rating_lines", "request_lines")
+    jobs.predict_files_by_users(spark, training, requests, output)
+    return read_predictions(spark, output)
 
 
 USER_KNN_FILE_JOB_SQL = f"""{sql.FILES}
@@ -29,7 +31,9 @@ SELECT user_id, business_id, prediction FROM {sql.knn(USER, condition="a < b")}"
 
 def item_knn_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case 3: predict the request file from the five most similar businesses of greater id."""
-    return _run_cases(spark, data_dir, Case.ITEM)
+    training, requests, output = _files(spark, data_dir, "rating_lines", "request_lines")
+    jobs.predict_files_by_businesses(spark, training, requests, output)
+    return read_predictions(spark, output)
 
 
 ITEM_KNN_FILE_JOB_SQL = f"""{sql.FILES}
@@ -38,7 +42,10 @@ SELECT user_id, business_id, prediction FROM {sql.knn(ITEM, condition="a < b")}"
 
 def case_dispatch_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run case 2 and then case 3 into one output, which ends up with the lines of both."""
-    return _run_cases(spark, data_dir, Case.USER, Case.ITEM)
+    training, requests, output = _files(spark, data_dir, "rating_lines", "request_lines")
+    for case in (jobs.Case.USER, jobs.Case.ITEM):
+        jobs.predict_files(spark, training, requests, case, output)
+    return read_predictions(spark, output)
 
 
 CASE_DISPATCH_APPEND_JOB_SQL = f"({USER_KNN_FILE_JOB_SQL}) UNION ALL ({ITEM_KNN_FILE_JOB_SQL})"
@@ -47,7 +54,7 @@ CASE_DISPATCH_APPEND_JOB_SQL = f"({USER_KNN_FILE_JOB_SQL}) UNION ALL ({ITEM_KNN_
 def rmse_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root mean squared error of the prediction file against the validation file."""
     validation, predictions, rejects = _files(spark, data_dir, "request_lines", "score_lines")
-    return evaluate_files(spark, validation, predictions, rejects)
+    return jobs.evaluate_files(spark, validation, predictions, rejects)
 
 
 RMSE_FILE_JOB_SQL = f"""{sql.MATCHES}
@@ -57,14 +64,7 @@ SELECT count(*) AS n, sqrt(avg((stars - prediction) ^ 2)) AS rmse FROM matches""
 def three_case_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three predictors on the same files, and compare the errors of their outputs."""
     training, validation, output = _files(spark, data_dir, "rating_lines", "request_lines")
-    return compare_cases(spark, training, validation, output)
-
-
-def _run_cases(spark: SparkSession, data_dir: str, *cases: Case) -> DataFrame:
-    training, requests, output = _files(spark, data_dir, "rating_lines", "request_lines")
-    for case in cases:
-        predict_files(spark, training, requests, case, output)
-    return read_predictions(spark, output)
+    return jobs.compare_cases(spark, training, validation, output)
 
 
 def _files(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:

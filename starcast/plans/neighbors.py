@@ -128,7 +128,7 @@ PREDICT_ITEM_KNN_RATED_FIRST_SQL = _rated_first_sql(ITEM)
 
 
 def warm_cold_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send warm requests to the user-based model and cold ones to the means, and join the ends.
+    """Send warm requests to the user-based model and cold ones to the means, and unite the two.
 
     The result is that of `predict_user_knn`. This is the shape to copy for a model that cannot
     take unseen ids, or for a different fallback.

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Like `exists`, for a path that may contain wildcards."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a file written by `publish_json`."""
     system, location = _locate(spark, path)

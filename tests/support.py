@@ -66,6 +66,10 @@ def assert_same_rows(actual, expected):
         )
 
 
+def rmse(stars, predictions):
+    return math.sqrt(((stars - predictions) ** 2).mean())
+
+
 def rated_by_user(triples):
     """user -> business -> the last stars."""
     rated = defaultdict(dict)

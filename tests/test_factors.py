@@ -9,7 +9,7 @@ from starcast.models.factors import fold_into_saved_model
 from starcast.operators.factorization import factorize, reconstruct
 from starcast.operators.indexing import build_index, encode
 from starcast.plans import factors, inputs, neighbors
-from tests.support import PAIRS, assert_same_rows, frame, ratings_of, run_sql
+from tests.support import PAIRS, assert_same_rows, frame, ratings_of, rmse, run_sql
 
 
 def planted(held_out):
@@ -22,10 +22,6 @@ def planted(held_out):
     ]
 
 
-def rmse(stars, predictions):
-    return np.sqrt(np.mean((stars - predictions) ** 2))
-
-
 def assert_users_are_optimal(rows):
     """Each user's vector solves the ridge regression of their stars on the businesses' vectors."""
     for _, own in rows.groupby("user_id"):

@@ -1,6 +1,8 @@
 """Merges give what a rebuild gives, in overlapping loads that arrive out of order."""
 
-from starcast import USER
+import pytest
+
+from starcast import ITEM, USER
 from starcast.incremental import (
     ARRIVAL_ORDER,
     StoredIndex,
@@ -46,8 +48,8 @@ def test_cells(spark, tmp_path):
 def test_means(spark, tmp_path):
     means = StoredMeans(spark, str(tmp_path))
     for load in loads(spark):
-        means.load_history(ratings_of(spark, HISTORY))
         means.merge(load)
+        means.load_history(ratings_of(spark, HISTORY))
     assert_same_rows(means.read().collect(), id_means(ratings_of(spark, HISTORY + FEED)).collect())
 
 
@@ -81,3 +83,6 @@ def test_a_neighbour_whose_weight_falls_to_zero_is_dropped_on_both_sides(spark,
     assert neighbors.read().count() == 2
     neighbors.merge(feed_in_order(events(spark, [("u2", "b2", 2.0)])))
     assert neighbors.read().collect() == []
+
+    with pytest.raises(ValueError, match="built with"):
+        StoredNeighbors(spark, str(tmp_path), ITEM).merge(feed_in_order(events(spark, FEED)))

@@ -3,12 +3,15 @@
 import json
 import math
 
+import pandas as pd
 import pytest
 
 from starcast import predict_files
+from starcast.axes import PAIR
 from starcast.cli import main
-from starcast.plans import file_jobs, sql
-from tests.support import assert_same_rows, run_sql
+from starcast.plans import file_jobs, inputs
+from starcast.sources.delimited import REQUESTS, TRAINING, TRUTH
+from tests.support import assert_same_rows, rmse, run_sql
 from tests.worked_example import TRIPLES
 
 VALIDATION = "user_id,business_id,stars\nu1,b4,5\nu5,b3,3\nu9,b9,3\nu9,b9\n"
@@ -53,27 +56,46 @@ def test_an_unknown_case_writes_nothing(spark, paths, tmp_path, case):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["train.csv", "validation.csv"]
 
 
+def test_mistakes_are_reported_before_anything_is_written(spark, paths, tmp_path, capsys):
+    training, validation, output = paths
+    for arguments, complaint in [
+        (["predict", training, f"{validation}.typo", "1", output], "no input"),
+        (["evaluate", validation, f"{tmp_path}/none-*"], "no input"),
+        (["predict", training, validation, "2", output, "--neighbors", "0"], "k must be"),
+        (["compare", training, validation, str(tmp_path)], "old predictions"),
+    ]:
+        with pytest.raises(SystemExit):
+            main(arguments, spark)
+        assert complaint in capsys.readouterr().err
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["train.csv", "validation.csv"]
+
+
 def test_the_factor_job_answers_every_line_and_equal_pairs_alike(spark, data_dir):
     rows = file_jobs.als_file_job(spark, data_dir).collect()
-    _, expected = run_sql(
-        data_dir,
-        f"""{sql.FILES}
-        SELECT user_id, business_id, coalesce({sql.COLD_SOURCE}, 'als') AS source,
-            if(source = 'als', NULL, coalesce(user_mean, item_mean, 2.75))
-        FROM asked {sql.WITH_MEANS}""",
-    )
-    assert_same_rows([row[:4] for row in rows], expected)
+    train = inputs.lines(spark, data_dir, "rating_lines", TRAINING).toPandas()
+    of_user, of_business = (train.groupby(column).stars.mean().to_dict() for column in PAIR)
+
+    def branch(user, business):
+        if user in of_user:
+            return ("als", None) if business in of_business else ("cold_item", of_user[user])
+        if business in of_business:
+            return "cold_user", of_business[business]
+        return "cold_both", 2.75
+
+    asked = inputs.lines(spark, data_dir, "request_lines", REQUESTS).select(*PAIR).collect()
+    assert_same_rows([row[:4] for row in rows], [(*pair, *branch(*pair)) for pair in asked])
     assert len(set(rows)) == len({row[:2] for row in rows})
     assert all(math.isfinite(row.prediction) for row in rows)
     assert all(row.fallback in (None, row.prediction) for row in rows)
 
 
 def test_the_three_cases_are_measured_on_the_same_matches(spark, sample_dir):
-    def error_of(predictions):
-        statement = f"""{sql.MATCHES}
-        SELECT count(*), sqrt(avg((stars - prediction) ^ 2)), sqrt(avg((stars - 2.75) ^ 2))
-        FROM expected JOIN ({predictions}) USING (user_id, business_id) WHERE stars IS NOT NULL"""
-        return run_sql(sample_dir, statement)[1][0]
+    truth = inputs.lines(spark, sample_dir, "request_lines", TRUTH).toPandas()
+
+    def error_of(statement):
+        columns, rows = run_sql(sample_dir, statement)
+        both = truth.merge(pd.DataFrame(rows, columns=columns))
+        return len(both), rmse(both.stars, both.prediction), rmse(both.stars, 2.75)
 
     n, by_users, by_constant = error_of(file_jobs.USER_KNN_FILE_JOB_SQL)
     _, by_items, _ = error_of(file_jobs.ITEM_KNN_FILE_JOB_SQL)

@@ -3,11 +3,24 @@
 import importlib
 import pkgutil
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starcast import plans
+from starcast.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, run_sql
 
+SUMMARIES = {
+    "approx_error_quantiles",
+    "knn_k_sweep",
+    "mean_baseline_errors",
+    "prediction_error_bands",
+    "rating_matrix_profile",
+    "recommendation_hit_rate",
+    "rmse_file_job",
+}
+
 
 def stated_queries():
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
@@ -25,3 +38,12 @@ def test_query_matches_its_statement(spark, data_dir, query, statement):
     assert expected, "the tables should give every query something to return"
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"), [case for case in stated_queries() if case.id in SUMMARIES]
+)
+def test_summaries_of_empty_tables(spark, tmp_path, query, statement):
+    for name, schema in SCHEMAS.items():
+        pq.write_table(to_arrow_schema(schema).empty_table(), tmp_path / f"{name}.parquet")
+    assert_same_rows(query(spark, str(tmp_path)).collect(), run_sql(tmp_path, statement)[1])

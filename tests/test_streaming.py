@@ -3,12 +3,13 @@
 import shutil
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from starcast import AlsSettings, FactorModel
 from starcast.models.registry import ModelRegistry
-from starcast.plans import factors, sql, streams
+from starcast.plans import factors, inputs, streams
 from starcast.sources.tables import stream_table
 from starcast.streaming import feed
 from starcast.streaming.retraining import retrain_if_due
@@ -80,27 +81,21 @@ def test_streamed_factor_predictions_equal_the_batch_ones(spark, data_dir):
 
 
 def test_newer_models_take_over_and_never_know_the_future(spark, data_dir):
-    rows = streams.stream_retrain_and_score(spark, data_dir).collect()
-    scored = {row.request_id: row for row in rows}
-    _, requests = run_sql(
-        data_dir,
-        f"""{sql.TABLES}
-        SELECT request_id, user_id IN (SELECT user_id FROM train) AS in_history,
-            EXISTS (FROM feed f WHERE f.user_id = asked.user_id AND rated_at < requested_at)
-        FROM asked ORDER BY requested_at NULLS FIRST""",
-    )
-    assert sorted(row.request_id for row in rows) == sorted(request[0] for request in requests)
-    versions = [scored[request[0]].model_version for request in requests]
-    assert versions == sorted(versions)
-    assert len(set(versions)) > 1
-
-    learned_since = [
-        rated_before
-        for request_id, in_history, rated_before in requests
-        if not in_history and scored[request_id].source in ("als", "cold_item")
-    ]
-    assert learned_since
-    assert all(learned_since)
+    scored = streams.stream_retrain_and_score(spark, data_dir).toPandas()
+    asked = inputs.requests(spark, data_dir).toPandas()
+    assert sorted(scored.request_id) == sorted(asked.request_id)
+
+    times = pd.read_parquet(f"{data_dir}/requests.parquet", columns=["request_id", "requested_at"])
+    scored = scored.merge(times).sort_values("requested_at", na_position="first")
+    assert scored.model_version.is_monotonic_increasing
+    assert scored.model_version.nunique() > 1
+
+    is_newcomer = ~scored.user_id.isin(inputs.ratings(spark, data_dir).toPandas().user_id)
+    recognised = scored[is_newcomer & scored.source.isin(["als", "cold_item"])]
+    events = pd.read_parquet(f"{data_dir}/rating_feed.parquet")
+    first_rated = recognised.user_id.map(events.groupby("user_id").rated_at.min())
+    assert len(recognised) > 0
+    assert (first_rated < recognised.requested_at).all()
 
 
 def test_training_waits_until_enough_events_are_new(spark, tmp_path):

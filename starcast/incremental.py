@@ -164,7 +164,7 @@ class StoredNeighbors:
             weights = self._weigh_again(_upsert(cells, new_cells, PAIR), restarred)
 
         pairs = self.store.read("pairs", like=weights)
-        new_pairs = materialize(weights.join(pairs, weights.columns, "left_anti"))
+        new_pairs = materialize(_reweighed(weights, pairs))
         stale = new_pairs.select(F.explode(F.array("a", "b")).alias("a")).distinct()
         lists = self._rank(_upsert(pairs, new_pairs, ["a", "b"]), stale)
         self.store.commit({"cells": new_cells, "pairs": new_pairs, "lists": lists}, **settings)
@@ -222,5 +222,16 @@ def _newer_rows(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> Dat
     return last.join(held, PAIR, "left").where(is_newer).select(*rows.columns)
 
 
+def _reweighed(weights: DataFrame, stored: DataFrame) -> DataFrame:
+    """The pairs that are new or differ from the stored ones.
+
+    The weight stays out of the join key. Its last bit may change if a task runs again, and the row
+    would then go to another partition than before.
+    """
+    value = F.struct("n", "weight")
+    compared = weights.join(stored.select("a", "b", value.alias("held")), ["a", "b"], "left")
+    return compared.where(~value.eqNullSafe(F.col("held"))).drop("held")
+
+
 def _summed(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*ID_KEY).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))

@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.axes import IDX_PAIR, Axis
+from starcast.axes import IDX_PAIR, PAIR, Axis
 from starcast.functions.correlation import weighted_deviation
 from starcast.operators.crowds import contending_pairs
 from starcast.operators.fallback import cold_source, mean_prediction
@@ -98,9 +98,11 @@ def predict_rated_first(
     (or the transpose). Each request walks the shorter list and probes the other, so the raters of
     a hot business are not listed again for every request that names it.
     """
-    edges = materialize(directed_edges(pair_weights(matrix, axis), rule).drop("n"))
+    pairs = warm_pairs(requests, matrix, "n")
+    requested = pairs.select(F.col(axis.idx).alias("idx")).distinct()
+    edges = materialize(directed_edges(pair_weights(matrix, axis, requested), rule).drop("n"))
     reach = edges.groupBy(F.col("a").alias(axis.idx)).agg(F.count("*").alias("edges"))
-    pairs = materialize(lookup(warm_pairs(requests, matrix, "n"), reach, [axis.idx]))
+    pairs = materialize(lookup(pairs, reach, [axis.idx]))
     fewer_edges = F.col("edges") <= F.col(axis.other.n)
 
     by_edges = collect_votes(pairs.where(fewer_edges).select(*IDX_PAIR), edges, matrix, axis)
@@ -115,8 +117,8 @@ def predict_rated_first(
 
 def warm_pairs(requests: DataFrame, matrix: RatingMatrix, *fields: str) -> DataFrame:
     """The distinct requested pairs whose ids are both known, as numbers, with any index fields."""
-    pairs = requests.select("user_id", "business_id").distinct()
-    return attach(pairs, matrix.index, "idx", *fields, how="inner").drop(*pairs.columns)
+    pairs = requests.select(*PAIR).distinct()
+    return attach(pairs, matrix.index, "idx", *fields, how="inner").drop(*PAIR)
 
 
 def ballots(matrix: RatingMatrix, axis: Axis) -> DataFrame:

@@ -26,6 +26,9 @@ SCORES = "query string, point string, score double"
 # Queries and points per side of a tile, whose scores then take about 32 MB.
 TILE_SIDE = 2048
 
+# How many points of one vector a query may exclude before it needs the copies further back.
+SPARE_COPIES = 40
+
 
 def top_dot_products(
     queries: DataFrame, points: DataFrame, k: int, excluded: DataFrame | None = None
@@ -34,10 +37,26 @@ def top_dot_products(
 
     The inputs are `(query, vector)` and `(point, vector)` with string ids, and optionally the
     `(query, point)` pairs that must not be returned. Ties go to the lower point.
+
+    Of points with equal vectors only the lowest few are searched, so a large group of copies costs
+    little. The rare queries that exclude too many of those few search all points instead.
     """
     if points.isEmpty():
         return _no_results(points)
-    return _search(queries, VectorIndex.by_length_and_direction(points), k, excluded)
+
+    def search(some_queries: DataFrame, some_points: DataFrame) -> DataFrame:
+        return _search(some_queries, VectorIndex.by_length_and_direction(some_points), k, excluded)
+
+    lowest = _lowest_copies(points, k + SPARE_COPIES)
+    cut_short = lowest.where(F.col("rank") == k + SPARE_COPIES).select("vector")
+    if excluded is None or cut_short.isEmpty():
+        return search(queries, lowest)
+
+    used_up = lookup(excluded, lowest.join(cut_short, "vector"), ["point"]).distinct()
+    used_up = used_up.groupBy("query", "vector").count().where(F.col("count") > SPARE_COPIES)
+    demanding = materialize(queries.join(used_up, "query", "left_semi"))
+    others = queries.join(demanding, "query", "left_anti")
+    return search(others, lowest).unionByName(search(demanding, points))
 
 
 def nearest_by_cosine(points: DataFrame, k: int) -> DataFrame:
@@ -49,7 +68,7 @@ def nearest_by_cosine(points: DataFrame, k: int) -> DataFrame:
     if points.isEmpty():
         return _no_results(points)
     directions = points.select("point", unit("vector").alias("vector"))
-    lowest = materialize(top_k(directions, ["vector"], [F.asc("point")], k + 1))
+    lowest = _lowest_copies(directions, k + 1)
     queries = lowest.where(F.col("rank") == 1).select(F.col("point").alias("query"), "vector")
     found = _search(queries, VectorIndex.by_direction(lowest), k + 1, None)
 
@@ -58,6 +77,10 @@ def nearest_by_cosine(points: DataFrame, k: int) -> DataFrame:
     return _best(others.select(F.col("copy").alias("query"), "point", "score"), k)
 
 
+def _lowest_copies(points: DataFrame, count: int) -> DataFrame:
+    return materialize(top_k(points, ["vector"], [F.asc("point")], count))
+
+
 def _search(
     queries: DataFrame, index: VectorIndex, k: int, excluded: DataFrame | None
 ) -> DataFrame:

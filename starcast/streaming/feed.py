@@ -4,6 +4,10 @@ No bound on lateness is assumed, so these jobs set no watermark and forget nothi
 spread evenly by key and kept on disk.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +28,17 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each event once."""
-    return feed.dropDuplicates(["event_id"])
+    """Each event once.
+
+    Spark's stream deduplication sends all copies of an event to one task and, unlike an aggregate,
+    merges none of them first. So each Arrow batch drops its own copies ahead of that shuffle.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates(["event_id"])
 
 
 def ingest_ratings(feed: DataFrame, path: str, interval: str | None = None) -> StreamJob:

@@ -57,6 +57,15 @@ def test_ingest_keeps_bad_events_apart(spark, data_dir, tmp_path):
     assert statuses == {"accepted": {"ok"}, "quarantine": {"bad_user", "bad_business", "bad_stars"}}
 
 
+def test_a_flood_of_one_event_is_thinned_before_the_shuffle(spark, tmp_path):
+    copies = spark.range(100_000).selectExpr("7L AS event_id", "'u' AS user_id")
+    copies.write.parquet(f"{tmp_path}/rating_feed.parquet")
+    job = feed.ingest_ratings(stream_table(spark, str(tmp_path), "rating_feed"), f"{tmp_path}/job")
+    assert job.finish().read("quarantine").count() == 1
+    (state,) = job.query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 1000
+
+
 def test_state_is_on_disk_and_the_session_is_left_as_it_was(spark, data_dir, tmp_path):
     job = feed.track_means(stream_table(spark, data_dir, "rating_feed"), str(tmp_path))
     job.finish()

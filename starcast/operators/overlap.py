@@ -27,7 +27,7 @@ from starcast.sources.workspace import materialize
 MIN_OVERLAP = 2
 
 # An entity with more keys than this is very active; see `_per_pair`.
-MAX_ORDINARY_KEYS = 2000
+MAX_ORDINARY_KEYS = 10_000
 
 # A key is an `idx` in the low bits under a popularity grade, so greater keys are more popular.
 IDX_BITS = 48
@@ -100,6 +100,9 @@ def _meetings(entries: DataFrame, focus: DataFrame | None, tile_side: int) -> Da
     """One row per `_CANDIDATE` and shared `key` that is neither's anchor, with stars `x`, `y`."""
     anchored = lookup(entries, _anchors(entries, focus), ["entity"], "left")
     remaining = materialize(anchored.where(~F.col("key").eqNullSafe(F.col("anchor"))))
+    if remaining.where("is_active").count() == 0:
+        # As a constant, this lets Spark drop the second branch of `_per_pair` from the plan.
+        remaining = remaining.withColumn("is_active", F.lit(False))
     met = tiled_join(
         remaining.where("in_focus"), remaining, ["key"], ("entity", "entity"), tile_side
     )

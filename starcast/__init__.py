@@ -1,5 +1,9 @@
 """Predict the stars that users will give businesses, by collaborative filtering on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from starcast.axes import ITEM, USER, Axis
 from starcast.jobs import Case, compare_cases, evaluate_files, predict_files
 from starcast.models.factors import FactorModel
@@ -10,6 +14,9 @@ from starcast.operators.similarity import NeighborRule
 from starcast.operators.validation import as_ratings, usable_ratings, usable_requests
 from starcast.session import build_session
 
+# Code that runs inside tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "ITEM",
     "USER",

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,7 +34,11 @@ def side_by_side(spark: SparkSession, job: Callable[[T], R], arguments: Iterable
     """Call `job` once per argument, a few at a time, so that short stages share the cluster.
 
     The threads inherit the caller's job group and tags, so cancelling the caller cancels them.
+    Their working tables belong to the caller's `Scratch` block.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(job), value) for value in arguments]
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), value)
+            for value in arguments
+        ]
         return [call.result() for call in calls]

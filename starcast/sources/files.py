@@ -48,10 +48,17 @@ def publish_json(spark: SparkSession, path: str, content: dict) -> None:
         raise FileExistsError(path)
 
 
-def make_transient_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a unique name under `parent`, to be removed when Spark exits."""
-    path = f"{parent}/steps-{uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TransientFolder:
+    """A new folder with a unique name under `parent`, which goes when Spark exits at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.name = f"steps-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written to it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

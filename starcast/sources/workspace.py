@@ -6,16 +6,21 @@ later reads get column pruning, and the optimizer learns its true size.
 """
 
 import tempfile
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.sources.files import make_transient_folder
+from starcast.sources.files import TransientFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The working folders of the innermost `Scratch` block that is open.
+_open_block: ContextVar[list[TransientFolder]] = ContextVar("open_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the session.
@@ -48,13 +53,56 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write the rows as a new Parquet table, and return that table."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return them as a table that lasts until Spark exits."""
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows now and return them as a working table.
+
+    It belongs to the `Scratch` block around the call. Without one it lasts until Spark exits.
+    """
     spark = rows.sparkSession
-    return write_table(rows, f"{make_transient_folder(spark, shared_folder(spark))}/rows")
+    folder = TransientFolder(spark, shared_folder(spark))
+    _open_block.get([]).append(folder)
+    return write_table(rows, f"{folder.path}/rows", **options)
+
+
+class Scratch:
+    """A block of code whose working tables are removed when it ends.
+
+    Tables that `keep` has spared pass to the block around this one instead. Only folders that
+    `materialize` made within the block are ever removed.
+    """
+
+    def __enter__(self) -> Self:
+        self._folders: list[TransientFolder] = []
+        self._kept: list[TransientFolder] = []
+        self._token = _open_block.set(self._folders)
+        return self
+
+    def keep(self, *results: DataFrame) -> None:
+        """Spare the tables that these results read, and remove the block's other tables now."""
+        read = {file.split("/")[-3] for rows in results for file in rows.inputFiles()}
+        self._kept = [folder for folder in self._folders if folder.name in read]
+        self._remove_the_rest()
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """`keep` for a block with a single result, which is handed back."""
+        self.keep(rows)
+        return rows
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        _open_block.reset(self._token)
+        if error_type:
+            self._kept = []
+        self._remove_the_rest()
+        _open_block.get([]).extend(self._kept)
+
+    def _remove_the_rest(self) -> None:
+        for folder in self._folders:
+            if folder not in self._kept:
+                folder.remove()
+        self._folders[:] = self._kept

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -118,6 +119,11 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def working_folders(spark):
+    """The names of the working tables that exist now."""
+    return {folder.name for folder in Path(spark.conf.get("spark.checkpoint.dir")).glob("steps-*")}
+
+
 def _centred(values):
     exact = [Fraction(str(value)) for value in values]
     mean = sum(exact) / len(exact)

@@ -7,20 +7,23 @@ from starcast.axes import ITEM, USER, Axis, one_axis
 from starcast.operators.indexing import decode_column
 from starcast.operators.joins import lookup
 from starcast.operators.matrix import RatingMatrix
-from starcast.sources.workspace import materialize
+from starcast.sources.workspace import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, label)` for the ends of integer edges `(a, b)`. Connected nodes share a label.
 
-    This is randomised contraction (Bögeholz et al., 2020). Every node merges into whichever of
-    itself and its neighbours has the lowest hash, and the step repeats on the smaller graph. It
-    takes a logarithmic number of steps even on a long chain, and no step lists a node's
-    neighbours. A label is always a node of its component.
+    This is randomised contraction (Bögeholz et al., 2020). Every node merges into the node of
+    lowest hash within two edges of it, and the step repeats on the smaller graph. A star takes one
+    step, a long chain a logarithmic number, and no step lists a node's neighbours. A label is
+    always a node of its component. The edges are read more than once.
     """
-    merges = [materialize(_leaders(edges, step=0))]
-    while not (edges := materialize(_contract(edges, merges[-1]))).isEmpty():
-        merges.append(materialize(_leaders(edges, step=len(merges))))
+    with Scratch() as scratch:
+        merges = [materialize(_leaders(edges, step=0))]
+        while not (edges := materialize(_contract(edges, merges[-1]))).isEmpty():
+            scratch.keep(edges, *merges)
+            merges.append(materialize(_leaders(edges, step=len(merges))))
+        scratch.keep(*merges)
 
     labels = merges.pop().toDF("node", "label")
     for leaders in reversed(merges):
@@ -30,22 +33,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """`(node, leader)`: the lowest hash in a node's closed neighbourhood."""
-    a_leads = F.xxhash64(F.lit(step), "a") <= F.xxhash64(F.lit(step), "b")
-    proposals = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("leader"),
-    )
-    lowest = F.min_by("leader", F.xxhash64(F.lit(step), "leader"))
-    return proposals.groupBy("node").agg(lowest.alias("leader"))
+    """`(node, leader)`: the lowest hash within two edges of a node."""
 
+    def lowest_offer(offers: DataFrame, first: str, second: str) -> DataFrame:
+        first_leads = F.xxhash64(F.lit(step), first) <= F.xxhash64(F.lit(step), second)
+        proposals = offers.select(
+            F.explode(F.array("a", "b")).alias("node"),
+            F.when(first_leads, F.col(first)).otherwise(F.col(second)).alias("leader"),
+        )
+        lowest = F.min_by("leader", F.xxhash64(F.lit(step), "leader"))
+        return proposals.groupBy("node").agg(lowest.alias("leader"))
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct edges between different leaders."""
+    nearest = lowest_offer(edges, "a", "b")
+    return lowest_offer(_with_leaders(edges, nearest), "leader_a", "leader_b")
+
+
+def _with_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), [end])
+    return edges
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges between different leaders."""
     ends = ("leader_a", "leader_b")
-    merged = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    merged = _with_leaders(edges, leaders).select(F.least(*ends), F.greatest(*ends)).toDF("a", "b")
     return merged.where(F.col("a") != F.col("b")).distinct()
 
 

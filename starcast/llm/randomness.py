@@ -4,7 +4,7 @@ A token's encoding is taken to be the first of `ALPHABETS` that has all its char
 then compare it with independent, uniform draws from that alphabet, each as a standard normal score:
 
 - uniformity: Pearson's chi-squared over the alphabet, by the Wilson-Hilferty transformation;
-- runs: how often the token crosses between the lower and the upper half of the alphabet;
+- runs: how often the token changes between digits, capitals, small letters and signs;
 - serial correlation between each symbol and the next.
 
 Their Euclidean norm is the token's `departure`. It stays near 1.5 for a random token of any length,
@@ -14,7 +14,8 @@ reports among tokens of one encoding and similar length, over the whole corpus.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from math import fsum
 from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -38,8 +39,9 @@ ALPHABETS = {
     "base64url": "-_" + digits + ascii_uppercase + ascii_lowercase,
 }
 
-# Written text departs by at least this much times the square root of its length.
-WRITTEN_DEPARTURE = 1.0
+# Written text departs by this much times the square root of its length, or more. Without digits,
+# or with few of them in the alphabet, it is harder to tell from chance.
+WRITTEN_DEPARTURE = dict.fromkeys(ALPHABETS, 0.7) | {"letters": 0.45, "base32": 0.55}
 
 # A random token departs further than this about once in a thousand.
 MAX_DEPARTURE = 4.0
@@ -58,12 +60,11 @@ def run_battery(rows: DataFrame) -> DataFrame:
         F.when(F.col("token").rlike(rf"\A[{re.escape(alphabet)}]+\z"), name)
         for name, alphabet in ALPHABETS.items()
     ]
-    alphabets = F.create_map(*[F.lit(part) for entry in ALPHABETS.items() for part in entry])
     symbols = F.transform(F.split("token", ""), lambda symbol: F.instr("_alphabet", symbol) - 1)
     scores = (_uniformity_score(), _runs_score(), _serial_score())
     return (
         rows.withColumns({"encoding": F.coalesce(*fitting), "n_symbols": F.length("token")})
-        .withColumn("_alphabet", alphabets[F.col("encoding")])
+        .withColumn("_alphabet", _by_encoding(ALPHABETS))
         .withColumns({"_symbols": symbols, "_base": F.length("_alphabet")})
         .withColumn("departure", F.sqrt(sum(score**2 for score in scores)))
         .drop("_alphabet", "_symbols", "_base")
@@ -76,7 +77,7 @@ def discoveries(tested: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFr
     A family is an encoding and a range of lengths, from one power of two to the next. Short tokens
     give weak evidence, and so are reported only where random tokens are common among their kind.
     """
-    margin = WRITTEN_DEPARTURE * F.sqrt("n_symbols") - F.col("departure")
+    margin = _by_encoding(WRITTEN_DEPARTURE) * F.sqrt("n_symbols") - F.col("departure")
     steps = F.least(F.floor(margin / EVIDENCE_STEP), F.lit(EVIDENCE_STEPS)).cast("int")
     plausible = (margin >= 0) & (F.col("departure") <= MAX_DEPARTURE)
     graded = tested.withColumns(
@@ -96,14 +97,18 @@ def discoveries(tested: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFr
     return found.select(*tested.columns)
 
 
+def _by_encoding(values: Mapping[str, str | float]) -> Column:
+    return F.create_map(*[F.lit(part) for entry in values.items() for part in entry])[F.col("encoding")]
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def _over_neighbors(term: Callable[[Column, Column], Column]) -> Column:
+def _over_neighbors(symbols: Column, term: Callable[[Column, Column], Column]) -> Column:
     """The sum of a term over each symbol and the next, divided by the root of their number."""
     pairs = F.col("n_symbols") - 1
-    terms = F.zip_with(F.slice("_symbols", 1, pairs), F.slice("_symbols", 2, pairs), term)
+    terms = F.zip_with(F.slice(symbols, 1, pairs), F.slice(symbols, 2, pairs), term)
     return _total(terms) / F.sqrt(pairs)
 
 
@@ -118,11 +123,28 @@ def _uniformity_score() -> Column:
 
 
 def _runs_score() -> Column:
-    half = F.col("_base") / 2
-    return _over_neighbors(lambda a, b: F.when((a < half) != (b < half), 1).otherwise(-1))
+    """Overlapping pairs are not independent, so the variance has a term for three in a row."""
+    sorts = {name: _sorts(alphabet) for name, alphabet in ALPHABETS.items()}
+
+    def all_alike(draws: int) -> Column:
+        shares = {name: [own.count(sort) / len(own) for sort in set(own)] for name, own in sorts.items()}
+        return _by_encoding({name: fsum(p**draws for p in own) for name, own in shares.items()})
+
+    two, three = all_alike(2), all_alike(3)
+    of_token = F.transform("_symbols", lambda symbol: F.substring(_by_encoding(sorts), symbol + 1, 1))
+    surplus = _over_neighbors(of_token, lambda a, b: two - (a == b).cast("int"))
+    return surplus / F.sqrt(two + 2 * three - 3 * two * two)
+
+
+def _sorts(alphabet: str) -> str:
+    """A mark for the sort of each symbol. An alphabet of digits alone has low and high ones."""
+    if alphabet.isdigit():
+        return "".join("l" if symbol < "5" else "h" for symbol in alphabet)
+    tests = {"d": str.isdigit, "c": str.isupper, "s": str.islower}
+    return "".join(next((mark for mark in tests if tests[mark](symbol)), "-") for symbol in alphabet)
 
 
 def _serial_score() -> Column:
     base = F.col("_base")
     mean, variance = (base - 1) / 2, (base * base - 1) / 12
-    return _over_neighbors(lambda a, b: (a - mean) * (b - mean)) / variance
+    return _over_neighbors(F.col("_symbols"), lambda a, b: (a - mean) * (b - mean)) / variance

@@ -18,10 +18,16 @@ FOLDS = 5
 # A link uses the features most associated with its category: at most this many, and only those
 # whose likelihood-ratio statistic is so high that chance alone would rarely give it.
 LINK_FEATURES = 512
-MIN_ASSOCIATION = 12.0
+MIN_ASSOCIATION = 14.0
 
-RIDGE = 1.0
-NEWTON_STEPS = 12
+# A feature's weight is pulled towards this share of its log ratio, the less the greater that is.
+NAIVE_BAYES_SHARE = 0.4
+RIDGE = 4.0
+
+# The intercept and the weights of earlier links are barely pulled at all.
+WEAK_RIDGE = 0.1
+
+NEWTON_STEPS = 25
 
 
 class Rows(NamedTuple):
@@ -78,31 +84,36 @@ def out_of_fold(rows: Rows, earlier: np.ndarray, target: np.ndarray, folds: np.n
 
 
 def _fit_link(rows: Rows, earlier: np.ndarray, target: np.ndarray) -> Link:
-    """Ridge regression by Newton's method. Telling features are penalised less (Wang and Manning,
-    2012), so words that mean the same all get weight although a few would separate the sample."""
-    features, scales = _telling_features(rows, target > 0)
+    """Logistic regression by Newton's method, shrunk towards naive Bayes (Wang and Manning, 2012).
+
+    So all telling words get weight, although a few of them would separate the sample. A category is
+    something that a text contains, and no feature may speak against it: adding harmless words
+    cannot talk a link out of what it has found.
+    """
+    features, log_ratios = _telling_features(rows, target > 0)
     design = np.zeros((len(target), len(features) + earlier.shape[1] + 1), np.float32)
     used = np.isin(rows.features, features, kind="table")
     design[owners(sums(used, rows.lengths)), np.searchsorted(features, rows.features[used])] = 1
     design[:, len(features) : -1], design[:, -1] = earlier, 1
 
-    ridge = RIDGE / np.concatenate([scales, np.full(earlier.shape[1], 3), [10]]) ** 2
+    others = design.shape[1] - len(features)
+    prior = np.append(NAIVE_BAYES_SHARE * log_ratios, np.zeros(others))
+    ridge = np.append(RIDGE / log_ratios**2, np.full(others, WEAK_RIDGE))
+    least = np.append(np.zeros(len(features)), np.full(others, -np.inf))
     weights = np.zeros(design.shape[1])
     for _ in range(NEWTON_STEPS):
         chance = _sigmoid(design @ weights.astype(np.float32))
-        gradient = (target - chance).astype(np.float32) @ design - ridge * weights
-        spread = design * np.sqrt(chance * (1 - chance))[:, None]
-        step = np.linalg.solve(spread.T @ spread + np.diag(ridge), gradient)
-        weights += step / max(1, np.abs(step).max() / 2)
+        gradient = (target - chance).astype(np.float32) @ design - ridge * (weights - prior)
+        free = (weights > least) | (gradient > 0)
+        spread = design[:, free] * np.sqrt(chance * (1 - chance))[:, None]
+        step = np.linalg.solve(spread.T @ spread + np.diag(ridge[free]), gradient[free])
+        weights[free] += step / max(1, np.abs(step).max() / 2)
+        weights = np.maximum(weights, least)
     return Link(features, weights)
 
 
 def _telling_features(rows: Rows, positive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that go with the category, ascending, and the log ratio of their frequencies.
-
-    A category is something that a text contains, so no feature speaks against it: harmless words
-    cannot talk a link out of what it has found.
-    """
+    """The features that go with the category, ascending, and the log ratio of their frequencies."""
     in_positive = positive.repeat(rows.lengths)
     features, hits = np.unique(rows.features[in_positive], return_counts=True)
     misses = np.bincount(rows.features[~in_positive], minlength=2**FEATURE_BITS)[features]

@@ -24,19 +24,20 @@ def cut_into_tiles(
     keys: Sequence[str],
     identities: tuple[str, str],
     side: int = TILE_SIDE,
+    bulk: Column | int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """Both inputs with `TILE` columns, each row copied to the tiles that it takes part in.
 
     `identities` names a column of each input that tells the rows of a key apart. A key that fits
     in one tile is not copied, and a key that one input lacks is dropped from the other. The inputs
-    are read more than once.
+    are read more than once. Rows of unequal size can say by `bulk` how much of a side they take.
     """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("is_left"))
-    )
-    grids = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if("is_left") / side).alias("_rows"),
-        F.ceil(F.count_if(~F.col("is_left")) / side).alias("_columns"),
+    own, none = F.lit(bulk), F.lit(0)
+    sides = left.select(*keys, own, none).union(right.select(*keys, none, own))
+    grids = (
+        sides.toDF(*keys, "_rows", "_columns")
+        .groupBy(*keys)
+        .agg(*[F.ceil(F.sum(bands) / side).alias(bands) for bands in ("_rows", "_columns")])
     )
     # Nearly all keys have a single tile. Leaving them out keeps the table to be looked up small.
     grids = grids.where((F.col("_rows") != 1) | (F.col("_columns") != 1))

@@ -13,6 +13,7 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.similarity import NeighborRule
 from starcast.operators.validation import as_ratings, usable_ratings, usable_requests
 from starcast.session import build_session
+from starcast.sources.workspace import Scratch
 
 # Code that runs inside tasks travels with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +28,7 @@ __all__ = [
     "NeighborModel",
     "NeighborRule",
     "RatingMatrix",
+    "Scratch",
     "as_ratings",
     "build_session",
     "compare_cases",

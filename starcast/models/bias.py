@@ -7,7 +7,7 @@ from starcast.axes import AXES, ITEM, PAIR, USER, labelled, one_axis
 from starcast.operators.indexing import build_index, encode
 from starcast.operators.joins import lookup, union_all
 from starcast.operators.ratings import overall_mean
-from starcast.sources.workspace import materialize
+from starcast.sources.workspace import Scratch, materialize
 
 
 def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 5.0) -> DataFrame:
@@ -26,11 +26,13 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 5.0) -> Da
 
     biases = {axis: one_axis(index, axis, "idx").withColumn("bias", F.lit(0.0)) for axis in AXES}
     best_bias = F.sum(F.col("excess") - F.col("n") * F.col("bias")) / (F.sum("n") + damping)
-    for _ in range(sweeps):
-        for axis in (ITEM, USER):
-            residuals = lookup(pairs, biases[axis.other], [axis.other.idx])
-            biases[axis] = residuals.groupBy(axis.idx).agg(best_bias.alias("bias"))
-        biases[USER] = materialize(biases[USER])
+    with Scratch() as scratch:
+        for _ in range(sweeps):
+            for axis in (ITEM, USER):
+                residuals = lookup(pairs, biases[axis.other], [axis.other.idx])
+                biases[axis] = residuals.groupBy(axis.idx).agg(best_bias.alias("bias"))
+            biases[USER] = materialize(biases[USER])
+            scratch.keep(*biases.values())
 
     fitted = union_all(labelled(biases[axis].toDF("idx", "bias"), axis) for axis in AXES)
     return index.join(fitted, ["axis", "idx"]).select(

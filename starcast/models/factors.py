@@ -16,7 +16,7 @@ from starcast.operators.joins import attach, lookup
 from starcast.operators.ratings import axis_means
 from starcast.sources.files import publish_json, read_json
 from starcast.sources.store import TableStore
-from starcast.sources.workspace import materialize
+from starcast.sources.workspace import Scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,11 @@ class FactorModel:
     @classmethod
     def fit(cls, ratings: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> FactorModel:
         """Factorise usable ratings, repeats included."""
-        index = build_index(ratings)
-        factors = factorize(encode(ratings, index), index, settings)
-        return cls(materialize(index.join(factors, ["axis", "idx"]).drop("idx")), settings)
+        with Scratch() as scratch:
+            index = build_index(ratings)
+            factors = factorize(encode(ratings, index), settings)
+            table = materialize(index.join(factors, ["axis", "idx"]).drop("idx"))
+            return cls(scratch.result(table), settings)
 
     def score(self, requests: DataFrame) -> DataFrame:
         """The warm requests alone, with `user_factors`, `item_factors` and `prediction`."""
@@ -66,7 +68,7 @@ class FactorModel:
     def newcomers(self, ratings: DataFrame) -> DataFrame:
         """Rows of `table` for unknown users: their best vectors given the trained businesses."""
         observed = self.newcomer_ratings(ratings).withColumnRenamed(ITEM.factors, "factors")
-        solved = best_factors(observed, USER.id, self.settings)
+        solved = best_factors(observed, USER.id, self.settings.rank, self.settings.reg)
         users = axis_means(ratings, USER).join(solved, USER.id)
         return labelled(users.withColumnRenamed(USER.id, "id"), USER)
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from starcast.models.factors import FactorModel
 from starcast.models.neighbors import NeighborModel
 from starcast.sources.store import TableStore
+from starcast.sources.workspace import Scratch
 
 Model = FactorModel | NeighborModel
 
@@ -29,7 +30,8 @@ class ModelRegistry:
     def publish_first(self, fit: Callable[[], Model]) -> None:
         """Fit and publish a model unless there is one, so that a restarted job keeps its model."""
         if self.store.version() == 0:
-            self.publish(fit())
+            with Scratch():
+                self.publish(fit())
 
     def current(self) -> tuple[int, Model]:
         """The current model and its version, which counts from 1."""

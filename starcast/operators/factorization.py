@@ -4,32 +4,31 @@ The objective is that of Zhou et al. (2008): the sum over ratings of the squared
 product, plus `reg` times the squared lengths of both vectors. There are no biases, and repeated
 ratings all count.
 
-Spark's own ALS does the work whenever it can. It holds all ratings of an id in one task and needs
-32-bit ids, so beyond those limits the same objective is minimised by joins and aggregates, in
-which a hot id costs each task one row of sums.
+Half an iteration is a join and an aggregate in double precision, in which a hot id costs each task
+one row of sums. Spark's own ALS is not used: it holds all ratings of an id in one task, works in
+single precision, and starts from a point that depends on its number of blocks. Here the same
+ratings and settings give the same factors, however they are partitioned.
 """
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.recommendation import ALS
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.axes import AXES, IDX_PAIR, ITEM, USER, labelled
 from starcast.functions.vectors import dot
 from starcast.operators.joins import attach, lookup, union_all
-from starcast.sources.workspace import enable_checkpoints, materialize
+from starcast.sources.workspace import Scratch, materialize
 
-RATINGS_PER_BLOCK = 2_000_000
-MIN_BLOCKS = 8
+# Stars beyond this size could overflow the normal equations, so the whole problem is scaled down.
+LARGEST_STARS = 1e140
 
-# The limits of Spark's ALS. Its tasks keep a buffer for every pair of blocks, and up to this many
-# blocks the ids also fit in 32 bits.
-MAX_BLOCKS = 1000
-MAX_RATINGS_PER_ID = 4 * RATINGS_PER_BLOCK
+# A system's ridge is at least this share of its trace. Less would be lost in rounding.
+LEAST_RELATIVE_RIDGE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -49,87 +48,72 @@ class AlsSettings:
 DEFAULT_ALS = AlsSettings()
 
 
-def factorize(
-    encoded: DataFrame,
-    index: DataFrame,
-    settings: AlsSettings = DEFAULT_ALS,
-    max_ratings_per_id: int = MAX_RATINGS_PER_ID,
-) -> DataFrame:
-    """The stored table `(axis, idx, factors)` of every id that occurs in `encoded`.
-
-    `index` is the id table that numbered the ratings. Its counts choose the method, and `encoded`
-    may be any part of the ratings that it describes.
-    """
-    if encoded.isEmpty():
-        no_factors = F.array().cast("array<double>").alias("factors")
-        return index.select("axis", "idx", no_factors).limit(0)
-    ratings, heaviest = index.agg(F.sum("n") / len(AXES), F.max("n")).first()
-    blocks = max(MIN_BLOCKS, math.ceil(ratings / RATINGS_PER_BLOCK))
-    if heaviest <= max_ratings_per_id and blocks <= MAX_BLOCKS:
-        sides = _factorize_in_blocks(encoded, settings, blocks)
-    else:
-        sides = _factorize_by_aggregation(encoded, settings)
-    parts = [labelled(side.toDF("idx", "factors"), axis) for axis, side in zip(AXES, sides)]
-    return materialize(union_all(parts))
-
-
-def _factorize_in_blocks(encoded: DataFrame, settings: AlsSettings, blocks: int) -> list[DataFrame]:
-    enable_checkpoints(encoded.sparkSession)
-    als = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.reg,
-        seed=settings.seed,
-        userCol=USER.idx,
-        itemCol=ITEM.idx,
-        ratingCol="stars",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    )
-    model = als.fit(encoded)
-    columns = [F.col("id").cast("long"), F.col("features").cast("array<double>")]
-    return [side.select(*columns) for side in (model.userFactors, model.itemFactors)]
-
-
-def _factorize_by_aggregation(encoded: DataFrame, settings: AlsSettings) -> list[DataFrame]:
-    ratings = materialize(encoded.select(*IDX_PAIR, "stars"))
-    users = ratings.select(USER.idx).distinct()
-    sides = {USER: users.withColumn("factors", _hashed_start(USER.idx, settings))}
-    for _ in range(settings.iterations):
-        for axis in (ITEM, USER):
-            observed = lookup(ratings, sides[axis.other], [axis.other.idx])
-            sides[axis] = materialize(best_factors(observed, axis.idx, settings))
-    return [sides[axis] for axis in AXES]
-
-
-def _hashed_start(key: str, settings: AlsSettings) -> Column:
-    """A pseudo-random vector in [0, 1) that comes out the same if a task has to run again."""
-    places = [F.xxhash64(F.lit(settings.seed), F.lit(i), key) for i in range(settings.rank)]
-    return F.array(*[F.pmod(place, F.lit(2**32)) / 2**32 for place in places])
-
-
-def best_factors(observed: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
+def factorize(encoded: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> DataFrame:
+    """The stored table `(axis, idx, factors)` of every id that occurs in `encoded`."""
+    return factorize_in_stages(encoded, [settings.iterations], settings)[settings.iterations]
+
+
+def factorize_in_stages(
+    encoded: DataFrame, stops: Collection[int], settings: AlsSettings = DEFAULT_ALS
+) -> dict[int, DataFrame]:
+    """What `factorize` gives for each number of iterations in `stops`, from a single run."""
+    with Scratch() as scratch:
+        ratings = materialize(encoded.select(*IDX_PAIR, "stars"))
+        size = F.max(F.abs("stars"))
+        unit = max((ratings.agg(size).first()[0] or 0) / LARGEST_STARS, 1.0)
+        ratings = ratings.withColumn("stars", F.col("stars") / unit)
+        unscaled = F.transform("factors", lambda factor: factor * math.sqrt(unit)).alias("factors")
+
+        users = ratings.groupBy(USER.idx).agg(F.sqrt(size).alias("size"))
+        sides = {USER: materialize(users.select(USER.idx, _hashed_start(settings)))}
+        stages = {}
+        for iteration in range(1, max(stops) + 1):
+            for axis in (ITEM, USER):
+                observed = lookup(ratings, sides[axis.other], [axis.other.idx])
+                solved = best_factors(observed, axis.idx, settings.rank, settings.reg / unit)
+                sides[axis] = materialize(solved)
+            if iteration in stops:
+                parts = [labelled(sides[axis].toDF("idx", "factors"), axis) for axis in AXES]
+                stages[iteration] = union_all(parts).select("axis", "idx", unscaled)
+            scratch.keep(ratings, sides[USER], *stages.values())
+        scratch.keep(*stages.values())
+    return stages
+
+
+def _hashed_start(settings: AlsSettings) -> Column:
+    """A user's pseudo-random vector, shorter than `size` and the same if a task runs again."""
+    places = [F.xxhash64(F.lit(settings.seed), F.lit(i), USER.idx) for i in range(settings.rank)]
+    scale = F.col("size") / (2**32 * math.sqrt(settings.rank))
+    return F.array(*[F.pmod(place, F.lit(2**32)) * scale for place in places]).alias("factors")
+
+
+def best_factors(observed: DataFrame, key: str, rank: int, reg: float) -> DataFrame:
     """Half an iteration: for each `key`, the `factors` that minimise the objective.
 
     Each observed row has `stars` and the fixed `factors` of the other side. Spark sums the normal
-    equations per key, and NumPy solves them a batch at a time.
+    equations per key, and NumPy solves them a batch at a time. A solution that is not finite
+    fails the job rather than become part of a model.
     """
-    rank, reg = settings.rank, settings.reg
     rows, columns = np.triu_indices(rank)
-    gram = ", ".join(f"avg(factors[{i}] * factors[{j}])" for i, j in zip(rows, columns))
-    target = ", ".join(f"avg(factors[{i}] * stars)" for i in range(rank))
-
-    @F.pandas_udf("array<double>")
-    def solve(triangles: pd.Series, targets: pd.Series) -> pd.Series:
-        systems = np.empty((len(triangles), rank, rank))
-        systems[:, rows, columns] = systems[:, columns, rows] = np.stack(triangles)
-        solutions = np.linalg.solve(systems + reg * np.eye(rank), np.stack(targets)[..., None])
-        return pd.Series(list(solutions[..., 0]))
-
-    equations = observed.groupBy(key).agg(
-        F.expr(f"array({gram})").alias("gram"), F.expr(f"array({target})").alias("target")
-    )
-    return equations.select(key, solve("gram", "target").alias("factors"))
+    terms = [f"factors[{i}] * factors[{j}]" for i, j in zip(rows, columns)]
+    terms += [f"factors[{i}] * stars" for i in range(rank)]
+    totals = F.expr(f"array({', '.join(f'sum({term})' for term in terms)}, double(count(*)))")
+
+    @F.arrow_udf("array<double>")
+    def solve(summed: pa.Array) -> pa.Array:
+        sums = summed.flatten().to_numpy().reshape(len(summed), -1)
+        triangles, targets, _ = np.hsplit(sums / sums[:, -1:], [len(rows), -1])
+        systems = np.empty((len(sums), rank, rank))
+        systems[:, rows, columns] = systems[:, columns, rows] = triangles
+        ridges = np.maximum(reg, LEAST_RELATIVE_RIDGE * np.trace(systems, axis1=1, axis2=2))
+        systems += ridges[:, None, None] * np.eye(rank)
+        solutions = np.linalg.solve(systems, targets[..., None]).ravel()
+        if not np.isfinite(solutions).all():
+            raise FloatingPointError("The stars are too large for the factors to be finite.")
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * rank, solutions)
+
+    equations = observed.groupBy(key).agg(totals.alias("totals"))
+    return equations.select(key, solve("totals").alias("factors"))
 
 
 def reconstruct(encoded: DataFrame, factors: DataFrame, settings: AlsSettings) -> DataFrame:

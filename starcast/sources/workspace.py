@@ -42,12 +42,6 @@ def _local_folder() -> str:
     return Path(tempfile.mkdtemp(prefix="starcast-")).as_uri()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let iterative `pyspark.ml` algorithms cut their lineage in the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-
-
 def fresh_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output that stays after the run."""
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"

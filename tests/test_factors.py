@@ -9,7 +9,7 @@ from starcast.models.factors import fold_into_saved_model
 from starcast.operators.factorization import factorize, reconstruct
 from starcast.operators.indexing import build_index, encode
 from starcast.plans import factors, inputs, neighbors
-from tests.support import PAIRS, assert_same_rows, frame, ratings_of, rmse, run_sql
+from tests.support import PAIRS, assert_same_rows, frame, ratings_of, rmse, run_sql, working_folders
 
 
 def planted(held_out):
@@ -31,11 +31,12 @@ def assert_users_are_optimal(rows):
         assert np.abs(np.stack(own.user_factors) - best).max() < 1e-4
 
 
-@pytest.mark.parametrize("max_ratings_per_id", [10**6, 10], ids=["in blocks", "by aggregation"])
-def test_both_methods_recover_a_planted_matrix(spark, max_ratings_per_id):
+@pytest.mark.parametrize("broadcasts", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_a_planted_matrix_is_recovered(spark, configure, broadcasts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcasts})
     train, test = ratings_of(spark, planted(False)), ratings_of(spark, planted(True))
     index, settings = build_index(train), AlsSettings()
-    learned = factorize(encode(train, index), index, settings, max_ratings_per_id)
+    learned = factorize(encode(train, index), settings)
 
     fitted, held_out = (
         reconstruct(encode(rows, index), learned, settings).toPandas() for rows in (train, test)
@@ -45,6 +46,33 @@ def test_both_methods_recover_a_planted_matrix(spark, max_ratings_per_id):
     assert_users_are_optimal(fitted.rename(columns={"user_idx": "user_id"}))
 
 
+def test_the_factors_do_not_depend_on_the_partitioning(spark, configure):
+    def fit(partitions):
+        ratings = ratings_of(spark, planted(True)).repartition(partitions)
+        rows = FactorModel.fit(ratings, AlsSettings(iterations=2)).table.collect()
+        return np.stack([row.factors for row in sorted(rows)])
+
+    in_one = fit(1)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert fit(7) == pytest.approx(in_one, abs=1e-9)
+
+
+@pytest.mark.parametrize("stars", [1e12, 1e39, -1e300])
+def test_one_huge_rating_leaves_all_factors_finite_and_is_fitted(spark, stars):
+    ratings = ratings_of(spark, [*planted(True), ("u0", "b1", stars), ("stray", "b2", stars)])
+    model = FactorModel.fit(ratings, AlsSettings(iterations=3))
+    assert np.isfinite([row.factors for row in model.table.collect()]).all()
+    predicted = model.predict(ratings).toPandas().set_index("user_id").prediction
+    assert np.isfinite(predicted).all()
+    assert predicted["stray"] == pytest.approx(stars, rel=1e-3)
+
+
+def test_a_fit_leaves_only_its_own_table_behind(spark):
+    before = working_folders(spark)
+    FactorModel.fit(ratings_of(spark, planted(True)[:50]), AlsSettings(iterations=3))
+    assert len(working_folders(spark) - before) == 1
+
+
 def test_every_id_gets_a_vector_that_fits_its_ratings(spark, data_dir):
     table = factors.als_fit(spark, data_dir).toPandas().set_index(["axis", "id"])
     rows = inputs.ratings(spark, data_dir).toPandas()
@@ -127,6 +155,12 @@ def test_recommendations_are_the_best_unrated_businesses(spark, data_dir):
         assert list(rows.prediction) == pytest.approx(list(candidates.nlargest(10)), abs=1e-4)
 
 
+def test_recommended_businesses_are_better_rated_than_the_average(spark, sample_dir):
+    ratings = inputs.ratings(spark, sample_dir).toPandas()
+    listed = factors.als_recommend_top_n(spark, sample_dir).toPandas().business_id
+    assert listed.map(ratings.groupby("business_id").stars.mean()).mean() > ratings.stars.mean()
+
+
 def test_similar_businesses_are_the_nearest_by_cosine(spark, data_dir):
     lists = factors.als_similar_items(spark, data_dir).toPandas().sort_values("rank")
     vectors = lists.groupby("business_id").factors.first()

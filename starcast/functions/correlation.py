@@ -1,8 +1,8 @@
-"""Pearson's correlation from sums, and the weighted deviation that neighbours vote on.
+"""Pearson's correlation from moments, and the weighted deviation that neighbours vote on.
 
 Spark's `corr` divides by zero when one side is constant, and its state cannot be extended by one
-more observation afterwards. Plain sums can, and for whole and half stars they are exact, so the
-weights do not depend on how the data is partitioned.
+more observation afterwards. These moments can. They are centred, so that small differences between
+large stars survive, and they carry each side's range, which alone says whether it is constant.
 """
 
 from pyspark.sql import Column
@@ -10,37 +10,56 @@ from pyspark.sql import functions as F
 
 from starcast.functions.values import billionths, clip
 
-# A spread below this share of the raw sum of squares is rounding residue of a constant side.
-CONSTANT_TOLERANCE = 1e-12
+_PER_SIDE = {"mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
 
 
-def _terms(x: Column, y: Column) -> dict[str, Column]:
-    return {"n": F.lit(1), "sx": x, "sy": y, "sxx": x * x, "syy": y * y, "sxy": x * y}
+def moments(x: str, y: str) -> list[Column]:
+    """Aggregates over two columns: the count `n`, and what else `pearson` reads."""
+    return [
+        F.count("*").alias("n"),
+        F.covar_pop(x, y).alias("covariance"),
+        *[
+            aggregate(column).alias(f"{name}_{side}")
+            for side, column in (("x", x), ("y", y))
+            for name, aggregate in _PER_SIDE.items()
+        ],
+    ]
 
 
-def moment_sums(x: str, y: str) -> list[Column]:
-    """Aggregates: the count `n` and the five sums over two columns that `pearson` reads."""
-    return [F.sum(term).alias(name) for name, term in _terms(F.col(x), F.col(y)).items()]
+def no_observations() -> dict[str, Column]:
+    """The columns of `moments` before anything is observed."""
+    start = {"n": F.lit(0).cast("long"), "covariance": F.lit(0.0)}
+    for name, value in {"mean": 0, "variance": 0, "low": None, "high": None}.items():
+        start |= {f"{name}_{side}": F.lit(value).cast("double") for side in "xy"}
+    return start
 
 
 def plus_observation(x: Column, y: Column) -> dict[str, Column]:
-    """The columns of `moment_sums` with one more observation, unless either value is null."""
+    """The columns of `moments` with one more observation, unless either value is null."""
+    n = F.col("n")
+    share = 1 / (n + 1)
+    offsets = {"x": x - F.col("mean_x"), "y": y - F.col("mean_y")}
+
+    def blended(name: str, product: Column) -> Column:
+        return (F.col(name) + product * share) * (n * share)
+
+    updates = {"n": n + 1, "covariance": blended("covariance", offsets["x"] * offsets["y"])}
+    for (side, offset), value in zip(offsets.items(), (x, y)):
+        updates |= {
+            f"mean_{side}": F.col(f"mean_{side}") + offset * share,
+            f"variance_{side}": blended(f"variance_{side}", offset * offset),
+            f"low_{side}": F.least(f"low_{side}", value),
+            f"high_{side}": F.greatest(f"high_{side}", value),
+        }
     exists = x.isNotNull() & y.isNotNull()
-    return {
-        name: F.col(name) + F.when(exists, term).otherwise(0) for name, term in _terms(x, y).items()
-    }
+    return {name: F.when(exists, new).otherwise(F.col(name)) for name, new in updates.items()}
 
 
 def pearson() -> Column:
-    """The correlation of a row of `moment_sums`, or null if a side is constant."""
-    n = F.col("n")
-
-    def spread(total: Column, squares: Column) -> Column:
-        value = n * squares - total * total
-        return F.when(value > n * squares * CONSTANT_TOLERANCE, value)
-
-    spreads = spread(F.col("sx"), F.col("sxx")) * spread(F.col("sy"), F.col("syy"))
-    return F.try_divide(n * F.col("sxy") - F.col("sx") * F.col("sy"), F.sqrt(spreads))
+    """The correlation of a row of `moments`, or null if a side is constant."""
+    both_vary = (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
+    spreads = F.sqrt("variance_x") * F.sqrt("variance_y")
+    return F.when(both_vary, F.try_divide("covariance", spreads))
 
 
 def as_weight(correlation: Column, n: Column) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from starcast.axes import IDX_PAIR, PAIR, Axis
 from starcast.functions.correlation import weighted_deviation
-from starcast.operators.crowds import contending_pairs
+from starcast.functions.values import billionths
+from starcast.operators.crowds import Crowd, contending_pairs
 from starcast.operators.fallback import cold_source, mean_prediction
 from starcast.operators.indexing import decode, decode_column
 from starcast.operators.joins import attach, lookup
@@ -21,13 +22,15 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ordering import best_first, top_k
 from starcast.operators.similarity import (
     DEFAULT_RULE,
+    FORWARD,
     NeighborRule,
     directed_edges,
     nearest_neighbors,
     pair_weights,
 )
+from starcast.operators.tiling import tiled_join
 from starcast.sources.files import publish_json, read_json
-from starcast.sources.workspace import materialize
+from starcast.sources.workspace import Scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -47,8 +50,9 @@ class NeighborModel:
         cls, matrix: RatingMatrix, axis: Axis, rule: NeighborRule = DEFAULT_RULE
     ) -> NeighborModel:
         """Find and store the neighbours of every id on `axis`."""
-        neighbors = nearest_neighbors(contending_pairs(matrix, axis, rule), rule)
-        return cls(matrix, axis, rule, materialize(neighbors))
+        with Scratch() as scratch:
+            neighbors = nearest_neighbors(contending_pairs(matrix, axis, rule), rule)
+            return cls(matrix, axis, rule, scratch.result(materialize(neighbors)))
 
     def votes(self, pairs: DataFrame) -> DataFrame:
         """For distinct numbered pairs, one row per neighbour with a rating to contribute."""
@@ -92,15 +96,35 @@ class NeighborModel:
 def predict_rated_first(
     matrix: RatingMatrix, axis: Axis, requests: DataFrame, rule: NeighborRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Like `NeighborModel.predict`, but choose neighbours per request among those who can vote.
+    """Like `NeighborModel.predict`, but choose neighbours per request among those who can vote."""
+    offered = _votes_of_raters(materialize(warm_pairs(requests, matrix, "n")), matrix, axis, rule)
+    votes = top_k(offered, IDX_PAIR, best_first("weight", "b"), rule.k)
+    return _predict_from_votes(requests, votes, matrix, axis)
+
+
+def _votes_of_raters(
+    pairs: DataFrame, matrix: RatingMatrix, axis: Axis, rule: NeighborRule
+) -> DataFrame:
+    """For each numbered pair, at least the `k` votes of highest weight that anyone could cast."""
+    requested = pairs.select(F.col(axis.idx).alias("idx")).distinct()
+    crowd = Crowd.find(matrix, axis, requested)
+    weights = crowd.acquaintances if crowd else pair_weights(matrix, axis, requested)
+    edges = materialize(directed_edges(weights, rule).drop("n"))
+    votes = _votes_along_edges(pairs, edges, matrix, axis)
+    if crowd:
+        votes = votes.unionByName(_votes_of_strangers(pairs, crowd, matrix, axis, rule))
+    return votes
+
+
+def _votes_along_edges(
+    pairs: DataFrame, edges: DataFrame, matrix: RatingMatrix, axis: Axis
+) -> DataFrame:
+    """What `collect_votes` gives, for ids that may have many edges.
 
     A request's candidates lie on two lists: the edges of its user and the raters of its business
     (or the transpose). Each request walks the shorter list and probes the other, so the raters of
     a hot business are not listed again for every request that names it.
     """
-    pairs = warm_pairs(requests, matrix, "n")
-    requested = pairs.select(F.col(axis.idx).alias("idx")).distinct()
-    edges = materialize(directed_edges(pair_weights(matrix, axis, requested), rule).drop("n"))
     reach = edges.groupBy(F.col("a").alias(axis.idx)).agg(F.count("*").alias("edges"))
     pairs = materialize(lookup(pairs, reach, [axis.idx]))
     fewer_edges = F.col("edges") <= F.col(axis.other.n)
@@ -110,9 +134,32 @@ def predict_rated_first(
         pairs.where(~fewer_edges).select(*IDX_PAIR), ballots(matrix, axis), [axis.other.idx]
     )
     by_raters = lookup(raters, edges.withColumnRenamed("a", axis.idx), [axis.idx, "b"])
+    return by_edges.unionByName(by_raters)
 
-    votes = top_k(by_edges.unionByName(by_raters), IDX_PAIR, best_first("weight", "b"), rule.k)
-    return _predict_from_votes(requests, votes, matrix, axis)
+
+def _votes_of_strangers(
+    pairs: DataFrame, crowd: Crowd, matrix: RatingMatrix, axis: Axis, rule: NeighborRule
+) -> DataFrame:
+    """Votes from within a crowd. An ordinary target's raters are weighed, a hot one's ranked."""
+    target, cast = axis.other.idx, ballots(matrix, axis)
+    hot = F.lit(list(crowd.hot)).cast("array<long>")
+    members = crowd.members.select("member")
+    asking = lookup(pairs.select(axis.idx, target).toDF("a", target), members.toDF("a"), ["a"])
+    is_hot = F.array_contains(hot, F.col(target))
+
+    raters = lookup(cast.where(~is_hot).select("b", target), members.toDF("b"), ["b"])
+    met = tiled_join(asking.where(~is_hot), raters, [target], ("a", "b"))
+    weighed = crowd.weigh_strangers(met.select("a", "b", target))
+
+    needs = (F.array_position(hot, F.col(target)) - 1).cast("int")
+    seekers = asking.where(is_hot).select("a", needs).toDF("member", "needs")
+    ranked = crowd.leading_strangers(seekers, rule).withColumn(target, hot[F.col("needs")])
+
+    both = weighed.unionByName(ranked.drop("needs"))
+    edges = materialize(both.select("a", "b", target, rule.weight().alias("weight")))
+    qualifies = F.col("a") < F.col("b") if rule.direction == FORWARD else F.lit(True)
+    edges = edges.where(qualifies & (billionths(F.col("weight")) != 0))
+    return lookup(edges.withColumnRenamed("a", axis.idx), cast, ["b", target])
 
 
 def warm_pairs(requests: DataFrame, matrix: RatingMatrix, *fields: str) -> DataFrame:

@@ -6,58 +6,128 @@ the pairs are split in two:
 
 - *Acquaintances* share at least one ordinary key. They are few, and all of them are weighed.
 - *Strangers* share only hot keys. Their weight follows from their *profiles*, which are their stars
-  for the hot keys, and there are few distinct profiles. So the crowd is ranked once per profile,
-  and each member reads only the top of that ranking: `k` places, plus one for itself and one for
-  each acquaintance, whose true weight is a different one.
+  for the hot keys. Distinct profiles are weighed against each other (see `profiles`), and only the
+  leading ones are expanded to a ranking of members. Each member reads the top of its profile's
+  ranking: `k` places, plus one for itself and one for each acquaintance, whose true weight is a
+  different one.
 
 As in `overlap`, the ids being compared are entities, and the ids that they share are keys.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.axes import Axis, one_axis
-from starcast.functions.correlation import plus_observation
-from starcast.functions.values import billionths
+from starcast.functions.correlation import no_observations, plus_observation
 from starcast.operators.joins import lookup, union_all
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ordering import running_total
 from starcast.operators.overlap import MIN_OVERLAP, pair_moments
+from starcast.operators.profiles import ANY_KEY, leading_profiles
 from starcast.operators.similarity import FORWARD, NeighborRule, pair_weights, weigh
+from starcast.operators.tiling import tiled_join
 from starcast.sources.workspace import materialize
 
 # A key is hot if it has this many ratings, and their square is this many times the whole matrix.
-MIN_HOT_RATINGS = 2000
+MIN_HOT_RATINGS = 1000
 HOT_SQUARE_RATIO = 50
 
 # The length of a profile. Any further hot keys are treated as ordinary, which is exact but slower.
-MAX_HOT_KEYS = 8
+MAX_HOT_KEYS = 24
 
 # Members fetch their stretch of a ranking in pages of this many places.
 PAGE = 64
 
 
-def contending_pairs(matrix: RatingMatrix, axis: Axis, *rules: NeighborRule) -> DataFrame:
-    """Rows of `pair_weights`: at least all those that give a neighbour under one of the rules."""
-    hot = _hot_keys(matrix, axis.other)
-    if len(hot) < MIN_OVERLAP:
-        return pair_weights(matrix, axis)
+def contending_pairs(
+    matrix: RatingMatrix, axis: Axis, *rules: NeighborRule, focus: DataFrame | None = None
+) -> DataFrame:
+    """Rows of `pair_weights`: at least all those that give a neighbour under one of the rules.
+
+    With a `focus`, which lists distinct numbers in a column `idx`, that holds for those ids only.
+    """
+    crowd = Crowd.find(matrix, axis, focus)
+    if crowd is None:
+        return pair_weights(matrix, axis, focus)
+
+    seekers = crowd.members.select("member") if focus is None else focus.toDF("member")
+    seekers = seekers.withColumn("needs", F.lit(ANY_KEY))
+    leading = union_all(crowd.leading_strangers(seekers, rule) for rule in rules)
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    strangers = leading.select(*ends, "n", "weight").dropDuplicates(["a", "b"])
+    return crowd.acquaintances.unionByName(strangers)
 
-    key = F.col(axis.other.idx)
-    cells = matrix.cells.select(axis.idx, key, axis.other.n, "stars")
-    hot_cells = cells.where(key.isin(hot))
-    profile = F.array(*[F.max(F.when(key == idx, F.col("stars"))) for idx in hot])
-    profiles = materialize(hot_cells.groupBy(axis.idx).agg(profile.alias("profile")))
 
-    acquaintances = materialize(_acquaintances(cells.where(~key.isin(hot)), profiles, hot, axis))
-    members = materialize(_members(profiles, acquaintances))
-    rankings = materialize(_rankings(hot_cells, members, axis))
-    leading = union_all(_top_of_rankings(rankings, members, rule) for rule in rules)
-    strangers = leading.dropDuplicates(["a", "b"]).join(acquaintances, ["a", "b"], "left_anti")
-    return acquaintances.unionByName(strangers)
+@dataclass(frozen=True)
+class Crowd:
+    """The `hot` keys, the weights of `acquaintances`, and the entities with two hot keys or more.
+
+    Those are the `members`, as `(member, profile, spare)`. `spare` bounds the places that are of no
+    use to a member in a ranking of the crowd.
+    """
+
+    hot: Sequence[int]
+    acquaintances: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def find(cls, matrix: RatingMatrix, axis: Axis, focus: DataFrame | None = None) -> Self | None:
+        """The crowd on an axis, or None if too few keys are hot for there to be one."""
+        hot = _hot_keys(matrix, axis.other)
+        if len(hot) < MIN_OVERLAP:
+            return None
+
+        key = F.col(axis.other.idx)
+        cells = matrix.cells.select(axis.idx, key, axis.other.n, "stars")
+        profile = F.array(*[F.max(F.when(key == idx, F.col("stars"))) for idx in hot])
+        profiles = cells.where(key.isin(hot)).groupBy(axis.idx).agg(profile.alias("profile"))
+        profiles = materialize(profiles.toDF("member", "profile"))
+
+        # A single most popular key without stars stands in for the hot ones. It is the anchor of
+        # all who have it, so that they meet on every ordinary key, and it counts in no moment.
+        stand_ins = profiles.select("member", F.lit(hot[0]), F.lit(2**62), F.lit(None))
+        ordinary = cells.where(~key.isin(hot)).union(stand_ins)
+        met = pair_moments(ordinary, axis, focus, min_overlap=1)
+        acquaintances = materialize(weigh(_with_hot_keys(met, profiles, len(hot))))
+        return cls(hot, acquaintances, materialize(_members(profiles, acquaintances)))
+
+    def leading_strangers(self, seekers: DataFrame, rule: NeighborRule) -> DataFrame:
+        """`(a, needs, b, n, weight)`: at least the best `k` strangers `b` of each seeking member.
+
+        `seekers` has distinct rows `(member, needs)`. Unless `needs` is `ANY_KEY`, it is the place
+        in `hot` of a key that the strangers must have.
+        """
+        seekers = seekers.join(self.members, "member")
+        # A proxy stands for all seekers who want the same ranking.
+        proxies = seekers.groupBy("profile", "needs").agg(
+            (F.min("member") * (len(self.hot) + 1) + F.col("needs")).alias("proxy"),
+            F.min("member").alias("lowest"),
+            F.max("member").alias("highest"),
+            (F.max("spare") + rule.k).alias("depth"),
+        )
+        proxies = materialize(proxies)
+        seekers = lookup(seekers, proxies, ["profile", "needs"])
+        rankings = materialize(_rankings(proxies, self.members, rule))
+        readers = seekers.select("member", "needs", "proxy", "spare")
+        found = _top_of_rankings(rankings, readers, rule)
+        return self._without_acquaintances(found)
+
+    def weigh_strangers(self, pairs: DataFrame) -> DataFrame:
+        """The rows whose `a` and `b` are strangers that share two keys, with `n` and `weight`."""
+        strangers = self._without_acquaintances(pairs).withColumns(no_observations())
+        moments = _with_hot_keys(strangers, self.members.drop("spare"), len(self.hot))
+        return weigh(moments, *pairs.columns)
+
+    def _without_acquaintances(self, pairs: DataFrame) -> DataFrame:
+        ends = {"_low": F.least("a", "b"), "_high": F.greatest("a", "b")}
+        known = self.acquaintances.select("a", "b").toDF(*ends)
+        others = pairs.where(F.col("a") != F.col("b")).withColumns(ends)
+        return others.join(known, list(ends), "left_anti").drop(*ends)
 
 
 def _hot_keys(matrix: RatingMatrix, axis: Axis) -> list[int]:
@@ -69,81 +139,62 @@ def _hot_keys(matrix: RatingMatrix, axis: Axis) -> list[int]:
     return [idx for idx, n in largest if n >= threshold]
 
 
-def _acquaintances(
-    ordinary_cells: DataFrame, profiles: DataFrame, hot: Sequence[int], axis: Axis
-) -> DataFrame:
-    """The true weights of the pairs that share an ordinary key.
-
-    During the search, a single most popular key with zero stars stands in for all the hot ones. It
-    brings nobody together and adds nothing to any sum but `n`.
-    """
-    stand_ins = profiles.select(axis.idx, F.lit(hot[0]), F.lit(2**62), F.lit(0.0))
-    pairs = pair_moments(ordinary_cells.union(stand_ins), axis)
+def _with_hot_keys(moments: DataFrame, profiles: DataFrame, hot_keys: int) -> DataFrame:
+    """Extend the moments of pairs by their shared hot keys, and keep those that can correlate."""
     for end in ("a", "b"):
-        pairs = lookup(pairs, profiles.toDF(end, f"profile_{end}"), [end], "left")
-
+        moments = lookup(moments, profiles.toDF(end, f"profile_{end}"), [end], "left")
     of_a, of_b = F.col("profile_a"), F.col("profile_b")
-    pairs = pairs.withColumn("n", F.col("n") - (of_a.isNotNull() & of_b.isNotNull()).cast("int"))
-    for place in range(len(hot)):
-        pairs = pairs.withColumns(plus_observation(of_a[place], of_b[place]))
-    return weigh(pairs.where(F.col("n") >= MIN_OVERLAP))
+    for place in range(hot_keys):
+        moments = moments.withColumns(plus_observation(of_a[place], of_b[place]))
+    return moments.where(F.col("n") >= MIN_OVERLAP)
 
 
 def _members(profiles: DataFrame, acquaintances: DataFrame) -> DataFrame:
-    """`(member, proxy, spare)` for the entities with two hot keys or more.
-
-    A proxy is an imaginary entity that has a profile and nothing else. Its number is the bitwise
-    complement of the profile's lowest member, and so negative. `spare` bounds the places that are
-    of no use to the member in its proxy's ranking.
-    """
-    crowd = profiles.toDF("member", "profile")
-    crowd = crowd.where(F.size(F.array_compact("profile")) >= MIN_OVERLAP)
-    proxies = crowd.groupBy("profile").agg(F.bitwise_not(F.min("member")).alias("proxy"))
-
-    # An acquaintance who is also in the ranking shares an ordinary key and two hot ones.
+    crowd = profiles.where(F.size(F.array_compact("profile")) >= MIN_OVERLAP)
+    # An acquaintance who is also in a ranking shares an ordinary key and two hot ones.
     close = acquaintances.where(F.col("n") > MIN_OVERLAP)
     known = close.select(F.explode(F.array("a", "b")).alias("member")).groupBy("member").count()
-    members = lookup(crowd, proxies, ["profile"]).join(known, "member", "left")
-    return members.select("member", "proxy", (F.coalesce("count", F.lit(0)) + 1).alias("spare"))
+    spare = (F.coalesce("count", F.lit(0)) + 1).alias("spare")
+    return crowd.join(known, "member", "left").select("member", "profile", spare)
 
 
-def _rankings(hot_cells: DataFrame, members: DataFrame, axis: Axis) -> DataFrame:
-    """`(proxy, b, n, weight)`: the weight of every proxy with every member `b`."""
-    proxies = members.select(F.col("proxy").alias(axis.idx)).distinct()
-    proxy_cells = hot_cells.withColumn(axis.idx, F.bitwise_not(axis.idx)).join(proxies, axis.idx)
-    pairs = weigh(pair_moments(hot_cells.unionByName(proxy_cells), axis, proxies.toDF("idx")))
-    return pairs.where(F.col("b") >= 0).withColumnRenamed("a", "proxy")
+def _rankings(proxies: DataFrame, members: DataFrame, rule: NeighborRule) -> DataFrame:
+    """`(proxy, tier, b, n, weight)`: the members `b` of each proxy's leading profiles."""
+    ends = F.min("member").alias("lowest"), F.max("member").alias("highest")
+    distinct = materialize(members.groupBy("profile").agg(*ends))
+    leading = materialize(leading_profiles(proxies, distinct, rule))
+    holders = lookup(members, distinct, ["profile"]).select("lowest", F.col("member").alias("b"))
+    expanded = tiled_join(leading, holders, ["lowest"], ("proxy", "b"))
+    return expanded.where(F.col("b") <= F.col("last")).select("proxy", "tier", "b", "n", "weight")
 
 
-def _top_of_rankings(rankings: DataFrame, members: DataFrame, rule: NeighborRule) -> DataFrame:
-    """`(a, b, n, weight)` for each member and the first `k + spare` of its ranking that qualify.
+def _top_of_rankings(entries: DataFrame, seekers: DataFrame, rule: NeighborRule) -> DataFrame:
+    """`(a, needs, b, n, weight)` for the first `k + spare` in each seeker's ranking that qualify.
 
-    A ranking is a series of *tiers* of equal weight, each in id order. Every member puts a bookmark
+    A ranking is a series of *tiers* of equal weight, each in id order. Every seeker puts a bookmark
     into every tier: at the start, or behind its own id if only greater ids qualify. Sorting entries
     and bookmarks together tells each bookmark the `place` after which to read.
     """
-    entries = rankings.withColumn("tier", -billionths(rule.weight())).where(F.col("tier") != 0)
     tier = ["proxy", "tier"]
     behind = F.col("member") if rule.direction == FORWARD else F.lit(-1)
-    bookmarks = lookup(members, entries.select(*tier).distinct(), ["proxy"]).withColumn("b", behind)
+    bookmarks = lookup(seekers, entries.select(*tier).distinct(), ["proxy"]).withColumn("b", behind)
 
     both = entries.unionByName(bookmarks, allowMissingColumns=True)
     placed, _ = running_total(both, [*tier, "b", "member"], F.isnull("member").cast("int"), "place")
     entries, bookmarks = placed.where(F.isnull("member")), placed.where(F.isnotnull("member"))
 
     ends = entries.groupBy(*tier).agg(F.max("place").alias("end"))
-    by_tier = Window.partitionBy("member").orderBy("tier")
+    by_tier = Window.partitionBy("member", "needs").orderBy("tier")
     earlier = by_tier.rowsBetween(Window.unboundedPreceding, -1)
     read_before = F.coalesce(F.sum(F.col("end") - F.col("place")).over(earlier), F.lit(0))
     stretches = lookup(bookmarks, ends, tier).select(
-        "member",
+        F.col("member").alias("a"),
+        "needs",
         (F.col("place") + 1).alias("first"),
         F.least("end", F.col("place") + rule.k + F.col("spare") - read_before).alias("last"),
     )
     found = _read_stretches(stretches, entries.select("place", "b", "n", "weight"))
-    return found.where(F.col("member") != F.col("b")).select(
-        F.least("member", "b").alias("a"), F.greatest("member", "b").alias("b"), "n", "weight"
-    )
+    return found.select("a", "needs", "b", "n", "weight")
 
 
 def _read_stretches(stretches: DataFrame, entries: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.axes import Axis
-from starcast.functions.correlation import moment_sums, plus_observation
+from starcast.functions.correlation import moments, plus_observation
 from starcast.operators.joins import lookup
 from starcast.operators.tiling import TILE_SIDE, tiled_join
 from starcast.sources.workspace import materialize
@@ -38,18 +38,23 @@ _CANDIDATE = ["a", "b", "anchor", "anchor_x"]
 
 
 def pair_moments(
-    cells: DataFrame, axis: Axis, focus: DataFrame | None = None, tile_side: int = TILE_SIDE
+    cells: DataFrame,
+    axis: Axis,
+    focus: DataFrame | None = None,
+    tile_side: int = TILE_SIDE,
+    min_overlap: int = MIN_OVERLAP,
 ) -> DataFrame:
-    """One row per pair that shares two or more keys: `a`, `b` and their `moment_sums`.
+    """One row per pair that shares two or more keys: `a`, `b` and their `moments`.
 
     `cells` are those of a `RatingMatrix`. `a` and `b` are numbers on `axis`, in either order. If
-    `focus` lists distinct numbers in a column `idx`, only pairs with one of them are formed.
+    `focus` lists distinct numbers in a column `idx`, only pairs with one of them are formed. A
+    `min_overlap` of 1 also lets through the pairs whose one shared key is the anchor of neither.
     """
     entries = _entries(cells, axis)
-    met = _per_pair(_meetings(entries, focus, tile_side), entries, moment_sums("x", "y"))
+    met = _per_pair(_meetings(entries, focus, tile_side), entries, moments("x", "y"))
     with_anchor = plus_observation(F.col("anchor_x"), F.col("anchor_y"))
     pairs = met.withColumns(with_anchor).select("a", "b", *with_anchor)
-    return pairs.where(F.col("n") >= MIN_OVERLAP)
+    return pairs.where(F.col("n") >= min_overlap)
 
 
 def co_ratings(cells: DataFrame, axis: Axis, tile_side: int = TILE_SIDE) -> DataFrame:

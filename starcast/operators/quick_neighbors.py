@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.axes import Axis
-from starcast.functions.correlation import moment_sums
+from starcast.functions.correlation import moments
+from starcast.operators.crowds import contending_pairs
 from starcast.operators.joins import lookup
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ordering import top_k
-from starcast.operators.similarity import NeighborRule, nearest_neighbors, pair_weights, weigh
+from starcast.operators.similarity import NeighborRule, nearest_neighbors, weigh
 from starcast.sources.workspace import materialize
 
 # An id's preferences are drawn from this many of its most popular ratings.
@@ -36,7 +37,8 @@ def near_best_neighbors(
     ranges = matrix.cells.groupBy(F.col(axis.idx).alias("a"))
     varied = ranges.agg((F.min("stars") < F.max("stars")).alias("varies")).where("varies")
     unsettled = varied.join(settled, "a", "left_anti").select(F.col("a").alias("idx"))
-    exact = nearest_neighbors(pair_weights(matrix, axis, focus=unsettled), rule)
+    pairs = contending_pairs(matrix, axis, rule, focus=materialize(unsettled))
+    exact = nearest_neighbors(pairs, rule)
 
     kept_guesses = guesses.join(settled, "a", "left_semi")
     return kept_guesses.unionByName(exact.join(settled, "a", "left_anti"))
@@ -75,4 +77,4 @@ def _verify(pairs: DataFrame, matrix: RatingMatrix, axis: Axis) -> DataFrame:
     cells = matrix.cells.select(axis.idx, axis.other.idx, "stars")
     of_a = lookup(pairs, cells.toDF("a", "key", "x"), ["a"])
     shared = lookup(of_a, cells.toDF("b", "key", "y"), ["b", "key"])
-    return weigh(shared.groupBy("a", "b").agg(*moment_sums("x", "y")))
+    return weigh(shared.groupBy("a", "b").agg(*moments("x", "y")))

@@ -64,14 +64,14 @@ def pair_weights(matrix: RatingMatrix, axis: Axis, focus: DataFrame | None = Non
     return weigh(pair_moments(matrix.cells, axis, focus))
 
 
-def weigh(moments: DataFrame) -> DataFrame:
-    """Turn pairs with their `moment_sums` into `(a, b, n, weight)` with `a < b`."""
-    return moments.withColumn("correlation", pearson()).select(
-        F.least("a", "b").alias("a"),
-        F.greatest("a", "b").alias("b"),
-        "n",
-        as_weight(F.col("correlation"), F.col("n")).alias("weight"),
-    )
+def weigh(moments: DataFrame, *columns: str) -> DataFrame:
+    """Turn pairs with their `moments` into `(a, b, n, weight)` with `a < b`.
+
+    If `columns` are named, they take the place of the first two, unchanged.
+    """
+    ends = columns or (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    weight = as_weight(F.col("correlation"), F.col("n")).alias("weight")
+    return moments.withColumn("correlation", pearson()).select(*ends, "n", weight)
 
 
 def directed_edges(pairs: DataFrame, rule: NeighborRule = DEFAULT_RULE) -> DataFrame:

@@ -1,17 +1,24 @@
 """With several hot keys, the neighbours are still exact and most pairs are never formed."""
 
 import random
+from collections import Counter
 from dataclasses import asdict
 
 import pytest
 
 from starcast import ITEM, USER, NeighborRule, RatingMatrix
+from starcast.models import neighbors
+from starcast.models.neighbors import predict_rated_first
 from starcast.operators import crowds
+from starcast.operators.quick_neighbors import near_best_neighbors
 from starcast.operators.similarity import decode_pairs, nearest_neighbors
+from starcast.sources.workspace import materialize
 from tests.support import (
+    PAIRS,
     assert_same_rows,
     exact_neighbors,
     exact_weights,
+    frame,
     random_triples,
     ratings_of,
     transposed,
@@ -71,3 +78,53 @@ def test_a_large_group_of_copies_costs_a_few_pairs_per_copy(spark):
     assert pairs.count() < 2 * len(users)
     expected = [(user, 1, following, 2, 1.0) for user, following in zip(users, users[1:])]
     assert sorted(neighbors_of(matrix, USER, pairs, rule)) == expected
+
+
+@pytest.fixture
+def small_crowds(monkeypatch):
+    monkeypatch.setattr(crowds, "MIN_HOT_RATINGS", 100)
+    monkeypatch.setattr(crowds, "HOT_SQUARE_RATIO", 1)
+
+
+@pytest.mark.parametrize("rule", RULES[:2])
+def test_choosing_among_raters_is_the_same_with_and_without_a_crowd(spark, request, rule):
+    matrix = RatingMatrix.build(ratings_of(spark, crowd(3)))
+    targets = ["hot0", "hot2", "b0", "b1", "b40"]
+    asked = frame(spark, [(f"u{user}", target) for user in range(200) for target in targets], PAIRS)
+    plain = predict_rated_first(matrix, USER, asked, rule).collect()
+    request.getfixturevalue("small_crowds")
+    assert_same_rows(predict_rated_first(matrix, USER, asked, rule).collect(), plain)
+
+
+def test_quick_neighbours_of_a_crowd_are_close_to_the_best(spark, small_crowds):
+    matrix = RatingMatrix.build(ratings_of(spark, crowd(3)))
+    found = decode_pairs(near_best_neighbors(matrix, USER), matrix.index, USER, "a", "b").collect()
+    best = {(a, rank): weight for a, rank, _, _, weight in exact_neighbors(crowd(3))}
+    assert {(row.a, row.rank): row.weight for row in found} == pytest.approx(best, abs=0.05)
+
+
+@pytest.mark.parametrize("hot", [2, 6])
+def test_the_rows_formed_grow_with_the_crowd_and_not_with_its_square(spark, monkeypatch, hot):
+    largest = Counter()
+
+    def measuring(rows):
+        table = materialize(rows)
+        largest[step] = max(largest[step], table.count())
+        return table
+
+    for module in (crowds, neighbors):
+        monkeypatch.setattr(module, "materialize", measuring)
+    for users in (1000, 3000):
+        chance = random.Random(hot)
+        pairs = [(f"u{user}", f"hot{key}") for user in range(users) for key in range(hot)]
+        ratings = ratings_of(spark, [(*pair, float(chance.randint(1, 5))) for pair in pairs])
+        matrix = RatingMatrix.build(ratings)
+
+        step = "focus", users
+        focus = spark.range(0, users, 2).toDF("idx")
+        measuring(crowds.contending_pairs(matrix, USER, NeighborRule(), focus=focus))
+        step = "among raters", users
+        predict_rated_first(matrix, USER, ratings.where("business_id = 'hot0'"))
+
+    for search in ("focus", "among raters"):
+        assert largest[search, 3000] < min(4 * largest[search, 1000], 10 * 3000)

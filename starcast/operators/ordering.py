@@ -3,11 +3,14 @@
 import json
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.values import billionths
+from starcast.operators.joins import lookup
 from starcast.sources.workspace import materialize
 
 # Up to this k, Spark by default trims every group to k rows per task before it shuffles.
@@ -67,6 +70,34 @@ def number_rows(
     return ranged.select(*rows.columns, (F.col("_stamp") + shift).alias(name))
 
 
+@dataclass(frozen=True)
+class Shelves:
+    """Groups of values in ascending order, from which any number of the lowest can be fetched.
+
+    `groups` has a row per group, with its `lowest` value, its `size`, and the `first` of its places
+    in `values`. Fetching costs a row per value, however large the group is.
+    """
+
+    groups: DataFrame
+    values: DataFrame
+
+    @classmethod
+    def stock(cls, rows: DataFrame, group: Sequence[str], value: str) -> Self:
+        """Shelve the column `value`, which is unique within each group."""
+        placed = number_rows(rows.select(*group, value), [*group, value], "_place")
+        groups = placed.groupBy(*group).agg(
+            F.min(value).alias("lowest"), F.count("*").alias("size"), F.min("_place").alias("first")
+        )
+        return cls(materialize(groups), placed.select("_place", value))
+
+    def take(self, orders: DataFrame, count: str) -> DataFrame:
+        """Repeat each row, which has a group's `first` and `size`, for `count` lowest values."""
+        last = F.col("first") + F.least("size", count) - 1
+        places = F.explode(F.sequence("first", last))
+        wanted = orders.where(F.col(count) > 0).withColumn("_place", places)
+        return lookup(wanted, self.values, ["_place"]).drop("_place")
+
+
 def running_total(
     rows: DataFrame, order: Sequence[str], amount: Column, name: str
 ) -> tuple[DataFrame, int]:

@@ -1,9 +1,11 @@
 """Neighbourhood prediction against a worked example and against brute force."""
 
+import random
+
 import pytest
 
 from starcast import ITEM, USER, NeighborModel, NeighborRule, RatingMatrix
-from starcast.models.recommend import recommend_by_neighbors
+from starcast.models.recommend import SHORTLIST, _neighbor_votes, recommend_by_neighbors
 from starcast.operators.quick_neighbors import near_best_neighbors
 from starcast.operators.similarity import decode_pairs
 from tests.support import (
@@ -92,6 +94,22 @@ def test_shortlists_of_very_active_neighbours_change_no_recommendation(spark):
     assert_same_rows(recommend_by_neighbors(model, shortlist=60).collect(), in_full)
 
 
+def test_two_very_active_neighbours_cost_few_votes_per_user(spark):
+    chance, users = random.Random(0), 300
+    active = [
+        (user, f"b{i:04d}", 1.0 + 4 * (i % 2) if i < 2 * users else float(chance.randint(1, 5)))
+        for user in ("busy", "bustling")
+        for i in range(2000)
+    ]
+    followers = [(f"u{i // 2}", f"b{i:04d}", 2.0 + i % 2) for i in range(2 * users)]
+    model = NeighborModel.fit(RatingMatrix.build(ratings_of(spark, active + followers)), USER)
+
+    assert _neighbor_votes(model, 10, SHORTLIST).count() < 60 * users
+    in_full = recommend_by_neighbors(model, shortlist=10**6).collect()
+    assert len(in_full) == 10 * users
+    assert_same_rows(recommend_by_neighbors(model).collect(), in_full)
+
+
 def test_quick_neighbours_have_true_weights_close_to_the_best(spark):
     triples = random_triples(4, users=300, businesses=25, size=1200)
     matrix = RatingMatrix.build(ratings_of(spark, triples))

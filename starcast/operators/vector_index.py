@@ -1,108 +1,152 @@
 """Group vectors into cells whose best possible dot product with a query can be bounded cheaply.
 
-A dot product is two lengths times a cosine. So the points are cut into *shells* by length
-(Teflioudi et al., 2015), and each shell into cells by the nearest of a few *pivot* directions. A
-query can gain no more from a cell than its longest point allows, at the smallest angle that crosses
-the plane between that cell's pivot and the query's own.
-
-The functions that run in tasks are closures over NumPy arrays, so executors need not have this
-package installed.
+The cells are the leaves of a k-d tree (Bentley, 1975) over the principal axes of the points. Its
+cuts are the medians of a bounded sample, but every point is indexed, and each node knows the box
+and the greatest length of all its points. A query descends the tree and leaves out every node whose
+ceiling is too low, so it looks at few nodes however many there are.
 """
 
-from __future__ import annotations
-
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import Self
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.vectors import length, unit
-from starcast.operators.ordering import number_rows
+from starcast.functions.vectors import length
 from starcast.sources.workspace import materialize
 
-# The points in the outermost shell. Each further shell has twice as many.
-FIRST_SHELL = 256
+MIN_CELL_SIZE = 16
 
-# A shell of n points gets sqrt(n) pivots, as far as these two limits allow.
-MIN_CELL_SIZE = 256
-MAX_PIVOTS = 2**14
+# These bound the tree, which is broadcast, and the sample that it is fitted on.
+MAX_DEPTH = 16
+SAMPLE_PER_CELL = 8
 
-# The most numbers that a task holds in one matrix of vectors by cells.
-MAX_MATRIX_SIZE = 2**22
+# The most numbers that a task holds in one matrix of queries, nodes and dimensions.
+MAX_MATRIX_SIZE = 2**23
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """The stored table `(point, vector, cell)`, and a summary of its cells of bounded size.
+class Boxes:
+    """The nodes of the tree: the root is 1, node `i` has the children `2i` and `2i + 1`.
 
-    Shell `s` has the cells from `starts[s]` up to `starts[s + 1]`, one for each of the first so
-    many `pivots`. `longest` holds each cell's greatest length, or NaN if the cell is empty.
+    `lows` and `highs` are corners in the coordinates of `axes`. An empty node has NaN throughout.
     """
 
-    points: DataFrame
-    pivots: np.ndarray
-    starts: np.ndarray
+    axes: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
     longest: np.ndarray
 
-    @classmethod
-    def by_length_and_direction(cls, points: DataFrame) -> VectorIndex:
-        """Index a non-empty table `(point, vector)`."""
-        measured = points.withColumn("shortness", -length("vector"))
-        ranked = number_rows(measured, ["shortness", "point"], "place")
-        shell = F.floor(F.log2(F.col("place") / FIRST_SHELL + 1))
-        return cls._build(ranked.select("point", "vector", shell.alias("shell")))
+    def route(self, vectors: np.ndarray, floors: np.ndarray, beam: int | None) -> pa.Array:
+        """For each query, the cells whose ceiling reaches its floor.
+
+        With a `beam`, only that many nodes of the highest ceilings are followed at each level.
+        """
+        widest = 2 * (beam or len(self.longest) // 2)
+        step = max(1, MAX_MATRIX_SIZE // (widest * vectors.shape[1]))
+        turned, starts = vectors @ self.axes, range(0, len(vectors), step)
+        parts = [self._descend(turned[at:][:step], floors[at:][:step], beam) for at in starts]
+        return pa.concat_arrays(parts)
+
+    def _descend(self, queries: np.ndarray, floors: np.ndarray, beam: int | None) -> pa.Array:
+        owners, nodes = np.arange(len(queries)), np.ones(len(queries), np.int64)
+        for _ in range(len(self.longest).bit_length() - 2):
+            owners, nodes = owners.repeat(2), (2 * nodes[:, None] + [0, 1]).ravel()
+            ceilings = self._ceilings(queries[owners], nodes)
+            kept = np.flatnonzero(ceilings >= floors[owners])
+            if beam:
+                place = np.arange(len(kept)) - np.searchsorted(owners[kept], owners[kept])
+                kept = kept[np.lexsort((-ceilings[kept], owners[kept]))][place < beam]
+            owners, nodes = owners[kept], nodes[kept]
+        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(queries) + 1)), nodes)
+
+    def _ceilings(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The lower of two bounds: by the box's best corner, and by its distance from the query.
+
+        For the second, the query is stretched to the node's greatest length `r`. Its dot product
+        with a point at distance `d` is then at most `r * r - d * d / 2`.
+        """
+        lows, highs, longest = self.lows[nodes], self.highs[nodes], self.longest[nodes]
+        by_corner = np.maximum(queries * lows, queries * highs).sum(axis=1)
+        norms, tiny = np.linalg.norm(queries, axis=1), np.finfo(float).tiny
+        stretched = queries / np.maximum(norms, tiny)[:, None] * longest[:, None]
+        distance = np.linalg.norm(stretched - stretched.clip(lows, highs), axis=1)
+        by_distance = norms * (longest - distance * (distance / np.maximum(2 * longest, tiny)))
+        # The last term errs on the safe side, so that rounding never rules out a node.
+        return np.minimum(by_corner, by_distance) + 1e-9 * norms * longest
 
-    @classmethod
-    def by_direction(cls, points: DataFrame) -> VectorIndex:
-        """The same with a single shell, for vectors that are equally long."""
-        return cls._build(points.select("point", "vector", F.lit(0).alias("shell")))
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The stored table `(point, vector, cell)`, and the boxes of the tree above its cells."""
+
+    points: DataFrame
+    boxes: Boxes
 
     @classmethod
-    def _build(cls, points: DataFrame) -> VectorIndex:
-        sizes = [size for _, size in sorted(points.groupBy("shell").count().collect())]
-        widths = [max(1, min(math.isqrt(n), n // MIN_CELL_SIZE, MAX_PIVOTS)) for n in sizes]
-        starts = np.cumsum([0, *widths])
-        chosen = points.orderBy(F.xxhash64("point"), "point").limit(max(widths))
-        pivots = np.array([row[0] for row in chosen.select(unit("vector")).collect()])
-        step = max(1, MAX_MATRIX_SIZE // len(pivots))
-
-        @F.pandas_udf("long")
-        def cell_of(vectors: pd.Series, shells: pd.Series) -> pd.Series:
-            stacked, cells = np.stack(vectors), np.empty(len(vectors), np.int64)
-            for shell, members in shells.groupby(shells).indices.items():
-                for part in np.split(members, range(step, len(members), step)):
-                    nearest = (stacked[part] @ pivots[: widths[shell]].T).argmax(axis=1)
-                    cells[part] = starts[shell] + nearest
-            return pd.Series(cells)
-
-        placed = materialize(points.withColumn("cell", cell_of("vector", "shell")).drop("shell"))
-        longest = np.full(starts[-1], np.nan)
-        for cell, greatest in placed.groupBy("cell").agg(F.max(length("vector"))).collect():
-            longest[cell] = greatest
-        return cls(placed, pivots, starts, longest)
-
-    def ceilings(self) -> Callable[[pd.Series], Iterator[np.ndarray]]:
-        """A function that yields, per query vector, a bound on its dot products in every cell."""
-        pivots, starts, longest = self.pivots, self.starts, self.longest
-        step = max(1, MAX_MATRIX_SIZE // len(longest))
-
-        def in_shell(queries: np.ndarray, start: int, end: int) -> np.ndarray:
-            directions = pivots[: end - start]
-            along = queries @ directions.T
-            own = directions[along.argmax(axis=1)]
-            # The two small terms err on the safe side, so that rounding never rules out a cell.
-            apart = np.sqrt(np.maximum(2 - 2 * own @ directions.T, 0) + 1e-12)
-            squared_length = (queries**2).sum(axis=1, keepdims=True) * (1 + 1e-8)
-            to_plane = (along.max(axis=1, keepdims=True) - along) / apart
-            return longest[start:end] * np.sqrt(np.maximum(squared_length - to_plane**2, 0))
-
-        def per_query(vectors: pd.Series) -> Iterator[np.ndarray]:
-            for queries in np.split(np.stack(vectors), range(step, len(vectors), step)):
-                yield from np.hstack([in_shell(queries, *cells) for cells in pairwise(starts)])
-
-        return per_query
+    def build(cls, points: DataFrame) -> Self:
+        """Index a non-empty table `(point, vector)`."""
+        size = points.count()
+        depth = min(int(math.log2(max(size / MIN_CELL_SIZE, 1))), MAX_DEPTH)
+        sample = _sample(points, size, min(size, SAMPLE_PER_CELL * 2**MAX_DEPTH))
+        centred = sample - sample.mean(axis=0)
+        centred /= np.abs(centred).max() or 1
+        axes = np.linalg.eigh(centred.T @ centred).eigenvectors
+        dimensions, medians = _cuts(sample @ axes, depth)
+
+        @F.arrow_udf("cell long, turned array<double>")
+        def place(vectors: pa.Array) -> pa.Array:
+            turned = as_matrix(vectors) @ axes
+            rows, nodes = np.arange(len(turned)), np.ones(len(turned), np.int64)
+            for _ in range(depth):
+                nodes = 2 * nodes + (turned[rows, dimensions[nodes]] > medians[nodes])
+            listed = pa.FixedSizeListArray.from_arrays(turned.ravel(), len(axes))
+            fields = {"cell": nodes, "turned": listed.cast(vectors.type)}
+            return pa.record_batch(fields).to_struct_array()
+
+        placed = points.select("point", "vector", place("vector").alias("at"))
+        placed = materialize(placed.select("point", "vector", "at.*"))
+        return cls(placed.drop("turned"), _boxes(placed, axes, depth))
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """A non-empty column of equally long vectors, one per row."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _sample(points: DataFrame, size: int, wanted: int) -> np.ndarray:
+    chosen = points.where(F.pmod(F.xxhash64("point"), F.lit(size)) < wanted).limit(wanted)
+    return as_matrix(chosen.select("vector").toArrow()["vector"].combine_chunks())
+
+
+def _cuts(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each inner node, the dimension in which its points vary most, and their median there."""
+    dimensions, medians = np.zeros(2**depth, np.int64), np.zeros(2**depth)
+    groups = sample[None]
+    for level in range(depth):
+        nodes, half = slice(2**level, 2 ** (level + 1)), groups.shape[1] // 2
+        dimensions[nodes] = groups.var(axis=1).argmax(axis=1)
+        values = np.take_along_axis(groups, dimensions[nodes, None, None], axis=2)
+        medians[nodes] = np.median(values[..., 0], axis=1)
+        groups = np.take_along_axis(groups, values.argsort(axis=1), axis=1)
+        halves = np.stack([groups[:, :half], groups[:, -half:]], axis=1)
+        groups = halves.reshape(-1, half, sample.shape[1])
+    return dimensions, medians
+
+
+def _boxes(placed: DataFrame, axes: np.ndarray, depth: int) -> Boxes:
+    coordinates = [F.col("turned")[i] for i in range(len(axes))]
+    corners = [F.array(*map(extreme, coordinates)) for extreme in (F.min, F.max)]
+    lows, highs = np.full((2, 2 ** (depth + 1), len(axes)), np.nan)
+    longest = np.full(len(lows), np.nan)
+    for cell, *box in placed.groupBy("cell").agg(*corners, F.max(length("vector"))).collect():
+        lows[cell], highs[cell], longest[cell] = box
+
+    for first in 2 ** np.arange(depth)[::-1]:
+        for values, extreme in ((lows, np.fmin), (highs, np.fmax), (longest, np.fmax)):
+            children = values[2 * first : 4 * first]
+            values[first : 2 * first] = extreme(children[::2], children[1::2])
+    return Boxes(axes, lows, highs, longest)

@@ -1,6 +1,6 @@
 """Exact top-k search by dot product or cosine, without comparing every query with every point.
 
-A query first visits the most promising cell of a `VectorIndex`. The k-th best score found there is
+A query first visits the most promising cells of a `VectorIndex`. The k-th best score found there is
 its *floor*, and a second pass visits just the cells whose ceiling reaches that floor. Spark routes
 the queries to the cells, and NumPy scores one bounded tile at a time.
 """
@@ -8,17 +8,16 @@ the queries to the cells, and NumPy scores one bounded tile at a time.
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.vectors import unit
 from starcast.operators.joins import lookup, spread
 from starcast.operators.ordering import top_k
 from starcast.operators.tiling import TILE, cut_into_tiles
-from starcast.operators.vector_index import VectorIndex
+from starcast.operators.vector_index import VectorIndex, as_matrix
 from starcast.sources.workspace import materialize
 
 SCORES = "query string, point string, score double"
@@ -26,6 +25,9 @@ SCORES = "query string, point string, score double"
 # Queries and points per side of a tile, whose scores then take about 32 MB.
 TILE_SIDE = 2048
 
+# The cells that a query visits to find its floor.
+FIRST_CELLS = 6
+
 # How many points of one vector a query may exclude before it needs the copies further back.
 SPARE_COPIES = 40
 
@@ -45,7 +47,7 @@ def top_dot_products(
         return _no_results(points)
 
     def search(some_queries: DataFrame, some_points: DataFrame) -> DataFrame:
-        return _search(some_queries, VectorIndex.by_length_and_direction(some_points), k, excluded)
+        return _search(some_queries, VectorIndex.build(some_points), k, excluded)
 
     lowest = _lowest_copies(points, k + SPARE_COPIES)
     cut_short = lowest.where(F.col("rank") == k + SPARE_COPIES).select("vector")
@@ -70,7 +72,7 @@ def nearest_by_cosine(points: DataFrame, k: int) -> DataFrame:
     directions = points.select("point", unit("vector").alias("vector"))
     lowest = _lowest_copies(directions, k + 1)
     queries = lowest.where(F.col("rank") == 1).select(F.col("point").alias("query"), "vector")
-    found = _search(queries, VectorIndex.by_direction(lowest), k + 1, None)
+    found = _search(queries, VectorIndex.build(lowest), k + 1, None)
 
     copies = lookup(directions.toDF("copy", "vector"), queries, ["vector"]).select("copy", "query")
     others = lookup(copies, found, ["query"]).where(F.col("copy") != F.col("point"))
@@ -84,31 +86,28 @@ def _lowest_copies(points: DataFrame, count: int) -> DataFrame:
 def _search(
     queries: DataFrame, index: VectorIndex, k: int, excluded: DataFrame | None
 ) -> DataFrame:
-    ceilings = index.ceilings()
+    boxes = queries.sparkSession.sparkContext.broadcast(index.boxes)
 
-    @F.pandas_udf("long")
-    def most_promising(vectors: pd.Series) -> pd.Series:
-        return pd.Series(map(np.nanargmax, ceilings(vectors)))
+    def within_reach(beam: int | None) -> Column:
+        @F.arrow_udf("array<long>")
+        def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            return boxes.value.route(as_matrix(vectors), floors.to_numpy(), beam)
 
-    @F.pandas_udf("array<long>")
-    def within_reach(vectors: pd.Series, floors: pd.Series) -> pd.Series:
-        reaches = (ceiling >= floor for ceiling, floor in zip(ceilings(vectors), floors))
-        return pd.Series(map(np.flatnonzero, reaches), dtype=object)
+        return route("vector", "floor")
 
     def visit(routes: DataFrame) -> DataFrame:
         visits = routes.select("query", "vector", "floor", F.explode("cells").alias("cell"))
         return _score(visits, index.points, k, excluded)
 
-    first_routes = materialize(
-        queries.withColumns({"floor": F.lit(-math.inf), "cells": F.array(most_promising("vector"))})
-    )
+    unbounded = queries.withColumn("floor", F.lit(-math.inf))
+    first_routes = materialize(unbounded.withColumn("cells", within_reach(FIRST_CELLS)))
     found = materialize(_best(visit(first_routes), k))
 
     kth_scores = found.where(F.col("rank") == k).select("query", "score")
     second_routes = materialize(
         first_routes.join(kth_scores, "query", "left")
         .withColumn("floor", F.coalesce("score", "floor"))
-        .withColumn("cells", F.array_except(within_reach("vector", "floor"), "cells"))
+        .withColumn("cells", F.array_except(within_reach(None), "cells"))
     )
     return _best(found.drop("rank").unionByName(visit(second_routes)), k)
 
@@ -124,10 +123,7 @@ def _score(visits: DataFrame, points: DataFrame, k: int, excluded: DataFrame | N
         rows = columns = np.empty(0, int)
         scores = np.empty((0, 0))
         if len(queries) and len(candidates):
-            left, right = (
-                pc.list_flatten(side["vector"]).to_numpy().reshape(len(side), -1)
-                for side in (queries, candidates)
-            )
+            left, right = (as_matrix(t["vector"].combine_chunks()) for t in (queries, candidates))
             scores = left @ right.T
             if "skip" in queries.column_names:
                 skip = queries["skip"].combine_chunks()

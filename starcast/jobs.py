@@ -27,6 +27,7 @@ from starcast.sources.delimited import (
     scan,
 )
 from starcast.sources.files import exists, matches_any
+from starcast.sources.workspace import Scratch
 
 
 class Case(IntEnum):
@@ -49,6 +50,9 @@ def predict_files(
 ) -> DataFrame:
     """Train on one file, and append a prediction for every request line of another to a folder.
 
+    Read in name order, the folder's files give each run's header and then its predictions in the
+    order of the requests.
+
     Args:
         case: 1 for matrix factorisation, 2 for user neighbours, 3 for business neighbours. Any
             other number raises `ValueError` before anything is written.
@@ -60,11 +64,10 @@ def predict_files(
     """
     predictor = Case(case)
     rejects_path = rejects_path or _beside(output_path)
-    training, requests = _scan_all(
-        spark, rejects_path, training=(training_path, TRAINING), requests=(request_path, REQUESTS)
-    )
-    predictions = _predict(predictor, training, requests, rule)
-    return append_predictions(predictions, output_path, f"{rejects_path}/predictions")
+    inputs = {"training": (training_path, TRAINING), "requests": (request_path, REQUESTS)}
+    with Scratch() as scratch:
+        predictions = _predict(predictor, *_scan_all(spark, rejects_path, **inputs), rule)
+        return scratch.result(_append(predictions, output_path, f"{rejects_path}/predictions"))
 
 
 def predict_files_by_factors(
@@ -120,20 +123,24 @@ def compare_cases(
     def run(case: Case) -> tuple[str, DataFrame]:
         name = case.name.lower()
         predictions = _predict(case, training, requests, ONE_WAY_RULE)
-        append_predictions(predictions, f"{output_path}/{name}", f"{rejects_path}/{name}")
+        _append(predictions, f"{output_path}/{name}", f"{rejects_path}/{name}")
         return f"rmse_{name}", read_predictions(spark, f"{output_path}/{name}")
 
     return matched_rmse(truth, dict(side_by_side(spark, run, Case)))
 
 
 def _predict(case: Case, training: DataFrame, requests: DataFrame, rule: NeighborRule) -> DataFrame:
-    ratings, pairs = training.withColumnRenamed("line_no", "seq"), requests.select(*PAIR)
+    ratings, pairs = training.withColumnRenamed("line_no", "seq"), requests.select("line_no", *PAIR)
     if case == Case.ALS:
         return FactorModel.fit(ratings).predict(pairs)
     axis = USER if case == Case.USER else ITEM
     return NeighborModel.fit(RatingMatrix.build(ratings), axis, rule).predict(pairs)
 
 
+def _append(predictions: DataFrame, path: str, rejects_path: str) -> DataFrame:
+    return append_predictions(predictions, path, rejects_path, ["line_no"]).drop("line_no")
+
+
 def _scan_all(
     spark: SparkSession, rejects_path: str, **inputs: tuple[str, Layout]
 ) -> list[DataFrame]:

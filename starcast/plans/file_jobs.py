@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast import jobs
-from starcast.axes import ITEM, USER
+from starcast.axes import ITEM, USER, Axis
 from starcast.plans import inputs, sql
 from starcast.session import side_by_side
-from starcast.sources.delimited import read_predictions
+from starcast.sources.delimited import read_predictions, read_runs
 from starcast.sources.workspace import fresh_path
 
 
@@ -42,15 +42,29 @@ SELECT user_id, business_id, prediction FROM {sql.knn(ITEM, condition="a < b")}"
 
 def case_dispatch_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run case 2 and then case 3 into one output, which ends up with the lines of both."""
-    training, requests, output = _files(spark, data_dir, "rating_lines", "request_lines")
-    for case in (jobs.Case.USER, jobs.Case.ITEM):
-        jobs.predict_files(spark, training, requests, case, output)
-    return read_predictions(spark, output)
+    return read_predictions(spark, _two_runs(spark, data_dir))
 
 
 CASE_DISPATCH_APPEND_JOB_SQL = f"({USER_KNN_FILE_JOB_SQL}) UNION ALL ({ITEM_KNN_FILE_JOB_SQL})"
 
 
+def ordered_runs_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run case 2 and then case 3 into one output, and tell each line's run and request from it."""
+    return read_runs(spark, _two_runs(spark, data_dir))
+
+
+def _ordered_run_sql(run_no: int, axis: Axis) -> str:
+    return f"""
+SELECT {run_no}::BIGINT AS run_no, row_number() OVER (ORDER BY line_no) AS position,
+    user_id, business_id, prediction
+FROM {sql.knn(axis, condition="a < b")}"""
+
+
+ORDERED_RUNS_FILE_JOB_SQL = (
+    f"{sql.FILES} {_ordered_run_sql(1, USER)} UNION ALL {_ordered_run_sql(2, ITEM)}"
+)
+
+
 def rmse_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root mean squared error of the prediction file against the validation file."""
     validation, predictions, rejects = _files(spark, data_dir, "request_lines", "score_lines")
@@ -67,6 +81,13 @@ def three_case_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.compare_cases(spark, training, validation, output)
 
 
+def _two_runs(spark: SparkSession, data_dir: str) -> str:
+    training, requests, output = _files(spark, data_dir, "rating_lines", "request_lines")
+    for case in (jobs.Case.USER, jobs.Case.ITEM):
+        jobs.predict_files(spark, training, requests, case, output)
+    return output
+
+
 def _files(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
     """The paths of the tables as text files, followed by an unused path for output."""
     folder = fresh_path(spark, "file-job")

@@ -72,7 +72,7 @@ def requests_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(spark, data_dir, "request_lines", delimited.REQUESTS).drop("line_no")
 
 
-REQUESTS_CSV_SCAN_SQL = f"{sql.FILES} SELECT * FROM asked"
+REQUESTS_CSV_SCAN_SQL = f"{sql.FILES} SELECT user_id, business_id, stars FROM asked"
 
 
 def predictions_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +88,11 @@ def predictions_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = attach(
         inputs.requests(spark, data_dir), id_means(inputs.ratings(spark, data_dir)), "mean"
     )
-    predictions = requests.select(*PAIR, mean_prediction().alias("prediction"))
+    predictions = requests.select("request_id", *PAIR, mean_prediction().alias("prediction"))
     folder = fresh_path(spark, "mean-predictions")
-    delimited.append_predictions(predictions, f"{folder}/output", f"{folder}/rejects")
-    return delimited.read_predictions(spark, f"{folder}/output")
+    output = f"{folder}/output"
+    delimited.append_predictions(predictions, output, f"{folder}/rejects", order=["request_id"])
+    return delimited.read_predictions(spark, output)
 
 
 PREDICTIONS_CSV_SINK_SQL = rf"""{sql.TABLES}

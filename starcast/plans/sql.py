@@ -70,7 +70,7 @@ train AS (
     SELECT line_no AS seq, user_id, business_id, stars
     FROM {fields("rating_lines", "stars")} WHERE NOT equals_first AND {IS_RATING}),
 asked AS (
-    SELECT user_id, business_id, stars
+    SELECT line_no, user_id, business_id, stars
     FROM {fields("request_lines", "stars")} WHERE NOT equals_first AND {HAS_IDS}),{_DERIVED}"""
 
 MATCHES = f"""WITH

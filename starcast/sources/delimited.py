@@ -6,7 +6,7 @@ here rather than by Spark's CSV reader, which would drop blank lines unseen and
 missing field from an empty one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from starcast.axes import PAIR
 from starcast.functions.values import parse_decimal
-from starcast.sources.text import append_with_header, first_line, read_lines, read_text
+from starcast.operators.joins import lookup
+from starcast.operators.ordering import running_total
+from starcast.sources.text import append_run, first_line, read_lines, read_text
 from starcast.sources.workspace import materialize
 
 # The header of prediction output. Only the header has spaces after its commas.
@@ -87,12 +89,14 @@ def scan(spark: SparkSession, path: str, layout: Layout, rejects_path: str) -> D
     return good_lines(parsed)
 
 
-def append_predictions(predictions: DataFrame, path: str, rejects_path: str) -> DataFrame:
-    """Add predictions to an output folder, unquoted and unrounded. Earlier files stay as they are.
+def append_predictions(
+    predictions: DataFrame, path: str, rejects_path: str, order: Sequence[str] = PAIR
+) -> DataFrame:
+    """Add one run to an output folder: its header, then its predictions by the columns of `order`.
 
-    The format cannot hold an id with a comma or a line break. Such rows are appended to the
-    Parquet table at `rejects_path` instead. Returns the rows that were written, with all their
-    columns.
+    Values are unquoted and unrounded, and earlier files stay as they are. The format cannot hold an
+    id with a comma or a line break. Such rows are appended to the Parquet table at `rejects_path`
+    instead. Returns the rows that were written, with all their columns.
     """
     rows = materialize(predictions)
     unwritable = F.concat_ws("", *PAIR).rlike(r"[,\r\n]")
@@ -101,7 +105,8 @@ def append_predictions(predictions: DataFrame, path: str, rejects_path: str) ->
 
     written = rows.where(~unwritable)
     line = F.concat_ws(",", *PAIR, F.col("prediction").cast("string"))
-    append_with_header(written, line, PREDICTION_HEADER, path)
+    lines = written.select(F.struct(*order).alias("line_no"), line.alias("line_text"))
+    append_run(lines, PREDICTION_HEADER, path)
     return written
 
 
@@ -111,6 +116,16 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return _split(lines, SCORES.schema).select(*SCORES.schema.names)
 
 
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_predictions`, with each row's `run_no` and its `position` there, both from 1."""
+    is_header = F.col("line_text") == PREDICTION_HEADER
+    lines, _ = running_total(read_lines(spark, path), ["line_no"], is_header.cast("int"), "run_no")
+    headers = lines.where(is_header).select("run_no", F.col("line_no").alias("header_no"))
+    rows = _split(lookup(lines.where(~is_header), headers, ["run_no"]), SCORES.schema)
+    position = (F.col("line_no") - F.col("header_no")).alias("position")
+    return rows.select("run_no", position, *SCORES.schema.names)
+
+
 def _parse(lines: DataFrame, schema: StructType, is_header: Column) -> DataFrame:
     user, business, value = schema
     required = sum(not field.nullable for field in schema)

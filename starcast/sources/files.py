@@ -25,6 +25,20 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a wildcard pattern. A missing folder has none."""
+    system, location = _locate(spark, folder)
+    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    found = system.listStatus(location, wanted) if system.exists(location) else []
+    return [status.getPath().getName() for status in found]
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a file written by `publish_json`."""
     system, location = _locate(spark, path)
@@ -36,12 +50,17 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def publish_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a JSON file that readers see whole or not at all. The path must be free."""
+    """`publish_text` for a JSON file."""
+    publish_text(spark, path, json.dumps(content))
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all. The path must be free."""
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
+    _, draft = _locate(spark, f"{path.rpartition("/")[0]}/.{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
@@ -51,13 +70,20 @@ def publish_json(spark: SparkSession, path: str, content: dict) -> None:
 class TransientFolder:
     """A new folder with a unique name under `parent`, which goes when Spark exits at the latest."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.name = f"steps-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, label: str = "steps") -> None:
+        self._spark = spark
+        self.name = f"{label}-{uuid4().hex}"
         self.path = f"{parent}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def hand_over(self, name: str, target: str) -> None:
+        """Make one of the folder's files permanent, at a free path on the same file system."""
+        (_, source), (_, to) = (_locate(self._spark, at) for at in (f"{self.path}/{name}", target))
+        if self._system.exists(to) or not self._system.rename(source, to):
+            raise FileExistsError(target)
+
     def remove(self) -> None:
         """Remove the folder now, with all that was written to it."""
         self._system.delete(self._location, True)

@@ -5,13 +5,16 @@ from collections.abc import Callable
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.sources.files import TransientFolder, names_in, publish_text
 from starcast.sources.workspace import materialize
 
 BYTE_ORDER_MARK = "\ufeff"
 
+RUN_PREFIX = "part-run"
+
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 ROW_COUNTER_BITS = 33
 
@@ -72,24 +75,30 @@ def export_lines(lines: DataFrame, path: str) -> str:
     """Write numbered lines to a new folder that `read_lines` reads in order. Returns its path."""
     text = F.col("line_text")
     # Readers swallow one byte order mark at the start of a file, so a line must not lose its own.
-    guard = F.when(_starts_file() & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
-    _write(lines.orderBy("line_no").select(F.concat_ws("", guard, text)), path, "errorifexists")
+    starts_file = F.monotonically_increasing_id() % 2**ROW_COUNTER_BITS == 0
+    guard = F.when(starts_file & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    guarded = lines.orderBy("line_no").select(F.concat_ws("", guard, text))
+    guarded.write.option("maxRecordsPerFile", 0).text(path)
     return path
 
 
-def append_with_header(rows: DataFrame, line: Column, header: str, path: str) -> None:
-    """Add one line per row to a folder of text files, each of which starts with `header`.
+def append_run(lines: DataFrame, header: str, path: str) -> None:
+    """Add a header, and then numbered lines in their order, to the end of a folder of text files.
 
-    The rows must come from files. Spark would work out the lines of an in-memory table ahead of
-    time, before it is cut into partitions.
+    The files are named after the run and their place in it, so the folder read in name order is one
+    file that every run appended to. The header is a file of its own, even if no line follows. Tasks
+    write the lines out of sight, so a run that fails on the way adds nothing.
     """
-    _write(rows.select(F.concat_ws("\n", F.when(_starts_file(), header), line)), path, "append")
-
-
-def _starts_file() -> Column:
-    return F.monotonically_increasing_id() % 2**ROW_COUNTER_BITS == 0
-
-
-def _write(text: DataFrame, path: str, mode: str) -> None:
-    # `_starts_file` holds only if each partition becomes a single file.
-    text.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
+    spark = lines.sparkSession
+    hidden = TransientFolder(spark, path, "_run")
+    try:
+        written = export_lines(lines, f"{hidden.path}/lines")
+        parts = sorted(names_in(spark, written, "part-*"), key=_natural_order)
+        headers = names_in(spark, path, f"{RUN_PREFIX}*-{0:08d}.txt")
+        last = max((int(re.search("[0-9]+", name)[0]) for name in headers), default=0)
+        run = f"{path}/{RUN_PREFIX}{last + 1:08d}"
+        publish_text(spark, f"{run}-{0:08d}.txt", f"{header}\n")
+        for place, name in enumerate(parts, 1):
+            hidden.hand_over(f"lines/{name}", f"{run}-{place:08d}.txt")
+    finally:
+        hidden.remove()

@@ -89,6 +89,16 @@ def test_the_factor_job_answers_every_line_and_equal_pairs_alike(spark, data_dir
     assert all(row.fallback in (None, row.prediction) for row in rows)
 
 
+def test_the_factor_job_beats_the_training_mean(spark, sample_dir):
+    predicted = file_jobs.als_file_job(spark, sample_dir).where("source = 'als'").distinct()
+    train, truth = (
+        inputs.lines(spark, sample_dir, *lines).toPandas()
+        for lines in [("rating_lines", TRAINING), ("request_lines", TRUTH)]
+    )
+    both = truth.merge(predicted.toPandas())
+    assert rmse(both.stars, both.prediction) < rmse(both.stars, train.stars.mean())
+
+
 def test_the_three_cases_are_measured_on_the_same_matches(spark, sample_dir):
     truth = inputs.lines(spark, sample_dir, "request_lines", TRUTH).toPandas()
 

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from starcast import as_ratings, usable_ratings
+from starcast.plans.ingest import typed_ratings
 from starcast.sources.tables import read_checked_table
 from starcast.sources.workspace import materialize, shared_folder
 from tests.support import frame
@@ -15,6 +16,15 @@ def test_a_table_that_breaks_its_schema_is_refused_with_every_fault(spark, tmp_p
         read_checked_table(spark, str(tmp_path), "ratings")
 
 
+def test_usable_and_rejected_ratings_are_written_to_separate_tables(spark, data_dir):
+    folders = {file.rsplit("/", 1)[0] for file in typed_ratings(spark, data_dir).inputFiles()}
+    statuses = {
+        folder.rsplit("/", 1)[1]: {row.status for row in spark.read.parquet(folder).collect()}
+        for folder in folders
+    }
+    assert statuses == {"accepted": {"ok"}, "quarantine": {"bad_user", "bad_business", "bad_stars"}}
+
+
 def test_any_table_can_be_read_as_ratings(spark):
     rows = [(1, 7, "cafe", "4.5"), (2, 8, "cafe", "n/a")]
     reviews = frame(spark, rows, "no int, who int, at string, x string")

@@ -80,6 +80,29 @@ def test_output_is_headed_and_unquoted_and_separators_are_refused(spark, tmp_pat
     predictions = frame(spark, rows, PREDICTIONS).coalesce(1)
     delimited.append_predictions(predictions, f"{tmp_path}/out", f"{tmp_path}/rejects")
 
-    written = "".join(part.read_text() for part in (tmp_path / "out").glob("part-*"))
+    written = "".join(part.read_text() for part in sorted((tmp_path / "out").glob("part-*")))
     assert written == 'user_id, business_id, prediction\n#"u",b\\ ,3.5\n'
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rejects").drop("reason").collect(), rows[1:])
+
+
+def test_runs_of_several_files_read_back_apart_and_in_order(spark, many_partitions, tmp_path):
+    sizes = (300, 0, 200)
+    runs = [[(f"u{7 * line % 300}", "b", line / 4) for line in range(size)] for size in sizes]
+    output = tmp_path / "out"
+    for rows in runs:
+        numbered = [(line, *row) for line, row in enumerate(rows)][::-1]
+        predictions = frame(spark, numbered, f"line long, {PREDICTIONS}")
+        delimited.append_predictions(predictions, str(output), f"{tmp_path}/rejects", ["line"])
+
+    files = sorted(file for file in output.iterdir() if not file.name.startswith("."))
+    assert len(files) > 3 * len(runs)
+    assert "".join(file.read_text() for file in files).splitlines() == [
+        line
+        for rows in runs
+        for line in (delimited.PREDICTION_HEADER, *(",".join(map(str, row)) for row in rows))
+    ]
+    assert sorted(delimited.read_runs(spark, str(output)).collect()) == [
+        (run_no, position, *row)
+        for run_no, rows in enumerate(runs, 1)
+        for position, row in enumerate(rows, 1)
+    ]

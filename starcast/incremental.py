@@ -26,7 +26,7 @@ from starcast.operators.similarity import (
 )
 from starcast.operators.sketches import estimate_raters, merge_rater_sketches, rater_sketches
 from starcast.sources.store import TableStore
-from starcast.sources.workspace import materialize
+from starcast.sources.workspace import Scratch, materialize
 
 # Input order across sources: all of the history comes before all of the feed.
 ARRIVAL_ORDER = ["origin", "seq"]
@@ -78,8 +78,9 @@ class StoredMeans:
         """Add usable feed events, each `event_id` once."""
         events = events.select("event_id", *PAIR, "stars").distinct()
         merged = self.store.read("merged_events", like=events.select("event_id"))
-        fresh = materialize(_unmatched(events, merged, ["event_id"]))
-        self.store.commit({"sums": self._sums_with(fresh), "merged_events": fresh[["event_id"]]})
+        with Scratch():
+            new = materialize(_unmatched(events, merged, ["event_id"]))
+            self.store.commit({"sums": self._sums_with(new), "merged_events": new[["event_id"]]})
 
     def read(self) -> DataFrame:
         """The id table `(axis, id, n, mean)`."""
@@ -103,9 +104,11 @@ class StoredIndex:
     def merge(self, ratings: DataFrame) -> None:
         """Give the ids that have no number yet the next ones, in id order."""
         ids = both_axes(ratings).select(*ID_KEY).distinct()
-        new = number_ids(_unmatched(ids, self.store.read("index", like=ids), ID_KEY))
-        sizes = Counter(self.store.notes()) + Counter(dict(new.groupBy("axis").count().collect()))
-        self.store.commit({"index": new.withColumn("idx", F.col("idx") + self.next_idx())}, **sizes)
+        with Scratch():
+            new = number_ids(_unmatched(ids, self.store.read("index", like=ids), ID_KEY))
+            added = Counter(dict(new.groupBy("axis").count().collect()))
+            shifted = new.withColumn("idx", F.col("idx") + self.next_idx())
+            self.store.commit({"index": shifted}, **(Counter(self.store.notes()) + added))
 
     def next_idx(self) -> Column:
         """The first number that is free as of now, on the axis of a row."""
@@ -138,8 +141,9 @@ class StoredRaterCounts:
 class StoredNeighbors:
     """Neighbour lists that after every merge equal a full rebuild.
 
-    The cells and all pair weights are stored with the lists. A merge weighs again only the pairs
-    of ids whose stars changed, and ranks again only the ids with a changed weight.
+    The cells and all pair weights are stored with the lists. A merge weighs again only pairs around
+    the cells whose stars changed, and ranks again only the ids with a changed weight. For a small
+    load, the stored tables are scanned but never shuffled.
     """
 
     def __init__(
@@ -155,45 +159,66 @@ class StoredNeighbors:
         if (stored := self.store.notes()) and stored != settings:
             raise ValueError(f"These lists were built with {stored}, not with {settings}.")
 
-        cells = self.store.read("cells", like=ratings)
-        new_cells = materialize(_newer_rows(ratings, cells, ARRIVAL_ORDER))
-        if self.store.version() == 0:
-            weights = self._weigh(RatingMatrix.build(new_cells))
-        else:
-            restarred = _unmatched(new_cells, cells, [*PAIR, "stars"])
-            weights = self._weigh_again(_upsert(cells, new_cells, PAIR), restarred)
-
-        pairs = self.store.read("pairs", like=weights)
-        new_pairs = materialize(_reweighed(weights, pairs))
-        stale = new_pairs.select(F.explode(F.array("a", "b")).alias("a")).distinct()
-        lists = self._rank(_upsert(pairs, new_pairs, ["a", "b"]), stale)
-        self.store.commit({"cells": new_cells, "pairs": new_pairs, "lists": lists}, **settings)
+        with Scratch():
+            self.store.commit(self._changes(ratings), **settings)
 
     def read(self) -> DataFrame:
         """The id, `rank`, `neighbor_id`, `n` and `weight` of every neighbour."""
         lists = self.store.read("lists")
         return lists.select(F.col("a").alias(self.axis.id), F.inline("neighbors"))
 
+    def _changes(self, ratings: DataFrame) -> dict[str, DataFrame]:
+        cells = self.store.read("cells", like=ratings)
+        new_cells = materialize(_newer_rows(ratings, cells, ARRIVAL_ORDER))
+        if self.store.version() == 0:
+            weights = materialize(self._weigh(RatingMatrix.build(new_cells)))
+            lists = self._lists(directed_edges(weights, self.rule))
+            return {"cells": new_cells, "pairs": weights, "lists": lists}
+
+        restarred = materialize(_unmatched(new_cells, cells, [*PAIR, "stars"]).select(*PAIR))
+        weights = materialize(self._weigh_again(_upsert(cells, new_cells, PAIR), restarred))
+        pairs = self.store.read("pairs")
+        new_pairs = materialize(_reweighed(weights, _matching(pairs, weights, ["a", "b"])))
+
+        stale = materialize(new_pairs.select(F.explode(F.array("a", "b")).alias("a")).distinct())
+        edges = directed_edges(_upsert(pairs, new_pairs, ["a", "b"]), self.rule)
+        lists = self._lists(lookup(edges, stale, ["a"], "left_semi"))
+        return {"cells": new_cells, "pairs": new_pairs, "lists": stale.join(lists, "a", "left")}
+
     def _weigh(self, matrix: RatingMatrix, focus: DataFrame | None = None) -> DataFrame:
         weights = pair_weights(matrix, self.axis, focus)
         return decode_pairs(weights, matrix.index, self.axis, "a", "b")
 
     def _weigh_again(self, cells: DataFrame, restarred: DataFrame) -> DataFrame:
-        """All pairs of the restarred ids. They rest only on the keys that those ids have."""
+        """The weights of the restarred ids with the ids that have one of the restarred keys.
+
+        Of the ids that have such a key, all but the most rated are *light*. Every changed pair has
+        a light end, and only that end's keys can be shared. So one new rating of a hot business
+        takes the ratings of that user's other businesses, not all those of the hot one.
+        """
         own, other = self.axis.id, self.axis.other.id
-        touched = materialize(restarred.select(own).distinct())
-        keys = lookup(cells, touched, [own], "left_semi").select(other).distinct()
-        matrix = RatingMatrix.build(materialize(lookup(cells, keys, [other], "left_semi")))
+        changed_keys = restarred.select(other).distinct()
+        holders = materialize(lookup(cells, changed_keys, [other], "left_semi").select(*PAIR))
+        involved = materialize(lookup(cells, holders.select(own).distinct(), [own], "left_semi"))
+
+        sized = lookup(holders, involved.groupBy(own).count(), [own])
+        heaviest = sized.groupBy(other).agg(F.max(F.struct("count", own))[own].alias(own))
+        light = materialize(holders.join(heaviest, PAIR, "left_anti").select(own).distinct())
+        keys = lookup(involved, light, [own], "left_semi").select(other).distinct()
+
+        matrix = RatingMatrix.build(materialize(lookup(involved, keys, [other], "left_semi")))
+        touched = restarred.select(own).distinct()
         focus = one_axis(matrix.index, self.axis, "id", "idx").join(touched, own)
-        return self._weigh(matrix, focus.select(self.axis.idx).toDF("idx"))
+        weights = self._weigh(matrix, focus.select(self.axis.idx).toDF("idx"))
+        for end in ("a", "b"):
+            marks = light.select(own, F.lit(True)).toDF(end, f"{end}_is_light")
+            weights = lookup(weights, marks, [end], "left")
+        return weights.where("a_is_light OR b_is_light").select("a", "b", "n", "weight")
 
-    def _rank(self, pairs: DataFrame, stale: DataFrame) -> DataFrame:
-        """The new list of every stale id, null if it has no neighbour left."""
-        edges = lookup(directed_edges(pairs, self.rule), stale, ["a"], "left_semi")
+    def _lists(self, edges: DataFrame) -> DataFrame:
         best = top_k(edges, ["a"], best_first("weight", "b"), self.rule.k)
         neighbor = F.struct("rank", F.col("b").alias("neighbor_id"), "n", "weight")
-        lists = best.groupBy("a").agg(F.collect_list(neighbor).alias("neighbors"))
-        return stale.join(lists, "a", "left")
+        return best.groupBy("a").agg(F.collect_list(neighbor).alias("neighbors"))
 
 
 def _matching(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

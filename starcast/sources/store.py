@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.operators.joins import union_all
-from starcast.sources.files import exists, publish_json, read_json
+from starcast.sources.files import exists, publish_json, read_json, size_of
 
-# When a keyed table has this many folders of changes, the next commit folds them into one.
+# Beyond this many folders, a commit merges a table's newest ones; see `_merge_tiers`.
 MAX_CHANGE_FOLDERS = 8
 
 
@@ -70,11 +70,9 @@ class TableStore:
         for name, rows in changes.items():
             fresh = {"schema": rows.schema.jsonValue(), "folders": []}
             table = manifest["tables"].setdefault(name, fresh)
-            if self.keys[name] and len(table["folders"]) > MAX_CHANGE_FOLDERS:
-                earlier = [self._scan(table, [folder]) for folder in table["folders"][1:]]
-                rows = self._newest(name, [*earlier, rows])
-                table["folders"] = table["folders"][:1]
             table["folders"].append(self._write(name, rows))
+            if len(table["folders"]) > MAX_CHANGE_FOLDERS:
+                self._merge_tiers(name, table)
         manifest["notes"].update(notes)
         publish_json(self.spark, self._manifest_path(version + 1), manifest)
 
@@ -85,6 +83,21 @@ class TableStore:
         manifest["tables"][name]["folders"] = [self._write(name, self.read(name))]
         publish_json(self.spark, self._manifest_path(version + 1), manifest)
 
+    def _merge_tiers(self, name: str, table: dict) -> None:
+        """Merge the oldest folder that its successors outweigh, the first included, with them all.
+
+        Every folder is then larger than all later ones together. So their number, and the times
+        that a row is ever rewritten, grow only with the logarithm of the table's size.
+        """
+        folders = table["folders"]
+        sizes = [size_of(self.spark, f"{self.path}/{folder}") for folder in folders]
+        for first, size in enumerate(sizes[:-1]):
+            if size <= sum(sizes[first + 1 :]):
+                layers = [self._scan(table, [folder]) for folder in folders[first:]]
+                rows = self._newest(name, layers) if self.keys[name] else union_all(layers)
+                folders[first:] = [self._write(name, rows.hint("rebalance"))]
+                return
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 

@@ -20,6 +20,8 @@ from tests.support import (
     frame,
     random_triples,
     ratings_of,
+    transposed,
+    working_folders,
 )
 
 HISTORY = random_triples(11, users=30, businesses=20, size=200)
@@ -86,3 +88,28 @@ def test_a_neighbour_whose_weight_falls_to_zero_is_dropped_on_both_sides(spark,
 
     with pytest.raises(ValueError, match="built with"):
         StoredNeighbors(spark, str(tmp_path), ITEM).merge(feed_in_order(events(spark, FEED)))
+
+
+def test_one_rating_of_a_hot_business_reweighs_only_its_own_pairs(spark, tmp_path, monkeypatch):
+    history = [
+        (f"u{user}", business, float(1 + user * step % 5))
+        for user in range(600)
+        for business, step in [("hot", 1), (f"b{user // 4}", 2)]
+    ]
+    neighbors = StoredNeighbors(spark, str(tmp_path), ITEM)
+    before = working_folders(spark)
+    neighbors.merge(history_in_order(ratings_of(spark, history)))
+
+    weigh, work = neighbors._weigh, []
+
+    def measuring(matrix, focus):
+        weights = weigh(matrix, focus)
+        work.append((matrix.cells.count(), weights.select("a", "b").collect()))
+        return weights
+
+    monkeypatch.setattr(neighbors, "_weigh", measuring)
+    change = [("u9", "hot", 1.5)]
+    neighbors.merge(feed_in_order(events(spark, change)))
+    assert work == [(8, [("b2", "hot")])]
+    assert_same_rows(neighbors.read().collect(), exact_neighbors(transposed(history + change)))
+    assert working_folders(spark) == before

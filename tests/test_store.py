@@ -30,6 +30,20 @@ def test_the_last_commit_of_a_key_wins_however_many_there_are(spark, store):
         store.compact("log")
 
 
+def test_many_commits_leave_few_folders_and_rewrite_little(spark, store, tmp_path):
+    commits = 3 * MAX_CHANGE_FOLDERS
+    for step in range(commits):
+        rows = spark.range(1000 * step, 1000 * (step + 1), numPartitions=1)
+        rows = rows.select("id", F.xxhash64("id")).toDF("key", "value")
+        store.commit(dict.fromkeys(store.keys, rows))
+
+    for name in store.keys:
+        table = store.read(name)
+        assert table.count() == 1000 * commits
+        assert len({file.rsplit("/", 1)[0] for file in table.inputFiles()}) <= MAX_CHANGE_FOLDERS
+        assert spark.read.parquet(f"{tmp_path}/{name}/*").count() < 3 * table.count()
+
+
 def test_a_read_is_a_snapshot(spark, store):
     store.commit({"latest": frame(spark, [(1, 1)], ROWS)})
     before = store.read("latest")

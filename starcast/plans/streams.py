@@ -13,7 +13,7 @@ from starcast.models.neighbors import NeighborModel
 from starcast.models.registry import Model, ModelRegistry
 from starcast.operators.ratings import id_means
 from starcast.plans import inputs, sql
-from starcast.sources.tables import read_table, stream_table
+from starcast.sources.tables import stream_table
 from starcast.sources.workspace import fresh_path, materialize
 from starcast.streaming import feed, retraining, scoring
 
@@ -120,14 +120,21 @@ def stream_score_als(spark: SparkSession, data_dir: str, folder: str | None = No
     return scored.select("request_id", *PAIR, "source", "fallback", "prediction")
 
 
-def stream_retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay requests and feed in time order, swapping in newer factor models along the way."""
-    scored = retraining.replay_with_retraining(
+def stream_retrain_and_score(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Score the request stream while the whole feed is taken in and trained on beside it.
+
+    `model_version` is that of the model which was current when a request's batch arrived. Requests
+    that are already waiting at the start do not wait for a newer one.
+    """
+    jobs = retraining.score_while_retraining(
         inputs.ratings(spark, data_dir),
-        read_table(spark, data_dir, "rating_feed"),
-        read_table(spark, data_dir, "requests"),
-        fresh_path(spark, "retraining"),
+        stream_table(spark, data_dir, "rating_feed"),
+        stream_table(spark, data_dir, "requests").select("request_id", *PAIR),
+        folder or fresh_path(spark, "retraining"),
     )
+    scored = jobs.finish().read("predictions")
     return scored.select("request_id", *PAIR, "source", "prediction", "model_version")
 
 

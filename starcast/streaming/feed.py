@@ -26,6 +26,9 @@ from starcast.streaming.sink import Commit, StreamJob, start_job
 FEEDBACK_SECONDS = 7 * SECONDS_PER_DAY
 MICROS_PER_SECOND = 1_000_000
 
+# The side of the grid over which the matches of one pair and period are spread.
+FEEDBACK_SALTS = 4
+
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each event once.
@@ -79,12 +82,16 @@ def match_feedback(
     path: str,
     interval: str | None = None,
     within_seconds: int = FEEDBACK_SECONDS,
+    salts: int = FEEDBACK_SALTS,
 ) -> StreamJob:
     """Append to `feedback` each request with each rating of its pair that follows it in time.
 
     Both ends of the span count, and it does not matter which side arrives first. The join key
-    includes a period as long as the span. That spreads a much-requested pair over many tasks, and
-    keeps an event from being compared with the pair's whole past.
+    includes a period as long as the span, so an event is not compared with the pair's whole past.
+
+    Adaptive execution cannot split a stream join. So a request picks a row and an event a column of
+    a grid of `salts` by `salts` keys, and is copied along it. That spreads a hot pair over so many
+    tasks, at `salts` times the state. A job must keep the number that it was first started with.
     """
     span = within_seconds * MICROS_PER_SECOND
     asked_at, rated_at = F.unix_micros("requested_at"), F.unix_micros("rated_at")
@@ -92,6 +99,10 @@ def match_feedback(
     def period(micros: Column) -> Column:
         return micros - F.pmod(micros, F.lit(span))
 
+    def on_grid(rows: DataFrame, identity: str, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash(identity), F.lit(salts)))
+        return placed.withColumn(other, F.explode(F.lit(list(range(salts)))))
+
     asked = usable_requests(requests).where(F.isnotnull("requested_at"))
     asked = asked.select("request_id", *PAIR, "requested_at", period(asked_at).alias("period"))
     rated = first_deliveries(usable_ratings(feed).where(F.isnotnull("rated_at")))
@@ -99,7 +110,9 @@ def match_feedback(
     rated = rated.withColumn("period", F.explode(this_and_previous))
 
     delay = rated_at - asked_at
-    matches = asked.join(rated, [*PAIR, "period"]).where(delay.between(0, span))
+    asked = on_grid(asked, "request_id", "row", "column")
+    rated = on_grid(rated, "event_id", "column", "row")
+    matches = asked.join(rated, [*PAIR, "period", "row", "column"]).where(delay.between(0, span))
     feedback = matches.select(
         "request_id",
         "event_id",

@@ -1,70 +1,109 @@
 """Train the factor model again as ratings arrive, while requests keep being scored.
 
-Three parts cooperate through folders: `ingest_ratings` stores the feed, `retrain_if_due` is run
-from time to time and publishes to a registry, and `score_requests` picks up whatever is current.
-Training therefore never holds up scoring.
+Two streaming queries run side by side and share only a model registry. One takes in the feed and
+publishes a model whenever enough of it is new. The other scores each batch of requests with the
+model that is current then. Training therefore never holds up scoring.
 """
 
-from itertools import pairwise
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starcast.axes import PAIR
 from starcast.models.factors import FactorModel
 from starcast.models.registry import ModelRegistry
-from starcast.streaming.feed import ingest_ratings
+from starcast.operators.factorization import DEFAULT_ALS, AlsSettings
+from starcast.operators.validation import split_by_status, with_status
+from starcast.sources.store import TableStore
+from starcast.sources.workspace import Scratch, materialize
+from starcast.streaming.feed import first_deliveries
 from starcast.streaming.scoring import score_requests
+from starcast.streaming.sink import Commit, StreamJob, start_job
 
 # Train again once the events that the model has not seen reach this share of those it has.
 MIN_GROWTH = 0.02
 
 
+@dataclass(frozen=True)
+class LiveScoring:
+    """The two running queries, and the registry between them."""
+
+    trainer: StreamJob
+    scorer: StreamJob
+    models: ModelRegistry
+
+    def finish(self) -> TableStore:
+        """Wait for both queries, and return the scorer's store. If one fails, both stop."""
+        queries = [self.trainer.query, self.scorer.query]
+        try:
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                pass
+        finally:
+            self.stop()
+        return self.scorer.store
+
+    def stop(self) -> None:
+        """Stop both queries. Started again on the same folder, they go on from there."""
+        self.trainer.query.stop()
+        self.scorer.query.stop()
+
+
+def score_while_retraining(
+    history: DataFrame,
+    feed: DataFrame,
+    requests: DataFrame,
+    path: str,
+    interval: str | None = None,
+    settings: AlsSettings = DEFAULT_ALS,
+) -> LiveScoring:
+    """Start or resume both queries under a folder. The first model knows `history` alone."""
+    models = ModelRegistry(history.sparkSession, f"{path}/registry")
+    models.publish_first(lambda: FactorModel.fit(history, settings))
+    trainer = learn_from_feed(history, feed, models, f"{path}/ingested", interval, settings)
+    try:
+        scorer = score_requests(requests, models, f"{path}/scored", interval)
+    except BaseException:
+        trainer.query.stop()
+        raise
+    return LiveScoring(trainer, scorer, models)
+
+
+def learn_from_feed(
+    history: DataFrame,
+    feed: DataFrame,
+    models: ModelRegistry,
+    path: str,
+    interval: str | None = None,
+    settings: AlsSettings = DEFAULT_ALS,
+) -> StreamJob:
+    """Append each event once to `accepted` or `quarantine`, whatever its time, and retrain if due.
+
+    A model is published before its batch is committed. If the job dies in between, the batch runs
+    again, finds that the model knows its events, and is only committed.
+    """
+    store = TableStore(feed.sparkSession, path, {"accepted": [], "quarantine": []})
+
+    def learn(batch: DataFrame, commit: Commit) -> None:
+        parts = split_by_status(materialize(batch))
+        events = store.read("accepted", like=parts["accepted"]).unionByName(parts["accepted"])
+        retrain_if_due(history, events, models, settings=settings)
+        commit(parts)
+
+    return start_job(with_status(first_deliveries(feed)), store, learn, interval=interval)
+
+
 def retrain_if_due(
-    history: DataFrame, events: DataFrame, models: ModelRegistry, min_growth: float = MIN_GROWTH
+    history: DataFrame,
+    events: DataFrame,
+    models: ModelRegistry,
+    min_growth: float = MIN_GROWTH,
+    settings: AlsSettings = DEFAULT_ALS,
 ) -> bool:
     """Publish a model of the history and all accepted events, if enough of those are new."""
     arrived, learned = events.count(), models.events_learned()
     is_due = arrived - learned > min_growth * (history.count() + learned)
     if is_due:
         ratings = history.select(*PAIR, "stars").unionByName(events.select(*PAIR, "stars"))
-        models.publish(FactorModel.fit(ratings), events=arrived)
+        with Scratch():
+            models.publish(FactorModel.fit(ratings, settings), events=arrived)
     return is_due
-
-
-def replay_with_retraining(
-    history: DataFrame, feed: DataFrame, requests: DataFrame, path: str, periods: int = 3
-) -> DataFrame:
-    """Backtest retraining: play recorded traffic through the live jobs, under a new folder.
-
-    The traffic is cut into periods of about equally many requests. One scoring query runs
-    throughout, and between periods the feed so far is ingested and may yield a new model. So no
-    request is scored by a model that has seen later ratings. Rows without a time belong to the
-    first period if they are requests, and are never learned from if they are ratings.
-    """
-    spark = history.sparkSession
-    models = ModelRegistry(spark, f"{path}/registry")
-    models.publish_first(lambda: FactorModel.fit(history))
-
-    def deliver(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{path}/landing/{name}", "append")
-        return spark.readStream.schema(rows.schema).parquet(f"{path}/landing/{name}")
-
-    asked_at = F.coalesce(F.unix_seconds("requested_at").cast("double"), F.lit(float("-inf")))
-    rated_at = F.unix_seconds("rated_at")
-    times = requests.select(F.unix_seconds("requested_at").alias("time"))
-    cuts = times.approxQuantile("time", [i / periods for i in range(1, periods)], 0.001)
-
-    stream = deliver(requests.limit(0), "requests")
-    scorer = score_requests(stream, models, f"{path}/scored", interval="0 seconds")
-    try:
-        for start, end in pairwise([float("-inf"), *cuts, float("inf")]):
-            deliver(requests.where((asked_at >= start) & (asked_at < end)), "requests")
-            scorer.query.processAllAvailable()
-            if end < float("inf"):
-                arrivals = deliver(feed.where((rated_at >= start) & (rated_at < end)), "feed")
-                ingested = ingest_ratings(arrivals, f"{path}/ingested").finish()
-                retrain_if_due(history, ingested.read("accepted"), models)
-    finally:
-        scorer.query.stop()
-    return scorer.store.read("predictions")

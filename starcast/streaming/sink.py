@@ -8,7 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starcast.sources.files import read_json
 from starcast.sources.store import TableStore
+from starcast.sources.workspace import Scratch
 
 # Takes changed rows by table name, and notes, like `TableStore.commit`.
 Commit = Callable[..., None]
@@ -46,20 +48,31 @@ def start_job(
     """Call `handle(batch, commit)` once per micro-batch. It must call `commit` once.
 
     Spark repeats a batch if the job dies before its checkpoint is written. The batch number is
-    committed together with the rows, so such a repeat is recognised and not written again.
+    committed together with the rows, so such a repeat is recognised and not written again. Numbers
+    mean nothing once the checkpoint is lost or set back, and the job then fails rather than drop or
+    double rows. Working tables that `handle` makes are removed after each batch.
     """
+    checkpoint = f"{store.path}/checkpoint"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.notes().get("batch_id", -1):
+        query_id, notes = read_json(store.spark, f"{checkpoint}/metadata")["id"], store.notes()
+        written = notes.get("batch_id", -1)
+        if notes.get("query_id", query_id) != query_id or batch_id not in (written, written + 1):
+            raise RuntimeError(
+                f"The checkpoint does not match the tables in {store.path}. "
+                "Restore the one that belongs to them, or start afresh in a new folder."
+            )
+        if batch_id == written:
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            handle(batch, partial(store.commit, batch_id=batch_id))
+            with Scratch():
+                handle(batch, partial(store.commit, query_id=query_id, batch_id=batch_id))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(deliver)
     with _unless_configured(stream.sparkSession, STATE_ON_DISK):
-        return StreamJob(writer.start(checkpointLocation=f"{store.path}/checkpoint"), store)
+        return StreamJob(writer.start(checkpointLocation=checkpoint), store)
 
 
 @contextmanager

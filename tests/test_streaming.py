@@ -1,23 +1,48 @@
 """Streams give the batch answer although their input comes in shuffled pieces and they crash."""
 
 import shutil
+from itertools import product
 from pathlib import Path
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from starcast import AlsSettings, FactorModel
 from starcast.models.registry import ModelRegistry
 from starcast.plans import factors, inputs, streams
-from starcast.sources.tables import stream_table
+from starcast.sources.store import TableStore
+from starcast.sources.tables import SCHEMAS, stream_table
 from starcast.streaming import feed
-from starcast.streaming.retraining import retrain_if_due
+from starcast.streaming.retraining import retrain_if_due, score_while_retraining
 from tests.support import assert_same_rows, ratings_of, run_sql
 
 PIECES = 3
 
 
+def deliver(data_dir, target, name, piece):
+    table = pq.read_table(Path(data_dir) / f"{name}.parquet")
+    (target / f"{name}.parquet").mkdir(exist_ok=True)
+    rows = table.take(list(range(piece, len(table), PIECES)))
+    pq.write_table(rows, target / f"{name}.parquet" / f"{piece}.parquet")
+
+
+def run_in_pieces(spark, data_dir, target, query, streamed):
+    """Start a query in the folder `job` once per piece of its streams. The first run crashes."""
+    shutil.copy(Path(data_dir) / "ratings.parquet", target)
+    for piece in range(PIECES):
+        for name in streamed:
+            deliver(data_dir, target, name, piece)
+        result = query(spark, str(target), str(target / "job"))
+        if piece == 0:
+            # As if the job had died just after writing its output. Spark runs the batch again.
+            logs = list((target / "job").rglob("commits"))
+            assert logs
+            for commits, record in product(logs, ("0", ".0.crc")):
+                (commits / record).unlink()
+    return result
+
+
 @pytest.mark.parametrize(
     ("query", "streamed"),
     [
@@ -30,26 +55,33 @@ PIECES = 3
     ],
 )
 def test_pieces_restarts_and_a_crash_change_nothing(spark, data_dir, tmp_path, query, streamed):
-    shutil.copy(Path(data_dir) / "ratings.parquet", tmp_path)
-    job = tmp_path / "job"
-    for piece in range(PIECES):
-        for name in streamed:
-            table = pq.read_table(Path(data_dir) / f"{name}.parquet")
-            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
-            rows = table.take(list(range(piece, len(table), PIECES)))
-            pq.write_table(rows, tmp_path / f"{name}.parquet" / f"{piece}.parquet")
-
-        result = query(spark, str(tmp_path), str(job))
-        if piece == 0:
-            # As if the job had died just after writing its output. Spark runs the batch again.
-            (commits,) = job.rglob("commits")
-            for record in ("0", ".0.crc"):
-                (commits / record).unlink()
-
+    result = run_in_pieces(spark, data_dir, tmp_path, query, streamed)
     _, expected = run_sql(data_dir, getattr(streams, f"{query.__name__.upper()}_SQL"))
     assert_same_rows(result.collect(), expected)
 
 
+def test_a_store_without_its_checkpoint_is_refused(spark, data_dir, tmp_path):
+    deliver(data_dir, tmp_path, "rating_feed", 0)
+    first = streams.stream_rating_ingest(spark, str(tmp_path), f"{tmp_path}/job").count()
+    lost = shutil.ignore_patterns("checkpoint")
+    shutil.copytree(tmp_path / "job", tmp_path / "copy", ignore=lost)
+    deliver(data_dir, tmp_path, "rating_feed", 1)
+    for _ in ("with no checkpoint", "with the new one of the failed start"):
+        with pytest.raises(StreamingQueryException, match="checkpoint does not match"):
+            streams.stream_rating_ingest(spark, str(tmp_path), f"{tmp_path}/copy")
+    assert streams.stream_rating_ingest(spark, str(tmp_path), f"{tmp_path}/job").count() > first
+
+
+def test_the_matches_of_a_hot_pair_are_spread_over_tasks(spark, tmp_path):
+    for name in ("requests", "rating_feed"):
+        rows = spark.range(200).selectExpr("id", "'u'", "'b'", "4d", "timestamp_seconds(0)")
+        rows.toDF(*SCHEMAS[name].names).write.parquet(f"{tmp_path}/{name}.parquet")
+    matches = streams.stream_request_feedback(spark, str(tmp_path))
+    per_task = [row["count"] for row in matches.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_task) == matches.distinct().count() == 200 * 200
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_ingest_keeps_bad_events_apart(spark, data_dir, tmp_path):
     events = stream_table(spark, data_dir, "rating_feed")
     store = feed.ingest_ratings(events, str(tmp_path)).finish()
@@ -80,31 +112,53 @@ def test_a_restarted_scorer_keeps_its_model_and_repeats_no_row(spark, data_dir,
     assert ModelRegistry(spark, f"{tmp_path}/registry").current()[0] == 1
 
 
-def test_streamed_factor_predictions_equal_the_batch_ones(spark, data_dir):
-    streamed, batch = (
-        sorted(query(spark, data_dir).collect())
-        for query in (streams.stream_score_als, factors.predict_als)
-    )
+def test_streamed_factor_predictions_equal_the_batch_ones_after_a_crash(spark, data_dir, tmp_path):
+    result = run_in_pieces(spark, data_dir, tmp_path, streams.stream_score_als, ["requests"])
+    streamed = sorted(result.collect())
+    batch = sorted(factors.predict_als(spark, data_dir).collect())
     assert [row[:5] for row in streamed] == [row[:5] for row in batch]
     assert [row[5] for row in streamed] == pytest.approx([row[5] for row in batch], abs=1e-4)
 
 
-def test_newer_models_take_over_and_never_know_the_future(spark, data_dir):
-    scored = streams.stream_retrain_and_score(spark, data_dir).toPandas()
+def test_retraining_takes_in_every_event_and_scores_each_request_once(spark, data_dir, tmp_path):
+    streamed = ["requests", "rating_feed"]
+    scored = run_in_pieces(spark, data_dir, tmp_path, streams.stream_retrain_and_score, streamed)
+    scored = scored.toPandas()
     asked = inputs.requests(spark, data_dir).toPandas()
     assert sorted(scored.request_id) == sorted(asked.request_id)
 
-    times = pd.read_parquet(f"{data_dir}/requests.parquet", columns=["request_id", "requested_at"])
-    scored = scored.merge(times).sort_values("requested_at", na_position="first")
-    assert scored.model_version.is_monotonic_increasing
-    assert scored.model_version.nunique() > 1
+    ingested = TableStore(spark, f"{tmp_path}/job/ingested", {"accepted": []}).read("accepted")
+    events = inputs.feed(spark, data_dir).distinct()
+    assert_same_rows(ingested.select(*events.columns).collect(), events.collect())
+    assert not ingested.where("rated_at IS NULL").isEmpty()
 
+    models = ModelRegistry(spark, f"{tmp_path}/job/registry")
+    assert (models.current()[0], models.events_learned()) == (PIECES + 1, events.count())
+    assert scored.model_version.nunique() > 1
     is_newcomer = ~scored.user_id.isin(inputs.ratings(spark, data_dir).toPandas().user_id)
-    recognised = scored[is_newcomer & scored.source.isin(["als", "cold_item"])]
-    events = pd.read_parquet(f"{data_dir}/rating_feed.parquet")
-    first_rated = recognised.user_id.map(events.groupby("user_id").rated_at.min())
-    assert len(recognised) > 0
-    assert (first_rated < recognised.requested_at).all()
+    assert scored[is_newcomer & (scored.source == "als")].model_version.min() > 1
+
+
+def test_a_running_scorer_takes_up_a_new_model_without_a_stop(spark, tmp_path):
+    def arrive(name, number):
+        row = spark.sql(f"SELECT {number}L, 'new', 'b', 5d, CAST(NULL AS TIMESTAMP)")
+        row.toDF(*SCHEMAS[name].names).write.parquet(f"{tmp_path}/{name}.parquet", "append")
+
+    arrive("requests", 1)
+    (tmp_path / "rating_feed.parquet").mkdir()
+    sources = [stream_table(spark, str(tmp_path), name) for name in ("rating_feed", "requests")]
+    history, quick = ratings_of(spark, [("u", "b", 3.0)]), AlsSettings(iterations=1)
+    jobs = score_while_retraining(history, *sources, f"{tmp_path}/job", "0 seconds", quick)
+    try:
+        jobs.scorer.query.processAllAvailable()
+        arrive("rating_feed", 1)
+        jobs.trainer.query.processAllAvailable()
+        arrive("requests", 2)
+        jobs.scorer.query.processAllAvailable()
+    finally:
+        jobs.stop()
+    scored = jobs.scorer.store.read("predictions").select("request_id", "source", "model_version")
+    assert sorted(scored.collect()) == [(1, "cold_user", 1), (2, "als", 2)]
 
 
 def test_training_waits_until_enough_events_are_new(spark, tmp_path):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starcast.axes import ITEM, PAIR, USER
 from starcast.functions.errors import mae, rmse
 from starcast.operators.fallback import DEFAULT_STARS, mean_prediction
-from starcast.operators.joins import attach, lookup, union_all
+from starcast.operators.joins import attach, union_all
 from starcast.operators.ordering import running_total
 from starcast.operators.ratings import id_means, overall_mean
 from starcast.operators.tiling import tiled_join
@@ -96,12 +96,12 @@ def matched_rmse(truth: DataFrame, outputs: Mapping[str, DataFrame]) -> DataFram
 def error_counts(truth: DataFrame, scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Absolute `error`s and their numbers of `matches`, with the score columns in `by`.
 
-    True stars come from a short scale, so a pair has few distinct ones and each distinct score is
-    joined to just those few.
+    On a star scale a pair has few distinct true values, and each distinct score is joined to just
+    those few. Where it has many, the match is cut into tiles.
     """
     truths = truth.groupBy(*PAIR, "stars").agg(F.count("*").alias("truths"))
     guesses = scores.groupBy(*PAIR, "prediction", *by).agg(F.count("*").alias("guesses"))
-    return lookup(guesses, truths, PAIR).select(
+    return tiled_join(guesses, truths, PAIR, ("prediction", "stars")).select(
         *by,
         F.abs(F.col("stars") - F.col("prediction")).alias("error"),
         (F.col("truths") * F.col("guesses")).alias("matches"),

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -23,6 +25,18 @@ def _rated_pairs(order: str, time: str) -> StructType:
     )
 
 
+def _attributes(order: str, key: str, tags: str, level: str) -> StructType:
+    return StructType(
+        [
+            StructField(order, LongType()),
+            StructField(key, StringType()),
+            StructField("city", StringType()),
+            StructField(tags, ArrayType(StringType())),
+            StructField(level, IntegerType()),
+        ]
+    )
+
+
 LINES = StructType([StructField("line_no", LongType()), StructField("line_text", StringType())])
 
 SCHEMAS = {
@@ -32,6 +46,8 @@ SCHEMAS = {
     "rating_lines": LINES,
     "request_lines": LINES,
     "score_lines": LINES,
+    "businesses": _attributes("listing_no", "business_id", tags="categories", level="price"),
+    "users": _attributes("account_no", "user_id", tags="interests", level="age_band"),
 }
 
 BYTES_PER_BATCH = 64 * 2**30

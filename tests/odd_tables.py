@@ -68,6 +68,16 @@ ODD_LINES = [
     *[f"{user},{business},{stars}" for user, business, stars in ODD_MATRIX],
 ]
 
+# Lists with odd entries, cities that only look alike, and more equal rows than a top ten holds.
+ODD_TAGS = ["Tea", "Tea", "", None, "tea"]
+ODD_ATTRIBUTES = [
+    ("x2", "Outdated", ["Gone"], 1),
+    *[(odd, "Oddtown", ODD_TAGS[: 1 + i % 5], 99) for i, odd in enumerate(ODD_IDS)],
+    *[(f"unrated{i}", "Oddtown", ["Tea", *WIDE_IDS][: 1 + i // 14], 2) for i in range(32)],
+    *[(f"away{i}", city, ["Tea"], None) for i, city in enumerate([None, "", "", "ODDTOWN"])],
+    *[(key, "Oddtown", tags, 3) for key, tags in [(None, ["Tea"]), ("", ["Tea"]), ("bare", [])]],
+]
+
 ODD_ROWS = {
     "ratings": [(*row, None) for row in ODD_RATINGS],
     "requests": [(*row, MIDNIGHT) for row in ODD_REQUESTS]
@@ -85,6 +95,8 @@ ODD_ROWS = {
     "rating_lines": [(line,) for line in ODD_LINES],
     "request_lines": [(line,) for line in ODD_LINES],
     "score_lines": [(line,) for line in [*ODD_LINES, "user_id", "never,requested,3"]],
+    "businesses": ODD_ATTRIBUTES,
+    "users": [*ODD_ATTRIBUTES, ("constant", "Oddtown", None, None)],
 }
 
 

@@ -32,7 +32,10 @@ def segments_of(data: np.ndarray, lengths: np.ndarray, window: int) -> Segments:
     """Segments that hold every window of every text exactly once."""
     words = eight_bytes(data)
     total = max(len(data) - window + 1, 0)
-    blocks = [_anchor_changes(words, at, min(BLOCK, total - at), window) for at in range(0, total, BLOCK)]
+    blocks = [
+        _anchor_changes(words, first, min(BLOCK, total - first), window)
+        for first in range(0, total, BLOCK)
+    ]
     starts, anchors = np.concatenate([np.empty((2, 0), np.int64), *blocks], axis=1)
     firsts, _ = runs(anchors)
     starts, anchors = starts[firsts], anchors[firsts]

@@ -4,7 +4,7 @@ Many short sequences, such as the words of a batch of texts, are held end to end
 with the length of each sequence in another.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +74,7 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int, per_row: int = 16) -> Batches:
+def bounded(batches: Batches, column: str, limit: int, per_row: int = 16) -> Batches:
     """Cut batches down to `limit` bytes of a column. Each row counts `per_row` bytes more."""
     for batch in batches:
         for rows in chunks(pc.binary_length(batch[column]).to_numpy() + per_row, limit):

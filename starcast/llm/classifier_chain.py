@@ -73,7 +73,9 @@ def predict_chain(links: list[Link], rows: Rows) -> np.ndarray:
     return found
 
 
-def out_of_fold(rows: Rows, earlier: np.ndarray, target: np.ndarray, folds: np.ndarray) -> np.ndarray:
+def out_of_fold(
+    rows: Rows, earlier: np.ndarray, target: np.ndarray, folds: np.ndarray
+) -> np.ndarray:
     """For each row, the probability from a link that was trained on the other folds."""
     probabilities = np.empty(len(target))
     for fold in np.unique(folds):

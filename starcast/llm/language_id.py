@@ -45,7 +45,7 @@ MAX_LANGUAGES = 512
 # The bytes of text in a batch, times the number of languages.
 BATCH_VOLUME = 2**24
 
-PREDICTIONS = "doc_id long, n_words long, lang_pred string, score double, shares map<string, double>"
+PREDICTIONS = "doc_id long, n_words long, lang_pred string, score double, shares map<string,double>"
 
 
 @dataclass(frozen=True)
@@ -164,6 +164,7 @@ def _infer(batch: pa.RecordBatch, names: pa.Array, log_ratios: np.ndarray) -> pa
         best[judged], score[judged] = shares[:-1].argmax(axis=0), shares[:-1].max(axis=0)
 
     document, language = np.nonzero(chosen.T)
+    proportions = chosen[language, document]
     offsets = offsets_of(np.bincount(document, minlength=len(batch)))
     return pa.record_batch(
         {
@@ -171,6 +172,6 @@ def _infer(batch: pa.RecordBatch, names: pa.Array, log_ratios: np.ndarray) -> pa
             "n_words": lengths,
             "lang_pred": names.take(best),
             "score": np.minimum(score, 1),
-            "shares": pa.MapArray.from_arrays(offsets, names.take(language), chosen[language, document]),
+            "shares": pa.MapArray.from_arrays(offsets, names.take(language), proportions),
         }
     )

@@ -57,10 +57,11 @@ class Predictor:
         for _, softmax, outcome, rows in _decisions(symbols, lengths):
             odds = self._odds(softmax, rows)
             odds /= np.einsum("ij->i", odds)[:, None]
+            in_twos = odds.view(np.complex64).ravel()
             for template, row in enumerate(rows):
                 np.add.at(observed[template].ravel(), row * WIDTH + outcome, np.float32(1))
                 cells = (row * len(columns))[:, None] + columns
-                np.add.at(expected[template].ravel(), cells.ravel(), odds.view(np.complex64).ravel())
+                np.add.at(expected[template].ravel(), cells.ravel(), in_twos)
 
     def _odds(self, softmax: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
         odds = self._priors.take(softmax, axis=0)
@@ -83,7 +84,7 @@ def gradient_step(weights: np.ndarray, counts: np.ndarray, rate: float) -> np.nd
 def _decisions(
     symbols: np.ndarray, lengths: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """Chunk by chunk, each symbol's two choices: which softmax, its outcome, its rows of weights."""
+    """Chunk by chunk, each symbol's two choices: the softmax, its outcome, its rows of weights."""
     place = ranges(0, lengths)
     contexts = []
     for distances in TEMPLATES:

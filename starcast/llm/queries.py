@@ -47,7 +47,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a hash of those of known form."""
+    """Each document's secrets as `kind:start:end`, with counts and a hash of the known forms."""
     docs = read(spark, data_dir)
     kind = F.col("kind")
     label = F.concat_ws(":", "kind", "start", "end").alias("label")
@@ -143,7 +143,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """Each document's words that lie in ten-word passages of the benchmark, and their items."""
     found = contamination(read(spark, data_dir), read(spark, data_dir, "benchmark"))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     items = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
@@ -168,11 +168,13 @@ WITH texts AS (
     FROM texts
 ), sought AS (
     SELECT id AS item_id, least(len(w), 10) AS size,
-        unnest([array_to_string(w[i:i + 9], ' ') FOR i IN range(1, greatest(len(w) - 8, 2))]) AS phrase
+        unnest([array_to_string(w[i:i + 9], ' ')
+            FOR i IN range(1, greatest(len(w) - 8, 2))]) AS phrase
     FROM words WHERE is_item AND len(w) > 0
 ), offered AS (
     SELECT id AS doc_id, unnest(range(1, len(w) - size + 2)) AS start,
-        unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) AS phrase
+        unnest([array_to_string(w[i:i + size - 1], ' ')
+            FOR i IN range(1, len(w) - size + 2)]) AS phrase
     FROM words, (SELECT DISTINCT size FROM sought) WHERE NOT is_item
 ), hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + size)) AS place

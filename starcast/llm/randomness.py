@@ -98,7 +98,8 @@ def discoveries(tested: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFr
 
 
 def _by_encoding(values: Mapping[str, str | float]) -> Column:
-    return F.create_map(*[F.lit(part) for entry in values.items() for part in entry])[F.col("encoding")]
+    table = F.create_map(*[F.lit(part) for entry in values.items() for part in entry])
+    return table[F.col("encoding")]
 
 
 def _total(values: Column) -> Column:
@@ -125,23 +126,27 @@ def _uniformity_score() -> Column:
 def _runs_score() -> Column:
     """Overlapping pairs are not independent, so the variance has a term for three in a row."""
     sorts = {name: _sorts(alphabet) for name, alphabet in ALPHABETS.items()}
-
-    def all_alike(draws: int) -> Column:
-        shares = {name: [own.count(sort) / len(own) for sort in set(own)] for name, own in sorts.items()}
-        return _by_encoding({name: fsum(p**draws for p in own) for name, own in shares.items()})
-
-    two, three = all_alike(2), all_alike(3)
-    of_token = F.transform("_symbols", lambda symbol: F.substring(_by_encoding(sorts), symbol + 1, 1))
+    two, three = (
+        _by_encoding({name: _chance_all_alike(own, draws) for name, own in sorts.items()})
+        for draws in (2, 3)
+    )
+    marks = _by_encoding(sorts)
+    of_token = F.transform("_symbols", lambda symbol: F.substring(marks, symbol + 1, 1))
     surplus = _over_neighbors(of_token, lambda a, b: two - (a == b).cast("int"))
     return surplus / F.sqrt(two + 2 * three - 3 * two * two)
 
 
+def _chance_all_alike(marks: str, draws: int) -> float:
+    return fsum((marks.count(mark) / len(marks)) ** draws for mark in set(marks))
+
+
 def _sorts(alphabet: str) -> str:
     """A mark for the sort of each symbol. An alphabet of digits alone has low and high ones."""
     if alphabet.isdigit():
         return "".join("l" if symbol < "5" else "h" for symbol in alphabet)
     tests = {"d": str.isdigit, "c": str.isupper, "s": str.islower}
-    return "".join(next((mark for mark in tests if tests[mark](symbol)), "-") for symbol in alphabet)
+    marks = (next((mark for mark in tests if tests[mark](symbol)), "-") for symbol in alphabet)
+    return "".join(marks)
 
 
 def _serial_score() -> Column:

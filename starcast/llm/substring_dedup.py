@@ -166,7 +166,8 @@ def _list_segments(window: int, batches: Batches) -> Batches:
         found = segments_of(data, lengths, window)
         start = found.position - offsets_of(lengths)[found.text]
         doc_id = batch["doc_id"].take(found.text)
-        yield pa.record_batch({"key": found.key, "doc_id": doc_id, "run": start * window + found.windows})
+        run = start * window + found.windows
+        yield pa.record_batch({"key": found.key, "doc_id": doc_id, "run": run})
 
 
 def _cut_shared_segments(window: int, batches: Batches) -> Batches:
@@ -220,7 +221,11 @@ def _search(segments: pa.StructArray, group_bytes: np.ndarray, window: int) -> p
 
 
 def _as_runs(
-    segments: pa.StructArray, chosen: np.ndarray, skip: np.ndarray | int, counts: np.ndarray, window: int
+    segments: pa.StructArray,
+    chosen: np.ndarray,
+    skip: np.ndarray | int,
+    counts: np.ndarray,
+    window: int,
 ) -> pa.RecordBatch:
     starts = segments.field("start").to_numpy()[chosen] + skip
     doc_id = segments.field("doc_id").take(chosen)

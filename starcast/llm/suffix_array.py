@@ -60,7 +60,8 @@ class _Groups:
     def members(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions in these groups in ascending order, and the group of each."""
         lengths = self._list_length[groups]
-        listed, group = self._lists[ranges(self._list_start[groups], lengths)], groups.repeat(lengths)
+        listed = self._lists[ranges(self._list_start[groups], lengths)]
+        group = groups.repeat(lengths)
         stayed = self.group_of[listed] == group
         return listed[stayed], group[stayed]
 
@@ -121,6 +122,7 @@ def _rank_within_groups(turns: list[_Turn], size: int) -> np.ndarray:
     for turn in reversed(turns):
         firsts, sizes = runs(turn.first_slots)
         # No prefix repeats more often than its group has members, so groups keep their order.
-        order = np.argsort((turn.first_slots + turn.repeats) * size + ranks[turn.rest], kind="stable")
+        keys = (turn.first_slots + turn.repeats) * size + ranks[turn.rest]
+        order = np.argsort(keys, kind="stable")
         ranks[turn.members[order]] = ranges(turn.first_slots[firsts], sizes)
     return ranks

@@ -111,11 +111,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, by a chain that first asks whether it is junk."""
     docs = read(spark, data_dir)
     labels = read(spark, data_dir, "labels").withColumn("junk", 1 - F.col("quality"))
-    score = F.col("probabilities")["toxic"]
-    return (
-        ToxicityModel.fit(docs, labels, ["junk", "toxic"])
-        .predict(docs)
-        .select("doc_id", (score > 0.5).alias("toxic"), score.alias("score"), "probabilities")
+    predicted = ToxicityModel.fit(docs, labels, ["junk", "toxic"]).predict(docs)
+    junk, toxic = (F.col("probabilities")[category] for category in ("junk", "toxic"))
+    return predicted.select(
+        "doc_id", (toxic > 0.5).alias("toxic"), toxic.alias("score"), junk.alias("junk_chance")
     )
 
 

@@ -19,9 +19,11 @@ import pyarrow.compute as pc
 from starcast.llm.arrays import GOLDEN, hash_strings, mix, offsets_of, owners, ranges, runs
 from starcast.llm.words import split_words
 
+STRIP = 2**11
+
 
 class Bags(NamedTuple):
-    """The distinct `elements` of several bags, ascending within each, and each bag's total weight."""
+    """The distinct `elements` of several bags, ascending in each, and each bag's total weight."""
 
     elements: np.ndarray
     weights: np.ndarray
@@ -87,3 +89,28 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     """One key per band of slots. Bags get the same key where they agree in the whole band."""
     by_band = mix(signature.view(np.uint64)).reshape(len(signature), bands, -1)
     return (by_band.sum(axis=2) + np.arange(bands, dtype=np.uint64)).view(np.int64)
+
+
+def overlaps(*sides: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The exact overlap of every bag on one side with every bag on the other.
+
+    A side is the `occurrences` of its bags and their totals. The hashes that both sides have become
+    the columns of two matrices of zeros and ones, which are multiplied a strip at a time.
+    """
+    shared = np.intersect1d(*[hashes for hashes, _ in sides])
+    cells = []
+    for hashes, totals in sides:
+        used = np.flatnonzero(np.isin(hashes, shared))
+        used = used[np.argsort(hashes[used])]
+        cells.append((len(totals), owners(totals)[used], np.searchsorted(shared, hashes[used])))
+
+    def strip(start: int, bags: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        inside = slice(*np.searchsorted(columns, [start, start + STRIP]))
+        matrix = np.zeros((bags, min(STRIP, len(shared) - start)), np.float32)
+        matrix[rows[inside], columns[inside] - start] = 1
+        return matrix
+
+    found = np.zeros([len(totals) for _, totals in sides])
+    for start in range(0, len(shared), STRIP):
+        found += strip(start, *cells[0]) @ strip(start, *cells[1]).T
+    return found

@@ -4,10 +4,12 @@ Documents with the same bag are represented by one of them. The representatives
 by bands of their BagMinHash signatures, and two that share a bucket are linked if their multiset
 overlap bears it out. A class is a connected component of these links.
 
-A bucket may hold a third of the corpus, so its pairs are never listed. In each pass its members are
-compared with a few hubs only, which then leave. A bucket is done once its members are of one class,
-and a member leaves once a bound shows that it can reach no other class. Passes go on until no
-bucket is left, so the classes are those that comparing all pairs in every bucket would give.
+A bucket may hold a third of the corpus, so its pairs are never listed. Its most typical member is
+its *hub*, and all who share a bucket with one hub form that hub's *circle*. No link is lost:
+
+1. Every member is compared with its hub. That settles nearly all circles, in linear work.
+2. Where several classes remain, a bound rules out the members that can reach no other class.
+3. The rest are compared as matrices, in tiles of bounded size, which return a forest of links.
 """
 
 from dataclasses import dataclass
@@ -19,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import Batches, bounded, list_array
-from starcast.llm.bagminhash import band_keys, shingle_bags, signatures
+from starcast.llm.arrays import Batches, bounded, list_array, values_of
+from starcast.llm.bagminhash import band_keys, overlaps, shingle_bags, signatures
 from starcast.llm.corpus import distinct_documents, having, lacking, stored, texts
 from starcast.operators.components import connected_components
-from starcast.operators.joins import lookup
-from starcast.operators.ordering import MAX_TOP_K, top_k
+from starcast.operators.joins import lookup, spread
+from starcast.operators.tiling import TILE, cut_into_tiles
 from starcast.sources.workspace import Scratch
 
 BATCH_BYTES = 2**19
@@ -32,8 +34,9 @@ BATCH_BYTES = 2**19
 # A signature takes about as many points as a text of this many bytes has shingles.
 SIGNATURE_BYTES = 2**12
 
-# Each pass takes this many times as many hubs per bucket as the one before.
-HUB_GROWTH = 32
+# The shingles on one side of a tile. A document counts as `DOCUMENT_BULK` more than it has.
+TILE_SHINGLES = 2**20
+DOCUMENT_BULK = 2**10
 
 
 @dataclass(frozen=True)
@@ -49,9 +52,9 @@ class Similarity:
     bands: int = 32
     slots_per_band: int = 6
 
-    def reached(self, overlap: Column, union: Column) -> Column:
-        """Whether a ratio is at the threshold or above, whichever way the product rounds."""
-        return overlap >= (self.threshold - 1e-12) * union
+    def reached[T: (Column, np.ndarray)](self, overlap: T, both_totals: T) -> T:
+        """Whether two bags are at the threshold or above, whichever way the product rounds."""
+        return overlap >= both_totals * (self.threshold / (1 + self.threshold) - 1e-13)
 
 
 DEFAULT_SIMILARITY = Similarity()
@@ -73,10 +76,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
         representatives = sketches.groupBy("fingerprint").agg(
             F.min("doc_id").alias("doc_id"), F.min_by("buckets", "doc_id").alias("buckets")
         )
-        labels = _link(_shared_buckets(representatives), corpus, similarity)
-
-        labelled = representatives.join(labels, "doc_id", "left")
-        labelled = labelled.select("fingerprint", F.coalesce("label", "doc_id").alias("label"))
+        labelled = _link(representatives, corpus, similarity).select("fingerprint", "label")
         members = stored(lookup(sketches, labelled, ["fingerprint"]).select("doc_id", "label"))
         scratch.keep(members)
 
@@ -95,64 +95,50 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     return lacking(distinct_documents(docs), dropped)
 
 
-def _shared_buckets(representatives: DataFrame) -> DataFrame:
-    """`(bucket, doc_id, pull, label)` for buckets of two or more, each document in its own class.
+def _link(representatives: DataFrame, corpus: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add a `label` that linked representatives share."""
+    circles = stored(_circles(representatives))
+    suspects = having(corpus, circles.select("doc_id").union(circles.select("hub")))
+    bags = stored(suspects.mapInArrow(partial(_bags, similarity), "doc_id long, bag array<long>"))
+
+    by_hubs = _components(_links_to_hubs(circles, bags, similarity))
+    own_class = {"label": F.col("doc_id")}
+    members = stored(_relabel(circles.withColumns(own_class), by_hubs))
+    rest = _within_reach(stored(_spanning_classes(members, "hub")), bags, similarity)
+    by_tiles = _components(_links_in_tiles(stored(rest), bags, similarity))
+    return _relabel(_relabel(representatives.withColumns(own_class), by_hubs), by_tiles)
+
 
-    `pull` adds up the sizes of a document's buckets. It is greatest for the text that the others
-    were copied from, which makes the best hub.
+def _circles(representatives: DataFrame) -> DataFrame:
+    """`(hub, doc_id)`: every other member of a bucket with the hub of that bucket.
+
+    The hub is the member whose buckets are the largest in sum. In a family of copies, that is the
+    text that the others were copied from.
     """
     entries = representatives.select(F.explode("buckets").alias("bucket"), "doc_id")
     sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
     pull = F.sum("count").over(Window.partitionBy("doc_id")).alias("pull")
-    own_class = F.col("doc_id").alias("label")
-    return lookup(entries, sizes, ["bucket"]).select("bucket", "doc_id", pull, own_class)
+    members = stored(lookup(entries, sizes, ["bucket"]).select("bucket", "doc_id", pull))
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("pull", "doc_id"))["doc_id"].alias("hub"))
+    pairs = lookup(members, hubs, ["bucket"]).select("hub", "doc_id")
+    return pairs.where(F.col("hub") != F.col("doc_id")).distinct()
 
 
-def _link(members: DataFrame, corpus: DataFrame, similarity: Similarity) -> DataFrame:
-    """`(doc_id, label)` for the members of buckets. Linked documents share a label."""
-    with Scratch() as scratch:
-        members = stored(members)
-        labels = stored(members.select("doc_id", "label").distinct())
-        suspects = having(corpus, labels.select("doc_id"))
-        bags = stored(suspects.mapInArrow(partial(_bags, similarity), "doc_id long, bag array<long>"))
-
-        hubs_per_bucket = 1
-        while not members.isEmpty():
-            by_pull = [F.desc("pull"), F.asc("doc_id")]
-            hubs = top_k(members, ["bucket"], by_pull, hubs_per_bucket)
-            links = stored(_verify(_pair_with_hubs(members, hubs), bags, similarity))
-            if not links.isEmpty():
-                merged = connected_components(links).toDF("label", "merged")
-                label = F.coalesce("merged", "label").alias("label")
-                labels = stored(lookup(labels, merged, ["label"], "left").select("doc_id", label))
-
-            others = members.join(hubs, ["bucket", "doc_id"], "left_anti")
-            members = stored(_in_mixed_buckets(others.drop("label").join(labels, "doc_id")))
-            if not members.isEmpty():
-                members = stored(_in_mixed_buckets(_within_reach(members, bags, similarity)))
-            scratch.keep(members, labels, bags)
-            hubs_per_bucket = min(hubs_per_bucket * HUB_GROWTH, MAX_TOP_K)
-        return scratch.result(labels)
-
-
-def _pair_with_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
-    """`(doc_id, a, hub, b)`: each member with the hubs that rank before it, and their labels."""
-    hubs = hubs.select("bucket", "doc_id", "pull", "label").toDF("bucket", "hub", "hub_pull", "b")
-    pull, hub_pull = F.col("pull"), F.col("hub_pull")
-    ranks_before = (hub_pull > pull) | ((hub_pull == pull) & (F.col("hub") < F.col("doc_id")))
-    pairs = lookup(members.withColumnRenamed("label", "a"), hubs, ["bucket"])
-    pairs = pairs.where(ranks_before & (F.col("a") != F.col("b")))
-    return pairs.select("doc_id", "a", "hub", "b").distinct()
-
-
-def _verify(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The labels `(a, b)` of the pairs whose multiset overlap reaches the threshold."""
-    both = lookup(lookup(pairs, bags, ["doc_id"]), bags.toDF("hub", "hub_bag"), ["hub"])
-    overlap = F.explode(F.array(F.size(F.array_intersect("bag", "hub_bag")))).alias("overlap")
-    # As the output of a generator, the overlap is worked out once rather than at each use.
-    measured = both.select("a", "b", (F.size("bag") + F.size("hub_bag")).alias("total"), overlap)
-    linked = similarity.reached(F.col("overlap"), F.col("total") - F.col("overlap"))
-    return measured.where(linked).select("a", "b")
+def _components(links: DataFrame) -> DataFrame:
+    return stored(connected_components(stored(links)).toDF("label", "merged"))
+
+
+def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
+    merged = lookup(rows, components, ["label"], "left")
+    return merged.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+
+
+def _links_to_hubs(circles: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """`(a, b)` for the members whose multiset overlap with their hub reaches the threshold."""
+    both = lookup(lookup(circles, bags, ["doc_id"]), bags.toDF("hub", "hub_bag"), ["hub"])
+    overlap = F.size(F.array_intersect("bag", "hub_bag"))
+    linked = both.where(similarity.reached(overlap, F.size("bag") + F.size("hub_bag")))
+    return linked.select("doc_id", "hub").toDF("a", "b")
 
 
 def _spanning_classes(rows: DataFrame, key: str) -> DataFrame:
@@ -161,28 +147,57 @@ def _spanning_classes(rows: DataFrame, key: str) -> DataFrame:
     return lookup(rows, mixed.select(key), [key], "left_semi")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    return _spanning_classes(members, "bucket")
-
-
 def _within_reach(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that might still be linked to another class in their bucket.
+    """The members that might still be linked to another class, each with its `total` weight.
 
     A shingle is private if, among all members, only one class has it. Two documents of different
     classes overlap in no private shingle, and their union has the private shingles of both. This
-    empties the buckets that a common passage fills with otherwise unrelated documents.
+    empties the circles that a common passage fills with otherwise unrelated documents.
     """
     documents = members.select("doc_id", "label").distinct().join(bags, "doc_id")
     shingles = documents.select(
         "doc_id", "label", F.size("bag").alias("total"), F.explode("bag").alias("shingle")
     )
-    shared = _spanning_classes(shingles, "shingle").groupBy("doc_id", "total").count()
-    weighed = members.join(stored(shared.toDF("doc_id", "total", "shared")), "doc_id")
-
-    private = F.min(F.col("total") - F.col("shared")).alias("least_private")
-    weighed = lookup(weighed, weighed.groupBy("bucket").agg(private), ["bucket"])
-    hopeful = similarity.reached(F.col("shared"), F.col("total") + F.col("least_private"))
-    return weighed.where(hopeful).select(*members.columns)
+    counts = _spanning_classes(shingles, "shingle").groupBy("doc_id", "total").count()
+    weighed = members.join(stored(counts.toDF("doc_id", "total", "shared")), "doc_id")
+
+    total, shared = F.col("total"), F.col("shared")
+    least_private = weighed.groupBy("hub").agg(F.min(total - shared).alias("private"))
+    hopeful = similarity.reached(shared, total + shared + F.col("private"))
+    return lookup(weighed, least_private, ["hub"]).where(hopeful).select(*members.columns, "total")
+
+
+def _links_in_tiles(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links `(a, b)` between labels. The largest class of a circle is not compared with itself."""
+    sizes = members.groupBy("hub", "label").count().groupBy("hub")
+    largest = sizes.agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+    outsiders = stored(lookup(members, largest, ["hub", "label"], "left_anti"))
+
+    bulk, tile = F.col("total") + DOCUMENT_BULK, ["hub", *TILE]
+    sides = cut_into_tiles(outsiders, members, ["hub"], ("doc_id", "doc_id"), TILE_SHINGLES, bulk)
+    # Named anew, the columns of the two sides are no longer taken for the same ones.
+    loaded = [lookup(side, bags, ["doc_id"]) for side in sides]
+    left, right = (spread(side.toDF(*side.columns), *tile).groupBy(*tile) for side in loaded)
+
+    def link(first: pa.Table, second: pa.Table) -> pa.Table:
+        ours, theirs = (values_of(side["bag"].combine_chunks()) for side in (first, second))
+        found = similarity.reached(overlaps(ours, theirs), ours[1][:, None] + theirs[1])
+        ends = [side["label"].to_numpy()[at] for side, at in zip((first, second), found.nonzero())]
+        return pa.table(list(_forest(*ends)), ["a", "b"])
+
+    return left.cogroup(right).applyInArrow(link, "a long, b long")
+
+
+def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same nodes as the given ones, with at most one for each node."""
+    nodes, ends = np.unique([a, b], return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    moved = np.flatnonzero(roots != np.arange(len(nodes)))
+    return nodes[moved], nodes[roots[moved]]
 
 
 def _sketch(similarity: Similarity, batches: Batches) -> Batches:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import Batches, binary_array
-from starcast.llm.corpus import freeing_shuffles
+from starcast.llm.corpus import lean_settings
 
 BLOCK_VALUES = 2**16
 
@@ -49,7 +49,7 @@ def sum_over_partitions(
         blocks = merged.applyInArrow(add, BLOCKS)
 
     total = np.zeros(shape, dtype)
-    with freeing_shuffles(rows.sparkSession):
+    with lean_settings(rows.sparkSession):
         for start, _, values in blocks.collect():
             total.ravel()[start : start + BLOCK_VALUES] = np.frombuffer(values, dtype)
     return total

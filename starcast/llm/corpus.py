@@ -25,7 +25,12 @@ from starcast.sources.workspace import materialize
 BROADCAST_BYTES = 32 * 2**20
 BYTES_PER_KEY = 32
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LEAN_SETTINGS = {
+    # A step may shuffle the whole corpus. Its files go when it ends, not at some later collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold several copies of a batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
@@ -78,20 +83,18 @@ def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows into a compact working table, which survives the loss of any executor."""
-    with freeing_shuffles(rows.sparkSession):
+    with lean_settings(rows.sparkSession):
         return materialize(rows, compression="zstd")
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
-
-    A step may shuffle the whole corpus. Left to the garbage collector, the files of many steps
-    would pile up although nothing will read them again.
-    """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `LEAN_SETTINGS` to the actions in a block, and then restore the session's own."""
+    before = {key: spark.conf.get(key) for key in LEAN_SETTINGS}
     try:
+        for key, value in LEAN_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

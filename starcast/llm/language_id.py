@@ -27,7 +27,7 @@ from starcast.llm.arrays import (
     ranges,
     sums,
 )
-from starcast.llm.corpus import distinct_documents, lacking, stored, texts
+from starcast.llm.corpus import distinct_documents, lacking, lean_settings, stored, texts
 from starcast.llm.words import Lexicon, letters_only, lexicon_of
 
 UNDETERMINED = "und"
@@ -65,7 +65,8 @@ class LanguageIdentifier:
         languages = sorted(row.lang for row in found)
 
         partial = labelled.mapInArrow(_count_ngrams, "lang string, bucket long, n double")
-        totals = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+        with lean_settings(docs.sparkSession):
+            totals = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros((len(languages), BUCKETS))
         language = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()
         counts[language, totals["bucket"].to_numpy()] = totals["n"].to_numpy()

@@ -12,7 +12,6 @@ Each id is replaced by its rank in frequency, so the commonest ids fit one byte
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,27 +22,37 @@ from starcast.llm.tokenizing import ID_TYPE, ids_of, tokenize
 from starcast.sources.files import publish_json, read_json
 from starcast.sources.workspace import Scratch, write_table
 
-CODED = "doc_id long, n_tokens long, control binary, data binary"
-SHARD = f"{CODED}, shard long, offset long"
+CODED = "doc_id long, n_tokens long, control binary, data binary, shard int"
+SHARD = f"{CODED}, offset long"
 
 BATCH_BYTES = 2**20
 
+# The ids that are sampled for each shard, to make the shards about equally large.
+IDS_PER_SHARD = 64
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
+
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shards: int | None = None
+) -> None:
     """Encode every whole text, end it with `end_id`, and write the ids to the new folder `path`.
 
+    There are up to `shards` shards, by default one per shuffle partition.
+
     A null or empty text has `end_id` alone. Ids of equal frequency rank in ascending order. Rows
     without a `doc_id` are skipped, a repeated one is written once, and other columns are ignored.
     No documents make a valid folder that reads back as no rows.
     """
     spark = docs.sparkSession
+    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     with Scratch():
         tokens = stored(tokenize(docs, tokenizer_path, end_id))
         vocabulary = _ids_by_frequency(tokens)
-        in_order = _encode(tokens, vocabulary).orderBy("doc_id").mapInArrow(_place_in_shard, SHARD)
-        shards = write_table(in_order, f"{path}/shards", compression="zstd")
+        coded = _encode(tokens, vocabulary, _first_ids(tokens, shards))
+        in_order = coded.repartitionById(shards, "shard").sortWithinPartitions("doc_id")
+        placed = in_order.mapInArrow(_count_through_shard, SHARD)
+        written = write_table(placed, f"{path}/shards", compression="zstd")
 
-    sizes = dict(shards.groupBy("shard").agg(F.sum("n_tokens")).collect())
+    sizes = dict(written.groupBy("shard").agg(F.sum("n_tokens")).collect())
     dense = np.array([sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)])
     manifest = {"vocabulary": vocabulary.tolist(), "shard_starts": offsets_of(dense).tolist()}
     publish_json(spark, f"{path}/manifest.json", manifest)
@@ -80,27 +89,41 @@ def _ids_by_frequency(tokens: DataFrame) -> np.ndarray:
     return totals.toArrow().sort_by([("n", "descending"), ("id", "ascending")])["id"].to_numpy()
 
 
-def _encode(tokens: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+def _first_ids(tokens: DataFrame, shards: int) -> np.ndarray:
+    """The `doc_id` at which shards 1, 2 and so on begin.
+
+    Sorting would find such bounds too, but would encode all documents once more to sample them.
+    """
+    stride = max(tokens.count() // (shards * IDS_PER_SHARD), 1)
+    sampled = tokens.select("doc_id").where(F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0)
+    ids = np.sort(sampled.toArrow()["doc_id"].to_numpy())
+    return np.array([part[0] for part in np.array_split(ids, shards)[1:] if len(part)], np.int64)
+
+
+def _encode(tokens: DataFrame, vocabulary: np.ndarray, first_ids: np.ndarray) -> DataFrame:
     def encode(batches: Batches) -> Batches:
         rank_of = np.zeros(vocabulary.max(initial=0) + 1, np.uint32)
         rank_of[vocabulary] = np.arange(len(vocabulary))
         for batch in bounded(batches, "ids", BATCH_BYTES):
             ids, lengths = ids_of(batch["ids"])
             coded = varbyte.encode(rank_of.take(ids), lengths)
-            streams = {
-                "control": binary_array(coded.control, coded.control_lengths),
-                "data": binary_array(coded.data, coded.data_lengths),
-            }
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths, **streams})
+            shard = np.searchsorted(first_ids, batch["doc_id"].to_numpy(), "right")
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": lengths,
+                    "control": binary_array(coded.control, coded.control_lengths),
+                    "data": binary_array(coded.data, coded.data_lengths),
+                    "shard": shard.astype(np.int32),
+                }
+            )
 
     return tokens.mapInArrow(encode, CODED)
 
 
-def _place_in_shard(batches: Batches) -> Batches:
-    """Make a sorted partition a shard, by counting through its tokens."""
-    shard, so_far = TaskContext.get().partitionId(), 0
+def _count_through_shard(batches: Batches) -> Batches:
+    so_far = 0
     for batch in batches:
         offsets = so_far + offsets_of(batch["n_tokens"].to_numpy())
         so_far = offsets[-1]
-        batch = batch.append_column("shard", pa.array(np.full(len(batch), shard)))
         yield batch.append_column("offset", pa.array(offsets[:-1]))

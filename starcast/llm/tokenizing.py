@@ -2,6 +2,7 @@
 
 import os
 import string
+from array import array
 from collections.abc import Callable
 from itertools import product
 from pathlib import Path
@@ -18,25 +19,25 @@ from starcast.llm.arrays import (
     bounded,
     bytes_of,
     chunks,
+    list_array,
     offsets_of,
     sums,
     values_of,
 )
 from starcast.llm.corpus import texts
-from starcast.llm.words import split_words
+from starcast.llm.words import lexicon_of
 
 # A column `ids` is binary and holds values of this type, as `numpy.frombuffer` reads them.
 ID_TYPE = np.dtype("<u4")
-ID_LISTS = pa.list_(pa.uint32())
 
-BATCH_BYTES = 6 * 2**20
+BATCH_BYTES = 8 * 2**20
 PYTHON_BYTES = 2**13
 
 LATIN = range(0x250)
 STOPS = ",."
 
 # What a worker remembers at most.
-REMEMBERED_WORDS = 850_000
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_BYTES = 16 * 2**20
 
 
@@ -90,22 +91,31 @@ class Encoder:
         self._letters = self._letter_forms() if self.by_word else {}
         self._is_plain = frozenset(map(chr, self._letters)).issuperset
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], ID_LISTS)
+        self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and their number in each text."""
         if not self.by_word:
             return values_of(_each(self._ids_of_text, batch))
 
-        words, lengths = split_words(_space_before_stops(batch))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        table = pa.concat_arrays([self._ids, _each(self._ids_of_word, coded.dictionary[known:])])
-        if len(table) <= REMEMBERED_WORDS and coded.dictionary.nbytes <= REMEMBERED_BYTES:
-            self._words, self._ids = coded.dictionary, table
-        ids, per_word = values_of(table.take(coded.indices[known:]))
+        spellings, words, lengths = lexicon_of(_space_before_stops(batch))
+        ids, per_word = values_of(self._ids_of_spellings(spellings).take(words))
         return ids, sums(per_word, lengths)
 
+    def _ids_of_spellings(self, spellings: pa.Array) -> pa.Array:
+        # The memory is looked up in the batch, whose hash table is by far the smaller one.
+        places = pc.index_in(self._words, spellings).fill_null(-1).to_numpy()
+        rows = np.full(len(spellings), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._words) + np.arange(len(new))
+
+        words = pa.concat_arrays([self._words, spellings.take(new)])
+        ids = pa.concat_arrays([self._ids, _each(self._ids_of_word, words[len(self._words) :])])
+        if len(words) <= REMEMBERED_WORDS and words.nbytes <= REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
+        return ids.take(rows)
+
     def _ids_of_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -134,7 +144,7 @@ class Encoder:
         )
 
     def _letter_forms(self) -> dict[int, str]:
-        """The Latin letters that never part a word, each with the form in which the model gets it."""
+        """The Latin letters that never part a word, each in the form that the model gets."""
         forms = {}
         for letter in filter(str.isalpha, map(chr, LATIN)):
             form = "".join(self._pieces(letter))
@@ -145,9 +155,12 @@ class Encoder:
 
 def _each(encode: Callable[[str], list[int]], strings: pa.Array) -> pa.Array:
     """The ids of each string, with only a few of them in Python lists at a time."""
-    parts = chunks(pc.binary_length(strings).to_numpy() + 1, PYTHON_BYTES)
-    lists = [pa.array(map(encode, strings[part].to_pylist()), ID_LISTS) for part in parts]
-    return pa.chunked_array(lists, ID_LISTS).combine_chunks()
+    ids, ends = array("I"), array("q", [0])
+    for part in chunks(pc.binary_length(strings).to_numpy() + 1, PYTHON_BYTES):
+        for text in strings[part].to_numpy(zero_copy_only=False):
+            ids.fromlist(encode(text))
+            ends.append(len(ids))
+    return list_array(np.asarray(ids), np.diff(ends))
 
 
 def _space_before_stops(batch: pa.Array) -> pa.Array:

@@ -5,7 +5,7 @@ bins, each starting at a common word. `starcast.llm.maxent` predicts a token's b
 before it, and the token's share of its bin is that of its add-one count. An unknown word has its
 add-one probability in any context. Untrained, the model is thus the add-one unigram model.
 
-Training is synchronous gradient ascent over mini-batches that together hold every document once.
+Training is stochastic gradient ascent over mini-batches that together hold every document once.
 Tasks only add up counts, so the model does not depend on the number of executors or on retries.
 """
 
@@ -48,7 +48,7 @@ COMMON_WORDS = 2**18
 COMMON_WORD_BYTES = 64
 
 # A training task sends counts the size of the model, so it should have read many tokens first.
-TOKENS_PER_TASK = 5_000_000
+TOKENS_PER_TASK = 2_500_000
 
 BATCH_BYTES = 2**22
 

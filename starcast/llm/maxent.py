@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from starcast.llm.arrays import GOLDEN, ranges
+from starcast.llm.arrays import GOLDEN, mix, offsets_of, ranges
 
 WIDTH = 32
 SYMBOLS = WIDTH * WIDTH
@@ -50,20 +50,27 @@ class Predictor:
         return np.log10(ratios)
 
     def tally(self, symbols: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> None:
-        """Add each weight's observed count to `counts[0]` and its expected one to `counts[1]`."""
-        # Taken as complex numbers, two expected counts are added at a time.
-        observed, expected = counts[0], counts[1].view(np.complex64)
-        columns = np.arange(WIDTH // 2)
-        for _, softmax, outcome, rows in _decisions(symbols, lengths):
-            odds = self._odds(softmax, rows)
-            odds /= np.einsum("ij->i", odds)[:, None]
-            in_twos = odds.view(np.complex64).ravel()
-            for template, row in enumerate(rows):
-                np.add.at(observed[template].ravel(), row * WIDTH + outcome, np.float32(1))
-                cells = (row * len(columns))[:, None] + columns
-                np.add.at(expected[template].ravel(), cells.ravel(), in_twos)
-
-    def _odds(self, softmax: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+        """Add each weight's observed count to `counts[0]` and its expected one to `counts[1]`.
+
+        The expectation is estimated without bias by drawing one outcome from each softmax, so that
+        a token touches two cells of a row and not all. The draws follow from the sequence alone.
+        """
+        seeds = mix(ranges(lengths.astype(np.int64) << 32, lengths).view(np.uint64))
+        cells = np.empty((2, len(TEMPLATES), 2 * len(symbols)), np.int32)
+        filled = 0
+        for part, softmax, outcome, rows in _decisions(symbols, lengths):
+            so_far = self._odds(softmax, rows).cumsum(axis=1)
+            chance = mix(seeds[part] + rows.sum(axis=0).view(np.uint64)) >> 41
+            mark = chance.astype(np.float32) / 2**23 * so_far[:, -1]
+            drawn = (so_far > mark[:, None]).argmax(axis=1)
+            new = slice(filled, filled := filled + len(drawn))
+            cells[:, :, new] = rows * WIDTH + np.stack([outcome, drawn])[:, None]
+
+        for kind, template in np.ndindex(cells.shape[:2]):
+            found = np.bincount(cells[kind, template], minlength=WIDTH << ROW_BITS)
+            counts[kind, template] += found.astype(np.float32).reshape(-1, WIDTH)
+
+    def _odds(self, softmax: np.ndarray, rows: np.ndarray) -> np.ndarray:
         odds = self._priors.take(softmax, axis=0)
         for factors, row in zip(self._factors, rows):
             odds *= factors.take(row, axis=0)
@@ -83,20 +90,21 @@ def gradient_step(weights: np.ndarray, counts: np.ndarray, rate: float) -> np.nd
 
 def _decisions(
     symbols: np.ndarray, lengths: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, list[np.ndarray]]]:
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Chunk by chunk, each symbol's two choices: the softmax, its outcome, its rows of weights."""
-    place = ranges(0, lengths)
-    contexts = []
-    for distances in TEMPLATES:
-        context = np.zeros(len(symbols), np.int64)
-        for distance in distances:
-            earlier = np.where(place >= distance, np.roll(symbols, distance), BOUNDARY)
-            context = context * SYMBOLS + earlier
-        contexts.append(context * (WIDTH + 1))
+    starts = offsets_of(lengths)[:-1]
+    earlier = {0: symbols}
+    for distance in range(1, max(map(max, TEMPLATES)) + 1):
+        earlier[distance] = np.roll(earlier[distance - 1], 1)
+        earlier[distance][starts] = BOUNDARY
 
     for start in range(0, len(symbols), CHUNK):
         part = slice(start, start + CHUNK)
-        its_class, member = np.divmod(symbols[part].astype(np.int64), WIDTH)
+        its_class, member = np.divmod(symbols[part], WIDTH, dtype=np.int64)
+        contexts = np.zeros((len(TEMPLATES), len(member)), np.int64)
+        for context, distances in zip(contexts, TEMPLATES):
+            for distance in distances:
+                context[:] = context * SYMBOLS + earlier[distance][part]
         for softmax, outcome in ((np.full(len(member), WIDTH), its_class), (its_class, member)):
-            hashes = [(context[part] + softmax).view(np.uint64) * GOLDEN for context in contexts]
-            yield part, softmax, outcome, [(h >> 64 - ROW_BITS).view(np.int64) for h in hashes]
+            hashes = (contexts * (WIDTH + 1) + softmax).view(np.uint64) * GOLDEN
+            yield part, softmax, outcome, (hashes >> 64 - ROW_BITS).view(np.int64)

@@ -18,7 +18,7 @@ def with_skips(seed):
     return " ".join(f"w{number}" for number in numbers)
 
 
-def test_probabilities_add_up_to_one_and_tallies_are_their_gradient():
+def test_probabilities_add_up_to_one_and_tallies_estimate_their_gradient():
     chance = np.random.default_rng(0)
     weights = chance.normal(0, 0.3, maxent.WEIGHTS_SHAPE).astype(np.float32)
     prior = chance.integers(1, 50, maxent.SYMBOLS).astype(float)
@@ -28,15 +28,17 @@ def test_probabilities_add_up_to_one_and_tallies_are_their_gradient():
     gains = predictor.gains(endings.ravel(), np.full(len(endings), 4))[3::4]
     assert 10**gains @ prior / prior.sum() == pytest.approx(1, abs=1e-5)
 
-    text = chance.integers(0, maxent.SYMBOLS, 500), np.array([200, 300])
+    lengths = np.arange(1, 1000)
+    text = chance.choice([5, 9, 700], lengths.sum()), lengths
     counts = np.zeros((2, *weights.shape), np.float32)
     predictor.tally(*text, counts)
-    nudge = chance.normal(0, 0.01, weights.shape).astype(np.float32)
+    # Nudging only weights that were never observed puts the whole slope on the expected counts.
+    nudge = ((counts[0] == 0) * (weights > 0) * 0.01).astype(np.float32)
     above, below = (
         maxent.Predictor(weights + step, prior).gains(*text).sum() for step in (nudge, -nudge)
     )
     slope = ((counts[0] - counts[1]) * nudge).sum()
-    assert np.log(10) * (above - below) / 2 == pytest.approx(slope, abs=1e-3)
+    assert np.log(10) * (above - below) / 2 == pytest.approx(slope, rel=0.003)
 
 
 def test_context_helps_on_unseen_texts_however_training_is_partitioned(spark):

@@ -68,7 +68,7 @@ class FactorModel:
     def newcomers(self, ratings: DataFrame) -> DataFrame:
         """Rows of `table` for unknown users: their best vectors given the trained businesses."""
         observed = self.newcomer_ratings(ratings).withColumnRenamed(ITEM.factors, "factors")
-        solved = best_factors(observed, USER.id, self.settings.rank, self.settings.reg)
+        solved = observed.groupBy(USER.id).agg(best_factors(self.settings.rank, self.settings.reg))
         users = axis_means(ratings, USER).join(solved, USER.id)
         return labelled(users.withColumnRenamed(USER.id, "id"), USER)
 

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.axes import AXES, IDX_PAIR, ITEM, USER, labelled
+from starcast.axes import AXES, IDX_PAIR, ITEM, USER, Axis, labelled
 from starcast.functions.vectors import dot
-from starcast.operators.joins import attach, lookup, union_all
+from starcast.operators.joins import attach, lookup, shuffle_partitions, union_all
 from starcast.sources.workspace import Scratch, materialize
 
 # Stars beyond this size could overflow the normal equations, so the whole problem is scaled down.
@@ -30,6 +30,11 @@ LARGEST_STARS = 1e140
 # A system's ridge is at least this share of its trace. Less would be lost in rounding.
 LEAST_RELATIVE_RIDGE = 1e-12
 
+MIN_RATINGS_PER_TASK = 25_000
+
+# Factors never repeat, so trying to compress them only takes time.
+INCOMPRESSIBLE = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -60,26 +65,34 @@ def factorize_in_stages(
     with Scratch() as scratch:
         ratings = materialize(encoded.select(*IDX_PAIR, "stars"))
         size = F.max(F.abs("stars"))
-        unit = max((ratings.agg(size).first()[0] or 0) / LARGEST_STARS, 1.0)
+        count, largest = ratings.agg(F.count("*"), size).first()
+        unit = max((largest or 0) / LARGEST_STARS, 1.0)
         ratings = ratings.withColumn("stars", F.col("stars") / unit)
+        arranged = {axis: materialize(_in_order_of(ratings, count, axis)) for axis in AXES}
         unscaled = F.transform("factors", lambda factor: factor * math.sqrt(unit)).alias("factors")
 
         users = ratings.groupBy(USER.idx).agg(F.sqrt(size).alias("size"))
         sides = {USER: materialize(users.select(USER.idx, _hashed_start(settings)))}
-        stages = {}
+        best, stages = best_factors(settings.rank, settings.reg / unit), {}
         for iteration in range(1, max(stops) + 1):
             for axis in (ITEM, USER):
-                observed = lookup(ratings, sides[axis.other], [axis.other.idx])
-                solved = best_factors(observed, axis.idx, settings.rank, settings.reg / unit)
-                sides[axis] = materialize(solved)
+                observed = lookup(arranged[axis], sides[axis.other], [axis.other.idx])
+                sides[axis] = materialize(observed.groupBy(axis.idx).agg(best), **INCOMPRESSIBLE)
             if iteration in stops:
                 parts = [labelled(sides[axis].toDF("idx", "factors"), axis) for axis in AXES]
                 stages[iteration] = union_all(parts).select("axis", "idx", unscaled)
-            scratch.keep(ratings, sides[USER], *stages.values())
+            scratch.keep(*arranged.values(), sides[USER], *stages.values())
         scratch.keep(*stages.values())
     return stages
 
 
+def _in_order_of(ratings: DataFrame, count: int, axis: Axis) -> DataFrame:
+    """Even partitions in which an id's ratings lie together, so most sums finish in one task."""
+    tasks = min(count // MIN_RATINGS_PER_TASK + 1, shuffle_partitions(ratings))
+    numbered = ratings.withColumn("row", F.monotonically_increasing_id())
+    return numbered.repartitionByRange(tasks, axis.idx, "row").drop("row")
+
+
 def _hashed_start(settings: AlsSettings) -> Column:
     """A user's pseudo-random vector, shorter than `size` and the same if a task runs again."""
     places = [F.xxhash64(F.lit(settings.seed), F.lit(i), USER.idx) for i in range(settings.rank)]
@@ -87,11 +100,11 @@ def _hashed_start(settings: AlsSettings) -> Column:
     return F.array(*[F.pmod(place, F.lit(2**32)) * scale for place in places]).alias("factors")
 
 
-def best_factors(observed: DataFrame, key: str, rank: int, reg: float) -> DataFrame:
-    """Half an iteration: for each `key`, the `factors` that minimise the objective.
+def best_factors(rank: int, reg: float) -> Column:
+    """Aggregate over an id's ratings: the `factors` that minimise the objective.
 
-    Each observed row has `stars` and the fixed `factors` of the other side. Spark sums the normal
-    equations per key, and NumPy solves them a batch at a time. A solution that is not finite
+    Each row has `stars` and the fixed `factors` of the other side. Spark sums the normal
+    equations per id, and NumPy solves them a batch at a time. A solution that is not finite
     fails the job rather than become part of a model.
     """
     rows, columns = np.triu_indices(rank)
@@ -112,8 +125,7 @@ def best_factors(observed: DataFrame, key: str, rank: int, reg: float) -> DataFr
             raise FloatingPointError("The stars are too large for the factors to be finite.")
         return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * rank, solutions)
 
-    equations = observed.groupBy(key).agg(totals.alias("totals"))
-    return equations.select(key, solve("totals").alias("factors"))
+    return solve(totals).alias("factors")
 
 
 def reconstruct(encoded: DataFrame, factors: DataFrame, settings: AlsSettings) -> DataFrame:

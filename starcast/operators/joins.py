@@ -47,9 +47,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would otherwise merge them into too few.
     """
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of these rows starts with."""
     settings = rows.sparkSession.conf
     partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(partitions or settings.get("spark.sql.shuffle.partitions")), *keys)
+    return int(partitions or settings.get("spark.sql.shuffle.partitions"))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

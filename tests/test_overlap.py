@@ -91,3 +91,17 @@ def test_rounding_residue_never_becomes_a_weight(spark):
     ]
     rows = weights_of(RatingMatrix.build(ratings_of(spark, triples)), USER)
     assert {row.a: row.weight for row in rows} == {name: case[2] for name, case in sides.items()}
+
+
+@pytest.mark.parametrize("axis", [USER, ITEM])
+def test_small_differences_between_large_stars_correlate(spark, axis):
+    sides = {"close": [4.0, 4.000001], "large": [1e7 + 1, 1e7 + 2, 1e7 + 3], "huge": [1e39, 2e39]}
+    triples = [
+        (f"{name}{suffix}", f"{name}-{place}", value)
+        for name, side in sides.items()
+        for place, stars in enumerate(side)
+        for suffix, value in [("", stars), ("+", place + 1.0)]
+    ]
+    matrix = RatingMatrix.build(ratings_of(spark, triples if axis == USER else transposed(triples)))
+    found = {row.a: row.weight for row in weights_of(matrix, axis)}
+    assert found == pytest.approx(dict.fromkeys(sides, 1.0))

@@ -27,7 +27,7 @@ POSTINGS = "term string, doc_id long, position int"
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """The postings of a corpus. Each file covers some documents and is sorted by term.
+    """The postings of a corpus. Each file covers some documents, and lists them term by term.
 
     Building it takes no shuffle, and the list of a very common word is spread over all files.
     """
@@ -39,7 +39,8 @@ class PositionalIndex:
         """Index every word of every text, in the new folder `path` or else in a working table."""
         words = texts(docs).select("doc_id", F.posexplode(_words("text")).alias("position", "word"))
         postings = words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
-        postings = postings.sortWithinPartitions("term")
+        # Any order of the terms will do, and Spark sorts by a single number without comparing rows.
+        postings = postings.sortWithinPartitions(F.hash("term"))
         return cls(write_table(postings, path, compression="zstd") if path else stored(postings))
 
     @classmethod

@@ -12,7 +12,7 @@ The rules for odd input:
 Operators scan their input more than once, so it should be a table rather than a costly query.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +32,8 @@ LEAN_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
 }
 
+Hint = Callable[[DataFrame], DataFrame]
+
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One row per `doc_id`, with all its columns. Only ids are shuffled unless some repeat."""
@@ -81,6 +83,11 @@ def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return lookup(wrapped, keys, ["key"], how).select("row.*")
 
 
+def broadcast_hint(rows: int) -> Hint:
+    """How to join a table of a few numbers per row that is known to have at most so many rows."""
+    return F.broadcast if rows * 2 * BYTES_PER_KEY <= BROADCAST_BYTES else lambda table: table
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows into a compact working table, which survives the loss of any executor."""
     with lean_settings(rows.sparkSession):

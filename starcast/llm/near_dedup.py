@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import Batches, bounded, list_array, values_of
 from starcast.llm.bagminhash import band_keys, overlaps, shingle_bags, signatures
-from starcast.llm.corpus import distinct_documents, having, lacking, stored, texts
+from starcast.llm.corpus import Hint, broadcast_hint, distinct_documents, lacking, stored, texts
 from starcast.operators.components import connected_components
 from starcast.operators.joins import lookup, spread
 from starcast.operators.tiling import TILE, cut_into_tiles
@@ -97,40 +97,45 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
 def _link(representatives: DataFrame, corpus: DataFrame, similarity: Similarity) -> DataFrame:
     """Add a `label` that linked representatives share."""
-    circles = stored(_circles(representatives))
-    suspects = having(corpus, circles.select("doc_id").union(circles.select("hub")))
+    entries = stored(_shared_buckets(representatives))
+    # No table of documents, buckets, circles or labels below has more rows than this one.
+    small = broadcast_hint(entries.count())
+    circles = stored(_circles(entries, small))
+    suspects = lookup(corpus, small(entries.select("doc_id")), ["doc_id"], "left_semi")
     bags = stored(suspects.mapInArrow(partial(_bags, similarity), "doc_id long, bag array<long>"))
 
-    by_hubs = _components(_links_to_hubs(circles, bags, similarity))
-    own_class = {"label": F.col("doc_id")}
-    members = stored(_relabel(circles.withColumns(own_class), by_hubs))
-    rest = _within_reach(stored(_spanning_classes(members, "hub")), bags, similarity)
-    by_tiles = _components(_links_in_tiles(stored(rest), bags, similarity))
-    return _relabel(_relabel(representatives.withColumns(own_class), by_hubs), by_tiles)
+    def relabel(rows: DataFrame, *merges: DataFrame) -> DataFrame:
+        rows = rows.withColumn("label", F.col("doc_id"))
+        for merge in merges:
+            rows = lookup(rows, small(merge.toDF("label", "merged")), ["label"], "left")
+            rows = rows.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+        return rows
 
+    by_hubs = stored(connected_components(stored(_links_to_hubs(circles, bags, similarity))))
+    members = relabel(circles, by_hubs)
+    unsettled = lookup(members, small(_spanning_classes(members, "hub")), ["hub"], "left_semi")
+    rest = stored(_within_reach(stored(unsettled), bags, similarity, small))
+    by_tiles = connected_components(stored(_links_in_tiles(rest, bags, similarity, small)))
+    return relabel(representatives, by_hubs, by_tiles)
 
-def _circles(representatives: DataFrame) -> DataFrame:
-    """`(hub, doc_id)`: every other member of a bucket with the hub of that bucket.
 
-    The hub is the member whose buckets are the largest in sum. In a family of copies, that is the
-    text that the others were copied from.
+def _shared_buckets(representatives: DataFrame) -> DataFrame:
+    """`(bucket, doc_id, pull)` for buckets of two or more.
+
+    `pull` adds up the sizes of a document's buckets. In a family of copies it is greatest for the
+    text that the others were copied from, which makes the best hub.
     """
     entries = representatives.select(F.explode("buckets").alias("bucket"), "doc_id")
     sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
     pull = F.sum("count").over(Window.partitionBy("doc_id")).alias("pull")
-    members = stored(lookup(entries, sizes, ["bucket"]).select("bucket", "doc_id", pull))
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("pull", "doc_id"))["doc_id"].alias("hub"))
-    pairs = lookup(members, hubs, ["bucket"]).select("hub", "doc_id")
-    return pairs.where(F.col("hub") != F.col("doc_id")).distinct()
-
+    return lookup(entries, sizes, ["bucket"]).select("bucket", "doc_id", pull)
 
-def _components(links: DataFrame) -> DataFrame:
-    return stored(connected_components(stored(links)).toDF("label", "merged"))
 
-
-def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
-    merged = lookup(rows, components, ["label"], "left")
-    return merged.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+def _circles(entries: DataFrame, small: Hint) -> DataFrame:
+    """`(hub, doc_id)`: every other member of a bucket with the hub of that bucket."""
+    hubs = entries.groupBy("bucket").agg(F.max(F.struct("pull", "doc_id"))["doc_id"].alias("hub"))
+    pairs = lookup(entries, small(hubs), ["bucket"]).select("hub", "doc_id")
+    return pairs.where(F.col("hub") != F.col("doc_id")).distinct()
 
 
 def _links_to_hubs(circles: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
@@ -142,36 +147,41 @@ def _links_to_hubs(circles: DataFrame, bags: DataFrame, similarity: Similarity)
 
 
 def _spanning_classes(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs with more than one `label`."""
-    mixed = rows.groupBy(key).agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
-    return lookup(rows, mixed.select(key), [key], "left_semi")
+    """The values of `key` that occur with more than one `label`."""
+    mixed = rows.groupBy(key).agg((F.min("label") < F.max("label")).alias("mixed"))
+    return mixed.where("mixed").select(key)
 
 
-def _within_reach(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+def _within_reach(
+    members: DataFrame, bags: DataFrame, similarity: Similarity, small: Hint
+) -> DataFrame:
     """The members that might still be linked to another class, each with its `total` weight.
 
     A shingle is private if, among all members, only one class has it. Two documents of different
     classes overlap in no private shingle, and their union has the private shingles of both. This
     empties the circles that a common passage fills with otherwise unrelated documents.
     """
-    documents = members.select("doc_id", "label").distinct().join(bags, "doc_id")
+    documents = bags.join(small(members.select("doc_id", "label").distinct()), "doc_id")
     shingles = documents.select(
         "doc_id", "label", F.size("bag").alias("total"), F.explode("bag").alias("shingle")
     )
-    counts = _spanning_classes(shingles, "shingle").groupBy("doc_id", "total").count()
-    weighed = members.join(stored(counts.toDF("doc_id", "total", "shared")), "doc_id")
+    public = lookup(shingles, _spanning_classes(shingles, "shingle"), ["shingle"], "left_semi")
+    counts = stored(public.groupBy("doc_id", "total").agg(F.count("*").alias("shared")))
+    weighed = members.join(small(counts), "doc_id")
 
     total, shared = F.col("total"), F.col("shared")
-    least_private = weighed.groupBy("hub").agg(F.min(total - shared).alias("private"))
+    least_private = small(weighed.groupBy("hub").agg(F.min(total - shared).alias("private")))
     hopeful = similarity.reached(shared, total + shared + F.col("private"))
     return lookup(weighed, least_private, ["hub"]).where(hopeful).select(*members.columns, "total")
 
 
-def _links_in_tiles(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_in_tiles(
+    members: DataFrame, bags: DataFrame, similarity: Similarity, small: Hint
+) -> DataFrame:
     """Links `(a, b)` between labels. The largest class of a circle is not compared with itself."""
     sizes = members.groupBy("hub", "label").count().groupBy("hub")
     largest = sizes.agg(F.max(F.struct("count", "label"))["label"].alias("label"))
-    outsiders = stored(lookup(members, largest, ["hub", "label"], "left_anti"))
+    outsiders = stored(lookup(members, small(largest), ["hub", "label"], "left_anti"))
 
     bulk, tile = F.col("total") + DOCUMENT_BULK, ["hub", *TILE]
     sides = cut_into_tiles(outsiders, members, ["hub"], ("doc_id", "doc_id"), TILE_SHINGLES, bulk)

@@ -4,6 +4,8 @@ Many short sequences, such as the words of a batch of texts, are held end to end
 with the length of each sequence in another.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,6 +81,14 @@ def bounded(batches: Batches, column: str, limit: int, per_row: int = 16) -> Bat
     for batch in batches:
         for rows in chunks(pc.binary_length(batch[column]).to_numpy() + per_row, limit):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would otherwise sit on its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -35,10 +35,18 @@ class PositionalIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str | None = None) -> Self:
-        """Index every word of every text, in the new folder `path` or else in a working table."""
+    def build(
+        cls, docs: DataFrame, path: str | None = None, only_for: DataFrame | None = None
+    ) -> Self:
+        """Index every text, in the new folder `path` or else in a working table.
+
+        An index that is `only_for` some phrases leaves out the words that none of them has.
+        """
         words = texts(docs).select("doc_id", F.posexplode(_words("text")).alias("position", "word"))
         postings = words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
+        if only_for is not None:
+            needed = only_for.select(F.explode(_terms("phrase")).alias("term")).distinct()
+            postings = having(postings, needed)
         # Any order of the terms will do, and Spark sorts by a single number without comparing rows.
         postings = postings.sortWithinPartitions(F.hash("term"))
         return cls(write_table(postings, path, compression="zstd") if path else stored(postings))
@@ -48,10 +56,6 @@ class PositionalIndex:
         """An index that `build` wrote, to be searched for further benchmarks."""
         return cls(spark.read.schema(POSTINGS).parquet(path))
 
-    def lengths(self) -> DataFrame:
-        """`(doc_id, n_words)` of the documents that have words."""
-        return self.postings.groupBy("doc_id").agg(F.count("*").alias("n_words"))
-
     def search(self, phrases: DataFrame, slack: int = 0) -> DataFrame:
         """`(phrase, doc_id, start, end)` for every occurrence of each distinct `phrase`.
 
@@ -67,7 +71,7 @@ class PositionalIndex:
 
             rarest = slots.where(F.col("rarity") == 1)
             origin = (F.col("position") - F.col("offset")).alias("origin")
-            seeds = lookup(self._lists(rarest), rarest, ["term"]).select("phrase_no", "doc_id", origin)
+            seeds = lookup(self._lists(rarest), rarest, ["term"]).select("*", origin)
 
             runner_up = slots.where(F.col("rarity") == F.least(F.lit(2), "n_slots"))
             likely = stored(_intersect(seeds, runner_up, self._lists(runner_up), slack))
@@ -80,8 +84,7 @@ class PositionalIndex:
 
     def _slots(self, phrases: DataFrame) -> DataFrame:
         """`(phrase_no, n_slots, offset, term, rarity)`; a phrase's rarest term has rarity 1."""
-        terms = F.transform(_words("phrase"), _term)
-        slots = phrases.select("phrase_no", F.posexplode(terms).alias("offset", "term"))
+        slots = phrases.select("phrase_no", F.posexplode(_terms("phrase")).alias("offset", "term"))
         frequencies = self._lists(slots).groupBy("term").count()
         phrase = Window.partitionBy("phrase_no")
         rarity = F.row_number().over(phrase.orderBy(F.asc_nulls_first("count"), "offset"))
@@ -95,7 +98,7 @@ class PositionalIndex:
 
 def passages(benchmark: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     """`(item_id, phrase)`: every `words` words in a row of an item, or all of a shorter one."""
-    items = benchmark.select("item_id", F.transform(_words("text"), _term).alias("terms"))
+    items = benchmark.select("item_id", _terms("text").alias("terms"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("terms") - words + 1, F.lit(1)))
     windows = F.transform(firsts, lambda first: F.array_join(F.slice("terms", first, words), " "))
     return items.where(F.size("terms") > 0).select("item_id", F.explode(windows).alias("phrase"))
@@ -115,17 +118,17 @@ def contamination(
     one counts once, other columns are ignored, and no documents give no rows.
     """
     with Scratch() as scratch:
-        index = PositionalIndex.build(docs)
         sought = passages(benchmark, words)
-        matches = index.search(sought, slack)
+        matches = PositionalIndex.build(docs, only_for=sought).search(sought, slack)
 
         cited = lookup(matches.select("doc_id", "phrase").distinct(), sought, ["phrase"])
         items = cited.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-        report = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
-        for part in (index.lengths(), _merge_spans(matches), items):
+        n_words = F.size(_words("text")).cast("long").alias("n_words")
+        report = texts(docs).select("doc_id", n_words)
+        for part in (_merge_spans(matches), items):
             report = report.join(part, "doc_id", "left")
         lists = {name: F.coalesce(name, F.array()) for name in ("spans", "items")}
-        return scratch.result(stored(report.fillna({"n_words": 0}).withColumns(lists)))
+        return scratch.result(stored(report.withColumns(lists)))
 
 
 def drop_contaminated(
@@ -133,7 +136,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents in which `contamination` finds nothing, with all their columns as they were."""
     with Scratch() as scratch:
-        matches = PositionalIndex.build(docs).search(passages(benchmark, words), slack)
+        sought = passages(benchmark, words)
+        matches = PositionalIndex.build(docs, only_for=sought).search(sought, slack)
         dropped = stored(matches.select("doc_id").distinct())
         scratch.keep(dropped)
     return lacking(distinct_documents(docs), dropped)
@@ -143,6 +147,10 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def _terms(text: str) -> Column:
+    return F.transform(_words(text), _term)
+
+
 def _term(word: Column) -> Column:
     """The word with A to Z in lower case. `lower` is much the quicker, but changes more."""
     translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
@@ -150,7 +158,7 @@ def _term(word: Column) -> Column:
 
 
 def _intersect(candidates: DataFrame, slots: DataFrame, lists: DataFrame, slack: int) -> DataFrame:
-    """The candidates `(phrase_no, doc_id, origin)` for which any of the slots has its term in place.
+    """The candidates `(phrase_no, doc_id, origin)` for which any slot has its term in place.
 
     They come back with `n_found`, the number of such slots, and the stretch that these cover.
     """

@@ -5,19 +5,19 @@ it gave. In training those probabilities are out of fold, from models that never
 link learns to trust its predecessors only as far as they deserve on new rows.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from starcast.llm.arrays import owners, sums
+from starcast.llm.arrays import sums
 
 FEATURE_BITS = 22
 
 FOLDS = 5
 
-# A link uses the features most associated with its category: at most this many, and only those
-# whose likelihood-ratio statistic is so high that chance alone would rarely give it.
-LINK_FEATURES = 512
+# A link uses every feature whose association with its category, as a likelihood-ratio statistic,
+# is so high that chance alone would rarely give it.
 MIN_ASSOCIATION = 14.0
 
 # A feature's weight is pulled towards this share of its log ratio, the less the greater that is.
@@ -27,7 +27,11 @@ RIDGE = 4.0
 # The intercept and the weights of earlier links are barely pulled at all.
 WEAK_RIDGE = 0.1
 
-NEWTON_STEPS = 25
+# A fit ends when no weight, moved on its own, is further than this from its best value.
+TOLERANCE = 1e-7
+
+# A Newton step is solved for until this share of its residual is left.
+RESIDUAL_SHARE = 0.01
 
 
 class Rows(NamedTuple):
@@ -53,6 +57,23 @@ class Link(NamedTuple):
         return _sigmoid(sums(evidence, sums(used, rows.lengths)) + chained + self.weights[-1])
 
 
+class _Design(NamedTuple):
+    """A matrix of `width` binary columns, held as the places of their ones, and then dense ones."""
+
+    ones: Rows
+    width: int
+    dense: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        binary = sums(weights[self.ones.features], self.ones.lengths)
+        return binary + self.dense @ weights[self.width :]
+
+    def column_sums(self, by_row: np.ndarray, power: int = 1) -> np.ndarray:
+        """For each column, the sum of its entries to the `power`, weighted `by_row`."""
+        binary = np.bincount(self.ones.features, by_row.repeat(self.ones.lengths), self.width)
+        return np.append(binary, by_row @ self.dense**power)
+
+
 def fit_chain(rows: Rows, labels: np.ndarray, folds: np.ndarray) -> list[Link]:
     """One link per column of `labels`, which holds 0, 1, or NaN where a label is missing."""
     links = []
@@ -93,25 +114,66 @@ def _fit_link(rows: Rows, earlier: np.ndarray, target: np.ndarray) -> Link:
     cannot talk a link out of what it has found.
     """
     features, log_ratios = _telling_features(rows, target > 0)
-    design = np.zeros((len(target), len(features) + earlier.shape[1] + 1), np.float32)
     used = np.isin(rows.features, features, kind="table")
-    design[owners(sums(used, rows.lengths)), np.searchsorted(features, rows.features[used])] = 1
-    design[:, len(features) : -1], design[:, -1] = earlier, 1
+    ones = Rows(np.searchsorted(features, rows.features[used]), sums(used, rows.lengths))
+    design = _Design(ones, len(features), np.column_stack([earlier, np.ones(len(target))]))
 
-    others = design.shape[1] - len(features)
+    others = design.dense.shape[1]
     prior = np.append(NAIVE_BAYES_SHARE * log_ratios, np.zeros(others))
     ridge = np.append(RIDGE / log_ratios**2, np.full(others, WEAK_RIDGE))
     least = np.append(np.zeros(len(features)), np.full(others, -np.inf))
-    weights = np.zeros(design.shape[1])
-    for _ in range(NEWTON_STEPS):
-        chance = _sigmoid(design @ weights.astype(np.float32))
-        gradient = (target - chance).astype(np.float32) @ design - ridge * (weights - prior)
-        free = (weights > least) | (gradient > 0)
-        spread = design[:, free] * np.sqrt(chance * (1 - chance))[:, None]
-        step = np.linalg.solve(spread.T @ spread + np.diag(ridge[free]), gradient[free])
-        weights[free] += step / max(1, np.abs(step).max() / 2)
-        weights = np.maximum(weights, least)
-    return Link(features, weights)
+    return Link(features, _best_weights(design, target, prior, ridge, least))
+
+
+def _best_weights(
+    design: _Design, target: np.ndarray, prior: np.ndarray, ridge: np.ndarray, least: np.ndarray
+) -> np.ndarray:
+    """Minimise the penalised log loss over weights of at least `least` (Bertsekas, 1982).
+
+    The Hessian is never formed, so memory and the work of a product are linear in the design.
+    """
+
+    def loss(weights: np.ndarray) -> float:
+        errors = np.logaddexp(0, (1 - 2 * target) * design.times(weights))
+        return errors.sum() + ridge @ (weights - prior) ** 2 / 2
+
+    def hessian_times(vector: np.ndarray) -> np.ndarray:
+        return design.column_sums(variance * design.times(vector)) + ridge * vector
+
+    weights = np.zeros(len(prior))
+    while True:
+        chance = _sigmoid(design.times(weights))
+        variance = chance * (1 - chance)
+        gradient = design.column_sums(target - chance) - ridge * (weights - prior)
+        curvature = design.column_sums(variance, power=2) + ridge
+        alone = gradient / curvature
+        if np.abs(np.maximum(alone, least - weights)).max() < TOLERANCE:
+            return weights
+
+        free = weights + alone > least
+        step = np.where(free, _solve(hessian_times, gradient, free / curvature), alone)
+        trials = (np.maximum(weights + step / 2**halvings, least) for halvings in range(53))
+        before = loss(weights)
+        better = next((trial for trial in trials if loss(trial) < before), None)
+        if better is None:
+            return weights
+        weights = better
+
+
+def _solve(
+    times: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, scales: np.ndarray
+) -> np.ndarray:
+    """Conjugate gradients, preconditioned by `scales`. An unknown whose scale is 0 stays 0."""
+    solution, residual, direction = np.zeros(len(wanted)), wanted, scales * wanted
+    left = residual @ direction
+    enough = RESIDUAL_SHARE**2 * left
+    while left > enough:
+        image = times(direction)
+        length = left / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        left, before = residual @ (scales * residual), left
+        direction = scales * residual + left / before * direction
+    return solution
 
 
 def _telling_features(rows: Rows, positive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,8 +188,7 @@ def _telling_features(rows: Rows, positive: np.ndarray) -> tuple[np.ndarray, np.
 
     ratio = np.log((hits + share) / (misses + 1 - share) * (1 - share) / share)
     association = 2 * (surprise(hits, share) + surprise(misses, 1 - share)) * (ratio > 0)
-    best = np.argsort(-association, kind="stable")[:LINK_FEATURES]
-    chosen = np.sort(best[association[best] >= MIN_ASSOCIATION])
+    chosen = association >= MIN_ASSOCIATION
     return features[chosen], ratio[chosen]
 
 

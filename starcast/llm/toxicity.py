@@ -2,7 +2,8 @@
 
 A text's features are its words, their first letters, which stand in for stems, and the symbols that
 cling to them. The chain (`starcast.llm.classifier_chain`) is fitted on a bounded sample of labelled
-documents. It is a few thousand numbers, so every task scores its own documents without a shuffle.
+documents. It is one weight per telling feature, so every task scores its own documents without a
+shuffle.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import Batches, bounded, hash_strings, list_array, owners, runs, values_of
 from starcast.llm.classifier_chain import FEATURE_BITS, FOLDS, Link, Rows, fit_chain, predict_chain
 from starcast.llm.corpus import having, stored, texts
+from starcast.llm.near_dedup import Similarity, near_duplicates
 from starcast.llm.words import LETTERS, letters_only, lexicon_of
 from starcast.sources.workspace import Scratch
 
@@ -25,6 +27,9 @@ from starcast.sources.workspace import Scratch
 MAX_SAMPLE_ROWS = 20_000
 MAX_SAMPLE_FEATURES = 8_000_000
 
+# Shingles are short, so that a text of some twenty words with one changed is still a near copy.
+NEAR_COPIES = Similarity(shingle_words=2)
+
 STEM_LETTERS = (4, 5, 7)
 
 BATCH_BYTES = 2**22
@@ -49,9 +54,11 @@ class ToxicityModel:
         """Learn from `labels`, which has `doc_id` and a column of 0 or 1 for each category.
 
         The sample is the labelled documents with the lowest hashes of their ids, up to both bounds,
-        each with its whole text. Copies of a text count once. A null label is left out of its own
-        category only, and of labels that disagree the positive one wins. A category that has no
-        labels gets the probability 0.5 for every text.
+        each with its whole text. A family of near copies counts once for each way it is labelled,
+        before the bounds apply, so it can neither fill the sample nor make its ordinary words look
+        telling. A null label is left out of its own category only, and of labels that disagree on
+        one text the positive one wins. A category that has no labels gets the probability 0.5 for
+        every text.
         """
         with Scratch():
             sample = _sample(docs, labels, categories, max_rows, max_features)
@@ -89,15 +96,20 @@ def _sample(
     marks = [(F.col(name).cast("double") > 0).cast("double") for name in categories]
     doc_id, draw = F.col("doc_id").cast("long"), F.xxhash64("doc_id")
     known = labels.select(doc_id, *marks).toDF("doc_id", *targets).dropna("all", subset=targets)
-    present = known.groupBy("doc_id").agg(*merged).join(docs.select(doc_id), "doc_id", "left_semi")
-    drawn = stored(present.orderBy(draw).limit(max_rows))
+    known = stored(known.groupBy("doc_id").agg(*merged))
+    labelled = stored(having(texts(docs), known.select("doc_id")))
+
+    # Near copies with other labels stay apart: what was edited may be just what the label is about.
+    families = near_duplicates(labelled, NEAR_COPIES).join(known, "doc_id")
+    firsts = families.groupBy("class_id", *targets).agg(F.min_by("doc_id", draw).alias("doc_id"))
+    drawn = stored(firsts.select("doc_id", *targets).orderBy(draw).limit(max_rows))
 
     def featurize(batches: Batches) -> Batches:
         for batch in bounded(batches, "text", BATCH_BYTES):
             features = list_array(*_features(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "features": features})
 
-    chosen = having(texts(docs), drawn.select("doc_id"))
+    chosen = having(labelled, drawn.select("doc_id"))
     rows = chosen.mapInArrow(featurize, "doc_id long, features array<int>").join(drawn, "doc_id")
     rows = stored(rows.groupBy("features").agg(F.min(draw).alias("draw"), *merged))
 

@@ -1,9 +1,10 @@
 """Score texts with a hashed maximum-entropy language model that is trained on the cluster.
 
-The vocabulary is exact and stays a table, however large it is. In alphabetical order it is cut into
-bins, each starting at a common word. `starcast.llm.maxent` predicts a token's bin from the bins
-before it, and the token's share of its bin is that of its add-one count. An unknown word has its
-add-one probability in any context. Untrained, the model is thus the add-one unigram model.
+The vocabulary is exact and stays a table, however large it is. In alphabetical order, which keeps
+the forms of a word together, it is cut into bins of about equal mass, and the commonest words get
+one each. `starcast.llm.maxent` predicts a token's bin from the words before it, and the token's
+share of its bin is that of its add-one count. An unknown word has its add-one probability in any
+context. Untrained, the model is thus the add-one unigram model.
 
 Training is stochastic gradient ascent over mini-batches that together hold every document once.
 Tasks only add up counts, so the model does not depend on the number of executors or on retries.
@@ -28,6 +29,7 @@ from starcast.llm.arrays import (
     binary_array,
     bounded,
     bytes_of,
+    hash_strings,
     list_array,
     sort_keys,
     sums,
@@ -57,6 +59,11 @@ SCORED = (
     "rare array<struct<word: string, gain: float>>"
 )
 
+# So many of the commonest words share their bin with no word that begins otherwise.
+OWN_BINS = maxent.SYMBOLS // 8
+
+TOKEN = np.dtype([("bin", "<u2"), ("word", "<u4")])
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -82,10 +89,11 @@ class LanguageModel:
         vocabulary = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
         tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-        bin_starts = _bin_starts(vocabulary)
+        ranked = _commonest(vocabulary, COMMON_WORDS)
+        bin_starts = _bin_starts(ranked)
         bin_counts = _bin_counts(vocabulary, bin_starts)
         weights = _train(corpus, tokens, bin_starts, bin_counts)
-        common = _commonest(vocabulary, common_words)
+        common = ranked if common_words == COMMON_WORDS else _commonest(vocabulary, common_words)
         return cls(vocabulary, common, tokens, distinct, bin_starts, bin_counts, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -121,17 +129,30 @@ class LanguageModel:
         )
 
 
-def _bin_starts(vocabulary: DataFrame) -> np.ndarray:
+def _bin_starts(common: pa.Table) -> np.ndarray:
     """The sort keys at which bins 1, 2 and so on begin. Bin 0 is for the end of a text."""
-    leading = vocabulary.orderBy(F.desc("n"), "word").limit(maxent.SYMBOLS - 2)
-    keys = sort_keys(leading.select(F.substring("word", 1, 8)).toArrow()[0].combine_chunks())
-    return np.union1d(keys[keys > 0], np.uint64([1]))
+    keys, key_of = np.unique(sort_keys(common["word"].combine_chunks()), return_inverse=True)
+    mass = np.bincount(key_of, common["n"].to_numpy())
+    leading = np.argsort(-mass, kind="stable")[:OWN_BINS]
+    starts = np.union1d(keys[leading], np.append(keys[leading] + 1, np.uint64([0, 1])))
+    keys, so_far = np.delete(keys, leading), np.delete(mass, leading).cumsum()
+    if len(keys):
+        marks = np.linspace(0, so_far[-1], maxent.SYMBOLS - len(starts), endpoint=False)
+        starts = np.union1d(starts, keys[np.searchsorted(so_far, marks, "right")])
+    return starts[1:]
 
 
 def _bins(words: pa.Array, bin_starts: np.ndarray) -> np.ndarray:
     return np.searchsorted(bin_starts, sort_keys(words), "right").astype(np.uint16)
 
 
+def _encode(words: pa.Array, bin_starts: np.ndarray) -> np.ndarray:
+    """A `TOKEN` per word: its bin, and a hash of all its bytes."""
+    tokens = np.empty(len(words), TOKEN)
+    tokens["bin"], tokens["word"] = _bins(words, bin_starts), hash_strings(words) >> 32
+    return tokens
+
+
 def _bin_counts(vocabulary: DataFrame, bin_starts: np.ndarray) -> np.ndarray:
     """The add-one counts of all words in each bin."""
 
@@ -167,19 +188,20 @@ def _train(
     def as_bins(batches: Batches) -> Batches:
         for batch in bounded(batches, "text", BATCH_BYTES):
             spellings, numbers, lengths = _tokens(batch["text"])
-            bins = binary_array(_bins(spellings, bin_starts)[numbers], lengths)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "bins": bins})
+            packed = binary_array(_encode(spellings, bin_starts).take(numbers), lengths)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": packed})
 
     def tally(weights: Broadcast, batches: Batches, counts: np.ndarray) -> None:
         predictor = maxent.Predictor(weights.value, bin_counts)
-        for batch in bounded(batches, "bins", BATCH_BYTES // 4):
-            data, lengths = bytes_of(batch["bins"])
-            predictor.tally(data.view(np.uint16), lengths // 2, counts)
+        for batch in bounded(batches, "tokens", BATCH_BYTES // 8 * TOKEN.itemsize):
+            data, sizes = bytes_of(batch["tokens"])
+            seen = data.view(TOKEN)
+            predictor.tally(seen["bin"], sizes // TOKEN.itemsize, counts, seen["word"])
 
     weights = np.zeros(maxent.WEIGHTS_SHAPE, np.float32)
     tasks = max(math.ceil(tokens / len(RATES) / TOKENS_PER_TASK), 1)
     with Scratch():
-        binned = stored(corpus.mapInArrow(as_bins, "doc_id long, bins binary"))
+        binned = stored(corpus.mapInArrow(as_bins, "doc_id long, tokens binary"))
         for turn, rate in enumerate(RATES):
             mini_batch = binned.where(F.pmod(F.xxhash64("doc_id"), F.lit(len(RATES))) == turn)
             current = corpus.sparkSession.sparkContext.broadcast(weights)
@@ -211,7 +233,8 @@ def _score_common_words(shared: Broadcast, batches: Batches) -> Batches:
     log_counts = np.append(np.log10(common["n"].to_numpy() + 1), 0)
     for batch in bounded(batches, "text", BATCH_BYTES):
         spellings, numbers, lengths = _tokens(batch["text"])
-        gains = predictor.gains(_bins(spellings, bin_starts)[numbers], lengths)
+        seen = _encode(spellings, bin_starts).take(numbers)
+        gains = predictor.gains(seen["bin"], lengths, seen["word"])
         row = pc.index_in(spellings, common["word"]).fill_null(-1).to_numpy()[numbers]
         known = row >= 0
         rare = {"word": spellings.take(numbers[~known]), "gain": gains[~known].astype(np.float32)}

@@ -2,8 +2,12 @@
 
 The `SYMBOLS` symbols fall into `WIDTH` classes of `WIDTH` each, and the probability of the next one
 is that of its class times its own within the class (Goodman, 2001). Either factor is a softmax of
-the prior plus one row of weights per feature. A feature is an n-gram or a skip-gram of the symbols
+the prior plus one row of weights per feature. A feature is an n-gram or a skip-gram of the words
 before; hashed together with the softmax in question, it picks its row (Mikolov et al., 2011).
+
+A symbol may stand for many words. `words` tells them apart, as a 32-bit number for each place of
+the sequences. Without it, each symbol is one word. The symbols before are features too, and
+stand in for a word that is too rare to have taught much.
 """
 
 from collections.abc import Iterator
@@ -18,8 +22,10 @@ SYMBOLS = WIDTH * WIDTH
 # The symbol that ends a sequence, and that is taken to stand before its start.
 BOUNDARY = 0
 
-# The features, each as the distances of its symbols: a bigram, a trigram and two skip-bigrams.
-TEMPLATES = ((1,), (1, 2), (2,), (3,))
+# The features, each as the distances of its words: a bigram, a trigram and two skip-bigrams.
+WORD_TEMPLATES = ((1,), (1, 2), (2,), (3,))
+SYMBOL_TEMPLATES = ((1,), (2,))
+TEMPLATES = WORD_TEMPLATES + SYMBOL_TEMPLATES
 
 ROW_BITS = 15
 WEIGHTS_SHAPE = (len(TEMPLATES), 2**ROW_BITS, WIDTH)
@@ -40,16 +46,24 @@ class Predictor:
         priors = np.vstack([by_class, by_class.sum(axis=1)])
         self._priors = (priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    def gains(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def gains(
+        self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
         """For each symbol, log10 of its probability in context over its prior probability."""
         ratios = np.ones(len(symbols))
-        for part, softmax, outcome, rows in _decisions(symbols, lengths):
+        for part, softmax, outcome, rows in _decisions(symbols, lengths, words):
             odds = self._odds(softmax, rows)
             chance = odds[np.arange(len(odds)), outcome] / np.einsum("ij->i", odds)
             ratios[part] *= chance / self._priors[softmax, outcome]
         return np.log10(ratios)
 
-    def tally(self, symbols: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> None:
+    def tally(
+        self,
+        symbols: np.ndarray,
+        lengths: np.ndarray,
+        counts: np.ndarray,
+        words: np.ndarray | None = None,
+    ) -> None:
         """Add each weight's observed count to `counts[0]` and its expected one to `counts[1]`.
 
         The expectation is estimated without bias by drawing one outcome from each softmax, so that
@@ -58,7 +72,7 @@ class Predictor:
         seeds = mix(ranges(lengths.astype(np.int64) << 32, lengths).view(np.uint64))
         cells = np.empty((2, len(TEMPLATES), 2 * len(symbols)), np.int32)
         filled = 0
-        for part, softmax, outcome, rows in _decisions(symbols, lengths):
+        for part, softmax, outcome, rows in _decisions(symbols, lengths, words):
             so_far = self._odds(softmax, rows).cumsum(axis=1)
             chance = mix(seeds[part] + rows.sum(axis=0).view(np.uint64)) >> 41
             mark = chance.astype(np.float32) / 2**23 * so_far[:, -1]
@@ -88,23 +102,30 @@ def gradient_step(weights: np.ndarray, counts: np.ndarray, rate: float) -> np.nd
     return weights + rate * gradient / ((observed + expected) / 2 + PENALTY)
 
 
-def _decisions(
-    symbols: np.ndarray, lengths: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """Chunk by chunk, each symbol's two choices: the softmax, its outcome, its rows of weights."""
+def _earlier(values: np.ndarray, lengths: np.ndarray) -> dict[int, np.ndarray]:
+    """By distance, the value that stands so far before each place."""
     starts = offsets_of(lengths)[:-1]
-    earlier = {0: symbols}
+    earlier = {0: values}
     for distance in range(1, max(map(max, TEMPLATES)) + 1):
         earlier[distance] = np.roll(earlier[distance - 1], 1)
         earlier[distance][starts] = BOUNDARY
+    return earlier
+
+
+def _decisions(
+    symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Chunk by chunk, each symbol's two choices: the softmax, its outcome, its rows of weights."""
+    sources = [_earlier(symbols if words is None else words, lengths)] * len(WORD_TEMPLATES)
+    sources += [_earlier(symbols, lengths)] * len(SYMBOL_TEMPLATES)
 
     for start in range(0, len(symbols), CHUNK):
         part = slice(start, start + CHUNK)
         its_class, member = np.divmod(symbols[part], WIDTH, dtype=np.int64)
         contexts = np.zeros((len(TEMPLATES), len(member)), np.int64)
-        for context, distances in zip(contexts, TEMPLATES):
+        for context, earlier, distances in zip(contexts, sources, TEMPLATES):
             for distance in distances:
-                context[:] = context * SYMBOLS + earlier[distance][part]
+                context[:] = context << 32 | earlier[distance][part]
         for softmax, outcome in ((np.full(len(member), WIDTH), its_class), (its_class, member)):
             hashes = (contexts * (WIDTH + 1) + softmax).view(np.uint64) * GOLDEN
             yield part, softmax, outcome, (hashes >> 64 - ROW_BITS).view(np.int64)

@@ -54,6 +54,17 @@ def test_context_helps_on_unseen_texts_however_training_is_partitioned(spark):
     assert rows[2].score < rows[2].base_score
 
 
+def test_uncommon_words_that_begin_alike_are_different_contexts(spark):
+    filler = " ".join(f"w{number}" for number in range(1500))
+    lines = [filler] * 50 + ["neighbourhood left", "neighbourly right"] * 40
+    lines += ["left", "right"] * 99
+    model = LanguageModel.fit(documents(spark, dict(enumerate(lines))))
+    pairs = ["neighbourhood left", "neighbourly left", "neighbourly right", "neighbourhood right"]
+    rows = by_id(model.score(documents(spark, dict(enumerate(pairs)))))
+    assert rows[0].score > rows[1].score + 0.2
+    assert rows[2].score > rows[3].score + 0.2
+
+
 def test_odd_rows_score_alike_whether_counts_are_broadcast_or_joined(spark):
     training = {key: text for key, text in ODD_TEXTS.items() if key != 2**63 - 1}
     texts = ODD_TEXTS | {1: prose(1, 50, "north"), 2: "TIE a É é"}

@@ -4,7 +4,8 @@ A token's encoding is taken to be the first of `ALPHABETS` that has all its char
 then compare it with independent, uniform draws from that alphabet, each as a standard normal score:
 
 - uniformity: Pearson's chi-squared over the alphabet, by the Wilson-Hilferty transformation;
-- runs: how often the token changes between digits, capitals, small letters and signs;
+- runs: how often the token changes between digits, capitals, small letters and signs, or between
+  the two halves of an alphabet that has only one of these;
 - serial correlation between each symbol and the next.
 
 Their Euclidean norm is the token's `departure`. It stays near 1.5 for a random token of any length,
@@ -30,6 +31,8 @@ ALPHABETS = {
     "decimal": digits,
     "hex": digits + "abcdef",
     "hex_upper": digits + "ABCDEF",
+    "lower": ascii_lowercase,
+    "upper": ascii_uppercase,
     "letters": ascii_uppercase + ascii_lowercase,
     "base32": "234567" + ascii_uppercase,
     "base36": digits + ascii_lowercase,
@@ -41,7 +44,14 @@ ALPHABETS = {
 
 # Written text departs by this much times the square root of its length, or more. Without digits,
 # or with few of them in the alphabet, it is harder to tell from chance.
-WRITTEN_DEPARTURE = dict.fromkeys(ALPHABETS, 0.7) | {"letters": 0.45, "base32": 0.55}
+WRITTEN_DEPARTURE = (
+    dict.fromkeys(ALPHABETS, 0.7)
+    | dict.fromkeys(("lower", "upper", "base32"), 0.55)
+    | {"letters": 0.45}
+)
+
+# Half of the digits and half of the letters: those that people write most.
+COMMON_HALF = "01234etaoinsrhldcu"
 
 # A random token departs further than this about once in a thousand.
 MAX_DEPARTURE = 4.0
@@ -141,11 +151,11 @@ def _chance_all_alike(marks: str, draws: int) -> float:
 
 
 def _sorts(alphabet: str) -> str:
-    """A mark for the sort of each symbol. An alphabet of digits alone has low and high ones."""
-    if alphabet.isdigit():
-        return "".join("l" if symbol < "5" else "h" for symbol in alphabet)
+    """A mark for the sort of each symbol. An alphabet of one sort is split into halves."""
     tests = {"d": str.isdigit, "c": str.isupper, "s": str.islower}
-    marks = (next((mark for mark in tests if tests[mark](symbol)), "-") for symbol in alphabet)
+    marks = [next((mark for mark in tests if tests[mark](symbol)), "-") for symbol in alphabet]
+    if len(set(marks)) == 1:
+        return "".join("c" if symbol in COMMON_HALF else "r" for symbol in alphabet.lower())
     return "".join(marks)
 
 

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 from itertools import pairwise
+from string import ascii_lowercase
 
 import pytest
 
@@ -53,7 +54,8 @@ def test_the_battery_equals_its_formulas(spark):
         chi_squared = sum((counts[symbol] - even) ** 2 / even for symbol in range(base))
         variance, root = 2 / (9 * (base - 1)), math.sqrt(len(symbols) - 1)
         products = [(a - middle) * (b - middle) for a, b in pairwise(symbols)]
-        sorts = [(c.isupper(), c.islower(), c.isdigit(), base == 10 and c < "5") for c in alphabet]
+        half = "01234etaoinsrhldcuETAOINSRHLDCU" if base in (10, 26) else ""
+        sorts = [(c.isupper(), c.islower(), c.isdigit(), c in half) for c in alphabet]
         two, three = (sum((n / base) ** k for n in Counter(sorts).values()) for k in (2, 3))
         changes = sum((sorts[a] != sorts[b]) - (1 - two) for a, b in pairwise(symbols))
         scores = [
@@ -67,6 +69,7 @@ def test_the_battery_equals_its_formulas(spark):
 
 def test_random_tokens_are_found_and_written_ones_are_not(spark):
     shortest = dict.fromkeys(ALPHABETS, 40) | {"base32": 64, "letters": 96}
+    shortest |= dict.fromkeys(("lower", "upper"), shortest["letters"])
     keys = [drawn(seed, name, size + seed) for name, size in shortest.items() for seed in range(30)]
     words = [prose(seed, 7).replace(" ", "").replace("ó", "o") for seed in range(300)]
     texts = {number: f"é {token}, and so on" for number, token in enumerate(keys + words + WRITTEN)}
@@ -76,6 +79,19 @@ def test_random_tokens_are_found_and_written_ones_are_not(spark):
     assert len(found) > 0.97 * len(keys)
 
 
+def test_keys_in_letters_of_one_case_are_found_and_words_are_not(spark):
+    # Made-up keys, and made-up words run together.
+    chance = random.Random(0)
+    keys = ["".join(chance.choices(ascii_lowercase, k=length)) for length in range(96, 146)]
+    words = [prose(seed, 7 + seed % 30).replace(" ", "").replace("ó", "o") for seed in range(200)]
+    keys, words = ([*tokens, *map(str.upper, tokens)] for tokens in (keys, words))
+    text = " ".join(keys + words)
+    rows = find_secrets(documents(spark, {0: text})).collect()
+    found = {text[row.start : row.end] for row in rows}
+    assert found <= set(keys)
+    assert len(found) > 0.97 * len(keys)
+
+
 def test_weak_evidence_does_not_count_among_many_written_tokens(spark):
     keys = [f"7z{drawn(seed, 'base36', 24)}" for seed in range(20)]
     names = [f"chapter{number:05d}appendix" for number in range(5000)]

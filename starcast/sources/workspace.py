@@ -53,22 +53,26 @@ def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, **options: str) -> DataFrame:
-    """Compute the rows now and return them as a working table.
+def working_path(spark: SparkSession) -> str:
+    """The path for a new working table.
 
     It belongs to the `Scratch` block around the call. Without one it lasts until Spark exits.
     """
-    spark = rows.sparkSession
     folder = TransientFolder(spark, shared_folder(spark))
     _open_block.get([]).append(folder)
-    return write_table(rows, f"{folder.path}/rows", **options)
+    return f"{folder.path}/rows"
+
+
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows now and return them as a table at a `working_path`."""
+    return write_table(rows, working_path(rows.sparkSession), **options)
 
 
 class Scratch:
     """A block of code whose working tables are removed when it ends.
 
     Tables that `keep` has spared pass to the block around this one instead. Only folders that
-    `materialize` made within the block are ever removed.
+    `working_path` made within the block are ever removed.
     """
 
     def __enter__(self) -> Self:

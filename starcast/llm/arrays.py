@@ -66,6 +66,12 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` places, whether it lies in one of the spans, which may overlap."""
+    opened, closed = (np.bincount(places, minlength=size + 1) for places in (starts, ends))
+    return np.cumsum(opened - closed)[:size] > 0
+
+
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a list of items into stretches of at most `limit` in size, or of one larger item."""
     offsets = offsets_of(sizes)
@@ -113,7 +119,7 @@ def binary_array(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     """Each sequence as one list."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:

@@ -1,20 +1,25 @@
 """Ready-made corpus queries over a folder of tables, each a function of `(spark, data_dir)`.
 
-The folder holds `documents` (`doc_id`, `text`, `lang`), `labels` (`doc_id`, `quality`, `toxic`) and
-`benchmark` (`item_id`, `text`). Each query runs one operator over all documents, and reports bulky
-results such as texts and token ids by their size and checksum.
+The folder holds `documents` (`doc_id`, `text`, `lang`), `labels` (`doc_id`, `quality`, `toxic`),
+`benchmark` (`item_id`, `text`) and `embeddings` (`vec_id`, `embedding`). Each query runs one
+operator over a whole table, and reports bulky results such as texts and token ids by their size and
+checksum.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.corpus import fold
+from starcast.llm.clustering import k_means, quantize
+from starcast.llm.corpus import fold, stored
 from starcast.llm.decontamination import contamination
 from starcast.llm.exact_dedup import exact_duplicates
 from starcast.llm.language_id import LanguageIdentifier
 from starcast.llm.language_model import LanguageModel
 from starcast.llm.near_dedup import near_duplicates
 from starcast.llm.packing import cut_into_pieces, pack
+from starcast.llm.quality import judge_quality
 from starcast.llm.secret_scan import KINDS, RANDOM, find_secrets
 from starcast.llm.substring_dedup import remove_repeats
 from starcast.llm.token_files import read_token_files, write_token_files
@@ -185,3 +190,47 @@ SELECT id AS doc_id, any_value(len(w)) AS n_words,
     n_hit > 0 AS contaminated
 FROM words LEFT JOIN hits ON doc_id = id WHERE NOT is_item GROUP BY id
 """
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words and repeats, and whether it reads like its language."""
+    return judge_quality(read(spark, data_dir))
+
+
+def summarize_runs(collapsed: DataFrame) -> DataFrame:
+    """Rows of `collapse_runs` by their number of runs, their longest run and two checksums.
+
+    Of equally long runs, the first counts. Its `exponent_milli` is its length in thousandths of
+    its period. Without a run, these columns are null.
+    """
+    ranked = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
+    longest = F.array_min(ranked)["run"]
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+    )
+    summary = collapsed.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_dropped",
+    )
+    return stored(summary)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster, one of eight, with its squared distance and the sums of those."""
+    found = k_means(quantize(read(spark, data_dir, "embeddings"), dimensions=64), k=8, seed=3)
+    sums = dict(found.assignments.groupBy("cluster").sum("distance").collect())
+    inertias = [sums.get(cluster, 0) for cluster in range(len(found.centroids))]
+    digests = [sha256(",".join(map(str, row)).encode()).hexdigest() for row in found.centroids]
+    cluster = F.col("cluster")
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": F.lit(inertias).cast("array<long>")[cluster],
+            "inertia": F.lit(sum(inertias)).cast("long"),
+            "centroid_sha256": F.lit(digests).cast("array<string>")[cluster],
+        }
+    )

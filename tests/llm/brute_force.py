@@ -4,8 +4,11 @@ import math
 import re
 import string
 from collections import Counter
+from hashlib import sha256
 from itertools import combinations
 
+import numpy as np
+
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -109,3 +112,57 @@ def contamination(texts, items, size=10):
                     cited |= windows[window] - {None}
         result[doc_id] = len(found), sorted(hit), sorted(cited)
     return result
+
+
+def text_statistics(text):
+    """(words, their characters, symbols, repeated lines, words in repeated windows)."""
+    found = words(text)
+    lines = [line for line in (text or "").split("\n") if words(line)]
+    windows = list(zip(found, found[1:], found[2:]))
+    uses = Counter(windows)
+    repeated = {at + k for at, window in enumerate(windows) if uses[window] > 1 for k in range(3)}
+    symbols = sum(map((text or "").count, "#*$%&|<>"))
+    return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def jensen_shannon_distance(left, right):
+    def entropy(shares):
+        return -sum(share * math.log2(share) for share in shares if share)
+
+    middle = [(p + q) / 2 for p, q in zip(left, right)]
+    return math.sqrt(max(entropy(middle) - (entropy(left) + entropy(right)) / 2, 0))
+
+
+def periodic_runs(items, min_length=12):
+    """`(start, length, period)` by start and period, from trying every period at every place."""
+    numbers = {item: number for number, item in enumerate(items)}
+    symbols, periods = np.array([numbers[item] for item in items]), {}
+    for period in range(1, len(items) // 2 + 1):
+        alike = (symbols[:-period] == symbols[period:]).tobytes()
+        for match in re.finditer(b"\1+", alike):
+            if (length := len(match[0]) + period) >= max(min_length, 2 * period):
+                periods.setdefault((match.start(), length), period)
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda run: run[::2])
+
+
+def collapsed(items, runs):
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(item for at, item in enumerate(items) if at not in dropped)
+
+
+def k_means(vectors, k, rounds=10, seed=0):
+    """The centroids, and id -> (cluster, squared distance). `vectors` maps ids to lists."""
+    drawn = sorted(vectors, key=lambda key: sha256(f"{seed}:{key}".encode()).hexdigest())
+    centroids = [vectors[key] for key in drawn[:k]]
+
+    def nearest(vector):
+        distances = [sum((x - c) ** 2 for x, c in zip(vector, centroid)) for centroid in centroids]
+        return distances.index(min(distances)), min(distances)
+
+    for _ in range(rounds):
+        members = {}
+        for vector in vectors.values():
+            members.setdefault(nearest(vector)[0], []).append(vector)
+        for cluster, own in members.items():
+            centroids[cluster] = [sum(column) // len(own) for column in zip(*own)]
+    return centroids, {key: nearest(vector) for key, vector in vectors.items()}

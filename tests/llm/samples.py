@@ -17,7 +17,8 @@ SYLLABLES = {
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key row count label bucket start end length offset sequence_id ids term position kind score"
-    " lang_pred content digest salt data fresh features n kept _route"
+    " lang_pred content digest salt data fresh features n kept _route family language n_words runs"
+    " _words _keys reason cluster distance code before"
 ).split()
 
 

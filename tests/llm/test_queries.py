@@ -41,7 +41,13 @@ def test_query_matches_its_statement(spark, sample_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.exact_duplicate_groups, queries.contamination_report, queries.secret_report]
+    "query",
+    [
+        queries.exact_duplicate_groups,
+        queries.contamination_report,
+        queries.secret_report,
+        queries.quality_verdicts,
+    ],
 )
 def test_no_step_runs_python(spark, sample_dir, monkeypatch, query):
     materialize, plans = corpus.materialize, []
@@ -129,3 +135,28 @@ def test_language_predictions(spark, sample_dir, docs):
     }
     right = [row.lang_pred == docs.lang[key] for key, row in rows.items() if row.held_out]
     assert np.mean(right) > 0.95
+
+
+def test_quality_verdicts(spark, sample_dir, docs):
+    rows = by_id(queries.quality_verdicts(spark, sample_dir))
+    expected = docs.text.map(brute_force.text_statistics).to_dict()
+    assert {key: row[1:6] for key, row in rows.items()} == expected
+
+    labels = pd.read_parquet(f"{sample_dir}/labels.parquet")
+    compared = labels[[not rows[key].base_failed for key in labels.doc_id]]
+    kept = compared.doc_id.map(lambda key: rows[key].kept).groupby(compared.quality).mean()
+    assert kept[1] > 0.98
+    assert kept[0] < 0.2
+
+
+def test_embedding_clusters(spark, sample_dir):
+    table = pd.read_parquet(f"{sample_dir}/embeddings.parquet").set_index("vec_id")
+    vectors = table.embedding.map(lambda row: [math.floor(1024 * float(x)) for x in row])
+    centroids, nearest = brute_force.k_means(vectors.to_dict(), k=8, seed=3)
+    inertias = np.bincount(*zip(*nearest.values())).astype(int).tolist()
+    digests = [sha256(",".join(map(str, row)).encode()).hexdigest() for row in centroids]
+    expected = [
+        (key, cluster, distance, inertias[cluster], sum(inertias), digests[cluster])
+        for key, (cluster, distance) in nearest.items()
+    ]
+    assert_same_rows(queries.embedding_clusters(spark, sample_dir).collect(), expected)

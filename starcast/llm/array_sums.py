@@ -1,4 +1,4 @@
-"""Add up one large array per task, such as counts or gradients, without a hot spot."""
+"""Add up one large array of counts per task, without a hot spot and without collecting the sum."""
 
 import math
 from collections.abc import Callable
@@ -9,60 +9,70 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import Batches, binary_array
-from starcast.llm.corpus import lean_settings
+from starcast.llm.arrays import Batches
 
-BLOCK_VALUES = 2**16
+BLOCK_CELLS = 2**17
 
-BLOCKS = "block long, lane long, values binary"
+BLOCKS = "start long, lane long, touched binary, counts binary, size long"
 
 
-def sum_over_partitions(
+def reduce_counts(
     rows: DataFrame,
-    accumulate: Callable[[Batches, np.ndarray], None],
-    like: np.ndarray,
+    count: Callable[[Batches], np.ndarray],
+    finish: Callable[[int, np.ndarray], np.ndarray],
     partitions: int,
-) -> np.ndarray:
-    """Let each task `accumulate` its batches into zeros shaped `like` an array, and sum these.
+) -> DataFrame:
+    """`(start, values)`: the bytes of what `finish` makes of each block of summed counts.
 
-    The arrays travel in blocks, which are added up in a tree that is deep enough for `partitions`
-    tasks. Only the total, which has the size of `like`, is collected.
+    Each task turns its batches into whole numbers by `count`, with a row per kind of count and a
+    column per cell. Those that are not zero travel in blocks of columns, which are added up in a
+    tree that is deep enough for `partitions` tasks. `finish` gets a block's first column and sum.
     """
-    shape, dtype = like.shape, like.dtype
 
     def as_blocks(batches: Batches) -> Batches:
-        total = np.zeros(shape, dtype)
-        accumulate(batches, total)
-        lane = TaskContext.get().partitionId()
-        for start in range(0, total.size, BLOCK_VALUES):
-            values = total.ravel()[start : start + BLOCK_VALUES]
-            if values.any():
-                yield _block(start, lane, values)
+        counts, lane = count(batches), TaskContext.get().partitionId()
+        for start in range(0, counts.shape[1], BLOCK_CELLS):
+            if (block := counts[:, start : start + BLOCK_CELLS]).any():
+                yield _pack(start, lane, block)
 
     def add(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(values.as_buffer(), dtype) for values in blocks["values"])
-        return pa.table(_block(key[0].as_py(), key[1].as_py(), total))
+        return pa.table(_pack(key[0].as_py(), key[1].as_py(), _total(blocks)))
+
+    def conclude(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
+        start = key[0].as_py()
+        return pa.table({"start": [start], "values": [finish(start, _total(blocks)).tobytes()]})
 
     blocks = rows.mapInArrow(as_blocks, BLOCKS)
     for lanes in _narrowing(partitions):
-        merged = blocks.withColumn("lane", F.col("lane") % lanes).groupBy("block", "lane")
+        merged = blocks.withColumn("lane", F.col("lane") % lanes).groupBy("start", "lane")
         blocks = merged.applyInArrow(add, BLOCKS)
-
-    total = np.zeros(shape, dtype)
-    with lean_settings(rows.sparkSession):
-        for start, _, values in blocks.collect():
-            total.ravel()[start : start + BLOCK_VALUES] = np.frombuffer(values, dtype)
-    return total
+    return blocks.groupBy("start").applyInArrow(conclude, "start long, values binary")
 
 
 def _narrowing(partitions: int, fan_in: int = 128) -> list[int]:
-    """The lanes at each level of the tree, down to one."""
-    lanes = [max(math.ceil(partitions / fan_in), 1)]
-    while lanes[-1] > 1:
+    """The lanes at each inner level of the tree."""
+    lanes = [partitions]
+    while lanes[-1] > fan_in:
         lanes.append(math.ceil(lanes[-1] / fan_in))
-    return lanes
-
-
-def _block(start: int, lane: int, values: np.ndarray) -> pa.RecordBatch:
-    packed = binary_array(values, np.array([len(values)]))
-    return pa.record_batch({"block": [start], "lane": [lane], "values": packed})
+    return lanes[1:]
+
+
+def _pack(start: int, lane: int, block: np.ndarray) -> pa.RecordBatch:
+    """A bit per cell, and the counts byte by byte: all their low bytes first, which packs well."""
+    touched = block.ravel() > 0
+    counts = block.ravel().compress(touched)
+    counts = counts.astype(np.min_scalar_type(counts.max()).newbyteorder("<"))
+    planes = counts.view(np.uint8).reshape(len(counts), -1).T.tobytes()
+    values = start, lane, np.packbits(touched).tobytes(), pa.compress(planes, "zstd", True)
+    names = ["start", "lane", "touched", "counts", "size"]
+    return pa.record_batch([[value] for value in (*values, len(planes))], names)
+
+
+def _total(blocks: pa.Table) -> np.ndarray:
+    total = np.zeros(8 * len(blocks["touched"][0].as_buffer()), np.int64)
+    for block in blocks.to_pylist():
+        cells = np.flatnonzero(np.unpackbits(np.frombuffer(block["touched"], np.uint8)).view(bool))
+        planes = np.frombuffer(pa.decompress(block["counts"], block["size"], "zstd"), np.uint8)
+        by_place = enumerate(planes.reshape(-1, len(cells)))
+        np.add.at(total, cells, sum(plane.astype(np.int64) << 8 * at for at, plane in by_place))
+    return total.reshape(-1, BLOCK_CELLS)

@@ -2,12 +2,14 @@
 
 The vocabulary is exact and stays a table, however large it is. In alphabetical order, which keeps
 the forms of a word together, it is cut into bins of about equal mass, and the commonest words get
-one each. `starcast.llm.maxent` predicts a token's bin from the words before it, and the token's
-share of its bin is that of its add-one count. An unknown word has its add-one probability in any
-context. Untrained, the model is thus the add-one unigram model.
+one each. A word's symbol is its bin and a hash of all its bytes, and `starcast.llm.maxent` predicts
+that from the words before it. Words whose symbols collide share it by their add-one counts. An
+unknown word has its add-one probability in any context. Untrained, the model is thus the add-one
+unigram model.
 
 Training is stochastic gradient ascent over mini-batches that together hold every document once.
-Tasks only add up counts, so the model does not depend on the number of executors or on retries.
+Tasks only add up whole counts, so the model does not depend on the number of executors or on
+retries. The step itself is taken on the executors too, block by block.
 """
 
 import math
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm import maxent
-from starcast.llm.array_sums import sum_over_partitions
+from starcast.llm.array_sums import reduce_counts
 from starcast.llm.arrays import (
     Batches,
     binary_array,
@@ -34,9 +36,10 @@ from starcast.llm.arrays import (
     sort_keys,
     sums,
 )
-from starcast.llm.corpus import stored, texts
+from starcast.llm.corpus import lean_settings, stored, texts
 from starcast.llm.words import Lexicon, lexicon_of
 from starcast.operators.joins import lookup
+from starcast.operators.ordering import running_total
 from starcast.sources.workspace import Scratch
 
 # The learning rate of each mini-batch. The features overlap, so a full step would overshoot.
@@ -49,7 +52,7 @@ END = ""
 COMMON_WORDS = 2**18
 COMMON_WORD_BYTES = 64
 
-# A training task sends counts the size of the model, so it should have read many tokens first.
+# A training task sends a count per weight that it touched, so it should read many tokens first.
 TOKENS_PER_TASK = 2_500_000
 
 BATCH_BYTES = 2**22
@@ -60,7 +63,7 @@ SCORED = (
 )
 
 # So many of the commonest words share their bin with no word that begins otherwise.
-OWN_BINS = maxent.SYMBOLS // 8
+OWN_BINS = maxent.BINS // 8
 
 TOKEN = np.dtype([("bin", "<u2"), ("word", "<u4")])
 
@@ -74,7 +77,7 @@ class LanguageModel:
     train_tokens: int
     distinct_tokens: int
     bin_starts: np.ndarray
-    bin_counts: np.ndarray
+    symbol_counts: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -89,12 +92,11 @@ class LanguageModel:
         vocabulary = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
         tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-        ranked = _commonest(vocabulary, COMMON_WORDS)
-        bin_starts = _bin_starts(ranked)
-        bin_counts = _bin_counts(vocabulary, bin_starts)
-        weights = _train(corpus, tokens, bin_starts, bin_counts)
-        common = ranked if common_words == COMMON_WORDS else _commonest(vocabulary, common_words)
-        return cls(vocabulary, common, tokens, distinct, bin_starts, bin_counts, weights)
+        common = _commonest(vocabulary, common_words)
+        bin_starts = _bin_starts(vocabulary)
+        symbol_counts = _symbol_counts(vocabulary, bin_starts)
+        weights = _train(corpus, tokens, bin_starts, symbol_counts)
+        return cls(vocabulary, common, tokens, distinct, bin_starts, symbol_counts, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`(doc_id, n_tokens, n_known, base_score, score)` for every whole text.
@@ -104,7 +106,7 @@ class LanguageModel:
         end token alone. Rows without a `doc_id` are skipped, a repeated one counts once, other
         columns are ignored, and no documents give no rows.
         """
-        parts = (self.common, self.bin_starts, self.bin_counts, self.weights)
+        parts = (self.common, self.bin_starts, self.symbol_counts, self.weights)
         shared = docs.sparkSession.sparkContext.broadcast(parts)
         scored = stored(texts(docs).mapInArrow(partial(_score_common_words, shared), SCORED))
 
@@ -129,44 +131,60 @@ class LanguageModel:
         )
 
 
-def _bin_starts(common: pa.Table) -> np.ndarray:
-    """The sort keys at which bins 1, 2 and so on begin. Bin 0 is for the end of a text."""
-    keys, key_of = np.unique(sort_keys(common["word"].combine_chunks()), return_inverse=True)
-    mass = np.bincount(key_of, common["n"].to_numpy())
-    leading = np.argsort(-mass, kind="stable")[:OWN_BINS]
-    starts = np.union1d(keys[leading], np.append(keys[leading] + 1, np.uint64([0, 1])))
-    keys, so_far = np.delete(keys, leading), np.delete(mass, leading).cumsum()
-    if len(keys):
-        marks = np.linspace(0, so_far[-1], maxent.SYMBOLS - len(starts), endpoint=False)
-        starts = np.union1d(starts, keys[np.searchsorted(so_far, marks, "right")])
-    return starts[1:]
+def encode(words: pa.Array, bin_starts: np.ndarray) -> np.ndarray:
+    """A `TOKEN` per word: its bin, and a hash of all its bytes."""
+    tokens = np.empty(len(words), TOKEN)
+    tokens["bin"] = np.searchsorted(bin_starts, sort_keys(words), "right")
+    tokens["word"] = hash_strings(words) >> 32
+    return tokens
 
 
-def _bins(words: pa.Array, bin_starts: np.ndarray) -> np.ndarray:
-    return np.searchsorted(bin_starts, sort_keys(words), "right").astype(np.uint16)
+def symbols_of(tokens: np.ndarray) -> np.ndarray:
+    """What the model predicts of each `TOKEN`."""
+    first_of_bin = tokens["bin"].astype(np.uint32) * maxent.BIN_SYMBOLS
+    return first_of_bin + tokens["word"] % maxent.BIN_SYMBOLS
 
 
-def _encode(words: pa.Array, bin_starts: np.ndarray) -> np.ndarray:
-    """A `TOKEN` per word: its bin, and a hash of all its bytes."""
-    tokens = np.empty(len(words), TOKEN)
-    tokens["bin"], tokens["word"] = _bins(words, bin_starts), hash_strings(words) >> 32
-    return tokens
+def _bin_starts(vocabulary: DataFrame) -> np.ndarray:
+    """The sort keys at which bins 1, 2 and so on begin. Bin 0 is for the end of a text."""
+
+    def keys_of(rows: DataFrame) -> np.ndarray:
+        heads = rows.select(F.substring(F.col("word").cast("binary"), 1, 8)).collect()
+        return sort_keys(pa.array([head for (head,) in heads], pa.binary()))
 
+    n = F.col("n")
+    commonest = vocabulary.orderBy(n.desc(), "word").limit(OWN_BINS)
+    leading = keys_of(commonest)
+    starts = np.union1d(leading, np.append(leading + 1, np.uint64([0, 1])))
+    with Scratch(), lean_settings(vocabulary.sparkSession):
+        rest = vocabulary.join(F.broadcast(commonest), "word", "left_anti")
+        rest, mass = running_total(rest, ["word"], n, "so_far")
+        per_bin = mass // (maxent.BINS - len(starts)) + 1
+        return np.union1d(starts, keys_of(rest.where(F.col("so_far") % per_bin < n)))[1:]
 
-def _bin_counts(vocabulary: DataFrame, bin_starts: np.ndarray) -> np.ndarray:
-    """The add-one counts of all words in each bin."""
 
-    def add_up(batches: Batches) -> Batches:
-        totals = np.zeros(maxent.SYMBOLS)
+def _symbol_counts(vocabulary: DataFrame, bin_starts: np.ndarray) -> np.ndarray:
+    """The add-one counts of all words with each symbol."""
+
+    def count(batches: Batches) -> np.ndarray:
+        totals = np.zeros((1, maxent.SYMBOLS), np.int64)
         for batch in batches:
-            np.add.at(totals, _bins(batch["word"], bin_starts), batch["n"].to_numpy() + 1.0)
-        yield pa.record_batch({"bin": np.flatnonzero(totals), "n": totals[totals > 0]})
+            symbols = symbols_of(encode(batch["word"], bin_starts))
+            np.add.at(totals[0], symbols, batch["n"].to_numpy() + 1)
+        return totals
+
+    tasks = len(vocabulary.inputFiles())
+    blocks = reduce_counts(vocabulary, count, lambda _, total: total.astype(np.float32), tasks)
+    return _overwritten(np.zeros(maxent.SYMBOLS, np.float32), blocks)
 
-    counts = np.zeros(maxent.SYMBOLS)
-    partial_counts = vocabulary.mapInArrow(add_up, "bin long, n double")
-    for number, count in partial_counts.groupBy("bin").sum("n").collect():
-        counts[number] = count
-    return counts
+
+def _overwritten(target: np.ndarray, blocks: DataFrame) -> np.ndarray:
+    """The array with the results of `reduce_counts` put in their places."""
+    with lean_settings(blocks.sparkSession):
+        for start, values in zip(*blocks.toArrow().columns):
+            block = np.frombuffer(values.as_buffer(), target.dtype)
+            target.reshape(-1)[start.as_py() :][: len(block)] = block
+    return target
 
 
 def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
@@ -183,36 +201,42 @@ def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
 
 
 def _train(
-    corpus: DataFrame, tokens: int, bin_starts: np.ndarray, bin_counts: np.ndarray
+    corpus: DataFrame, tokens: int, bin_starts: np.ndarray, symbol_counts: np.ndarray
 ) -> np.ndarray:
-    def as_bins(batches: Batches) -> Batches:
+    def as_tokens(batches: Batches) -> Batches:
         for batch in bounded(batches, "text", BATCH_BYTES):
             spellings, numbers, lengths = _tokens(batch["text"])
-            packed = binary_array(_encode(spellings, bin_starts).take(numbers), lengths)
+            packed = binary_array(encode(spellings, bin_starts).take(numbers), lengths)
             yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": packed})
 
-    def tally(weights: Broadcast, batches: Batches, counts: np.ndarray) -> None:
-        predictor = maxent.Predictor(weights.value, bin_counts)
-        for batch in bounded(batches, "tokens", BATCH_BYTES // 8 * TOKEN.itemsize):
-            data, sizes = bytes_of(batch["tokens"])
-            seen = data.view(TOKEN)
-            predictor.tally(seen["bin"], sizes // TOKEN.itemsize, counts, seen["word"])
-
     weights = np.zeros(maxent.WEIGHTS_SHAPE, np.float32)
     tasks = max(math.ceil(tokens / len(RATES) / TOKENS_PER_TASK), 1)
     with Scratch():
-        binned = stored(corpus.mapInArrow(as_bins, "doc_id long, tokens binary"))
+        encoded = stored(corpus.mapInArrow(as_tokens, "doc_id long, tokens binary"))
         for turn, rate in enumerate(RATES):
-            mini_batch = binned.where(F.pmod(F.xxhash64("doc_id"), F.lit(len(RATES))) == turn)
-            current = corpus.sparkSession.sparkContext.broadcast(weights)
-            counts = sum_over_partitions(
-                mini_batch.coalesce(tasks), partial(tally, current), np.stack([weights] * 2), tasks
-            )
-            current.destroy()
-            weights = maxent.gradient_step(weights, counts, rate)
+            mini_batch = encoded.where(F.pmod(F.xxhash64("doc_id"), F.lit(len(RATES))) == turn)
+            current = corpus.sparkSession.sparkContext.broadcast((weights, symbol_counts))
+            tally, step = partial(_tally, current), partial(_step, current, rate)
+            _overwritten(weights, reduce_counts(mini_batch.coalesce(tasks), tally, step, tasks))
+            current.destroy(blocking=True)
     return weights
 
 
+def _tally(model: Broadcast, batches: Batches) -> np.ndarray:
+    predictor = maxent.Predictor(*model.value)
+    counts = np.zeros((2, *maxent.WEIGHTS_SHAPE), np.uint32)
+    for batch in bounded(batches, "tokens", BATCH_BYTES // 8 * TOKEN.itemsize):
+        data, sizes = bytes_of(batch["tokens"])
+        seen = data.view(TOKEN)
+        predictor.tally(symbols_of(seen), sizes // TOKEN.itemsize, counts, seen["word"])
+    return counts.reshape(2, -1)
+
+
+def _step(model: Broadcast, rate: float, start: int, counts: np.ndarray) -> np.ndarray:
+    weights, _ = model.value
+    return maxent.gradient_step(weights.ravel()[start : start + counts.shape[1]], counts, rate)
+
+
 def _tokens(batch: pa.Array) -> Lexicon:
     """The words of the texts, with an end after those of each."""
     spellings, words, lengths = lexicon_of(pc.ascii_lower(batch))
@@ -228,13 +252,13 @@ def _count_words(batches: Batches) -> Batches:
 
 def _score_common_words(shared: Broadcast, batches: Batches) -> Batches:
     """Sums over the tokens whose counts are at hand. The others are listed as `rare`."""
-    common, bin_starts, bin_counts, weights = shared.value
-    predictor = maxent.Predictor(weights, bin_counts)
+    common, bin_starts, symbol_counts, weights = shared.value
+    predictor = maxent.Predictor(weights, symbol_counts)
     log_counts = np.append(np.log10(common["n"].to_numpy() + 1), 0)
     for batch in bounded(batches, "text", BATCH_BYTES):
         spellings, numbers, lengths = _tokens(batch["text"])
-        seen = _encode(spellings, bin_starts).take(numbers)
-        gains = predictor.gains(seen["bin"], lengths, seen["word"])
+        seen = encode(spellings, bin_starts).take(numbers)
+        gains = predictor.gains(symbols_of(seen), lengths, seen["word"])
         row = pc.index_in(spellings, common["word"]).fill_null(-1).to_numpy()[numbers]
         known = row >= 0
         rare = {"word": spellings.take(numbers[~known]), "gain": gains[~known].astype(np.float32)}

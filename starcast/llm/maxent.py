@@ -1,31 +1,51 @@
 """A hashed maximum-entropy model of symbol sequences, with a class-factored softmax.
 
-The `SYMBOLS` symbols fall into `WIDTH` classes of `WIDTH` each, and the probability of the next one
-is that of its class times its own within the class (Goodman, 2001). Either factor is a softmax of
-the prior plus one row of weights per feature. A feature is an n-gram or a skip-gram of the words
-before; hashed together with the softmax in question, it picks its row (Mikolov et al., 2011).
-
-A symbol may stand for many words. `words` tells them apart, as a 32-bit number for each place of
-the sequences. Without it, each symbol is one word. The symbols before are features too, and
-stand in for a word that is too rare to have taught much.
+A symbol is a path of `LEVELS` choices among `WIDTH`, and its probability is the product of theirs
+(Goodman, 2001). The first two choices lead to its bin, and the others to the symbol within that.
+Each is a softmax of the prior plus one row of weights per feature. A feature is an n-gram or a
+skip-gram of what came before; hashed together with the softmax in question, it picks its row
+(Mikolov et al., 2011).
+
+`words` gives a 32-bit number for the word at each place of the sequences. Without it, each symbol
+is one word. The bins before are features too, and stand in for a word that is too rare to have
+taught much.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from starcast.llm.arrays import GOLDEN, mix, offsets_of, ranges
 
-WIDTH = 32
-SYMBOLS = WIDTH * WIDTH
+CHOICE_BITS = 5
+WIDTH = 2**CHOICE_BITS
+LEVELS = 4
+SYMBOLS = WIDTH**LEVELS
+BINS = WIDTH**2
+BIN_SYMBOLS = SYMBOLS // BINS
 
-# The symbol that ends a sequence, and that is taken to stand before its start.
+# What is taken to stand before the start of a sequence.
 BOUNDARY = 0
 
-# The features, each as the distances of its words: a bigram, a trigram and two skip-bigrams.
-WORD_TEMPLATES = ((1,), (1, 2), (2,), (3,))
-SYMBOL_TEMPLATES = ((1,), (2,))
-TEMPLATES = WORD_TEMPLATES + SYMBOL_TEMPLATES
+
+class Template(NamedTuple):
+    """A kind of feature: the words or bins at some `distances`, and the `levels` that it informs."""
+
+    source: str
+    distances: tuple[int, ...]
+    levels: tuple[int, ...] = (0, 1)
+
+
+TEMPLATES = (
+    Template("words", (1,)),
+    Template("words", (1, 2)),
+    Template("words", (2,)),
+    Template("words", (3,)),
+    Template("bins", (1,)),
+    Template("bins", (2,)),
+    Template("words", (1,), levels=(2, 3)),
+)
 
 ROW_BITS = 15
 WEIGHTS_SHAPE = (len(TEMPLATES), 2**ROW_BITS, WIDTH)
@@ -36,25 +56,38 @@ PENALTY = 8.0
 CHUNK = 2**12
 
 
+class _Choices(NamedTuple):
+    """Choices on one level: their `places`, their softmax, its outcome, and rows by template."""
+
+    level: int
+    places: slice | np.ndarray
+    softmax: np.ndarray
+    outcome: np.ndarray
+    rows: dict[int, np.ndarray]
+
+
 class Predictor:
     """The model for given `weights` and for `prior`, the frequency of each symbol."""
 
     def __init__(self, weights: np.ndarray, prior: np.ndarray) -> None:
         # Multiplying rows of factors spares an exponential per token and outcome.
         self._factors = np.exp(weights)
-        by_class = np.maximum(prior / max(prior.sum(), 1), 1e-20).reshape(WIDTH, WIDTH)
-        priors = np.vstack([by_class, by_class.sum(axis=1)])
-        self._priors = (priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
+        self._priors, self._is_open = [], []
+        for level in range(LEVELS):
+            mass = prior.reshape(WIDTH**level, WIDTH, -1).sum(axis=2)
+            shares = mass / np.maximum(mass.sum(axis=1, keepdims=True), 1)
+            self._priors.append(np.maximum(shares, 1e-20).astype(np.float32))
+            self._is_open.append(np.count_nonzero(mass, axis=1) > 1)
 
     def gains(
         self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
     ) -> np.ndarray:
         """For each symbol, log10 of its probability in context over its prior probability."""
         ratios = np.ones(len(symbols))
-        for part, softmax, outcome, rows in _decisions(symbols, lengths, words):
-            odds = self._odds(softmax, rows)
-            chance = odds[np.arange(len(odds)), outcome] / np.einsum("ij->i", odds)
-            ratios[part] *= chance / self._priors[softmax, outcome]
+        for choices in self._choices(symbols, lengths, words):
+            tilt, priors = self._tilt(choices), self._priors[choices.level].take(choices.softmax, 0)
+            own = tilt.take(np.arange(len(tilt)) * WIDTH + choices.outcome)
+            ratios[choices.places] *= own / np.einsum("ij,ij->i", tilt, priors)
         return np.log10(ratios)
 
     def tally(
@@ -70,62 +103,77 @@ class Predictor:
         a token touches two cells of a row and not all. The draws follow from the sequence alone.
         """
         seeds = mix(ranges(lengths.astype(np.int64) << 32, lengths).view(np.uint64))
-        cells = np.empty((2, len(TEMPLATES), 2 * len(symbols)), np.int32)
-        filled = 0
-        for part, softmax, outcome, rows in _decisions(symbols, lengths, words):
-            so_far = self._odds(softmax, rows).cumsum(axis=1)
-            chance = mix(seeds[part] + rows.sum(axis=0).view(np.uint64)) >> 41
+        cells = [[] for _ in TEMPLATES]
+        for choices in self._choices(symbols, lengths, words):
+            odds = self._tilt(choices)
+            odds *= self._priors[choices.level].take(choices.softmax, 0)
+            so_far = odds.cumsum(axis=1)
+            chance = mix(seeds[choices.places] + sum(choices.rows.values()).view(np.uint64)) >> 41
             mark = chance.astype(np.float32) / 2**23 * so_far[:, -1]
-            drawn = (so_far > mark[:, None]).argmax(axis=1)
-            new = slice(filled, filled := filled + len(drawn))
-            cells[:, :, new] = rows * WIDTH + np.stack([outcome, drawn])[:, None]
-
-        for kind, template in np.ndindex(cells.shape[:2]):
-            found = np.bincount(cells[kind, template], minlength=WIDTH << ROW_BITS)
-            counts[kind, template] += found.astype(np.float32).reshape(-1, WIDTH)
-
-    def _odds(self, softmax: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        odds = self._priors.take(softmax, axis=0)
-        for factors, row in zip(self._factors, rows):
-            odds *= factors.take(row, axis=0)
-        return odds
+            outcomes = np.stack([choices.outcome, (so_far > mark[:, None]).argmax(axis=1)])
+            for template, rows in choices.rows.items():
+                cells[template].append((rows * WIDTH + outcomes).astype(np.int32))
+
+        for template, parts in enumerate(cells):
+            for total, touched in zip(counts[:, template], np.hstack(parts) if parts else ()):
+                np.add.at(total.reshape(-1), touched, total.dtype.type(1))
+
+    def _tilt(self, choices: _Choices) -> np.ndarray:
+        """By choice and outcome, the factor by which the features multiply its prior."""
+        first, *others = choices.rows.items()
+        tilt = self._factors[first[0]].take(first[1], axis=0)
+        for template, rows in others:
+            tilt *= self._factors[template].take(rows, axis=0)
+        return tilt
+
+    def _choices(
+        self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None
+    ) -> Iterator[_Choices]:
+        """Chunk by chunk and level by level, the choices that have more than one outcome."""
+        sources = {"words": symbols if words is None else words, "bins": symbols // BIN_SYMBOLS}
+        earlier = {name: _earlier(values, lengths) for name, values in sources.items()}
+        for start in range(0, len(symbols), CHUNK):
+            part = slice(start, start + CHUNK)
+            own = symbols[part].astype(np.int64)
+            contexts = np.zeros((len(TEMPLATES), len(own)), np.int64)
+            for context, (source, distances, _) in zip(contexts, TEMPLATES):
+                for distance in distances:
+                    context[:] = context << 32 | earlier[source][distance][part]
+
+            for level in range(LEVELS):
+                path = own >> CHOICE_BITS * (LEVELS - 1 - level)
+                used = [number for number, kind in enumerate(TEMPLATES) if level in kind.levels]
+                places, features = part, contexts[used]
+                if not (is_open := self._is_open[level].take(path >> CHOICE_BITS)).all():
+                    kept = np.flatnonzero(is_open)
+                    places, features, path = start + kept, features.take(kept, 1), path.take(kept)
+                softmax = path >> CHOICE_BITS
+                rows = dict(zip(used, feature_rows(features, level, softmax)))
+                yield _Choices(level, places, softmax, path & WIDTH - 1, rows)
+
+
+def feature_rows(contexts: np.ndarray, level: int, softmax: np.ndarray) -> np.ndarray:
+    """The row of weights that each context has for a softmax of a level."""
+    hashes = (contexts * (SYMBOLS + 1) + (softmax * LEVELS + level)).view(np.uint64) * GOLDEN
+    return (hashes >> 64 - ROW_BITS).view(np.int64)
 
 
 def gradient_step(weights: np.ndarray, counts: np.ndarray, rate: float) -> np.ndarray:
     """The weights after one step up the penalised log-likelihood, given the summed `tally`.
 
     Each gradient is divided by an estimate of its curvature, so that rare and common features
-    move alike, and no weight moves by much more than twice `rate`.
+    move alike, and no weight moves by much more than twice `rate`. Untouched weights stay.
     """
     observed, expected = counts
-    gradient = observed - expected - PENALTY * weights
-    return weights + rate * gradient / ((observed + expected) / 2 + PENALTY)
+    gradient = np.where(observed + expected > 0, observed - expected - PENALTY * weights, 0)
+    return (weights + rate * gradient / ((observed + expected) / 2 + PENALTY)).astype(np.float32)
 
 
 def _earlier(values: np.ndarray, lengths: np.ndarray) -> dict[int, np.ndarray]:
     """By distance, the value that stands so far before each place."""
     starts = offsets_of(lengths)[:-1]
     earlier = {0: values}
-    for distance in range(1, max(map(max, TEMPLATES)) + 1):
+    for distance in range(1, max(max(kind.distances) for kind in TEMPLATES) + 1):
         earlier[distance] = np.roll(earlier[distance - 1], 1)
         earlier[distance][starts] = BOUNDARY
     return earlier
-
-
-def _decisions(
-    symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """Chunk by chunk, each symbol's two choices: the softmax, its outcome, its rows of weights."""
-    sources = [_earlier(symbols if words is None else words, lengths)] * len(WORD_TEMPLATES)
-    sources += [_earlier(symbols, lengths)] * len(SYMBOL_TEMPLATES)
-
-    for start in range(0, len(symbols), CHUNK):
-        part = slice(start, start + CHUNK)
-        its_class, member = np.divmod(symbols[part], WIDTH, dtype=np.int64)
-        contexts = np.zeros((len(TEMPLATES), len(member)), np.int64)
-        for context, earlier, distances in zip(contexts, sources, TEMPLATES):
-            for distance in distances:
-                context[:] = context << 32 | earlier[distance][part]
-        for softmax, outcome in ((np.full(len(member), WIDTH), its_class), (its_class, member)):
-            hashes = (contexts * (WIDTH + 1) + softmax).view(np.uint64) * GOLDEN
-            yield part, softmax, outcome, (hashes >> 64 - ROW_BITS).view(np.int64)

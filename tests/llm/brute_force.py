@@ -8,6 +8,9 @@ from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+
+from starcast.llm import language_model, maxent
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -90,6 +93,48 @@ def unigram_scores(training, texts):
     }
 
 
+def log_probabilities(model, training, texts):
+    """id -> log10 probability, one softmax at a time. Hashes and weights are the model's."""
+
+    def tokens(text):
+        return [*words((text or "").translate(ASCII_LOWER)), language_model.END]
+
+    def coded(spellings):
+        found = language_model.encode(pa.array(spellings), model.bin_starts)
+        history = {"words": found["word"].tolist(), "bins": found["bin"].tolist()}
+        return language_model.symbols_of(found).tolist(), history
+
+    counts = Counter(token for text in training.values() for token in tokens(text))
+    known_mass, mass = counts.total() + len(counts), Counter()
+    for count, symbol in zip(counts.values(), coded(list(counts))[0]):
+        for below in range(maxent.LEVELS):
+            mass[below, symbol // maxent.WIDTH**below] += count + 1
+
+    def chance(symbol, history, at, level):
+        below = maxent.LEVELS - 1 - level
+        softmax, outcome = divmod(symbol // maxent.WIDTH**below, maxent.WIDTH)
+        odds = np.array([mass[below, softmax * maxent.WIDTH + k] for k in range(maxent.WIDTH)])
+        for table, (source, distances, levels) in zip(model.weights, maxent.TEMPLATES):
+            context = np.zeros(1, np.int64)
+            for distance in distances:
+                context = context << 32 | (history[source][at - distance] if distance <= at else 0)
+            if level in levels:
+                odds = odds * np.exp(table[maxent.feature_rows(context, level, softmax)[0]])
+        return odds[outcome] / odds.sum()
+
+    def log_probability(found):
+        symbols, history = coded(found)
+        total = -len(found) * math.log10(known_mass + 1)
+        for at, (token, symbol) in enumerate(zip(found, symbols)):
+            if token in counts:
+                path = [chance(symbol, history, at, level) for level in range(maxent.LEVELS)]
+                share = (counts[token] + 1) / mass[0, symbol]
+                total += math.log10(known_mass * math.prod(path) * share)
+        return total
+
+    return {doc_id: log_probability(tokens(text)) for doc_id, text in texts.items()}
+
+
 def contamination(texts, items, size=10):
     """id -> (words, places of the words that are hit, ids of the items `(id, text)` concerned)."""
 

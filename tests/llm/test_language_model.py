@@ -65,6 +65,19 @@ def test_uncommon_words_that_begin_alike_are_different_contexts(spark):
     assert rows[2].score > rows[3].score + 0.2
 
 
+def test_context_chooses_between_rare_words_that_share_a_bin(spark):
+    filler = " ".join(f"w{number}" for number in range(1500))
+    pairs = ["quiet neighbourhood", "quiet neighbourly", "very neighbourly", "very neighbourhood"]
+    training = dict(enumerate([filler] * 150 + pairs[::2] * 120))
+    model = LanguageModel.fit(documents(spark, training))
+
+    texts = dict(enumerate([*pairs, "w7 W8 unheard-of w9 w3", None]))
+    scores = {key: row.score for key, row in by_id(model.score(documents(spark, texts))).items()}
+    assert scores[0] > scores[1] + 0.2
+    assert scores[2] > scores[3] + 0.2
+    assert scores == pytest.approx(brute_force.log_probabilities(model, training, texts), abs=1e-5)
+
+
 def test_odd_rows_score_alike_whether_counts_are_broadcast_or_joined(spark):
     training = {key: text for key, text in ODD_TEXTS.items() if key != 2**63 - 1}
     texts = ODD_TEXTS | {1: prose(1, 50, "north"), 2: "TIE a É é"}

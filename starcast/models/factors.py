@@ -2,46 +2,42 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.axes import ITEM, USER, labelled, one_axis
 from starcast.functions.vectors import dot
+from starcast.models.saved_factors import SavedFactors
 from starcast.operators.factorization import DEFAULT_ALS, AlsSettings, best_factors, factorize
 from starcast.operators.fallback import cold_source, is_warm, mean_prediction
-from starcast.operators.indexing import build_index, encode
 from starcast.operators.joins import attach, lookup
 from starcast.operators.ratings import axis_means
 from starcast.sources.files import publish_json, read_json
-from starcast.sources.store import TableStore
-from starcast.sources.workspace import Scratch, materialize
+from starcast.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class FactorModel:
     """A vector for every user and business, whose dot product predicts stars.
 
-    `table` is the id table `(axis, id, n, mean, factors)`. It is keyed by the real ids, so the
-    numbering used in training plays no part in scoring.
+    `table` is the id table `(axis, id, n, mean, factors)`. A model that was loaded also knows where
+    it is `saved`, and scores requests without shuffling that table.
     """
 
     table: DataFrame
     settings: AlsSettings
+    saved: SavedFactors | None = None
 
     @classmethod
     def fit(cls, ratings: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> FactorModel:
         """Factorise usable ratings, repeats included."""
-        with Scratch() as scratch:
-            index = build_index(ratings)
-            factors = factorize(encode(ratings, index), settings)
-            table = materialize(index.join(factors, ["axis", "idx"]).drop("idx"))
-            return cls(scratch.result(table), settings)
+        return cls(factorize(ratings, settings, on="id"), settings)
 
     def score(self, requests: DataFrame) -> DataFrame:
         """The warm requests alone, with `user_factors`, `item_factors` and `prediction`."""
-        known = attach(requests, self.table, "factors", how="inner")
+        known = attach(requests, self._rows_for(requests), "factors", how="inner")
         return known.select(
             *requests.columns, USER.factors, ITEM.factors, self._product().alias("prediction")
         )
@@ -53,7 +49,7 @@ class FactorModel:
         fallback, the mean of whichever id is known.
         """
         fallback = F.when(~is_warm(), mean_prediction())
-        return attach(requests, self.table, "mean", "factors").select(
+        return attach(requests, self._rows_for(requests), "mean", "factors").select(
             *requests.columns,
             F.coalesce(cold_source(), F.lit("als")).alias("source"),
             fallback.alias("fallback"),
@@ -74,19 +70,25 @@ class FactorModel:
 
     def fold_in(self, ratings: DataFrame) -> FactorModel:
         """A model that also knows the new users in `ratings`. Trained vectors stay as they are."""
-        return replace(self, table=self.table.unionByName(materialize(self.newcomers(ratings))))
+        added = materialize(self.newcomers(ratings))
+        return FactorModel(self.table.unionByName(added), self.settings)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        spark = self.table.sparkSession
-        publish_json(spark, f"{path}/settings.json", asdict(self.settings))
-        _factor_store(spark, path).commit({"factors": self.table})
+        publish_json(self.table.sparkSession, f"{path}/settings.json", asdict(self.settings))
+        SavedFactors.write(self.table, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
         """Read a model written by `save`, with any users that were folded in since."""
         settings = AlsSettings(**read_json(spark, f"{path}/settings.json"))
-        return cls(_factor_store(spark, path).read("factors"), settings)
+        saved = SavedFactors.open(spark, path)
+        return cls(saved.table(), settings, saved)
+
+    def _rows_for(self, requests: DataFrame) -> DataFrame:
+        if self.saved is None or requests.isStreaming:
+            return self.table
+        return self.saved.rows_for(requests)
 
     def _product(self) -> Column:
         return dot(USER.factors, ITEM.factors, self.settings.rank)
@@ -97,10 +99,6 @@ def fold_into_saved_model(path: str, ratings: DataFrame) -> FactorModel:
 
     Nothing that was saved before is rewritten, and a second call finds no new users.
     """
-    spark = ratings.sparkSession
-    _factor_store(spark, path).commit({"factors": FactorModel.load(spark, path).newcomers(ratings)})
-    return FactorModel.load(spark, path)
-
-
-def _factor_store(spark: SparkSession, path: str) -> TableStore:
-    return TableStore(spark, path, keys={"factors": []})
+    model = FactorModel.load(ratings.sparkSession, path)
+    model.saved.add(model.newcomers(ratings))
+    return FactorModel.load(ratings.sparkSession, path)

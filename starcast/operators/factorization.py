@@ -1,36 +1,41 @@
-"""Alternating least squares on numbered ratings `(user_idx, item_idx, stars)`.
+"""Alternating least squares, in which only factors move.
 
 The objective is that of Zhou et al. (2008): the sum over ratings of the squared error of the dot
 product, plus `reg` times the squared lengths of both vectors. There are no biases, and repeated
 ratings all count.
 
-Half an iteration is a join and an aggregate in double precision, in which a hot id costs each task
-one row of sums. Spark's own ALS is not used: it holds all ratings of an id in one task, works in
-single precision, and starts from a point that depends on its number of blocks. Here the same
-ratings and settings give the same factors, however they are partitioned.
+The ratings are shuffled once, into the blocks of `starcast.operators.rating_blocks`. Half an
+iteration is then one pass over the blocks of an axis: each reads its mail, sums and solves the
+equations of its ids, and mails the results to its peers.
+
+Spark's own ALS is not used: it holds all ratings of an id in one task, works in single precision,
+and starts from a point that depends on its number of blocks. Here the same ratings and settings
+give the same factors, up to rounding, however they are partitioned.
 """
 
 import math
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.axes import AXES, IDX_PAIR, ITEM, USER, Axis, labelled
+from starcast.axes import ITEM, USER, Axis, labelled
 from starcast.functions.vectors import dot
-from starcast.operators.joins import attach, lookup, shuffle_partitions, union_all
+from starcast.operators import normal_equations
+from starcast.operators.joins import attach, union_all
+from starcast.operators.rating_blocks import Block, RatingBlocks, unpack
 from starcast.sources.workspace import Scratch, materialize
 
 # Stars beyond this size could overflow the normal equations, so the whole problem is scaled down.
 LARGEST_STARS = 1e140
 
-# A system's ridge is at least this share of its trace. Less would be lost in rounding.
-LEAST_RELATIVE_RIDGE = 1e-12
+# The mail is stored this often, which bounds what the loss of an executor has to repeat.
+ITERATIONS_PER_CHECKPOINT = 5
 
-MIN_RATINGS_PER_TASK = 25_000
+MAIL = "block long, source long, vectors binary, sums binary"
 
 # Factors never repeat, so trying to compress them only takes time.
 INCOMPRESSIBLE = {"compression": "none", "parquet.enable.dictionary": "false"}
@@ -53,77 +58,59 @@ class AlsSettings:
 DEFAULT_ALS = AlsSettings()
 
 
-def factorize(encoded: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> DataFrame:
-    """The stored table `(axis, idx, factors)` of every id that occurs in `encoded`."""
-    return factorize_in_stages(encoded, [settings.iterations], settings)[settings.iterations]
+def factorize(
+    ratings: DataFrame, settings: AlsSettings = DEFAULT_ALS, on: str = "idx"
+) -> DataFrame:
+    """The stored id table `(axis, <on>, n, mean, factors)` of every id in the ratings.
+
+    With `on="idx"` the ratings name their ids by number, and with `on="id"` as they are. They are
+    read more than once, and must be the same each time.
+    """
+    return factorize_in_stages(ratings, [settings.iterations], settings, on)[settings.iterations]
 
 
 def factorize_in_stages(
-    encoded: DataFrame, stops: Collection[int], settings: AlsSettings = DEFAULT_ALS
+    ratings: DataFrame, stops: Collection[int], settings: AlsSettings = DEFAULT_ALS, on: str = "idx"
 ) -> dict[int, DataFrame]:
     """What `factorize` gives for each number of iterations in `stops`, from a single run."""
+    count, largest = ratings.agg(F.count("*"), F.max(F.abs("stars"))).first()
+    unit = max((largest or 0) / LARGEST_STARS, 1.0)
+    settings = replace(settings, reg=settings.reg / unit)
+    unscaled = {
+        "mean": F.col("mean") * unit,
+        "factors": F.transform("factors", lambda factor: factor * math.sqrt(unit)),
+    }
     with Scratch() as scratch:
-        ratings = materialize(encoded.select(*IDX_PAIR, "stars"))
-        size = F.max(F.abs("stars"))
-        count, largest = ratings.agg(F.count("*"), size).first()
-        unit = max((largest or 0) / LARGEST_STARS, 1.0)
-        ratings = ratings.withColumn("stars", F.col("stars") / unit)
-        arranged = {axis: materialize(_in_order_of(ratings, count, axis)) for axis in AXES}
-        unscaled = F.transform("factors", lambda factor: factor * math.sqrt(unit)).alias("factors")
-
-        users = ratings.groupBy(USER.idx).agg(F.sqrt(size).alias("size"))
-        sides = {USER: materialize(users.select(USER.idx, _hashed_start(settings)))}
-        best, stages = best_factors(settings.rank, settings.reg / unit), {}
+        blocks = RatingBlocks.arrange(ratings.withColumn("stars", F.col("stars") / unit), count, on)
+        mail, stages = {ITEM: _first_mail(blocks, settings)}, {}
         for iteration in range(1, max(stops) + 1):
-            for axis in (ITEM, USER):
-                observed = lookup(arranged[axis], sides[axis.other], [axis.other.idx])
-                sides[axis] = materialize(observed.groupBy(axis.idx).agg(best), **INCOMPRESSIBLE)
+            if iteration in stops or iteration % ITERATIONS_PER_CHECKPOINT == 0:
+                mail[ITEM] = materialize(mail[ITEM], **INCOMPRESSIBLE)
+                scratch.keep(blocks.table, mail[ITEM], *stages.values())
+            mail[USER] = _answers(blocks, ITEM, mail[ITEM], settings)
             if iteration in stops:
-                parts = [labelled(sides[axis].toDF("idx", "factors"), axis) for axis in AXES]
-                stages[iteration] = union_all(parts).select("axis", "idx", unscaled)
-            scratch.keep(*arranged.values(), sides[USER], *stages.values())
+                table = union_all(_factors(blocks, axis, mail[axis], settings) for axis in mail)
+                table = table.withColumns(unscaled).withColumnRenamed("id", on)
+                stages[iteration] = materialize(table)
+            mail[ITEM] = _answers(blocks, USER, mail[USER], settings)
         scratch.keep(*stages.values())
     return stages
 
 
-def _in_order_of(ratings: DataFrame, count: int, axis: Axis) -> DataFrame:
-    """Even partitions in which an id's ratings lie together, so most sums finish in one task."""
-    tasks = min(count // MIN_RATINGS_PER_TASK + 1, shuffle_partitions(ratings))
-    numbered = ratings.withColumn("row", F.monotonically_increasing_id())
-    return numbered.repartitionByRange(tasks, axis.idx, "row").drop("row")
-
-
-def _hashed_start(settings: AlsSettings) -> Column:
-    """A user's pseudo-random vector, shorter than `size` and the same if a task runs again."""
-    places = [F.xxhash64(F.lit(settings.seed), F.lit(i), USER.idx) for i in range(settings.rank)]
-    scale = F.col("size") / (2**32 * math.sqrt(settings.rank))
-    return F.array(*[F.pmod(place, F.lit(2**32)) * scale for place in places]).alias("factors")
-
-
 def best_factors(rank: int, reg: float) -> Column:
     """Aggregate over an id's ratings: the `factors` that minimise the objective.
 
-    Each row has `stars` and the fixed `factors` of the other side. Spark sums the normal
-    equations per id, and NumPy solves them a batch at a time. A solution that is not finite
-    fails the job rather than become part of a model.
+    Each row has `stars` and the fixed `factors` of the other side. This is half an iteration for
+    ratings that are used just once, and so are not worth arranging.
     """
-    rows, columns = np.triu_indices(rank)
-    terms = [f"factors[{i}] * factors[{j}]" for i, j in zip(rows, columns)]
+    terms = [f"factors[{i}] * factors[{j}]" for i, j in zip(*np.triu_indices(rank))]
     terms += [f"factors[{i}] * stars" for i in range(rank)]
     totals = F.expr(f"array({', '.join(f'sum({term})' for term in terms)}, double(count(*)))")
 
     @F.arrow_udf("array<double>")
     def solve(summed: pa.Array) -> pa.Array:
         sums = summed.flatten().to_numpy().reshape(len(summed), -1)
-        triangles, targets, _ = np.hsplit(sums / sums[:, -1:], [len(rows), -1])
-        systems = np.empty((len(sums), rank, rank))
-        systems[:, rows, columns] = systems[:, columns, rows] = triangles
-        ridges = np.maximum(reg, LEAST_RELATIVE_RIDGE * np.trace(systems, axis1=1, axis2=2))
-        systems += ridges[:, None, None] * np.eye(rank)
-        solutions = np.linalg.solve(systems, targets[..., None]).ravel()
-        if not np.isfinite(solutions).all():
-            raise FloatingPointError("The stars are too large for the factors to be finite.")
-        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * rank, solutions)
+        return _as_lists(normal_equations.solve(sums, rank, reg))
 
     return solve(totals).alias("factors")
 
@@ -132,3 +119,85 @@ def reconstruct(encoded: DataFrame, factors: DataFrame, settings: AlsSettings) -
     """The numbered rows whose ids both have factors, with both vectors and their `prediction`."""
     known = attach(encoded, factors, "factors", on="idx", how="inner")
     return known.withColumn("prediction", dot(USER.factors, ITEM.factors, settings.rank))
+
+
+def _first_mail(blocks: RatingBlocks, settings: AlsSettings) -> DataFrame:
+    """Users start from hashes of their ids, as vectors shorter than the root of their stars."""
+
+    def draws(user: Column) -> Column:
+        hashes = [F.xxhash64(F.lit(settings.seed), F.lit(i), user) for i in range(settings.rank)]
+        return F.array(*hashes)
+
+    def start(row: pa.Table) -> pa.Table:
+        block = unpack(row)
+        drawn = row["ids"][0].values.to_numpy().reshape(-1, settings.rank) % 2**32 / 2**32
+        return _outgoing(row, block, drawn * np.sqrt(block["id_size"] / settings.rank)[:, None])
+
+    users = blocks.side(USER).withColumn("ids", F.flatten(F.transform("ids", draws)))
+    return users.groupBy("block").applyInArrow(start, MAIL)
+
+
+def _answers(blocks: RatingBlocks, axis: Axis, mail: DataFrame, settings: AlsSettings) -> DataFrame:
+    """Half an iteration: the mail that the blocks of an axis send in return for theirs."""
+
+    def answer(row: pa.Table, received: pa.Table) -> pa.Table:
+        block = unpack(row)
+        return _outgoing(row, block, _solve(block, received, settings))
+
+    own = blocks.side(axis).drop("ids", "id_stars", "id_size")
+    return own.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(answer, MAIL)
+
+
+def _factors(blocks: RatingBlocks, axis: Axis, mail: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The rows of the id table that the blocks of an axis make of their mail."""
+
+    def report(row: pa.Table, received: pa.Table) -> pa.Table:
+        block = unpack(row)
+        n, factors = block["id_n"], _as_lists(_solve(block, received, settings))
+        columns = [row["ids"][0].values, n, block["id_stars"] / n, factors]
+        return pa.table(columns, ["id", "n", "mean", "factors"])
+
+    own = blocks.side(axis)
+    id_type = own.schema["ids"].dataType.elementType.simpleString()
+    schema = f"id {id_type}, n long, mean double, factors array<double>"
+    both = own.groupBy("block").cogroup(mail.groupBy("block"))
+    return labelled(both.applyInArrow(report, schema), axis)
+
+
+def _solve(block: Block, received: pa.Table, settings: AlsSettings) -> np.ndarray:
+    rank, in_order = settings.rank, received.sort_by("source")
+    vectors, sums_of_peers = (
+        np.frombuffer(b"".join(in_order[name].to_pylist())).reshape(-1, width)
+        for name, width in (("vectors", rank), ("sums", normal_equations.row_size(rank)))
+    )
+    expected = block["slot"].max(initial=-1) + 1, len(block["stubs"])
+    if (len(vectors), len(sums_of_peers)) != expected:
+        raise RuntimeError("The ratings changed while they were being arranged in blocks.")
+    fixed, ids = vectors.take(block["slot"], axis=0), len(block["id_n"])
+    sums = normal_equations.add_up(block["owner"], ids, fixed, block["n"], block["stars"])
+    np.add.at(sums, block["stubs"], sums_of_peers)
+    return normal_equations.solve(sums, rank, settings.reg)
+
+
+def _outgoing(row: pa.Table, block: Block, factors: np.ndarray) -> pa.Table:
+    """A row of `MAIL` per peer: the vectors that it needs, and the sums for its hot ids."""
+    on_behalf = block["parcel"] >= 0
+    parcel, owner, n, stars = (block[name][on_behalf] for name in ("parcel", "owner", "n", "stars"))
+    sums = normal_equations.add_up(parcel, 0, factors.take(owner, axis=0), n, stars)
+
+    def per_peer(rows: np.ndarray, counts: np.ndarray) -> pa.Array:
+        parts = np.split(rows, np.cumsum(counts))[:-1]
+        return pa.array([part.tobytes() for part in parts], pa.binary())
+
+    return pa.table(
+        {
+            "block": block["peers"],
+            "source": pa.repeat(row["block"][0], len(block["peers"])),
+            "vectors": per_peer(factors.take(block["routes"], axis=0), block["peer_routes"]),
+            "sums": per_peer(sums, block["peer_parcels"]),
+        }
+    )
+
+
+def _as_lists(vectors: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * vectors.shape[1], vectors.ravel())

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A long table that looks up a short one need not be sorted, if every part of that is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Factorisation takes a bucket for every million ratings.
+    "spark.sql.sources.bucketing.maxBuckets": "10000000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

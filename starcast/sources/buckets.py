@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import shuffle_partitions
+from starcast.sources.files import qualified
 from starcast.sources.workspace import working_path
 
 
@@ -28,16 +29,22 @@ class Buckets:
 
     @classmethod
     def sized(cls, key: str, rows: DataFrame, size: int, least: int, most: int) -> Self:
-        """A bucket per shuffle partition, as far as each gets between `least` and `most` of `size`."""
+        """A bucket per shuffle partition, as far as each gets `least` to `most` of the `size`."""
         wanted = min(shuffle_partitions(rows), math.ceil(size / least))
         return cls(key, max(wanted, math.ceil(size / most), 1))
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows so that each bucket is one partition."""
+        return rows.repartition(self.count, self.key)
+
     def write(self, rows: DataFrame, path: str) -> DataFrame:
-        """Write the rows to a new folder, and return them as a table with this layout."""
-        spark = rows.sparkSession
-        writer = rows.repartition(self.count, self.key).write.bucketBy(self.count, self.key)
+        """Write the rows to a new folder, and return them as a table with this layout.
+
+        Any rows will do, but only arranged ones give a single file per bucket.
+        """
+        spark, writer = rows.sparkSession, rows.write.bucketBy(self.count, self.key)
         with _passing_name(spark) as name:
-            writer.sortBy(self.key).saveAsTable(name, "parquet", path=path)
+            writer.sortBy(self.key).saveAsTable(name, "parquet", path=qualified(spark, path))
             return spark.table(name)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
@@ -46,7 +53,7 @@ class Buckets:
 
     def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         """A folder that `write` made, in this session or in another."""
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
         with _passing_name(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({self.key})"

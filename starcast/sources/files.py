@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The same path, made absolute and with its file system named."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -79,7 +85,7 @@ class TransientFolder:
         self._system.deleteOnExit(self._location)
 
     def hand_over(self, name: str, target: str) -> None:
-        """Make one of the folder's files permanent, at a free path on the same file system."""
+        """Move one of the folder's files or subfolders to a free path on the same file system."""
         (_, source), (_, to) = (_locate(self._spark, at) for at in (f"{self.path}/{name}", target))
         if self._system.exists(to) or not self._system.rename(source, to):
             raise FileExistsError(target)

@@ -1,3 +1,5 @@
+import os
+
 from pyspark.sql import functions as F
 
 from starcast.sources.buckets import Buckets
@@ -6,10 +8,11 @@ from tests.support import final_plan
 
 def test_a_join_on_the_key_shuffles_only_its_other_side(spark, configure, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    layout, path = Buckets("id", 3), f"{tmp_path}/it's a table"
+    layout, path = Buckets("id", 3), os.path.relpath(tmp_path / "it's a table")
     layout.write(spark.range(100).withColumn("twice", F.col("id") * 2), path)
     table = layout.read(spark, path, "id long, twice long")
     assert spark.catalog.listTables() == []
+    assert os.path.isdir(path)
 
     joined = spark.range(200).select((F.col("id") % 2).alias("id")).join(table, "id")
     assert set(joined.collect()) == {(0, 0), (1, 2)}
@@ -26,5 +29,5 @@ def test_the_files_of_other_buckets_are_not_opened(spark, tmp_path):
 
 
 def test_buckets_grow_in_number_once_they_are_full(spark):
-    counts = [Buckets.sized("id", spark.range(1), size, 10, 100).count for size in (0, 25, 500, 5000)]
-    assert counts == [1, 3, 8, 50]
+    layouts = [Buckets.sized("id", spark.range(1), size, 10, 100) for size in (0, 25, 500, 5000)]
+    assert [layout.count for layout in layouts] == [1, 3, 8, 50]

@@ -1,15 +1,29 @@
 """The factor model, held to its objective and to held-out accuracy."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from starcast import AlsSettings, FactorModel
+from starcast import ITEM, USER, AlsSettings, FactorModel
+from starcast.models import saved_factors
 from starcast.models.factors import fold_into_saved_model
-from starcast.operators.factorization import factorize, reconstruct
+from starcast.operators import factorization, rating_blocks
+from starcast.operators.factorization import factorize, factorize_in_stages, reconstruct
 from starcast.operators.indexing import build_index, encode
 from starcast.plans import factors, inputs, neighbors
-from tests.support import PAIRS, assert_same_rows, frame, ratings_of, rmse, run_sql, working_folders
+from tests.support import (
+    PAIRS,
+    assert_same_rows,
+    final_plan,
+    frame,
+    random_triples,
+    ratings_of,
+    rmse,
+    run_sql,
+    working_folders,
+)
 
 
 def planted(held_out):
@@ -57,6 +71,86 @@ def test_the_factors_do_not_depend_on_the_partitioning(spark, configure):
     assert fit(7) == pytest.approx(in_one, abs=1e-9)
 
 
+def skewed():
+    """A hot user, a hot business, and a pair that is rated over and over."""
+    ordinary = random_triples(3, users=400, businesses=300, size=2000)
+    return [
+        *ordinary,
+        *[("busy", business, stars) for _, business, stars in ordinary[:1000]],
+        *[(user, "famous", stars) for user, _, stars in ordinary[:1000]],
+        *[("busy", "famous", stars) for _, _, stars in ordinary],
+    ]
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", (1000, 1000))
+
+
+def test_blocks_with_hot_ids_take_the_steps_of_one_plain_solver(spark, request):
+    ratings, settings = ratings_of(spark, skewed()), AlsSettings(iterations=2)
+    in_one_block = sorted(FactorModel.fit(ratings, settings).table.collect())
+    request.getfixturevalue("small_blocks")
+    stages = factorize_in_stages(ratings, [1, 2], settings, on="id").values()
+    first, second = (stage.toPandas().set_index(["axis", "id"]).sort_index() for stage in stages)
+    assert np.stack(second.factors) == pytest.approx(np.stack([r.factors for r in in_one_block]))
+
+    rows = ratings.toPandas()
+    for axis, given in [(ITEM, first), (USER, second)]:
+        own, stars = second.loc[axis.name], rows.groupby(axis.id).stars
+        assert own.n.to_dict() == stars.count().to_dict()
+        assert own["mean"].to_dict() == pytest.approx(stars.mean().to_dict())
+        roles = {
+            "user_id": rows[axis.id],
+            "user_factors": rows[axis.id].map(own.factors),
+            "item_factors": rows[axis.other.id].map(given.factors[axis.other.name]),
+        }
+        assert_users_are_optimal(rows.assign(**roles))
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, rating_blocks.MAX_BROADCAST_IDS])
+def test_no_block_holds_the_ratings_of_a_hot_id(spark, small_blocks, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(rating_blocks, "MAX_BROADCAST_IDS", broadcast_ids)
+    blocks = rating_blocks.RatingBlocks.arrange(ratings_of(spark, skewed()), 6000, on="id")
+    for axis in (USER, ITEM):
+        side = blocks.side(axis).toArrow()
+        unpacked = [rating_blocks.unpack(side[at : at + 1]) for at in range(6)]
+        assert sum(block["id_n"].sum() for block in unpacked) == 6000
+        assert max(len(block["owner"]) for block in unpacked) < 1000
+
+
+def test_iterations_shuffle_only_mail(spark, configure, small_blocks, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    materialize, plans = factorization.materialize, []
+
+    def recording(rows, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(factorization, "materialize", recording)
+    FactorModel.fit(ratings_of(spark, skewed()), AlsSettings(iterations=3))
+    shuffled = re.findall(r"Exchange .*\n(.*)", "".join(plans))
+    assert len(shuffled) == 2 * 3 + 1
+    assert all("vectors#" in source for source in shuffled)
+
+
+def test_a_saved_model_is_neither_shuffled_nor_read_whole(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(saved_factors, "BUCKET_IDS", (20, 20))
+    fitted = FactorModel.fit(ratings_of(spark, planted(True)), AlsSettings(iterations=1))
+    fitted.save(str(tmp_path))
+    for file in tmp_path.glob("*/*.parquet"):
+        if not {"u1", "u2", "b3"} & set(pd.read_parquet(file).id):
+            file.write_text("spoilt on purpose")
+
+    loaded = FactorModel.load(spark, str(tmp_path))
+    requests = frame(spark, [("u1", "b3"), ("u2", "b3"), ("u2", "b3")], PAIRS)
+    assert sorted(loaded.score(requests).collect()) == sorted(fitted.score(requests).collect())
+    plan = final_plan(loaded.saved.rows_for(requests))
+    assert plan.count("FileScan") == 2
+    assert not any("factors#" in source for source in re.findall(r"Exchange .*\n(.*)", plan))
+
+
 @pytest.mark.parametrize("stars", [1e12, 1e39, -1e300])
 def test_one_huge_rating_leaves_all_factors_finite_and_is_fitted(spark, stars):
     ratings = ratings_of(spark, [*planted(True), ("u0", "b1", stars), ("stray", "b2", stars)])

@@ -31,6 +31,7 @@ def _predict(spark: SparkSession, options: Namespace) -> dict:
         options.output,
         rule=NeighborRule(k=options.neighbors, direction=options.direction),
         rejects_path=options.rejects,
+        run_id=options.run_id,
     )
     return dict(sorted(written.groupBy("source").count().collect()))
 
@@ -67,6 +68,7 @@ def _parser() -> ArgumentParser:
         help="forward (default): only greater ids can be neighbours; symmetric: any id",
     )
     predict.add_argument("--rejects", help="folder for unusable lines (default: OUTPUT-rejects)")
+    predict.add_argument("--run-id", help="a name under which the run is appended only once")
     predict.set_defaults(run=_predict)
 
     evaluate = jobs.add_parser("evaluate", help="measure predictions by root mean squared error")

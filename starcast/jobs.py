@@ -47,17 +47,19 @@ def predict_files(
     *,
     rule: NeighborRule = ONE_WAY_RULE,
     rejects_path: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Train on one file, and append a prediction for every request line of another to a folder.
 
-    Read in name order, the folder's files give each run's header and then its predictions in the
-    order of the requests.
+    Read in the order of their paths, the folder's files give each run's header and then its
+    predictions in the order of the requests. A run that fails adds none of them.
 
     Args:
         case: 1 for matrix factorisation, 2 for user neighbours, 3 for business neighbours. Any
             other number raises `ValueError` before anything is written.
         rule: The neighbours of cases 2 and 3. By default only greater ids qualify.
         rejects_path: Where unusable lines go. By default, `<output_path>-rejects`.
+        run_id: A name for the run. If the output has a run of that name, it stays as it is.
 
     Returns:
         The rows that this run wrote, with the `source` of each prediction.
@@ -67,7 +69,8 @@ def predict_files(
     inputs = {"training": (training_path, TRAINING), "requests": (request_path, REQUESTS)}
     with Scratch() as scratch:
         predictions = _predict(predictor, *_scan_all(spark, rejects_path, **inputs), rule)
-        return scratch.result(_append(predictions, output_path, f"{rejects_path}/predictions"))
+        written = _append(predictions, output_path, f"{rejects_path}/predictions", run_id)
+        return scratch.result(written)
 
 
 def predict_files_by_factors(
@@ -137,8 +140,10 @@ def _predict(case: Case, training: DataFrame, requests: DataFrame, rule: Neighbo
     return NeighborModel.fit(RatingMatrix.build(ratings), axis, rule).predict(pairs)
 
 
-def _append(predictions: DataFrame, path: str, rejects_path: str) -> DataFrame:
-    return append_predictions(predictions, path, rejects_path, ["line_no"]).drop("line_no")
+def _append(
+    predictions: DataFrame, path: str, rejects_path: str, run_id: str | None = None
+) -> DataFrame:
+    return append_predictions(predictions, path, rejects_path, ["line_no"], run_id).drop("line_no")
 
 
 def _scan_all(

@@ -90,13 +90,18 @@ def scan(spark: SparkSession, path: str, layout: Layout, rejects_path: str) -> D
 
 
 def append_predictions(
-    predictions: DataFrame, path: str, rejects_path: str, order: Sequence[str] = PAIR
+    predictions: DataFrame,
+    path: str,
+    rejects_path: str,
+    order: Sequence[str] = PAIR,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Add one run to an output folder: its header, then its predictions by the columns of `order`.
 
     Values are unquoted and unrounded, and earlier files stay as they are. The format cannot hold an
     id with a comma or a line break. Such rows are appended to the Parquet table at `rejects_path`
-    instead. Returns the rows that were written, with all their columns.
+    instead, once per attempt. The run itself is added whole or not at all, and just once under one
+    `run_id`. Returns its rows, with all their columns.
     """
     rows = materialize(predictions)
     unwritable = F.concat_ws("", *PAIR).rlike(r"[,\r\n]")
@@ -106,7 +111,7 @@ def append_predictions(
     written = rows.where(~unwritable)
     line = F.concat_ws(",", *PAIR, F.col("prediction").cast("string"))
     lines = written.select(F.struct(*order).alias("line_no"), line.alias("line_text"))
-    append_run(lines, PREDICTION_HEADER, path)
+    append_run(lines, PREDICTION_HEADER, path, run_id)
     return written
 
 

@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.sources.files import TransientFolder, names_in, publish_text
+from starcast.sources.runs import has_run, publish_run, whole_runs
 from starcast.sources.workspace import materialize
 
 BYTE_ORDER_MARK = "\ufeff"
 
-RUN_PREFIX = "part-run"
-
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 ROW_COUNTER_BITS = 33
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """The `line_text` of every line in a file or a folder of files, in no particular order."""
-    return spark.read.schema("line_text string").text(path)
+    """The `line_text` of every line in a file, or in a folder's files and runs, in any order."""
+    return spark.read.schema("line_text string").text([path, *whole_runs(spark, path)])
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
@@ -82,23 +81,21 @@ def export_lines(lines: DataFrame, path: str) -> str:
     return path
 
 
-def append_run(lines: DataFrame, header: str, path: str) -> None:
-    """Add a header, and then numbered lines in their order, to the end of a folder of text files.
+def append_run(lines: DataFrame, header: str, path: str, run_id: str | None = None) -> None:
+    """Add a header, and then numbered lines in their order, to a folder as one run.
 
-    The files are named after the run and their place in it, so the folder read in name order is one
-    file that every run appended to. The header is a file of its own, even if no line follows. Tasks
-    write the lines out of sight, so a run that fails on the way adds nothing.
+    The run appears whole or not at all; see `starcast.sources.runs`. Its header is a file of its
+    own, even if no line follows. If the folder has a run with this `run_id`, nothing is added, so a
+    call whose outcome is unknown can simply be repeated.
     """
     spark = lines.sparkSession
-    hidden = TransientFolder(spark, path, "_run")
+    if has_run(spark, path, run_id):
+        return
+    draft = TransientFolder(spark, path, "_draft")
     try:
-        written = export_lines(lines, f"{hidden.path}/lines")
+        publish_text(spark, f"{draft.path}/header", f"{header}\n")
+        written = export_lines(lines, f"{draft.path}/lines")
         parts = sorted(names_in(spark, written, "part-*"), key=_natural_order)
-        headers = names_in(spark, path, f"{RUN_PREFIX}*-{0:08d}.txt")
-        last = max((int(re.search("[0-9]+", name)[0]) for name in headers), default=0)
-        run = f"{path}/{RUN_PREFIX}{last + 1:08d}"
-        publish_text(spark, f"{run}-{0:08d}.txt", f"{header}\n")
-        for place, name in enumerate(parts, 1):
-            hidden.hand_over(f"lines/{name}", f"{run}-{place:08d}.txt")
+        publish_run(spark, draft, ["header", *[f"lines/{name}" for name in parts]], path, run_id)
     finally:
-        hidden.remove()
+        draft.remove()

@@ -33,7 +33,7 @@ def test_predict_appends_and_evaluate_reads_it_back(spark, paths, tmp_path, caps
         return json.loads(capsys.readouterr().out)
 
     def files():
-        return {part.name: part.read_text() for part in (tmp_path / "output").glob("part-*")}
+        return {part: part.read_text() for part in tmp_path.glob("output/run-*/part-*")}
 
     sources = run("predict", training, validation, "2", output)
     assert sources == {"cold_both": 2, "neighbors": 1, "own_mean": 1}
@@ -42,8 +42,10 @@ def test_predict_appends_and_evaluate_reads_it_back(spark, paths, tmp_path, caps
     assert run("evaluate", validation, output) == {"n": 4, "rmse": pytest.approx(error)}
 
     first_run = files()
-    sources = run("predict", training, validation, "3", output, "--direction", "symmetric")
-    assert sources == {"cold_both": 2, "neighbors": 2}
+    for _ in ("attempt", "retry"):
+        options = "--direction", "symmetric", "--run-id", "second"
+        sources = run("predict", training, validation, "3", output, *options)
+        assert sources == {"cold_both": 2, "neighbors": 2}
     assert first_run.items() < files().items()
     assert run("evaluate", validation, output)["n"] == 8
 

@@ -1,12 +1,16 @@
 """Reading and writing comma-separated files. The corrupted lines are made up for the tests."""
 
 import gzip
+import shutil
+from itertools import count
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from starcast.sources import delimited
-from starcast.sources.text import export_lines, first_line, read_lines
+from starcast.sources import delimited, runs, text
+from starcast.sources.files import TransientFolder
+from starcast.sources.text import append_run, export_lines, first_line, read_lines, read_text
 from tests.odd_tables import ODD_IDS
 from tests.support import PAIRS, assert_same_rows, frame
 
@@ -30,7 +34,7 @@ def test_lines_keep_their_order_across_splits_and_files(spark, configure, tmp_pa
 
 def test_exported_lines_come_back_unchanged(spark, many_partitions, tmp_path):
     texts = [f"\ufeffstarts with a byte order mark {number}" for number in range(200)]
-    rows = [(10 * place, text) for place, text in enumerate(texts)][::-1]
+    rows = [(10 * place, line) for place, line in enumerate(texts)][::-1]
     path = export_lines(frame(spark, rows, LINES), str(tmp_path / "lines"))
     assert len(list((tmp_path / "lines").glob("part-*"))) > 1
     assert_same_rows(read_lines(spark, path).collect(), enumerate(texts, 1))
@@ -80,7 +84,7 @@ def test_output_is_headed_and_unquoted_and_separators_are_refused(spark, tmp_pat
     predictions = frame(spark, rows, PREDICTIONS).coalesce(1)
     delimited.append_predictions(predictions, f"{tmp_path}/out", f"{tmp_path}/rejects")
 
-    written = "".join(part.read_text() for part in sorted((tmp_path / "out").glob("part-*")))
+    written = "".join(part.read_text() for part in sorted(tmp_path.glob("out/run-*/part-*")))
     assert written == 'user_id, business_id, prediction\n#"u",b\\ ,3.5\n'
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rejects").drop("reason").collect(), rows[1:])
 
@@ -94,7 +98,7 @@ def test_runs_of_several_files_read_back_apart_and_in_order(spark, many_partitio
         predictions = frame(spark, numbered, f"line long, {PREDICTIONS}")
         delimited.append_predictions(predictions, str(output), f"{tmp_path}/rejects", ["line"])
 
-    files = sorted(file for file in output.iterdir() if not file.name.startswith("."))
+    files = sorted(file for file in output.rglob("[!._]*") if file.is_file())
     assert len(files) > 3 * len(runs)
     assert "".join(file.read_text() for file in files).splitlines() == [
         line
@@ -106,3 +110,55 @@ def test_runs_of_several_files_read_back_apart_and_in_order(spark, many_partitio
         for run_no, rows in enumerate(runs, 1)
         for position, row in enumerate(rows, 1)
     ]
+
+
+def numbered_lines(spark, size):
+    return frame(spark, [(line, f"u{line},b,1.0") for line in range(size)], LINES)
+
+
+def test_an_append_that_fails_at_any_step_adds_all_or_nothing(
+    spark, configure, many_partitions, tmp_path, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    lines, outcomes = numbered_lines(spark, 100), []
+
+    def failing(step):
+        def attempt(*arguments):
+            result = step(*arguments)
+            if next(steps) == fatal:
+                raise OSError("The connection is lost on purpose.")
+            return result
+
+        return attempt
+
+    fallible = [(text, "export_lines"), (text, "publish_text"), (runs, "publish_text")]
+    for owner, name in [*fallible, (TransientFolder, "hand_over")]:
+        monkeypatch.setattr(owner, name, failing(getattr(owner, name)))
+
+    for fatal in range(7):
+        steps, output = count(), f"{tmp_path}/out{fatal}"
+        with pytest.raises(OSError, match="on purpose"):
+            append_run(lines, "header", output, "nightly")
+        outcomes.append(read_text(spark, output).count())
+        append_run(lines, "header", output, "nightly")
+        assert read_text(spark, output).count() == 101
+    assert outcomes == [0] * 6 + [101]
+
+
+def test_a_run_whose_rename_broke_off_is_passed_over(spark, many_partitions, tmp_path):
+    output, header = tmp_path / "out", delimited.PREDICTION_HEADER
+    append_run(numbered_lines(spark, 100), header, f"{tmp_path}/whole", "first")
+    shutil.copytree(tmp_path / "whole", output, ignore=shutil.ignore_patterns("*-00000002.txt*"))
+    assert delimited.read_predictions(spark, str(output)).count() == 0
+
+    append_run(numbered_lines(spark, 100), header, str(output), "first")
+    rows = delimited.read_runs(spark, str(output)).collect()
+    assert sorted(row[:3] for row in rows) == [(1, line + 1, f"u{line}") for line in range(100)]
+
+
+def test_a_writer_that_finds_its_place_taken_adds_nothing(spark, tmp_path, monkeypatch):
+    append_run(numbered_lines(spark, 3), "first", str(tmp_path))
+    with monkeypatch.context() as stale, pytest.raises(FileExistsError):
+        stale.setattr(runs, "names_in", lambda *_: [])
+        append_run(numbered_lines(spark, 5), "second", str(tmp_path))
+    assert read_text(spark, str(tmp_path)).count() == 4

@@ -3,27 +3,47 @@
 Spark's `corr` divides by zero when one side is constant, and its state cannot be extended by one
 more observation afterwards. These moments can. They are centred, so that small differences between
 large stars survive, and they carry each side's range, which alone says whether it is constant.
+
+Squares of *extreme* stars would overflow or vanish. Where such stars occur, the moments are
+`rescaled`: each side of each pair is multiplied by a power of two that follows from its own range.
+That changes no correlation, and for ordinary stars it changes no moment either.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starcast.functions.values import billionths, clip
 
-_PER_SIDE = {"mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+# The magnitudes of ordinary stars, and the factor that brings any others in between.
+LEAST_ORDINARY, GREATEST_ORDINARY = 2.0**-400, 2.0**400
+RESCALING = 2.0**600
+
 
+def is_extreme(stars: str) -> Column:
+    """Whether a value calls for `rescaled` moments."""
+    return ~F.abs(stars).between(LEAST_ORDINARY, GREATEST_ORDINARY) & (F.col(stars) != 0)
 
-def moments(x: str, y: str) -> list[Column]:
+
+def moments(x: str, y: str, rescaled: bool = False) -> list[Column]:
     """Aggregates over two columns: the count `n`, and what else `pearson` reads."""
-    return [
-        F.count("*").alias("n"),
-        F.covar_pop(x, y).alias("covariance"),
-        *[
-            aggregate(column).alias(f"{name}_{side}")
-            for side, column in (("x", x), ("y", y))
-            for name, aggregate in _PER_SIDE.items()
-        ],
-    ]
+
+    def of(column: str, aggregate: Callable[[Column], Column]) -> Column:
+        if not rescaled:
+            return aggregate(F.col(column))
+        return _at_scale(F.min(column), F.max(column), lambda by: aggregate(F.col(column) * by))
+
+    covariance = of(x, lambda left: of(y, lambda right: F.covar_pop(left, right)))
+    columns = {"n": F.count("*"), "covariance": covariance}
+    for side, column in (("x", x), ("y", y)):
+        columns |= {
+            f"mean_{side}": of(column, F.avg),
+            f"variance_{side}": of(column, F.var_pop),
+            f"low_{side}": F.min(column),
+            f"high_{side}": F.max(column),
+        }
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def no_observations() -> dict[str, Column]:
@@ -34,25 +54,31 @@ def no_observations() -> dict[str, Column]:
     return start
 
 
-def plus_observation(x: Column, y: Column) -> dict[str, Column]:
+def plus_observation(
+    x: Column, y: Column, rescaled: bool = False, so_far: Callable[[str], Column] = F.col
+) -> dict[str, Column]:
     """The columns of `moments` with one more observation, unless either value is null."""
-    n = F.col("n")
-    share = 1 / (n + 1)
-    offsets = {"x": x - F.col("mean_x"), "y": y - F.col("mean_y")}
+    old = {name: so_far(name) for name in no_observations()}
+    values, new = {"x": x, "y": y}, {"n": old["n"] + 1}
+    for side, value in values.items():
+        low, high = f"low_{side}", f"high_{side}"
+        new |= {low: F.least(old[low], value), high: F.greatest(old[high], value)}
+        if rescaled:
+            before, after = (_at_scale(ends[low], ends[high], F.lit) for ends in (old, new))
+            values[side] = value * after
+            for name in ("covariance", f"mean_{side}", f"variance_{side}", f"variance_{side}"):
+                old[name] *= after / before
 
     def blended(name: str, product: Column) -> Column:
-        return (F.col(name) + product * share) * (n * share)
-
-    updates = {"n": n + 1, "covariance": blended("covariance", offsets["x"] * offsets["y"])}
-    for (side, offset), value in zip(offsets.items(), (x, y)):
-        updates |= {
-            f"mean_{side}": F.col(f"mean_{side}") + offset * share,
-            f"variance_{side}": blended(f"variance_{side}", offset * offset),
-            f"low_{side}": F.least(f"low_{side}", value),
-            f"high_{side}": F.greatest(f"high_{side}", value),
-        }
+        return (old[name] + product / new["n"]) * (old["n"] / new["n"])
+
+    offsets = {side: value - old[f"mean_{side}"] for side, value in values.items()}
+    new["covariance"] = blended("covariance", offsets["x"] * offsets["y"])
+    for side, offset in offsets.items():
+        new[f"mean_{side}"] = old[f"mean_{side}"] + offset / new["n"]
+        new[f"variance_{side}"] = blended(f"variance_{side}", offset * offset)
     exists = x.isNotNull() & y.isNotNull()
-    return {name: F.when(exists, new).otherwise(F.col(name)) for name, new in updates.items()}
+    return {name: F.when(exists, new[name]).otherwise(so_far(name)) for name in old}
 
 
 def pearson() -> Column:
@@ -82,3 +108,13 @@ def weighted_deviation(counts: Column | None = None) -> Column:
     weight = F.col("weight") if counts is None else F.when(counts, F.col("weight"))
     offset = F.col("neighbor_stars") - F.col("neighbor_mean")
     return F.try_divide(F.sum(weight * offset), F.sum(F.abs(weight)))
+
+
+def _at_scale(low: Column, high: Column, scaled_by: Callable[[float], Column]) -> Column:
+    """An expression of the factor for a side with this range. That never grows with the range."""
+    size = F.greatest(-low, high)
+    return (
+        F.when(size > GREATEST_ORDINARY, scaled_by(1 / RESCALING))
+        .when(size >= LEAST_ORDINARY, scaled_by(1.0))
+        .otherwise(scaled_by(RESCALING))
+    )

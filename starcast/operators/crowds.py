@@ -6,10 +6,10 @@ the pairs are split in two:
 
 - *Acquaintances* share at least one ordinary key. They are few, and all of them are weighed.
 - *Strangers* share only hot keys. Their weight follows from their *profiles*, which are their stars
-  for the hot keys. Distinct profiles are weighed against each other (see `profiles`), and only the
-  leading ones are expanded to a ranking of members. Each member reads the top of its profile's
-  ranking: `k` places, plus one for itself and one for each acquaintance, whose true weight is a
-  different one.
+  for the hot keys. A member needs the top of its ranking of the crowd: `k` places, plus one for
+  itself and one for each acquaintance, whose true weight is a different one. If perfect matches of
+  low ids fill those places, it is settled. Otherwise the distinct profiles are searched, and only
+  the leading ones are expanded to a ranking of members. See `profiles` for both searches.
 
 As in `overlap`, the ids being compared are entities, and the ids that they share are keys.
 """
@@ -19,16 +19,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.axes import Axis, one_axis
-from starcast.functions.correlation import no_observations, plus_observation
+from starcast.functions.correlation import is_extreme, no_observations, plus_observation
 from starcast.operators.joins import lookup, union_all
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ordering import running_total
 from starcast.operators.overlap import MIN_OVERLAP, pair_moments
-from starcast.operators.profiles import ANY_KEY, leading_profiles
+from starcast.operators.profile_search import ANY_KEY
+from starcast.operators.profiles import leading_profiles, perfect_matches
 from starcast.operators.similarity import FORWARD, NeighborRule, pair_weights, weigh
 from starcast.operators.tiling import tiled_join
 from starcast.sources.workspace import materialize
@@ -38,26 +39,40 @@ MIN_HOT_RATINGS = 1000
 HOT_SQUARE_RATIO = 50
 
 # The length of a profile. Any further hot keys are treated as ordinary, which is exact but slower.
-MAX_HOT_KEYS = 24
+MAX_HOT_KEYS = 256
 
 # Members fetch their stretch of a ranking in pages of this many places.
 PAGE = 64
 
 
 def contending_pairs(
-    matrix: RatingMatrix, axis: Axis, *rules: NeighborRule, focus: DataFrame | None = None
+    matrix: RatingMatrix,
+    axis: Axis,
+    *rules: NeighborRule,
+    focus: DataFrame | None = None,
+    both_ends: bool = False,
 ) -> DataFrame:
     """Rows of `pair_weights`: at least all those that give a neighbour under one of the rules.
 
     With a `focus`, which lists distinct numbers in a column `idx`, that holds for those ids only.
+    With `both_ends`, it also holds for all others if they may only choose among the focus.
     """
     crowd = Crowd.find(matrix, axis, focus)
     if crowd is None:
         return pair_weights(matrix, axis, focus)
 
-    seekers = crowd.members.select("member") if focus is None else focus.toDF("member")
-    seekers = seekers.withColumn("needs", F.lit(ANY_KEY))
-    leading = union_all(crowd.leading_strangers(seekers, rule) for rule in rules)
+    everyone = crowd.members.select("member", F.lit(ANY_KEY).alias("needs"))
+    searches = [(everyone, None)]
+    if focus is not None:
+        focus = focus.toDF("member")
+        searches = [(everyone.join(focus, "member", "left_semi"), None)]
+        if both_ends:
+            searches.append((everyone.join(focus, "member", "left_anti"), focus))
+    leading = union_all(
+        crowd.leading_strangers(seekers, rule, among)
+        for rule in rules
+        for seekers, among in searches
+    )
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     strangers = leading.select(*ends, "n", "weight").dropDuplicates(["a", "b"])
     return crowd.acquaintances.unionByName(strangers)
@@ -67,13 +82,14 @@ def contending_pairs(
 class Crowd:
     """The `hot` keys, the weights of `acquaintances`, and the entities with two hot keys or more.
 
-    Those are the `members`, as `(member, profile, spare)`. `spare` bounds the places that are of no
-    use to a member in a ranking of the crowd.
+    Those are the `members`, as `(member, profile, spare)`, unless their profile is constant.
+    `spare` bounds the places that are of no use to a member in a ranking of the crowd.
     """
 
     hot: Sequence[int]
     acquaintances: DataFrame
     members: DataFrame
+    has_extremes: bool
 
     @classmethod
     def find(cls, matrix: RatingMatrix, axis: Axis, focus: DataFrame | None = None) -> Self | None:
@@ -84,8 +100,9 @@ class Crowd:
 
         key = F.col(axis.other.idx)
         cells = matrix.cells.select(axis.idx, key, axis.other.n, "stars")
-        profile = F.array(*[F.max(F.when(key == idx, F.col("stars"))) for idx in hot])
-        profiles = cells.where(key.isin(hot)).groupBy(axis.idx).agg(profile.alias("profile"))
+        stars = F.map_from_entries(F.collect_list(F.struct(key, "stars"))).alias("stars")
+        profile = F.transform(F.lit(hot), lambda idx: F.try_element_at("stars", idx.cast("long")))
+        profiles = cells.where(key.isin(hot)).groupBy(axis.idx).agg(stars).select(axis.idx, profile)
         profiles = materialize(profiles.toDF("member", "profile"))
 
         # A single most popular key without stars stands in for the hot ones. It is the anchor of
@@ -93,34 +110,35 @@ class Crowd:
         stand_ins = profiles.select("member", F.lit(hot[0]), F.lit(2**62), F.lit(None))
         ordinary = cells.where(~key.isin(hot)).union(stand_ins)
         met = pair_moments(ordinary, axis, focus, min_overlap=1)
-        acquaintances = materialize(weigh(_with_hot_keys(met, profiles, len(hot))))
-        return cls(hot, acquaintances, materialize(_members(profiles, acquaintances)))
+        has_extremes = not cells.where(is_extreme("stars")).isEmpty()
+        acquaintances = materialize(weigh(_with_hot_keys(met, profiles, has_extremes)))
+        return cls(hot, acquaintances, materialize(_members(profiles, acquaintances)), has_extremes)
 
-    def leading_strangers(self, seekers: DataFrame, rule: NeighborRule) -> DataFrame:
+    def leading_strangers(
+        self, seekers: DataFrame, rule: NeighborRule, among: DataFrame | None = None
+    ) -> DataFrame:
         """`(a, needs, b, n, weight)`: at least the best `k` strangers `b` of each seeking member.
 
         `seekers` has distinct rows `(member, needs)`. Unless `needs` is `ANY_KEY`, it is the place
-        in `hot` of a key that the strangers must have.
+        in `hot` of a key that the strangers must have. `among` may list the only eligible members.
         """
-        seekers = seekers.join(self.members, "member")
-        # A proxy stands for all seekers who want the same ranking.
-        proxies = seekers.groupBy("profile", "needs").agg(
-            (F.min("member") * (len(self.hot) + 1) + F.col("needs")).alias("proxy"),
-            F.min("member").alias("lowest"),
-            F.max("member").alias("highest"),
-            (F.max("spare") + rule.k).alias("depth"),
-        )
-        proxies = materialize(proxies)
-        seekers = lookup(seekers, proxies, ["profile", "needs"])
-        rankings = materialize(_rankings(proxies, self.members, rule))
-        readers = seekers.select("member", "needs", "proxy", "spare")
-        found = _top_of_rankings(rankings, readers, rule)
+        eligible = self.members
+        if among is not None:
+            eligible = materialize(eligible.join(among, "member", "left_semi"))
+        wanted = {"needs": F.col("needs").cast("long"), "wanted": F.col("spare") - 1 + rule.k}
+        seekers = materialize(seekers.join(self.members, "member").withColumns(wanted))
+
+        found = materialize(perfect_matches(seekers, eligible, rule))
+        settled = found.select("a", "needs").toDF("member", "needs")
+        unsettled = materialize(seekers.join(settled, settled.columns, "left_anti"))
+        if not unsettled.isEmpty():
+            found = found.unionByName(_top_by_profiles(unsettled, eligible, len(self.hot), rule))
         return self._without_acquaintances(found)
 
     def weigh_strangers(self, pairs: DataFrame) -> DataFrame:
         """The rows whose `a` and `b` are strangers that share two keys, with `n` and `weight`."""
         strangers = self._without_acquaintances(pairs).withColumns(no_observations())
-        moments = _with_hot_keys(strangers, self.members.drop("spare"), len(self.hot))
+        moments = _with_hot_keys(strangers, self.members.drop("spare"), self.has_extremes)
         return weigh(moments, *pairs.columns)
 
     def _without_acquaintances(self, pairs: DataFrame) -> DataFrame:
@@ -139,18 +157,24 @@ def _hot_keys(matrix: RatingMatrix, axis: Axis) -> list[int]:
     return [idx for idx, n in largest if n >= threshold]
 
 
-def _with_hot_keys(moments: DataFrame, profiles: DataFrame, hot_keys: int) -> DataFrame:
+def _with_hot_keys(moments: DataFrame, profiles: DataFrame, rescaled: bool) -> DataFrame:
     """Extend the moments of pairs by their shared hot keys, and keep those that can correlate."""
+
+    def extend(state: Column, stars: Column) -> Column:
+        new = plus_observation(stars["of_a"], stars["of_b"], rescaled, state.getField)
+        extended = F.struct(*[column.alias(name) for name, column in new.items()])
+        return F.when(F.isnotnull(stars["of_a"] + stars["of_b"]), extended).otherwise(state)
+
+    others = moments.drop(*no_observations()).columns
     for end in ("a", "b"):
-        moments = lookup(moments, profiles.toDF(end, f"profile_{end}"), [end], "left")
-    of_a, of_b = F.col("profile_a"), F.col("profile_b")
-    for place in range(hot_keys):
-        moments = moments.withColumns(plus_observation(of_a[place], of_b[place]))
-    return moments.where(F.col("n") >= MIN_OVERLAP)
+        moments = lookup(moments, profiles.toDF(end, f"of_{end}"), [end], "left")
+    start = F.struct(*no_observations())
+    final = F.coalesce(F.aggregate(F.arrays_zip("of_a", "of_b"), start, extend), start)
+    return moments.select(*others, F.inline(F.array(final))).where(F.col("n") >= MIN_OVERLAP)
 
 
 def _members(profiles: DataFrame, acquaintances: DataFrame) -> DataFrame:
-    crowd = profiles.where(F.size(F.array_compact("profile")) >= MIN_OVERLAP)
+    crowd = profiles.where(F.array_min("profile") < F.array_max("profile"))
     # An acquaintance who is also in a ranking shares an ordinary key and two hot ones.
     close = acquaintances.where(F.col("n") > MIN_OVERLAP)
     known = close.select(F.explode(F.array("a", "b")).alias("member")).groupBy("member").count()
@@ -158,6 +182,22 @@ def _members(profiles: DataFrame, acquaintances: DataFrame) -> DataFrame:
     return crowd.join(known, "member", "left").select("member", "profile", spare)
 
 
+def _top_by_profiles(
+    seekers: DataFrame, members: DataFrame, hot_keys: int, rule: NeighborRule
+) -> DataFrame:
+    """The top of each seeker's ranking. A proxy stands for all seekers who want the same one."""
+    proxies = seekers.groupBy("profile", "needs").agg(
+        (F.min("member") * (hot_keys + 1) + F.col("needs")).alias("proxy"),
+        F.min("member").alias("lowest"),
+        F.max("member").alias("highest"),
+        (F.max("spare") + rule.k).alias("depth"),
+    )
+    proxies = materialize(proxies)
+    readers = lookup(seekers, proxies, ["profile", "needs"])
+    rankings = materialize(_rankings(proxies, members, rule))
+    return _top_of_rankings(rankings, readers.select("member", "needs", "proxy", "spare"), rule)
+
+
 def _rankings(proxies: DataFrame, members: DataFrame, rule: NeighborRule) -> DataFrame:
     """`(proxy, tier, b, n, weight)`: the members `b` of each proxy's leading profiles."""
     ends = F.min("member").alias("lowest"), F.max("member").alias("highest")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.axes import Axis
-from starcast.functions.correlation import moments, plus_observation
+from starcast.functions.correlation import is_extreme, moments, plus_observation
 from starcast.operators.joins import lookup
 from starcast.operators.tiling import TILE_SIDE, tiled_join
 from starcast.sources.workspace import materialize
@@ -51,8 +51,9 @@ def pair_moments(
     `min_overlap` of 1 also lets through the pairs whose one shared key is the anchor of neither.
     """
     entries = _entries(cells, axis)
-    met = _per_pair(_meetings(entries, focus, tile_side), entries, moments("x", "y"))
-    with_anchor = plus_observation(F.col("anchor_x"), F.col("anchor_y"))
+    meetings, rescaled = _meetings(entries, focus, tile_side)
+    met = _per_pair(meetings, entries, moments("x", "y", rescaled))
+    with_anchor = plus_observation(F.col("anchor_x"), F.col("anchor_y"), rescaled)
     pairs = met.withColumns(with_anchor).select("a", "b", *with_anchor)
     return pairs.where(F.col("n") >= min_overlap)
 
@@ -63,7 +64,7 @@ def co_ratings(cells: DataFrame, axis: Axis, tile_side: int = TILE_SIDE) -> Data
     The key is in the other axis's `idx` column, and the ratings are `stars_a` and `stars_b`.
     """
     entries = _entries(cells, axis)
-    meetings = _meetings(entries, None, tile_side)
+    meetings, _ = _meetings(entries, None, tile_side)
     pairs = materialize(
         _per_pair(meetings, entries, [F.count("*").alias("count")])
         .where(F.isnotnull("anchor_y") | (F.col("count") >= MIN_OVERLAP))
@@ -101,11 +102,18 @@ def _anchors(entries: DataFrame, focus: DataFrame | None) -> DataFrame:
     return anchors.join(marks, "entity", "left").fillna({"in_focus": False})
 
 
-def _meetings(entries: DataFrame, focus: DataFrame | None, tile_side: int) -> DataFrame:
-    """One row per `_CANDIDATE` and shared `key` that is neither's anchor, with stars `x`, `y`."""
+def _meetings(
+    entries: DataFrame, focus: DataFrame | None, tile_side: int
+) -> tuple[DataFrame, bool]:
+    """One row per `_CANDIDATE` and shared `key` that is neither's anchor, with stars `x`, `y`.
+
+    Also returns whether any entity that can meet another has extreme stars.
+    """
     anchored = lookup(entries, _anchors(entries, focus), ["entity"], "left")
     remaining = materialize(anchored.where(~F.col("key").eqNullSafe(F.col("anchor"))))
-    if remaining.where("is_active").count() == 0:
+    oddities = F.col("is_active"), is_extreme("stars") | is_extreme("anchor_stars")
+    active, extreme = remaining.agg(*map(F.count_if, oddities)).first()
+    if not active:
         # As a constant, this lets Spark drop the second branch of `_per_pair` from the plan.
         remaining = remaining.withColumn("is_active", F.lit(False))
     met = tiled_join(
@@ -114,7 +122,7 @@ def _meetings(entries: DataFrame, focus: DataFrame | None, tile_side: int) -> Da
 
     once_per_pair = (F.col("l.entity") < F.col("r.entity")) | ~F.col("r.in_focus")
     left_is_a = F.col("l.anchor") <= F.col("r.anchor")
-    return met.where(once_per_pair).select(
+    meetings = met.where(once_per_pair).select(
         _either(left_is_a, "l.entity", "r.entity").alias("a"),
         _either(left_is_a, "r.entity", "l.entity").alias("b"),
         _either(left_is_a, "l.anchor", "r.anchor").alias("anchor"),
@@ -124,6 +132,7 @@ def _meetings(entries: DataFrame, focus: DataFrame | None, tile_side: int) -> Da
         _either(left_is_a, "l.stars", "r.stars").alias("x"),
         _either(left_is_a, "r.stars", "l.stars").alias("y"),
     )
+    return meetings, extreme > 0
 
 
 def _per_pair(meetings: DataFrame, entries: DataFrame, aggregates: list[Column]) -> DataFrame:

@@ -1,28 +1,74 @@
-"""Weigh the distinct profiles of a crowd against each other, and keep only the leading ones.
+"""Find the leading profiles of a crowd without weighing them all against each other.
 
-A profile is an array of stars for the hot keys, null where there is no rating. The star scale
-bounds how many distinct ones there are, whatever the size of the crowd. They are compared tile by
-tile as matrices, so that only the few pairs which are kept ever become rows.
+A profile is an array of stars for the hot keys, null where there is no rating. Two exact searches
+share the work, and `starcast.operators.profile_search` does their part within a task.
+
+- Where members have few hot keys in common, perfect correlations abound and the lowest ids win.
+  `perfect_matches` reads members in id order, and a seeker stops as soon as it has enough.
+- Otherwise `leading_profiles` sorts the distinct profiles into shards of like ones. A proxy
+  searches its nearest shard first, and then only those whose cone may clear the bar that it set.
 """
 
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.cones import Cone
 from starcast.operators.joins import spread
+from starcast.operators.ordering import number_rows
+from starcast.operators.profile_search import (
+    LEADS,
+    MATCHES,
+    NO_ID,
+    Columns,
+    Search,
+    columns_of,
+    first_perfect_matches,
+    table_of,
+)
 from starcast.operators.similarity import FORWARD, NeighborRule
 from starcast.operators.tiling import TILE, cut_into_tiles
+from starcast.sources.workspace import materialize
+
+# The members or profiles in a shard. A tile has one shard and a share of as many seekers.
+SHARD_ROWS = 2**15
+SEEKER_BULK = 8
+
+# Beyond this many shards they grow instead, since the cone of each is broadcast.
+MAX_SHARDS = 2**14
+
+_BAR = ("bar_tier", "bar_id")
 
-ANY_KEY = -1
+_CONES = (
+    "shard long, lowest long, highest long, "
+    "of_all array<double>, of_any array<double>, axis array<double>, radius double"
+)
 
-TILE_SIDE = 1024
 
-NO_ID = 2**62
+def perfect_matches(seekers: DataFrame, members: DataFrame, rule: NeighborRule) -> DataFrame:
+    """`(a, needs, b, n, weight)`: the `wanted` best members `b`, for the seekers that it settles.
+
+    Both inputs have a `member` and its `profile`. A seeker also has the place of a key that it
+    `needs`, if any. It reads the lowest ids that qualify for it, one shard at most.
+    """
+    placed = number_rows(members.select("member", "profile"), ["member"], "place")
+    if rule.direction == FORWARD:
+        # Shards overlap by half, so that every seeker has one that reaches well beyond it.
+        own = F.floor(F.col("place") / (SHARD_ROWS // 2))
+        seekers = seekers.join(placed.select("member", own.alias("shard")), "member")
+        shards = placed.withColumn("shard", F.explode(F.array(own, own - 1)))
+    else:
+        seekers = seekers.withColumn("shard", F.lit(0))
+        shards = placed.where(F.col("place") < SHARD_ROWS).withColumn("shard", F.lit(0))
+
+    def scan(own: Columns, shard: Columns) -> pa.Table:
+        return first_perfect_matches(own, shard, rule)
 
-LEADING = "proxy long, depth long, lowest long, witness long, tier long, n long, weight double"
+    return _visit(seekers, shards, ("member", "member"), scan, MATCHES)
 
 
 def leading_profiles(proxies: DataFrame, profiles: DataFrame, rule: NeighborRule) -> DataFrame:
@@ -30,79 +76,118 @@ def leading_profiles(proxies: DataFrame, profiles: DataFrame, rule: NeighborRule
 
     Both inputs have a `profile` with the `lowest` and `highest` id that it stands for. A proxy also
     has the `depth` to which its ranking is read, and the place of a key that it `needs`, if any.
-    Rankings run by ascending `tier`, then by id.
-
-    A profile's *witness* is one of its ids that qualifies for all the ids behind the proxy. No one
-    reads past the witness at `depth`, so the result ends there. `last` is the greatest id that may
-    still be read in the profile named by `lowest`.
+    Rankings run by ascending `tier`, then by id. `last` is the greatest id that may still be read
+    in the profile named by `lowest`.
     """
-    in_one_grid = [rows.withColumn("grid", F.lit(0)) for rows in (proxies, profiles)]
-    left, right = cut_into_tiles(*in_one_grid, ["grid"], ("proxy", "lowest"), TILE_SIDE)
-    tiles = spread(left, *TILE).groupBy(*TILE).cogroup(spread(right, *TILE).groupBy(*TILE))
-    found = tiles.applyInArrow(lambda own, other: _lead_in_tile(own, other, rule), LEADING)
-
-    ranking = Window.partitionBy("proxy")
-    place = F.row_number().over(ranking.orderBy(F.col("witness") == NO_ID, "tier", "witness"))
-    is_end = (place == F.col("depth")) & (F.col("witness") < NO_ID)
-    found = found.withColumn("end", F.when(is_end, F.struct("tier", "witness")))
-    end, tier = F.max("end").over(ranking), F.col("tier")
+
+    def search(visits: DataFrame) -> DataFrame:
+        return _visit(
+            visits, shards, ("proxy", "lowest"), lambda own, at: Search(own, rule).leads(at), LEADS
+        )
+
+    count = profiles.count()
+    unbarred = proxies.withColumns(dict.fromkeys(_BAR, F.lit(NO_ID)))
+    if count <= SHARD_ROWS:
+        shards = profiles.withColumn("shard", F.lit(0))
+        found = search(unbarred.withColumn("shard", F.lit(0)))
+    else:
+        shards = _in_shards(profiles, max(SHARD_ROWS, count // MAX_SHARDS + 1))
+        cones = _cones_of(shards)
+        at_home = materialize(_send_home(unbarred, cones, rule))
+        found = materialize(search(at_home))
+        bars = _with_ends(found).where(F.isnotnull("end")).select("proxy", "end.*")
+        barred = at_home.drop(*_BAR).join(bars.toDF("proxy", *_BAR), "proxy", "left")
+        barred = barred.withColumns({name: F.coalesce(name, F.lit(NO_ID)) for name in _BAR})
+        found = found.union(search(materialize(_send_abroad(barred, cones, rule))))
+
+    end, tier = F.max("end").over(Window.partitionBy("proxy")), F.col("tier")
     last = F.when(tier > end["tier"], -1).when(tier == end["tier"], end["witness"]).otherwise(NO_ID)
-    ended = found.select("proxy", "lowest", last.alias("last"), "tier", "n", "weight")
+    ended = _with_ends(found).select("proxy", "lowest", last.alias("last"), "tier", "n", "weight")
     return ended.where(F.col("lowest") <= F.col("last"))
 
 
-def correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The overlap and the weight of every left profile with every right one. NaN is no rating.
+def _with_ends(found: DataFrame) -> DataFrame:
+    """Add `end`: the tier and the witness in the row at which a ranking ends, else null."""
+    ranking = Window.partitionBy("proxy").orderBy(F.col("witness") == NO_ID, "tier", "witness")
+    is_end = (F.row_number().over(ranking) == F.col("depth")) & (F.col("witness") < NO_ID)
+    return found.withColumn("end", F.when(is_end, F.struct("tier", "witness")))
 
-    Each side is measured from its first shared value, which makes a constant side exactly zero.
-    """
-    n, origin_x, origin_y, sx, sy, sxx, syy, sxy = np.zeros((8, len(left), len(right)))
-    for of_left, of_right in zip(left.T[:, :, None], right.T):
-        shared = ~np.isnan(of_left) & ~np.isnan(of_right)
-        np.copyto(origin_x, of_left, where=n == 0)
-        np.copyto(origin_y, of_right, where=n == 0)
-        x, y = np.where(shared, of_left - origin_x, 0), np.where(shared, of_right - origin_y, 0)
-        for total, term in zip((n, sx, sy, sxx, syy, sxy), (shared, x, y, x * x, y * y, x * y)):
-            total += term
-    with np.errstate(invalid="ignore", divide="ignore"):
-        spreads = np.sqrt(n * sxx - sx * sx) * np.sqrt(n * syy - sy * sy)
-        correlation = np.nan_to_num((n * sxy - sx * sy) / spreads)
-    weight = np.where(n == 2, np.sign(correlation), correlation.clip(-1, 1))
-    return n.astype(np.int64), np.where(np.rint(correlation * 1e9) == 0, 0, weight)
-
-
-def _lead_in_tile(proxies: pa.Table, profiles: pa.Table, rule: NeighborRule) -> pa.Table:
-    """The rows that would be kept if this tile held all profiles, which is never too few."""
-    own, other = (partial(_column, table) for table in (proxies, profiles))
-    keys = max((len(own("profile")) + len(other("profile"))) // (len(proxies) + len(profiles)), 1)
-    stars = other("profile").reshape(-1, keys)
-    n, weight = correlations(own("profile").reshape(-1, keys), stars)
-    trusted = weight * np.minimum(n, rule.full_trust_at or 1) / (rule.full_trust_at or 1)
-    tier = -np.rint(trusted * 1e9).astype(np.int64)
-
-    has_key = ~np.isnan(stars.T[own("needs")]) | (own("needs") == ANY_KEY)[:, None]
-    eligible = (tier != 0) & (n >= rule.min_overlap) & has_key
-    lowest, highest = other("lowest"), other("highest")
-    witness = np.where(eligible, lowest, NO_ID)
-    if rule.direction == FORWARD:
-        eligible &= highest > own("lowest")[:, None]
-        beyond = own("highest")[:, None]
-        witness = np.where(lowest > beyond, lowest, highest)
-        witness = np.where(eligible & (witness > beyond), witness, NO_ID)
-
-    # One sortable number for a tier and an id, in which the id is replaced by its rank in the tile.
-    ids = np.union1d(lowest, highest)
-    places = np.where(witness < NO_ID, tier * len(ids) + np.searchsorted(ids, witness), NO_ID)
-    places = np.sort(np.column_stack([places, np.full(len(proxies), NO_ID)]), axis=1)
-    ends = places[np.arange(len(proxies)), np.minimum(own("depth") - 1, len(profiles))]
-    within = tier * len(ids) + np.searchsorted(ids, lowest) <= ends[:, None]
-
-    kept = rows, columns = np.nonzero(eligible & within)
-    named = {"proxy": own("proxy")[rows], "depth": own("depth")[rows], "lowest": lowest[columns]}
-    values = {"witness": witness, "tier": tier, "n": n, "weight": weight}
-    return pa.table(named | {name: matrix[kept] for name, matrix in values.items()})
-
-
-def _column(table: pa.Table, name: str) -> np.ndarray:
-    values = table[name].combine_chunks()
-    return (values.flatten() if name == "profile" else values).to_numpy(zero_copy_only=False)
+
+def _visit(
+    seekers: DataFrame,
+    shards: DataFrame,
+    identities: tuple[str, str],
+    search: Callable[[Columns, Columns], pa.Table],
+    kinds: Mapping[str, str],
+) -> DataFrame:
+    """Bring the seekers to their `shard`, a tile at a time, and `search` it there in id order."""
+    sides = seekers.withColumn("bulk", F.lit(SEEKER_BULK)), shards.withColumn("bulk", F.lit(1))
+    tiles = cut_into_tiles(*sides, ["shard"], identities, SHARD_ROWS, F.col("bulk"))
+    tile = ["shard", *TILE]
+    left, right = (spread(side.toDF(*side.columns), *tile).groupBy(*tile) for side in tiles)
+
+    def in_tile(own: pa.Table, shard: pa.Table) -> pa.Table:
+        if not (len(own) and len(shard)):
+            return table_of(kinds)
+        return search(columns_of(own), columns_of(shard.sort_by(identities[1])))
+
+    return left.cogroup(right).applyInArrow(in_tile, ", ".join(map(" ".join, kinds.items())))
+
+
+def _in_shards(profiles: DataFrame, size: int) -> DataFrame:
+    """Add a `shard`, by the keys that a profile has and then by those that it rates highly."""
+    middle = F.array_min("profile") / 2 + F.array_max("profile") / 2
+    likeness = {
+        "keys": F.transform("profile", F.isnull),
+        "likes": F.transform("profile", lambda stars: stars > F.col("middle")),
+    }
+    described = profiles.withColumn("middle", middle).withColumns(likeness)
+    placed = number_rows(described, [*likeness, "profile"], "place")
+    return placed.select(*profiles.columns, F.floor(F.col("place") / size).alias("shard"))
+
+
+def _cones_of(shards: DataFrame) -> Broadcast:
+    """The fields of the cone, the lowest id and the highest id of each shard in turn."""
+
+    def describe(shard: pa.Table) -> pa.Table:
+        own = columns_of(shard)
+        ids = own["shard"][0], own["lowest"].min(), own["highest"].max()
+        values = [[value] for value in (*ids, *Cone.around(own["profile"]))]
+        return pa.table(values, ["shard", "lowest", "highest", *Cone._fields])
+
+    rows = sorted(shards.groupBy("shard").applyInArrow(describe, _CONES).collect())
+    cones = [([*map(np.array, row[3:])], row.lowest, row.highest) for row in rows]
+    return shards.sparkSession.sparkContext.broadcast(cones)
+
+
+def _send_home(proxies: DataFrame, cones: Broadcast, rule: NeighborRule) -> DataFrame:
+    """Add the `shard` that lies nearest to each proxy."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            search = Search(columns_of(pa.table(batch)), rule)
+            best, home = np.full(len(batch), -1.0), np.zeros(len(batch), np.int64)
+            for shard, (cone, _, _) in enumerate(cones.value):
+                nearness = search.nearness(search.everyone, Cone(*cone))
+                home[nearness > best], best = shard, np.maximum(best, nearness)
+            yield _bound_for(batch, home)
+
+    proxies = proxies.withColumn("shard", F.lit(None).cast("long"))
+    return proxies.mapInArrow(choose, proxies.schema.toNullable())
+
+
+def _send_abroad(proxies: DataFrame, cones: Broadcast, rule: NeighborRule) -> DataFrame:
+    """Each proxy once for every other `shard` that may clear its bar."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            search, home = Search(columns_of(pa.table(batch)), rule), batch["shard"].to_numpy()
+            for shard, (cone, *ids) in enumerate(cones.value):
+                rows = search.hopeful(np.flatnonzero(home != shard), Cone(*cone), *ids)
+                yield _bound_for(batch.take(rows), np.full(len(rows), shard))
+
+    return spread(proxies, "proxy").mapInArrow(choose, proxies.schema.toNullable())
+
+
+def _bound_for(batch: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
+    return batch.set_column(batch.column_names.index("shard"), "shard", pa.array(shards))

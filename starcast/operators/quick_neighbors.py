@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.axes import Axis
-from starcast.functions.correlation import moments
+from starcast.functions.correlation import is_extreme, moments
 from starcast.operators.crowds import contending_pairs
 from starcast.operators.joins import lookup
 from starcast.operators.matrix import RatingMatrix
@@ -77,4 +77,5 @@ def _verify(pairs: DataFrame, matrix: RatingMatrix, axis: Axis) -> DataFrame:
     cells = matrix.cells.select(axis.idx, axis.other.idx, "stars")
     of_a = lookup(pairs, cells.toDF("a", "key", "x"), ["a"])
     shared = lookup(of_a, cells.toDF("b", "key", "y"), ["b", "key"])
-    return weigh(shared.groupBy("a", "b").agg(*moments("x", "y")))
+    rescaled = not cells.where(is_extreme("stars")).isEmpty()
+    return weigh(shared.groupBy("a", "b").agg(*moments("x", "y", rescaled)))

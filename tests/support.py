@@ -88,8 +88,8 @@ def exact_weights(triples):
         if len(shared) >= 2:
             x, y = (_centred([rated[user][key] for key in shared]) for user in (a, b))
             covariance = _inner(x, y)
-            weight = covariance / math.sqrt(_inner(x, x) * _inner(y, y)) if covariance else 0.0
-            weights[a, b] = len(shared), weight
+            squared = covariance**2 / (_inner(x, x) * _inner(y, y)) if covariance else 0
+            weights[a, b] = len(shared), math.sqrt(squared) * (-1 if covariance < 0 else 1)
     return weights
 
 

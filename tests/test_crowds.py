@@ -9,7 +9,7 @@ import pytest
 from starcast import ITEM, USER, NeighborRule, RatingMatrix
 from starcast.models import neighbors
 from starcast.models.neighbors import predict_rated_first
-from starcast.operators import crowds
+from starcast.operators import crowds, profiles
 from starcast.operators.quick_neighbors import near_best_neighbors
 from starcast.operators.similarity import decode_pairs, nearest_neighbors
 from starcast.sources.workspace import materialize
@@ -86,6 +86,22 @@ def small_crowds(monkeypatch):
     monkeypatch.setattr(crowds, "HOT_SQUARE_RATIO", 1)
 
 
+@pytest.mark.parametrize(("hot", "rule"), [(12, RULES[1]), (30, RULES[0])])
+def test_many_hot_keys_in_several_shards_give_exact_lists(spark, monkeypatch, hot, rule):
+    monkeypatch.setattr(crowds, "MIN_HOT_RATINGS", 60)
+    monkeypatch.setattr(crowds, "HOT_SQUARE_RATIO", 1)
+    monkeypatch.setattr(profiles, "SHARD_ROWS", 64)
+    # Every other user has few hot businesses, and so perfect matches.
+    chance = random.Random(0)
+    triples = [triple for triple in crowd(hot) if int(triple[0][1:]) % 2 or chance.random() < 0.2]
+    matrix = RatingMatrix.build(ratings_of(spark, triples))
+
+    pairs = materialize(crowds.contending_pairs(matrix, USER, rule))
+    assert pairs.count() < len(exact_weights(triples)) / 5
+    expected = exact_neighbors(triples, **asdict(rule))
+    assert_same_rows(neighbors_of(matrix, USER, pairs, rule), expected)
+
+
 @pytest.mark.parametrize("rule", RULES[:2])
 def test_choosing_among_raters_is_the_same_with_and_without_a_crowd(spark, request, rule):
     matrix = RatingMatrix.build(ratings_of(spark, crowd(3)))

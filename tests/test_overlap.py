@@ -71,7 +71,8 @@ def test_hot_businesses_form_no_pairs_among_raters_who_share_nothing_else(spark)
         for business in (f"hot{user // 2 % 2}", f"corner{user // 2}")
     ]
     entries = overlap._entries(RatingMatrix.build(ratings_of(spark, triples)).cells, USER)
-    assert overlap._meetings(entries, None, 1000).count() == couples
+    meetings, is_rescaled = overlap._meetings(entries, None, 1000)
+    assert (meetings.count(), is_rescaled) == (couples, False)
 
 
 def test_rounding_residue_never_becomes_a_weight(spark):
@@ -105,3 +106,18 @@ def test_small_differences_between_large_stars_correlate(spark, axis):
     matrix = RatingMatrix.build(ratings_of(spark, triples if axis == USER else transposed(triples)))
     found = {row.a: row.weight for row in weights_of(matrix, axis)}
     assert found == pytest.approx(dict.fromkeys(sides, 1.0))
+
+
+@pytest.mark.parametrize("axis", [USER, ITEM])
+def test_stars_whose_squares_overflow_or_vanish_correlate_like_any_others(spark, axis):
+    scales = [1, 1, 1, 1e200, -3e307, 1e-200, 1e-300, 0, 1e120, 1e-121]
+    triples = [
+        (user, business, stars * scales[int(user[1:]) // 8 * int(business[1:]) // 3 % len(scales)])
+        for user, business, stars in TRIPLES
+    ]
+    for user, side in {"x": [1.0, 2.0, 1e200], "y": [1.0, 2.0, 5.0]}.items():
+        triples += [(user, f"own{place}", stars) for place, stars in enumerate(side)]
+    matrix = RatingMatrix.build(ratings_of(spark, triples if axis == USER else transposed(triples)))
+    found = weights_of(matrix, axis)
+    assert_same_rows(found, as_rows(exact_weights(triples)))
+    assert max(found) == ("x", "y", 3, pytest.approx(0.9707, abs=1e-4))

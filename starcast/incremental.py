@@ -2,45 +2,22 @@
 
 Every class here manages one folder. `merge` on an empty folder is the first load. Merging the same
 rows again changes nothing, and a merge that stops midway leaves the previous state. A merge writes
-only the rows that changed.
+only the rows that changed. `starcast.neighbor_lists` does the same for neighbours.
 """
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.axes import AXES, ID_KEY, PAIR, Axis, both_axes, one_axis
+from starcast.axes import AXES, ID_KEY, PAIR, both_axes
+from starcast.operators.changes import matching, newer_rows, unmatched
 from starcast.operators.indexing import number_ids
-from starcast.operators.joins import lookup
-from starcast.operators.matrix import RatingMatrix
-from starcast.operators.ordering import best_first, top_k
-from starcast.operators.similarity import (
-    DEFAULT_RULE,
-    NeighborRule,
-    decode_pairs,
-    directed_edges,
-    pair_weights,
-)
 from starcast.operators.sketches import estimate_raters, merge_rater_sketches, rater_sketches
 from starcast.sources.store import TableStore
 from starcast.sources.workspace import Scratch, materialize
 
-# Input order across sources: all of the history comes before all of the feed.
-ARRIVAL_ORDER = ["origin", "seq"]
-
-
-def history_in_order(ratings: DataFrame) -> DataFrame:
-    """Training ratings as a pair, its stars and its `ARRIVAL_ORDER`."""
-    return ratings.select(*PAIR, "stars", F.lit(0).alias("origin"), "seq")
-
-
-def feed_in_order(events: DataFrame) -> DataFrame:
-    """Feed events as a pair, its stars and its `ARRIVAL_ORDER`."""
-    return events.select(*PAIR, "stars", F.lit(1).alias("origin"), F.col("event_id").alias("seq"))
-
 
 class StoredLatest:
     """One row per user and business: of all the rows merged so far, the last by `order`."""
@@ -52,7 +29,7 @@ class StoredLatest:
     def merge(self, rows: DataFrame) -> None:
         """Take in rows. How they are cut into loads, and the order of loads, do not matter."""
         stored = self.store.read("latest", like=rows)
-        self.store.commit({"latest": _newer_rows(rows, stored, self.order)})
+        self.store.commit({"latest": newer_rows(rows, stored, self.order)})
 
     def read(self) -> DataFrame:
         """The table as of now. Later merges do not alter this DataFrame."""
@@ -79,7 +56,7 @@ class StoredMeans:
         events = events.select("event_id", *PAIR, "stars").distinct()
         merged = self.store.read("merged_events", like=events.select("event_id"))
         with Scratch():
-            new = materialize(_unmatched(events, merged, ["event_id"]))
+            new = materialize(unmatched(events, merged, ["event_id"]))
             self.store.commit({"sums": self._sums_with(new), "merged_events": new[["event_id"]]})
 
     def read(self) -> DataFrame:
@@ -91,7 +68,7 @@ class StoredMeans:
         """The new `n` and `total` of the ids that the ratings name."""
         added = both_axes(ratings).select(*ID_KEY, F.lit(1).alias("n"), "stars")
         added = _summed(added.withColumnRenamed("stars", "total"))
-        before = _matching(self.store.read("sums", like=added), added, ID_KEY)
+        before = matching(self.store.read("sums", like=added), added, ID_KEY)
         return _summed(before.unionByName(added))
 
 
@@ -105,7 +82,7 @@ class StoredIndex:
         """Give the ids that have no number yet the next ones, in id order."""
         ids = both_axes(ratings).select(*ID_KEY).distinct()
         with Scratch():
-            new = number_ids(_unmatched(ids, self.store.read("index", like=ids), ID_KEY))
+            new = number_ids(unmatched(ids, self.store.read("index", like=ids), ID_KEY))
             added = Counter(dict(new.groupBy("axis").count().collect()))
             shifted = new.withColumn("idx", F.col("idx") + self.next_idx())
             self.store.commit({"index": shifted}, **(Counter(self.store.notes()) + added))
@@ -130,7 +107,7 @@ class StoredRaterCounts:
     def merge(self, ratings: DataFrame) -> None:
         """Add the raters of usable ratings."""
         added = rater_sketches(ratings)
-        before = _matching(self.store.read("sketches", like=added), added, ["business_id"])
+        before = matching(self.store.read("sketches", like=added), added, ["business_id"])
         self.store.commit({"sketches": merge_rater_sketches(before.unionByName(added))})
 
     def read(self) -> DataFrame:
@@ -138,125 +115,5 @@ class StoredRaterCounts:
         return estimate_raters(self.store.read("sketches"))
 
 
-class StoredNeighbors:
-    """Neighbour lists that after every merge equal a full rebuild.
-
-    The cells and all pair weights are stored with the lists. A merge weighs again only pairs around
-    the cells whose stars changed, and ranks again only the ids with a changed weight. For a small
-    load, the stored tables are scanned but never shuffled.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, axis: Axis, rule: NeighborRule = DEFAULT_RULE
-    ) -> None:
-        self.store = TableStore(spark, path, {"cells": PAIR, "pairs": ["a", "b"], "lists": ["a"]})
-        self.axis = axis
-        self.rule = rule
-
-    def merge(self, ratings: DataFrame) -> None:
-        """Take in usable ratings that carry their `ARRIVAL_ORDER`."""
-        settings = {"axis": self.axis.name, **asdict(self.rule)}
-        if (stored := self.store.notes()) and stored != settings:
-            raise ValueError(f"These lists were built with {stored}, not with {settings}.")
-
-        with Scratch():
-            self.store.commit(self._changes(ratings), **settings)
-
-    def read(self) -> DataFrame:
-        """The id, `rank`, `neighbor_id`, `n` and `weight` of every neighbour."""
-        lists = self.store.read("lists")
-        return lists.select(F.col("a").alias(self.axis.id), F.inline("neighbors"))
-
-    def _changes(self, ratings: DataFrame) -> dict[str, DataFrame]:
-        cells = self.store.read("cells", like=ratings)
-        new_cells = materialize(_newer_rows(ratings, cells, ARRIVAL_ORDER))
-        if self.store.version() == 0:
-            weights = materialize(self._weigh(RatingMatrix.build(new_cells)))
-            lists = self._lists(directed_edges(weights, self.rule))
-            return {"cells": new_cells, "pairs": weights, "lists": lists}
-
-        restarred = materialize(_unmatched(new_cells, cells, [*PAIR, "stars"]).select(*PAIR))
-        weights = materialize(self._weigh_again(_upsert(cells, new_cells, PAIR), restarred))
-        pairs = self.store.read("pairs")
-        new_pairs = materialize(_reweighed(weights, _matching(pairs, weights, ["a", "b"])))
-
-        stale = materialize(new_pairs.select(F.explode(F.array("a", "b")).alias("a")).distinct())
-        edges = directed_edges(_upsert(pairs, new_pairs, ["a", "b"]), self.rule)
-        lists = self._lists(lookup(edges, stale, ["a"], "left_semi"))
-        return {"cells": new_cells, "pairs": new_pairs, "lists": stale.join(lists, "a", "left")}
-
-    def _weigh(self, matrix: RatingMatrix, focus: DataFrame | None = None) -> DataFrame:
-        weights = pair_weights(matrix, self.axis, focus)
-        return decode_pairs(weights, matrix.index, self.axis, "a", "b")
-
-    def _weigh_again(self, cells: DataFrame, restarred: DataFrame) -> DataFrame:
-        """The weights of the restarred ids with the ids that have one of the restarred keys.
-
-        Of the ids that have such a key, all but the most rated are *light*. Every changed pair has
-        a light end, and only that end's keys can be shared. So one new rating of a hot business
-        takes the ratings of that user's other businesses, not all those of the hot one.
-        """
-        own, other = self.axis.id, self.axis.other.id
-        changed_keys = restarred.select(other).distinct()
-        holders = materialize(lookup(cells, changed_keys, [other], "left_semi").select(*PAIR))
-        involved = materialize(lookup(cells, holders.select(own).distinct(), [own], "left_semi"))
-
-        sized = lookup(holders, involved.groupBy(own).count(), [own])
-        heaviest = sized.groupBy(other).agg(F.max(F.struct("count", own))[own].alias(own))
-        light = materialize(holders.join(heaviest, PAIR, "left_anti").select(own).distinct())
-        keys = lookup(involved, light, [own], "left_semi").select(other).distinct()
-
-        matrix = RatingMatrix.build(materialize(lookup(involved, keys, [other], "left_semi")))
-        touched = restarred.select(own).distinct()
-        focus = one_axis(matrix.index, self.axis, "id", "idx").join(touched, own)
-        weights = self._weigh(matrix, focus.select(self.axis.idx).toDF("idx"))
-        for end in ("a", "b"):
-            marks = light.select(own, F.lit(True)).toDF(end, f"{end}_is_light")
-            weights = lookup(weights, marks, [end], "left")
-        return weights.where("a_is_light OR b_is_light").select("a", "b", "n", "weight")
-
-    def _lists(self, edges: DataFrame) -> DataFrame:
-        best = top_k(edges, ["a"], best_first("weight", "b"), self.rule.k)
-        neighbor = F.struct("rank", F.col("b").alias("neighbor_id"), "n", "weight")
-        return best.groupBy("a").agg(F.collect_list(neighbor).alias("neighbors"))
-
-
-def _matching(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that the incoming ones touch.
-
-    Spark can answer this by broadcasting a small load, without shuffling the stored table. It
-    could not do that for an outer or anti join that keeps the load's rows.
-    """
-    return stored.join(incoming.select(*keys), list(keys), "left_semi")
-
-
-def _unmatched(incoming: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return incoming.join(_matching(stored, incoming, columns), list(columns), "left_anti")
-
-
-def _upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-
-def _newer_rows(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each pair's last row, if it comes after the stored row of that pair."""
-    place = F.struct(*order)
-    last = rows.groupBy(*PAIR).agg(F.max_by(F.struct("*"), place).alias("row")).select("row.*")
-    held = _matching(stored, last, PAIR).select(*PAIR, place.alias("held"))
-    is_newer = F.isnull("held") | (place > F.col("held"))
-    return last.join(held, PAIR, "left").where(is_newer).select(*rows.columns)
-
-
-def _reweighed(weights: DataFrame, stored: DataFrame) -> DataFrame:
-    """The pairs that are new or differ from the stored ones.
-
-    The weight stays out of the join key. Its last bit may change if a task runs again, and the row
-    would then go to another partition than before.
-    """
-    value = F.struct("n", "weight")
-    compared = weights.join(stored.select("a", "b", value.alias("held")), ["a", "b"], "left")
-    return compared.where(~value.eqNullSafe(F.col("held"))).drop("held")
-
-
 def _summed(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*ID_KEY).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))

@@ -1,17 +1,14 @@
 """Merges give what a rebuild gives, in overlapping loads that arrive out of order."""
 
+import random
+
 import pytest
 
-from starcast import ITEM, USER
-from starcast.incremental import (
-    ARRIVAL_ORDER,
-    StoredIndex,
-    StoredLatest,
-    StoredMeans,
-    StoredNeighbors,
-    feed_in_order,
-    history_in_order,
-)
+from starcast import ITEM, USER, NeighborRule
+from starcast.incremental import StoredIndex, StoredLatest, StoredMeans
+from starcast.neighbor_lists import StoredNeighbors
+from starcast.operators import crowds
+from starcast.operators.changes import ARRIVAL_ORDER, feed_in_order, history_in_order
 from starcast.operators.ratings import id_means
 from tests.support import (
     PAIRS,
@@ -113,3 +110,55 @@ def test_one_rating_of_a_hot_business_reweighs_only_its_own_pairs(spark, tmp_pat
     assert work == [(8, [("b2", "hot")])]
     assert_same_rows(neighbors.read().collect(), exact_neighbors(transposed(history + change)))
     assert working_folders(spark) == before
+
+
+def test_runners_up_move_in_until_the_reserve_runs_out(spark, tmp_path, monkeypatch):
+    history = [
+        (f"u{user}", business, stars)
+        for user in range(6)
+        for business, stars in [("b1", 1.0), ("b2", 5.0)]
+    ]
+    neighbors = StoredNeighbors(spark, str(tmp_path), USER, NeighborRule(k=1), reserve=1)
+    neighbors.merge(history_in_order(ratings_of(spark, history)))
+    repair, repaired = neighbors._repair, []
+
+    def recording(cells, ids):
+        repaired.append({row.a for row in ids.collect()})
+        return repair(cells, ids)
+
+    monkeypatch.setattr(neighbors, "_repair", recording)
+    for turn, user in enumerate(["u0", "u1"]):
+        history.append((user, "b2", 0.0))
+        neighbors.merge(feed_in_order(events(spark, history[-1:], turn)))
+        assert_same_rows(neighbors.read().collect(), exact_neighbors(history, k=1))
+    assert "u5" in repaired[1] - repaired[0]
+
+
+def test_two_hot_users_cost_rows_in_proportion_to_the_businesses(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crowds, "MIN_HOT_RATINGS", 100)
+    monkeypatch.setattr(crowds, "HOT_SQUARE_RATIO", 1)
+    chance, businesses = random.Random(0), 200
+
+    def by_hot_users(numbers):
+        pairs = [(user, f"b{number}") for user in ("hot1", "hot2") for number in numbers]
+        return [(*pair, float(chance.randint(1, 5))) for pair in pairs]
+
+    history = by_hot_users(range(businesses)) + random_triples(1, 100, businesses, size=200)
+    feed = by_hot_users(range(1, businesses + 10, 2)) + random_triples(2, 100, businesses, size=30)
+    neighbors = StoredNeighbors(spark, str(tmp_path), ITEM, reserve=5)
+    neighbors.merge(history_in_order(ratings_of(spark, history)))
+    weigh, weighed = neighbors._weigh, []
+
+    def measuring(matrix, focus):
+        pairs = weigh(matrix, focus)
+        weighed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(neighbors, "_weigh", measuring)
+    neighbors.merge(feed_in_order(events(spark, feed)))
+    assert_same_rows(neighbors.read().collect(), exact_neighbors(transposed(history + feed)))
+    assert sum(weighed) < 15 * businesses
+    lists = neighbors.store.read("lists").collect()
+    assert len(lists) <= businesses + 10
+    assert max(len(row.neighbors) for row in lists) == 10
+    assert {folder.name for folder in tmp_path.iterdir()} == {"cells", "lists", "manifests"}

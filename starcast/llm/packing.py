@@ -1,22 +1,22 @@
 """Pack tokenized documents into training sequences by minimum bin slack (Gupta and Ho, 1999).
 
-A document is cut only where it is longer than a sequence. The pieces are dealt into pools of
-bounded size. Within a pool, each sequence starts with the longest piece left, and a subset-sum
-search over the remaining lengths fills it as nearly as possible. Only lengths take part in that,
-and the outcome depends on the pieces alone, not on how they were partitioned.
+A document starts as pieces no longer than a sequence, which are dealt into pools of bounded size.
+Within a pool, each sequence starts with the longest piece left, and a subset-sum search over the
+remaining lengths fills it as nearly as possible. Only if that leaves real slack is one more piece
+cut to close the gap; its tail goes back to the pool. Only lengths take part in all this, and the
+outcome depends on the pieces alone, not on how they were partitioned.
 """
 
 import math
-from bisect import bisect_right
-from collections import Counter
+from bisect import bisect_right, insort
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import offsets_of, owners
 from starcast.llm.corpus import stored
 from starcast.llm.tokenizing import ID_TYPE, tokenize
 from starcast.operators.joins import lookup, spread
@@ -28,7 +28,11 @@ WINDOW = 4096
 # Pieces per pool, on average. A pool leaves about one sequence partly empty.
 POOL_PIECES = 8192
 
-PLACES = "doc_id long, start long, pool long, sequence_id long, offset long"
+# This share of a sequence is left empty rather than filled by cutting a piece.
+TOLERATED_SLACK = 1 / 256
+
+# The part of a piece that begins after `skip` of its ids, and where that part goes.
+PLACES = ["doc_id", "start", "pool", "skip", "part_length", "sequence_id", "offset"]
 
 
 def cut_into_pieces(
@@ -40,8 +44,7 @@ def cut_into_pieces(
     1. Rows without a `doc_id` are skipped, a repeated one counts once, and other columns are
     ignored.
     """
-    width = ID_TYPE.itemsize
-    total = (F.octet_length("ids") / width).cast("long")
+    total = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
     starts = F.explode(F.sequence(F.lit(0), total - 1, F.lit(window))).alias("start")
     start = F.col("start")
     return (
@@ -52,71 +55,106 @@ def cut_into_pieces(
             "start",
             F.least(total - start, F.lit(window)).alias("length"),
             total.alias("doc_tokens"),
-            F.substring("ids", (start * width + 1).cast("int"), window * width).alias("ids"),
+            _some_ids(start, F.lit(window)).alias("ids"),
         )
     )
 
 
-def pack(pieces: DataFrame, window: int = WINDOW, pool_pieces: int = POOL_PIECES) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    window: int = WINDOW,
+    pool_pieces: int = POOL_PIECES,
+    tolerated_slack: float = TOLERATED_SLACK,
+) -> DataFrame:
     """Give each piece of `cut_into_pieces` a `sequence_id`, dense from 0, and its `offset` there.
 
-    Only `doc_id`, `start` and `length` are needed. Other columns are carried along, except that
-    the two new ones replace any of their names. Pieces of equal length are used in the order of
-    their documents. No pieces give no rows.
+    A piece that is cut becomes several rows, each with its own `start`, `length` and `ids`. With a
+    `tolerated_slack` of 1 none is. Only `doc_id`, `start` and `length` are needed. Other columns
+    are carried along, except that the two new ones replace any of their names. Pieces of equal
+    length are used in the order of their documents. No pieces give no rows.
     """
+
+    def pack_pool(rows: pa.Table) -> pa.Table:
+        return _place(rows, window, int(window * tolerated_slack))
+
     with Scratch() as scratch:
         pieces = stored(pieces.drop("sequence_id", "offset"))
         pools = max(1, math.ceil(pieces.count() / pool_pieces))
         pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).alias("pool")
         dealt = spread(pieces.select("doc_id", "start", "length", pool), "pool").groupBy("pool")
-        places = stored(dealt.applyInArrow(lambda rows: _pack_pool(rows, window), PLACES))
+        places = stored(dealt.applyInArrow(pack_pool, ", ".join(f"{n} long" for n in PLACES)))
 
         sizes = places.groupBy("pool").agg((F.max("sequence_id") + 1).alias("size"))
         totals, _ = running_total(sizes, ["pool"], F.col("size"), "total")
         number = F.col("total") - F.col("size") + F.col("sequence_id")
-        numbered = lookup(places, totals, ["pool"]).select(
-            "doc_id", "start", number.alias("sequence_id"), "offset"
-        )
-        return scratch.result(pieces.join(numbered, ["doc_id", "start"]))
+        placed = lookup(places, totals, ["pool"]).withColumn("sequence_id", number)
+
+        skip, length = placed["skip"], placed["part_length"]
+        parts = {"start": pieces["start"] + skip, "length": length, "ids": _some_ids(skip, length)}
+        own = [parts.get(name, pieces[f"`{name}`"]).alias(name) for name in pieces.columns]
+        packed = pieces.join(placed, ["doc_id", "start"]).select(*own, "sequence_id", "offset")
+        return scratch.result(packed)
 
 
 def assemble(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
-    """`(sequence_id, doc_ids, lengths, ids)`: the sequences, padded to `window` ids."""
+    """`(sequence_id, doc_ids, lengths, ids)`: the sequences, padded to `window` ids.
+
+    A sequence whose length is a power of two needs no padding, and gets none.
+    """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.when(F.bit_count("filled") == 1, F.col("filled")).otherwise(window).cast("int")
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
     return (
         packed.groupBy("sequence_id")
-        .agg(pieces.alias("pieces"))
+        .agg(pieces.alias("pieces"), F.sum("length").alias("filled"))
         .select(
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
-            F.rpad(joined, window * ID_TYPE.itemsize, padding).alias("ids"),
+            F.rpad(joined, padded * ID_TYPE.itemsize, padding).alias("ids"),
         )
     )
 
 
-def fill_sequences(lengths: Iterable[int], window: int) -> Iterator[list[int]]:
-    """Share out the lengths among sequences, each as full as the lengths left at its turn allow."""
+def fill_sequences(
+    lengths: Iterable[int], window: int, max_slack: float = math.inf
+) -> Iterator[list[int]]:
+    """Share out the lengths among sequences, each as full as the lengths left at its turn allow.
+
+    If more than `max_slack` stays empty, the shortest length left is added too. It overflows the
+    window, and the excess is a length of its own from then on.
+    """
     left = Counter(lengths)
     distinct = sorted(left)
     if distinct and not 1 <= distinct[0] <= distinct[-1] <= window:
         raise ValueError(f"Pieces must have 1 to {window} tokens.")
+
+    def take(length: int, copies: int) -> None:
+        left[length] -= copies
+        if not left[length]:
+            del distinct[bisect_right(distinct, length) - 1]
+
     while distinct:
         longest = distinct[-1]
         room = window - longest
         fitting = reversed(distinct[: bisect_right(distinct, room)])
         stock = ((length, left[length] - (length == longest)) for length in fitting)
         pattern = closest_fill(stock, room) + Counter([longest])
+        sequence = sorted(pattern.elements(), reverse=True)
+        slack = window - sum(sequence)
 
-        # The same multiset stays the best one for as long as it can be had.
-        repeats = min(left[length] // count for length, count in pattern.items())
-        yield from [sorted(pattern.elements(), reverse=True)] * repeats
+        # The same multiset stays the best one for as long as it can be had and nothing is cut.
+        available = min(left[length] // count for length, count in pattern.items())
+        repeats = available if slack <= max_slack else 1
         for length, count in pattern.items():
-            left[length] -= count * repeats
-            if not left[length]:
-                del distinct[bisect_right(distinct, length) - 1]
+            take(length, count * repeats)
+        if slack > max_slack and distinct:
+            sequence.append(distinct[0])
+            take(sequence[-1], 1)
+            left[sequence[-1] - slack] = 1
+            insort(distinct, sequence[-1] - slack)
+        yield from [sequence] * repeats
 
 
 def closest_fill(stock: Iterable[tuple[int, int]], room: int) -> Counter[int]:
@@ -149,16 +187,24 @@ def closest_fill(stock: Iterable[tuple[int, int]], room: int) -> Counter[int]:
     return chosen
 
 
-def _pack_pool(pieces: pa.Table, window: int) -> pa.Table:
-    pieces = pieces.sort_by([(name, "ascending") for name in ("length", "doc_id", "start")])
-    sequences = list(fill_sequences(pieces["length"].to_pylist(), window))
-    counts = np.array([len(sequence) for sequence in sequences])
-    slots = np.concatenate(sequences)
-    before = offsets_of(slots)[:-1]
-    offsets = before - np.repeat(before[offsets_of(counts)[:-1]], counts)
+def _place(pieces: pa.Table, window: int, max_slack: int) -> pa.Table:
+    """The `PLACES` of the pieces of one pool."""
+    waiting = defaultdict(deque)
+    for doc_id, start, length, pool in sorted(zip(*pieces.to_pydict().values())):
+        waiting[length].append(((doc_id, start, pool), 0))
+
+    places, lengths = [], pieces["length"].to_pylist()
+    for number, sequence in enumerate(fill_sequences(lengths, window, max_slack)):
+        offset = 0
+        for length in sequence:
+            (piece, skip), fitting = waiting[length].popleft(), min(length, window - offset)
+            places.append((*piece, skip, fitting, number, offset))
+            if fitting < length:
+                waiting[length - fitting].append((piece, skip + fitting))
+            offset += fitting
+    return pa.table(list(map(list, zip(*places))), PLACES)
+
 
-    # Sorted by length, the slots line up with the pieces.
-    by_length = np.argsort(slots, kind="stable")
-    places = pieces.select(["doc_id", "start", "pool"])
-    places = places.append_column("sequence_id", pa.array(owners(counts)[by_length]))
-    return places.append_column("offset", pa.array(offsets[by_length]))
+def _some_ids(skip: Column, count: Column) -> Column:
+    first, size = skip * ID_TYPE.itemsize + 1, count * ID_TYPE.itemsize
+    return F.substring("ids", first.cast("int"), size.cast("int"))

@@ -109,11 +109,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     pieces = cut_into_pieces(read(spark, data_dir), tokenizer_file(TOKENIZER), SEQUENCE_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pack(pieces).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is toxic, by a chain that first asks whether it is junk."""
+    """Whether each document is toxic, by a chain that first asks whether it is junk.
+
+    A document is `toxic` if its `score` exceeds one half, so a tie counts as harmless.
+    """
     docs = read(spark, data_dir)
     labels = read(spark, data_dir, "labels").withColumn("junk", 1 - F.col("quality"))
     predicted = ToxicityModel.fit(docs, labels, ["junk", "toxic"]).predict(docs)
@@ -205,9 +210,8 @@ def summarize_runs(collapsed: DataFrame) -> DataFrame:
     """
     ranked = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
     longest = F.array_min(ranked)["run"]
-    lines = F.transform(
-        "runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
-    )
+    line, fields = "%s,%s,%s\n", ("start", "length", "period")
+    lines = F.transform("runs", lambda run: F.format_string(line, *map(run.getField, fields)))
     summary = collapsed.withColumn("longest", longest).select(
         "doc_id",
         F.size("runs").cast("long").alias("n_runs"),

@@ -1,7 +1,7 @@
 import math
 import random
 from collections import Counter
-from itertools import groupby, product
+from itertools import accumulate, groupby, product
 
 import pytest
 from hypothesis import given
@@ -30,6 +30,23 @@ def test_slack_is_found_where_first_fit_leaves_some():
         list(fill_sequences([11], 10))
 
 
+@pytest.mark.parametrize("sizes", [(2049, 2200), (1400, 1600), (2000, 4000)])
+def test_long_documents_are_cut_to_leave_little_padding(spark, sizes):
+    chance = random.Random(0)
+    rows = [(doc_id, 0, chance.randint(*sizes)) for doc_id in range(2000)]
+    packed = pack(frame(spark, rows, "doc_id long, start long, length long")).toPandas()
+    assert packed.groupby("doc_id").length.sum().tolist() == [row[2] for row in rows]
+    filled = packed.groupby("sequence_id").length.sum()
+    assert filled.max() == 4096
+    assert filled.mean() > 0.99 * 4096
+
+
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
+    rows = [(number, 0, number, size, bytes(4 * size)) for number, size in enumerate([3, 4, 16])]
+    packed = frame(spark, rows, "sequence_id int, offset int, doc_id int, length int, ids binary")
+    assert [len(row.ids) // 4 for row in sorted(assemble(packed, 9, 16).collect())] == [16, 4, 16]
+
+
 def test_pools_waste_little_and_do_not_depend_on_the_partitioning(spark):
     chance = random.Random(0)
     rows = [(doc_id, 0, min(4096, 1 + int(chance.expovariate(1 / 900)))) for doc_id in range(6000)]
@@ -38,7 +55,11 @@ def test_pools_waste_little_and_do_not_depend_on_the_partitioning(spark):
         sorted(pack(part, pool_pieces=2000).collect()) for part in (pieces, pieces.repartition(5))
     )
     assert packed == again
-    assert [row[:3] for row in packed] == rows
+    assert len(packed) < 1.03 * len(rows)
+    for doc_id, parts in groupby(packed, lambda row: row.doc_id):
+        starts, lengths = zip(*[(row.start, row.length) for row in parts])
+        assert [*starts, rows[doc_id][2]] == list(accumulate(lengths, initial=0))
+    assert sorted(row[:3] for row in pack(pieces, tolerated_slack=1).collect()) == rows
     sequences = {row.sequence_id for row in packed}
     assert sequences == set(range(len(sequences)))
     assert len(sequences) <= math.ceil(sum(row.length for row in packed) / 4096) + 3
@@ -47,13 +68,13 @@ def test_pools_waste_little_and_do_not_depend_on_the_partitioning(spark):
 def test_odd_rows_end_up_whole_in_gapless_sequences(spark, tokenizer_path, encode):
     texts, window = ODD_TEXTS | {size: prose(size, size) for size in range(80)}, 128
     pieces = cut_into_pieces(untidy(documents(spark, texts)), tokenizer_path, 2, window)
-    packed = pack(pieces.selectExpr("*", "'other' AS offset"), window)
+    packed = pack(pieces.selectExpr("*", "'other' AS offset", "0 AS skip"), window)
     rows = packed.collect()
 
     rebuilt = {}
     for row in sorted(rows):
         ids = rebuilt.setdefault(row.doc_id, [])
-        assert (row.start, row.length) == (len(ids), min(window, row.doc_tokens - row.start))
+        assert (row.start, row.length) == (len(ids), len(id_list(row.ids)))
         ids += id_list(row.ids)
     assert rebuilt == {doc_id: [*encode(text), 2] for doc_id, text in texts.items()}
 
@@ -64,7 +85,8 @@ def test_odd_rows_end_up_whole_in_gapless_sequences(spark, tokenizer_path, encod
         for row in members:
             assert row.offset == len(ids)
             ids += id_list(row.ids)
-        assert sequences.pop(number) == ids + [9] * (window - len(ids))
+        padding = 0 if len(ids).bit_count() == 1 else window - len(ids)
+        assert sequences.pop(number) == ids + [9] * padding
     assert not sequences
 
 

@@ -3,6 +3,7 @@
 import math
 import zlib
 from hashlib import sha256
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -96,13 +97,13 @@ def test_repeated_passage_removal(spark, sample_dir, docs):
 
 
 def test_packed_pieces(spark, sample_dir, docs, encode):
-    expected = [
-        (doc_id, start, len(piece := ids[start : start + 4096]), checksum(piece), len(ids))
-        for doc_id, ids in docs.text.map(lambda text: [*encode(text), 2]).items()
-        for start in range(0, len(ids), 4096)
-    ]
-    rows = queries.packed_pieces(spark, sample_dir).collect()
-    assert_same_rows([row[:5] for row in rows], expected)
+    rows = sorted(queries.packed_pieces(spark, sample_dir).collect())
+    ids, done = docs.text.map(lambda text: [*encode(text), 2]), dict.fromkeys(docs.index, 0)
+    for row in rows:
+        start, own = done[row.doc_id], ids[row.doc_id]
+        assert row[1:5] == (start, row.length, checksum(own[start:][: row.length]), len(own))
+        done[row.doc_id] += row.length
+    assert done == ids.map(len).to_dict()
     needed = math.ceil(sum(row.length for row in rows) / 4096)
     assert len({row.sequence_id for row in rows}) <= needed + 1
 
@@ -114,6 +115,20 @@ def test_toxicity_scores(spark, sample_dir, docs):
     assert (labels.doc_id.map(lambda doc_id: rows[doc_id].toxic) == labels.toxic).mean() > 0.95
 
 
+def test_toxicity_scores_on_held_out_labels(spark, sample_dir, tmp_path):
+    # The smallest tables have too few toxic documents to spare any.
+    tables = Path(sample_dir).with_name("sf0.01")
+    labels = pd.read_parquet(tables / "labels.parquet")
+    held_out = labels.doc_id.map(lambda doc_id: remainder(doc_id, 4) == 0)
+    labels[~held_out].to_parquet(tmp_path / "labels.parquet", index=False)
+    (tmp_path / "documents.parquet").symlink_to(tables / "documents.parquet")
+
+    rows, truth = by_id(queries.toxicity_scores(spark, str(tmp_path))), labels[held_out]
+    flagged = truth.doc_id.map(lambda doc_id: rows[doc_id].toxic).groupby(truth.toxic).mean()
+    assert flagged[1] > 0.4
+    assert flagged[0] < 0.03
+
+
 def test_language_model_scores(spark, sample_dir, docs):
     texts = docs.text.to_dict()
     training = {doc_id: text for doc_id, text in texts.items() if remainder(doc_id, 7) != 2}

@@ -22,8 +22,10 @@ from starcast.llm.arrays import (
     Batches,
     bounded,
     bytes_of,
+    chunks,
     eight_bytes,
     offsets_of,
+    owners,
     ranges,
     sums,
 )
@@ -39,6 +41,9 @@ BUCKETS = 2**BUCKET_BITS
 # The share of a language's probability that is spread evenly, for n-grams it has not shown.
 SMOOTHING = 0.01
 
+# No word is impossible in a language, so one odd word cannot decide a document.
+LEAST_LIKELIHOOD = 1e-6
+
 # The model has `BUCKETS` numbers per language, so this holds its broadcast to 128 MB.
 MAX_LANGUAGES = 512
 
@@ -57,7 +62,10 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> Self:
-        """Learn from the whole `text` of every document with a `lang` that is not null or `und`."""
+        """Learn from the whole `text` of every document with a `lang` that is not null or `und`.
+
+        More than `MAX_LANGUAGES` distinct values raise `ValueError`.
+        """
         labelled = texts(docs, "lang").where(F.col("lang") != UNDETERMINED)
         found = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
         if len(found) > MAX_LANGUAGES:
@@ -77,9 +85,9 @@ class LanguageIdentifier:
         """`(doc_id, n_words, lang_pred, score, shares)` for every document, from its whole text.
 
         `shares` are the proportions of the chosen languages, with `und` for words that fit none.
-        `lang_pred` is the learned language with the greatest share, the first by name on a tie.
-        `score` is that share before any language is ruled out, so it is low for a text that is
-        mixed, foreign or too short to tell.
+        `lang_pred` is the chosen language with the greatest share, the first by name on a tie, and
+        `score` is that share. If only `und` was chosen, they are the learned language that came
+        closest and 0.
 
         A text that is null or has no letter is `und` with score 0 and no shares, and so is every
         text if no language was learned. Rows without a `doc_id` are skipped, a repeated one counts
@@ -145,11 +153,15 @@ def _count_ngrams(batches: Batches) -> Batches:
 
 def _word_likelihoods(spellings: pa.Array, log_ratios: np.ndarray) -> np.ndarray:
     """A row per language and a last one for the uniform model, with the best of each word at 1."""
-    scores = np.zeros((len(log_ratios) + 1, len(spellings)), np.float32)
-    for buckets, per_word in _ngrams(spellings):
-        scores[:-1] += sums(log_ratios.take(buckets, axis=1), per_word)
-    # The orders tell much the same about a word, so their evidence is averaged and not added.
-    return np.exp((scores - scores.max(axis=0)) / len(ORDERS))
+    likelihoods = np.zeros((len(log_ratios) + 1, len(spellings)), np.float32)
+    sizes = pc.binary_length(spellings).to_numpy() + 1
+    for part in chunks(sizes, mixtures.CHUNK_CELLS // len(likelihoods)):
+        scores = likelihoods[:, part]
+        for buckets, per_word in _ngrams(spellings[part]):
+            scores[:-1] += sums(log_ratios.take(buckets, axis=1), per_word)
+        # The orders tell much the same about a word, so their evidence is averaged and not added.
+        scores[:] = np.exp((scores - scores.max(axis=0)) / len(ORDERS)).clip(LEAST_LIKELIHOOD)
+    return likelihoods
 
 
 def _infer(batch: pa.RecordBatch, names: pa.Array, log_ratios: np.ndarray) -> pa.RecordBatch:
@@ -160,9 +172,13 @@ def _infer(batch: pa.RecordBatch, names: pa.Array, log_ratios: np.ndarray) -> pa
 
     judged = np.flatnonzero(lengths * len(log_ratios))
     if len(judged):
-        likelihoods = _word_likelihoods(spellings, log_ratios).take(words, axis=1)
-        shares, chosen[:, judged] = mixtures.infer(likelihoods, lengths[judged])
-        best[judged], score[judged] = shares[:-1].argmax(axis=0), shares[:-1].max(axis=0)
+        used, counts = np.unique(owners(lengths) << 32 | words, return_counts=True)
+        likelihoods = _word_likelihoods(spellings, log_ratios).take(used & 2**32 - 1, axis=1)
+        distinct = np.bincount(used >> 32)[judged]
+        shares, chosen[:, judged] = mixtures.infer(likelihoods, distinct, counts)
+        learned = chosen[:-1, judged]
+        score[judged] = learned.max(axis=0)
+        best[judged] = np.where(score[judged] > 0, learned, shares[:-1]).argmax(axis=0)
 
     document, language = np.nonzero(chosen.T)
     proportions = chosen[language, document]

@@ -1,18 +1,18 @@
 """Estimate the proportions of known components in many samples at once.
 
-`likelihoods` has a row per component and a column per observation. The observations of each sample
-follow each other, and `lengths` counts them; no sample is empty.
+`likelihoods` has a row per component and a column per distinct observation, which was made `counts`
+times. The observations of each sample follow each other, and `lengths` counts them; no sample is
+empty.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from starcast.llm.arrays import offsets_of
+from starcast.llm.arrays import owners, runs, sums
 
 ITERATIONS = 10
 
-# No observation is impossible under a component, so one odd word cannot decide a document.
-LEAST_LIKELIHOOD = 1e-6
-
 # Each sample counts this many observations more, which are shared evenly by its components.
 PRIOR_OBSERVATIONS = 0.5
 
@@ -20,24 +20,29 @@ PRIOR_OBSERVATIONS = 0.5
 # the logarithm of their number.
 PENALTY_PER_OBSERVATION = 0.05
 
+# An iteration works through this many likelihoods at a time.
+CHUNK_CELLS = 2**18
+
 
-def infer(likelihoods: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def infer(
+    likelihoods: np.ndarray, lengths: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The proportions of all components, and those of the best penalised set, a column per sample.
 
     The sets tried are the one, two, three and so on components of greatest proportion. A sample
     leaves the search once not even the likelihood under all components could pay for another.
     """
-    likelihoods = np.maximum(likelihoods, np.float32(LEAST_LIKELIHOOD))
-    shares, ceiling = maximise(likelihoods, lengths)
+    shares, ceiling = maximise(likelihoods, lengths, counts)
     ranking = np.argsort(-shares, axis=0, kind="stable")
-    penalty = np.log1p(lengths) + PENALTY_PER_OBSERVATION * lengths
+    observations = sums(counts, lengths)
+    penalty = np.log1p(observations) + PENALTY_PER_OBSERVATION * observations
 
     chosen, best = np.zeros(shares.shape), np.full(len(lengths), -np.inf)
-    samples = np.arange(len(lengths))
+    samples, columns = np.arange(len(lengths)), np.arange(len(counts))
     for size in range(1, len(shares) + 1):
         members = ranking[:size, samples]
-        restricted = np.take_along_axis(likelihoods, members.repeat(lengths, axis=1), axis=0)
-        proportions, fit = maximise(restricted, lengths)
+        restricted = np.stack([likelihoods[member.repeat(lengths), columns] for member in members])
+        proportions, fit = maximise(restricted, lengths, counts[columns])
         fit -= size * penalty[samples]
         better = fit > best[samples]
         chosen[members[:, better], samples[better]] = proportions[:, better]
@@ -46,22 +51,37 @@ def infer(likelihoods: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.
         hopeful = ceiling[samples] - (size + 1) * penalty[samples] > best[samples]
         if not hopeful.any():
             break
-        likelihoods = likelihoods.compress(hopeful.repeat(lengths), axis=1)
+        columns = columns[hopeful.repeat(lengths)]
         samples, lengths = samples[hopeful], lengths[hopeful]
     return shares, chosen
 
 
-def maximise(likelihoods: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def maximise(
+    likelihoods: np.ndarray, lengths: np.ndarray, counts: np.ndarray | int = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation from even proportions. Returns these and each log-likelihood."""
-    components, starts = len(likelihoods), offsets_of(lengths)[:-1]
+    components, sample_of = len(likelihoods), owners(lengths)
+    counts = np.broadcast_to(counts, sample_of.shape).astype(np.float32)
     shares = np.full((components, len(lengths)), 1 / components)
+    step = max(CHUNK_CELLS // components, 1)
+    parts = [slice(start, start + step) for start in range(0, len(sample_of), step)]
+    stretches = [runs(sample_of[part]) for part in parts]
 
-    def weighted() -> np.ndarray:
-        return shares.astype(np.float32).repeat(lengths, axis=1) * likelihoods
+    def weighted() -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        for part, (starts, sizes) in zip(parts, stretches):
+            samples = sample_of[part][starts]
+            spread = shares[:, samples].astype(np.float32).repeat(sizes, axis=1)
+            yield part, samples, starts, spread * likelihoods[:, part]
 
     for _ in range(ITERATIONS if components > 1 else 0):
-        responsibility = weighted()
-        responsibility /= responsibility.sum(axis=0)
-        counts = np.add.reduceat(responsibility, starts, axis=1) + PRIOR_OBSERVATIONS / components
-        shares = counts / counts.sum(axis=0, dtype=float)
-    return shares, np.add.reduceat(np.log(weighted().sum(axis=0)), starts, dtype=float)
+        totals = np.full(shares.shape, PRIOR_OBSERVATIONS / components)
+        for part, samples, starts, joint in weighted():
+            joint *= counts[part] / joint.sum(axis=0)
+            totals[:, samples] += np.add.reduceat(joint, starts, axis=1)
+        shares = totals / totals.sum(axis=0)
+
+    fit = np.zeros(len(lengths))
+    for part, samples, starts, joint in weighted():
+        logarithms = np.log(joint.sum(axis=0)) * counts[part]
+        fit[samples] += np.add.reduceat(logarithms, starts, dtype=float)
+    return shares, fit

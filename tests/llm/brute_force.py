@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from starcast.llm import language_model, maxent
+from starcast.llm.arrays import GOLDEN
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -135,6 +136,82 @@ def log_probabilities(model, training, texts):
     return {doc_id: log_probability(tokens(text)) for doc_id, text in texts.items()}
 
 
+def chain_probabilities(training, labels, folds, unseen):
+    """A classifier chain on dense rows of 0 and 1, with a column per category for `unseen`."""
+
+    def sigmoid(values):
+        return 1 / (1 + np.exp(-values))
+
+    def fit(rows, earlier, target):
+        hits, uses = target @ rows, rows.sum(axis=0)
+        share, misses = (hits.sum() + 0.5) / (uses.sum() + 1), uses - hits
+        ratios = np.log((hits + share) / (misses + 1 - share) * (1 - share) / share)
+        cells = [(hits, share), (misses, 1 - share)]
+        association = 2 * sum(n * np.log(n.clip(1) / (uses * part)) for n, part in cells)
+        used = (association >= 14) & (ratios > 0)
+
+        def design(features, before):
+            return np.column_stack([features[:, used], before, np.ones(len(features))])
+
+        matrix, others = design(rows, earlier), earlier.shape[1] + 1
+        prior = [*0.4 * ratios[used], *[0] * others]
+        ridge = [*4 / ratios[used] ** 2, *[0.1] * others]
+        weights = np.zeros(len(prior))
+        for at in list(range(len(prior))) * 3000:
+            column = matrix[:, at]
+            slope = column @ (target - sigmoid(matrix @ weights))
+            slope -= ridge[at] * (weights[at] - prior[at])
+            weights[at] += slope / (column @ column / 4 + ridge[at])
+            weights[: used.sum()] = weights[: used.sum()].clip(0)
+        return lambda features, before: sigmoid(design(features, before) @ weights)
+
+    known, found = np.empty((len(training), 0)), np.empty((len(unseen), 0))
+    for target in labels.T:
+        guesses = np.empty(len(training))
+        for own in (folds == fold for fold in set(folds)):
+            guesses[own] = fit(training[~own], known[~own], target[~own])(training[own], known[own])
+        found = np.column_stack([found, fit(training, known, target)(unseen, found)])
+        known = np.column_stack([known, guesses])
+    return found
+
+
+def language_shares(labelled, texts):
+    """id -> language -> share, for `(text, language)` examples and texts of small letters only."""
+
+    def buckets(word):
+        data = f" {word} ".encode()
+        grams = [data[at : at + n] for n in (2, 3, 4) for at in range(len(data) - n + 1)]
+        return [int.from_bytes(gram, "little") * int(GOLDEN) % 2**64 >> 48 for gram in grams]
+
+    counts = {}
+    for text, language in sorted(labelled, key=lambda example: example[1]):
+        counts.setdefault(language, Counter()).update(b for w in words(text) for b in buckets(w))
+    names, even = [*counts, "und"], {name: own.total() / 2**16 for name, own in counts.items()}
+
+    def likelihoods(word):
+        ratios = [[0.99 * counts[n][b] / even[n] + 0.01 for b in buckets(word)] for n in counts]
+        found = np.array([*map(math.prod, ratios), 1]) ** (1 / 3)
+        return np.maximum(found / found.max(), 1e-6)
+
+    def maximise(table):
+        shares = np.full(table.shape[1], 1 / table.shape[1])
+        for _ in range(10):
+            totals = sum(row * shares / (row @ shares) for row in table) + 0.5 / len(shares)
+            shares = totals / totals.sum()
+        return shares
+
+    def best_set(text):
+        table = np.array([likelihoods(word) for word in words(text)])
+        ranking, options = np.argsort(-maximise(table), kind="stable"), []
+        for size in range(1, len(names) + 1):
+            shares = maximise(own := table[:, ranking[:size]])
+            fit = np.log(own @ shares).sum() - size * (math.log1p(len(own)) + 0.05 * len(own))
+            options.append((fit, {names[at]: share for at, share in zip(ranking, shares)}))
+        return max(options, key=lambda option: option[0])[1]
+
+    return {doc_id: best_set(text) for doc_id, text in texts.items()}
+
+
 def contamination(texts, items, size=10):
     """id -> (words, places of the words that are hit, ids of the items `(id, text)` concerned)."""
 

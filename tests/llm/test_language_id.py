@@ -1,19 +1,25 @@
+import random
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.llm import mixtures
+from starcast.llm import language_id, mixtures
 from starcast.llm.language_id import LanguageIdentifier
-from tests.llm.samples import ODD_TEXTS, SYLLABLES, by_id, documents, prose, untidy
+from tests.llm import brute_force
+from tests.llm.samples import LONG, ODD_TEXTS, SYLLABLES, by_id, documents, prose, untidy
 from tests.support import frame
 
 LABELLED = "doc_id long, text string, lang string"
 
+EXAMPLES = [(prose(seed, 100, language), language) for language in SYLLABLES for seed in range(20)]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose(seed, 100, language), language) for language in SYLLABLES for seed in range(20)]
-    rows += [(None, "north"), ("unlabelled", None), ("123", "south"), ("unsure", "und")]
+    rows = EXAMPLES + [(None, "north"), ("unlabelled", None), ("123", "south"), ("unsure", "und")]
     numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
     return LanguageIdentifier.fit(untidy(frame(spark, numbered, LABELLED)))
 
@@ -49,6 +55,37 @@ def test_mixed_and_foreign_texts(spark, model):
     assert set(by_id(model.keep(docs, ["east"]))) == {1}
 
 
+def test_predictions_are_those_of_the_set_that_a_plain_search_chooses(spark, model):
+    chance = random.Random(0)
+    texts = {
+        seed: " ".join(prose(seed, chance.choice([1, 3, 40]), language) for language in SYLLABLES)
+        + " другой" * chance.choice([0, 0, 30])
+        for seed in range(30)
+    }
+    rows = by_id(model.predict(documents(spark, texts)))
+    for key, shares in brute_force.language_shares(EXAMPLES, texts).items():
+        assert rows[key].shares == pytest.approx(shares, abs=1e-4)
+        greatest = max(shares.get(language, 0) for language in SYLLABLES)
+        assert rows[key].score == pytest.approx(greatest, abs=1e-4)
+        assert rows[key].score == rows[key].shares.get(rows[key].lang_pred, 0)
+
+
+def test_a_long_text_in_a_hundred_languages_takes_little_memory():
+    log_ratios = np.random.default_rng(0).standard_normal((100, language_id.BUCKETS), np.float32)
+    batch = pa.record_batch({"doc_id": [1], "text": [f"{LONG} " * 3]})
+    tracemalloc.start()
+    language_id._infer(batch, pa.array(map(str, range(101))), log_ratios)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40 * 2**20
+
+
+def test_too_many_languages_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 1)
+    with pytest.raises(ValueError, match="more than 1 "):
+        LanguageIdentifier.fit(frame(spark, [(1, "one", "a"), (2, "two", "b")], LABELLED))
+
+
 def test_odd_rows(spark, model):
     rows = by_id(model.predict(untidy(documents(spark, ODD_TEXTS | {0: "12 ́ ?!"}))))
     assert set(rows) == {0, *ODD_TEXTS}

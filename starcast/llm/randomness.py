@@ -9,9 +9,12 @@ then compare it with independent, uniform draws from that alphabet, each as a st
 - serial correlation between each symbol and the next.
 
 Their Euclidean norm is the token's `departure`. It stays near 1.5 for a random token of any length,
-whereas for anything that people write it grows like the square root of the length. That gives a
-p-value for "this is written text", and the Benjamini-Hochberg procedure bounds the share of false
-reports among tokens of one encoding and similar length, over the whole corpus.
+whereas for anything that people write it grows like the square root of the length. A short token
+has few symbols for so many cells, so uniformity is also tested over `GROUPS`, as its `imbalance`.
+
+How far written text departs is read from the corpus itself, for each encoding and range of lengths.
+That gives a p-value for "this is written text", and the Benjamini-Hochberg procedure bounds the
+share of false reports within each such family.
 """
 
 import re
@@ -53,8 +56,21 @@ WRITTEN_DEPARTURE = (
 # Half of the digits and half of the letters: those that people write most.
 COMMON_HALF = "01234etaoinsrhldcu"
 
-# A random token departs further than this about once in a thousand.
+# The signs, and the common and the rare half of the digits, the capitals and the small letters.
+GROUPS = ["+/_-"] + [
+    "".join(symbol for symbol in sort if (symbol.lower() in COMMON_HALF) == is_common)
+    for sort in (digits, ascii_uppercase, ascii_lowercase)
+    for is_common in (True, False)
+]
+
+# A random token goes beyond these about once in a thousand.
 MAX_DEPARTURE = 4.0
+MAX_IMBALANCE = 3.5
+
+# A family shows how its written text departs if it has this many tokens beyond `TELLING_DEPARTURE`,
+# which leaves out nine in ten random ones.
+MIN_TELLING_TOKENS = 200
+TELLING_DEPARTURE = 2.5
 
 # Evidence is counted in steps of a standard deviation, so that its histogram has a fixed size.
 EVIDENCE_STEP = 0.05
@@ -62,7 +78,7 @@ EVIDENCE_STEPS = 160
 
 
 def run_battery(rows: DataFrame) -> DataFrame:
-    """Add the `encoding`, `n_symbols` and `departure` of the column `token`.
+    """Add the `encoding`, `n_symbols`, `departure` and `imbalance` of the column `token`.
 
     A token needs two symbols at least. If it is null or fits no alphabet, so is its departure.
     """
@@ -77,22 +93,30 @@ def run_battery(rows: DataFrame) -> DataFrame:
         .withColumn("_alphabet", _by_encoding(ALPHABETS))
         .withColumns({"_symbols": symbols, "_base": F.length("_alphabet")})
         .withColumn("departure", F.sqrt(sum(score**2 for score in scores)))
+        .withColumn("imbalance", _imbalance_score())
         .drop("_alphabet", "_symbols", "_base")
     )
 
 
 def discoveries(tested: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """The rows of `run_battery` that count as random. They are read twice.
+    """The rows of `run_battery` that count as random. They are read more than once.
 
-    A family is an encoding and a range of lengths, from one power of two to the next. Short tokens
-    give weak evidence, and so are reported only where random tokens are common among their kind.
+    A family is an encoding and a range of lengths, from one power of two to the next. A token's
+    evidence is how far it stays below written text, as `WRITTEN_DEPARTURE` has it or as its family
+    shows it, whichever is more. Short tokens give weak evidence, and so are reported only where
+    random tokens are common among their kind.
     """
-    margin = _by_encoding(WRITTEN_DEPARTURE) * F.sqrt("n_symbols") - F.col("departure")
-    steps = F.least(F.floor(margin / EVIDENCE_STEP), F.lit(EVIDENCE_STEPS)).cast("int")
-    plausible = (margin >= 0) & (F.col("departure") <= MAX_DEPARTURE)
-    graded = tested.withColumns(
-        {"_band": F.floor(F.log2("n_symbols")), "_evidence": F.when(plausible, steps)}
-    )
+    overall = F.hypot("departure", "imbalance")
+    banded = tested.withColumns({"_band": F.floor(F.log2("n_symbols")), "_overall": overall})
+    root, departure = F.sqrt("n_symbols"), F.col("departure")
+    margin = _by_encoding(WRITTEN_DEPARTURE) * root - departure
+    shown = (F.col("_typical") * root - overall) / F.greatest(F.col("_spread") * root, F.lit(1))
+    steps = F.least(F.floor(F.greatest(margin, shown) / EVIDENCE_STEP), F.lit(EVIDENCE_STEPS))
+    plausible = (margin >= 0) & (departure <= MAX_DEPARTURE) & (F.col("imbalance") <= MAX_IMBALANCE)
+
+    # Both broadcasts have at most one row per alphabet and power of two.
+    graded = banded.join(F.broadcast(_written_text(banded)), ["encoding", "_band"], "left")
+    graded = graded.withColumn("_evidence", F.when(plausible, steps.cast("int")))
 
     family = Window.partitionBy("encoding", "_band")
     rank = F.sum("count").over(family.orderBy(F.desc_nulls_last("_evidence")))
@@ -101,12 +125,24 @@ def discoveries(tested: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFr
     histogram = graded.groupBy("encoding", "_band", "_evidence").count()
     passing = histogram.withColumn("passes", passes).where("passes")
 
-    # At most one row per alphabet and power of two.
     bars = F.broadcast(passing.groupBy("encoding", "_band").agg(F.min("_evidence").alias("_bar")))
     found = graded.join(bars, ["encoding", "_band"]).where(F.col("_evidence") >= F.col("_bar"))
     return found.select(*tested.columns)
 
 
+def _written_text(banded: DataFrame) -> DataFrame:
+    """Per family, the `_typical` score over the root of the length, and its `_spread` below.
+
+    Both come from a histogram in hundredths, which has a thousand cells at most.
+    """
+    cell = F.least(F.floor(100 * F.col("_overall") / F.sqrt("n_symbols")), F.lit(1000))
+    low, middle = (F.percentile(cell, share) / 100 for share in (NormalDist().cdf(-1), 0.5))
+    families = banded.where(F.col("departure") > TELLING_DEPARTURE).groupBy("encoding", "_band")
+    fitted = families.agg(F.count("*"), middle, middle - low)
+    fitted = fitted.toDF("encoding", "_band", "count", "_typical", "_spread")
+    return fitted.where(F.col("count") >= MIN_TELLING_TOKENS).drop("count")
+
+
 def _by_encoding(values: Mapping[str, str | float]) -> Column:
     table = F.create_map(*[F.lit(part) for entry in values.items() for part in entry])
     return table[F.col("encoding")]
@@ -128,9 +164,23 @@ def _uniformity_score() -> Column:
     squares = F.transform(
         F.split("_alphabet", ""), lambda symbol: (n - F.length(F.replace("token", symbol))) ** 2
     )
-    chi_squared = base * _total(squares) / n - n
-    variance = 2 / (9 * (base - 1))
-    return (F.cbrt(chi_squared / (base - 1)) - 1 + variance) / F.sqrt(variance)
+    return _as_normal(base * _total(squares) / n - n, base - 1)
+
+
+def _imbalance_score() -> Column:
+    def members(text: str, group: str) -> Column:
+        return F.length(text) - F.length(F.translate(text, group, ""))
+
+    n, sizes = F.col("n_symbols"), [members("_alphabet", group) for group in GROUPS]
+    squares = [F.try_divide(members("token", of) ** 2, size) for of, size in zip(GROUPS, sizes)]
+    present = F.array_compact(F.array(*squares))
+    chi_squared = F.col("_base") * _total(present) / n - n
+    return F.when(F.isnotnull("_base"), _as_normal(chi_squared, F.size(present) - 1))
+
+
+def _as_normal(chi_squared: Column, freedom: Column) -> Column:
+    variance = 2 / (9 * freedom)
+    return (F.cbrt(chi_squared / freedom) - 1 + variance) / F.sqrt(variance)
 
 
 def _runs_score() -> Column:

@@ -32,6 +32,11 @@ def drawn(seed, encoding, length):
     return "".join(random.Random(f"{encoding}{seed}").choices(ALPHABETS[encoding], k=length))
 
 
+def group_of(symbol):
+    is_common = symbol.lower() in "01234etaoinsrhldcu"
+    return symbol.isupper(), symbol.islower(), symbol.isdigit(), is_common
+
+
 def test_known_forms_equal_brute_force_on_odd_rows(spark):
     chance = random.Random(0)
     parts = ["toKen", "API_KEY", "paßwd", "Key", "secret", "=", ": ", '"', " ", "\n", "AKIA"]
@@ -66,6 +71,12 @@ def test_the_battery_equals_its_formulas(spark):
         assert row.encoding == tokens[row.token]
         assert row.departure == pytest.approx(math.hypot(*scores))
 
+        seen, sizes = (Counter(map(group_of, text)) for text in (row.token, alphabet))
+        grouped = sum((seen[key] - size * even) ** 2 / (size * even) for key, size in sizes.items())
+        variance = 2 / (9 * (len(sizes) - 1))
+        imbalance = ((grouped / (len(sizes) - 1)) ** (1 / 3) - 1 + variance) / math.sqrt(variance)
+        assert row.imbalance == pytest.approx(imbalance)
+
 
 def test_random_tokens_are_found_and_written_ones_are_not(spark):
     shortest = dict.fromkeys(ALPHABETS, 40) | {"base32": 64, "letters": 96}
@@ -102,5 +113,25 @@ def test_weak_evidence_does_not_count_among_many_written_tokens(spark):
     assert found(keys + names) < found(keys) / 2
 
 
+@pytest.mark.parametrize("names", [0, 500, 20_000])
+def test_keys_are_found_however_rare_they_are_among_identifiers(spark, names):
+    chance = random.Random(0)
+    parts = """get set load parse build user order cache index query batch stream handler factory
+        request message default config window partition buffer job key value max json""".split()
+
+    def identifier():
+        name = chance.choice(parts)
+        while len(name) < 36:
+            name += chance.choice(parts).title()
+        return f"{name}{chance.randrange(100)}"
+
+    keys = [drawn(seed, "base62", 40) for seed in range(50)]
+    texts = dict(enumerate(keys + [identifier() for _ in range(names)]))
+    found = [row.doc_id for row in find_secrets(documents(spark, texts)).collect()]
+    true = sum(doc_id < len(keys) for doc_id in found)
+    assert true >= 45
+    assert true >= 0.95 * len(found)
+
+
 def test_no_documents(spark):
     assert find_secrets(documents(spark, {})).collect() == []

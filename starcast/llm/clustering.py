@@ -67,12 +67,12 @@ def k_means(
     """Cluster the rows of `quantize` by Lloyd's algorithm. `bits` affects only the speed.
 
     The centroids start as the `k` vectors with the lowest SHA-256 of `<seed>:<vec_id>`, or as all
-    vectors if there are fewer. A vector belongs to the nearest centroid, the first on a tie. A round
-    replaces each centroid by the mean of its vectors, rounded down; one without vectors stays.
+    vectors if there are fewer. A vector belongs to the nearest centroid, the first on a tie. A
+    round replaces each centroid by the mean of its vectors, rounded down; an empty one stays.
 
-    Rows without a `vec_id` are skipped, and rows that repeat one count once, as the greatest vector.
-    Other columns are ignored, and no vectors give no centroids and no rows. Components so large
-    that a squared distance might not fit in 64 bits raise `OverflowError`.
+    Rows without a `vec_id` are skipped, and rows that repeat one count once, as the greatest
+    vector. Other columns are ignored, and no vectors give no centroids and no rows. Components so
+    large that a squared distance might not fit in 64 bits raise `OverflowError`.
     """
     if k < 1 or not 1 <= bits <= 8:
         raise ValueError(f"k must be positive and bits between 1 and 8, not {k} and {bits}.")
@@ -108,7 +108,7 @@ class _VectorFile:
     @classmethod
     def build(cls, rows: DataFrame, components: int, bits: int) -> Self:
         layout = Buckets.sized("vec_id", rows, components, *BUCKET_COMPONENTS)
-        by_id = rows.repartition(layout.count, "vec_id").groupBy("vec_id")
+        by_id = layout.arrange(rows).groupBy("vec_id")
         full = layout.materialize(by_id.agg(F.max("vector").alias("vector")))
         grid = Grid.fit(full, bits)
         coded = full.mapInArrow(partial(_encode, grid), "vec_id long, code binary")
@@ -125,10 +125,11 @@ class _VectorFile:
         schema = "cluster long, place long, change long, fetched long"
         parts = self._fetch(before, after).mapInArrow(partial(_moves, before, after), schema)
         sums = F.sum(F.col("change").cast("decimal(28, 0)")), F.sum("fetched")
-        changes, fetched = np.zeros((len(after), after.shape[1] + 1), object), 0
-        for cluster, place, change, fetched in parts.groupBy("cluster", "place").agg(*sums).collect():
+        rows = parts.groupBy("cluster", "place").agg(*sums).collect()
+        changes = np.zeros((len(after), after.shape[1] + 1), object)
+        for cluster, place, change, _ in rows:
             changes[cluster, place] = int(change)
-        return changes, fetched
+        return changes, rows[0][-1] if rows else 0
 
     def assign(self, centroids: np.ndarray) -> DataFrame:
         return self._fetch(None, centroids).mapInArrow(partial(_assign, centroids), ASSIGNMENTS)

@@ -30,7 +30,7 @@ BOUNDARY = 0
 
 
 class Template(NamedTuple):
-    """A kind of feature: the words or bins at some `distances`, and the `levels` that it informs."""
+    """A kind of feature: the words or bins at some `distances`, and the `levels` it informs."""
 
     source: str
     distances: tuple[int, ...]

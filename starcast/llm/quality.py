@@ -202,6 +202,7 @@ def _compare(samples: DataFrame, references: DataFrame, rules: QualityRules) ->
         noise = (bins - 1) / (8 * math.log(2) * F.col(f"n_{name}s"))
         limit = F.sqrt(getattr(rules, column) ** 2 + NOISE_ALLOWANCE * noise)
         rows = rows.withColumn(column, distance)
-        ratios.append(F.struct((F.col(column) / limit).alias("excess"), F.lit(column).alias("worst")))
+        excess = (F.col(column) / limit).alias("excess")
+        ratios.append(F.struct(excess, F.lit(column).alias("worst")))
     # As a generator's output, the ratio is computed once however often it is tested.
     return rows.select("*", F.inline(F.array(F.greatest(*ratios))))

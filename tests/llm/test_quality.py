@@ -64,7 +64,7 @@ def test_distances_are_those_from_the_mean_histograms(spark):
     uses = [Counter(text.split()) for text in texts.values()]
     common = [[own[word] for word in FUNCTION_WORDS["south"]] for own in uses]
     histograms = {
-        "word_distance": [[*counts, own.total() - sum(counts)] for counts, own in zip(common, uses)],
+        "word_distance": [[*top, own.total() - sum(top)] for top, own in zip(common, uses)],
         "character_distance": [[t.count(" "), len(t) - t.count(" ")] for t in texts.values()],
     }
     for column, counts in histograms.items():

@@ -13,11 +13,13 @@ retries. The step itself is taken on the executors too, block by block.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -250,16 +252,33 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": spellings, "n": np.bincount(numbers)})
 
 
+def _finder(listed: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+    """A function from words to their places in a list, or -1. The list is hashed only once.
+
+    Of two listed words with one hash it misses one, whose count is then joined like a rare word's.
+    """
+    hashes, places = np.unique(hash_strings(listed), return_index=True)
+    index, places = pd.Index(hashes), np.append(places, -1)
+
+    def find(words: pa.Array) -> np.ndarray:
+        found = places[index.get_indexer(hash_strings(words))]
+        same = pc.equal(listed.take(pa.array(found, mask=found < 0)), words).fill_null(False)
+        return np.where(same.to_numpy(zero_copy_only=False), found, -1)
+
+    return find
+
+
 def _score_common_words(shared: Broadcast, batches: Batches) -> Batches:
     """Sums over the tokens whose counts are at hand. The others are listed as `rare`."""
     common, bin_starts, symbol_counts, weights = shared.value
     predictor = maxent.Predictor(weights, symbol_counts)
     log_counts = np.append(np.log10(common["n"].to_numpy() + 1), 0)
+    row_of = _finder(common["word"].combine_chunks())
     for batch in bounded(batches, "text", BATCH_BYTES):
         spellings, numbers, lengths = _tokens(batch["text"])
         seen = encode(spellings, bin_starts).take(numbers)
         gains = predictor.gains(symbols_of(seen), lengths, seen["word"])
-        row = pc.index_in(spellings, common["word"]).fill_null(-1).to_numpy()[numbers]
+        row = row_of(spellings).take(numbers)
         known = row >= 0
         rare = {"word": spellings.take(numbers[~known]), "gain": gains[~known].astype(np.float32)}
         yield pa.record_batch(

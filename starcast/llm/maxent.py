@@ -53,7 +53,10 @@ WEIGHTS_SHAPE = (len(TEMPLATES), 2**ROW_BITS, WIDTH)
 # The precision of the Gaussian prior on each weight, per update.
 PENALTY = 8.0
 
-CHUNK = 2**12
+CHUNK = 2**13
+
+# Running sums as a product with this matrix are several times faster than `cumsum`.
+_RUNNING_SUMS = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
 
 class _Choices(NamedTuple):
@@ -86,7 +89,7 @@ class Predictor:
         ratios = np.ones(len(symbols))
         for choices in self._choices(symbols, lengths, words):
             tilt, priors = self._tilt(choices), self._priors[choices.level].take(choices.softmax, 0)
-            own = tilt.take(np.arange(len(tilt)) * WIDTH + choices.outcome)
+            own = tilt.take(np.arange(0, tilt.size, WIDTH) + choices.outcome)
             ratios[choices.places] *= own / np.einsum("ij,ij->i", tilt, priors)
         return np.log10(ratios)
 
@@ -107,7 +110,7 @@ class Predictor:
         for choices in self._choices(symbols, lengths, words):
             odds = self._tilt(choices)
             odds *= self._priors[choices.level].take(choices.softmax, 0)
-            so_far = odds.cumsum(axis=1)
+            so_far = odds @ _RUNNING_SUMS
             chance = mix(seeds[choices.places] + sum(choices.rows.values()).view(np.uint64)) >> 41
             mark = chance.astype(np.float32) / 2**23 * so_far[:, -1]
             outcomes = np.stack([choices.outcome, (so_far > mark[:, None]).argmax(axis=1)])

@@ -9,7 +9,10 @@ its *hub*, and all who share a bucket with one hub form that hub's *circle*. No
 
 1. Every member is compared with its hub. That settles nearly all circles, in linear work.
 2. Where several classes remain, a bound rules out the members that can reach no other class.
-3. The rest are compared as matrices, in tiles of bounded size, which return a forest of links.
+3. Circles that mostly hold the same documents, as those of a template do, merge into a *family*.
+4. What lies outside a family's largest class meets its members in tiles of bounded size, where
+   `starcast.llm.prefix_filter` picks the pairs to verify. A large family is met a growing share at
+   a time, and whoever has joined that class by then looks no further.
 """
 
 from dataclasses import dataclass
@@ -22,8 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import Batches, bounded, list_array, values_of
-from starcast.llm.bagminhash import band_keys, overlaps, shingle_bags, signatures
+from starcast.llm.bagminhash import band_keys, shingle_bags, signatures
 from starcast.llm.corpus import Hint, broadcast_hint, distinct_documents, lacking, stored, texts
+from starcast.llm.prefix_filter import close_pairs
 from starcast.operators.components import connected_components
 from starcast.operators.joins import lookup, spread
 from starcast.operators.tiling import TILE, cut_into_tiles
@@ -38,6 +42,10 @@ SIGNATURE_BYTES = 2**12
 TILE_SHINGLES = 2**20
 DOCUMENT_BULK = 2**10
 
+# The members of a family that are met in the first turn, and by how much each turn widens that.
+FIRST_PARTNERS = 2**13
+TURN_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -104,19 +112,28 @@ def _link(representatives: DataFrame, corpus: DataFrame, similarity: Similarity)
     suspects = lookup(corpus, small(entries.select("doc_id")), ["doc_id"], "left_semi")
     bags = stored(suspects.mapInArrow(partial(_bags, similarity), "doc_id long, bag array<long>"))
 
-    def relabel(rows: DataFrame, *merges: DataFrame) -> DataFrame:
-        rows = rows.withColumn("label", F.col("doc_id"))
-        for merge in merges:
-            rows = lookup(rows, small(merge.toDF("label", "merged")), ["label"], "left")
-            rows = rows.withColumn("label", F.coalesce("merged", "label")).drop("merged")
-        return rows
+    def follow(rows: DataFrame, merge: DataFrame, column: str = "label") -> DataFrame:
+        rows = lookup(rows, small(merge.toDF(column, "merged")), [column], "left")
+        return rows.withColumn(column, F.coalesce("merged", column)).drop("merged")
 
-    by_hubs = stored(connected_components(stored(_links_to_hubs(circles, bags, similarity))))
-    members = relabel(circles, by_hubs)
+    merge = stored(connected_components(stored(_links_to_hubs(circles, bags, similarity))))
+    labelled, members = (
+        follow(rows.withColumn("label", F.col("doc_id")), merge)
+        for rows in (representatives, circles)
+    )
     unsettled = lookup(members, small(_spanning_classes(members, "hub")), ["hub"], "left_semi")
     rest = stored(_within_reach(stored(unsettled), bags, similarity, small))
-    by_tiles = connected_components(stored(_links_in_tiles(rest, bags, similarity, small)))
-    return relabel(representatives, by_hubs, by_tiles)
+
+    members = stored(_families(rest, small))
+    turns = (members.agg(F.max("turn")).first()[0] or 0) + 1
+    sizes = members.groupBy("hub", "label").count().groupBy("hub")
+    cores = sizes.agg(F.max(F.struct("count", "label"))["label"].alias("core"))
+    members = lookup(members, small(cores), ["hub"])
+    for turn in range(turns):
+        members = stored(members)
+        merge = connected_components(stored(_links_in_tiles(members, turn, bags, similarity)))
+        labelled, members = follow(labelled, merge), follow(follow(members, merge), merge, "core")
+    return labelled
 
 
 def _shared_buckets(representatives: DataFrame) -> DataFrame:
@@ -175,27 +192,57 @@ def _within_reach(
     return lookup(weighed, least_private, ["hub"]).where(hopeful).select(*members.columns, "total")
 
 
+def _families(members: DataFrame, small: Hint) -> DataFrame:
+    """The members, under one `hub` where circles have fewer pairs together than apart.
+
+    A circle looks to the largest one that any of its members is in, and then to where that one
+    looks. Each member also gets the `turn` in which others meet it.
+    """
+    sized = lookup(members, small(members.groupBy("hub").count()), ["hub"])
+    widest = F.max(F.struct("count", "hub")).over(Window.partitionBy("doc_id"))
+    circles = sized.withColumn("widest", widest).groupBy("hub", "count")
+    circles = stored(circles.agg(F.max("widest")["hub"].alias("parent")))
+    roots = small(circles.select("hub", "parent").toDF("parent", "family"))
+    related = lookup(lookup(members, small(circles), ["hub"]), roots, ["parent"])
+
+    costs = F.count_distinct("doc_id").alias("size"), F.sum("count").alias("pairs_apart")
+    related = lookup(related, small(related.groupBy("family").agg(*costs)), ["family"])
+    merges = F.col("size") ** 2 <= F.col("pairs_apart")
+    place = F.pmod(F.xxhash64("doc_id"), F.when(merges, F.col("size")).otherwise(F.col("count")))
+    turn = F.greatest(F.floor(F.log(float(TURN_GROWTH), place / FIRST_PARTNERS)) + 1, F.lit(0))
+    merged = related.withColumn("hub", F.when(merges, F.col("family")).otherwise(F.col("hub")))
+    return merged.groupBy(*members.columns).agg(F.min(turn).alias("turn"))
+
+
 def _links_in_tiles(
-    members: DataFrame, bags: DataFrame, similarity: Similarity, small: Hint
+    members: DataFrame, turn: int, bags: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Links `(a, b)` between labels. The largest class of a circle is not compared with itself."""
-    sizes = members.groupBy("hub", "label").count().groupBy("hub")
-    largest = sizes.agg(F.max(F.struct("count", "label"))["label"].alias("label"))
-    outsiders = stored(lookup(members, small(largest), ["hub", "label"], "left_anti"))
-
+    """Links `(a, b)` between the labels of those outside the `core` and those whose turn it is."""
+    is_outside = F.col("label") != F.col("core")
+    members = members.select("hub", "doc_id", "label", "total", "turn", is_outside.alias("outside"))
+    outsiders, partners = members.where("outside"), members.where(F.col("turn") == turn)
     bulk, tile = F.col("total") + DOCUMENT_BULK, ["hub", *TILE]
-    sides = cut_into_tiles(outsiders, members, ["hub"], ("doc_id", "doc_id"), TILE_SHINGLES, bulk)
+    sides = cut_into_tiles(outsiders, partners, ["hub"], ("doc_id", "doc_id"), TILE_SHINGLES, bulk)
     # Named anew, the columns of the two sides are no longer taken for the same ones.
     loaded = [lookup(side, bags, ["doc_id"]) for side in sides]
     left, right = (spread(side.toDF(*side.columns), *tile).groupBy(*tile) for side in loaded)
+    return left.cogroup(right).applyInArrow(
+        lambda first, second: _link_tile(first, second, similarity), "a long, b long"
+    )
+
 
-    def link(first: pa.Table, second: pa.Table) -> pa.Table:
-        ours, theirs = (values_of(side["bag"].combine_chunks()) for side in (first, second))
-        found = similarity.reached(overlaps(ours, theirs), ours[1][:, None] + theirs[1])
-        ends = [side["label"].to_numpy()[at] for side, at in zip((first, second), found.nonzero())]
-        return pa.table(list(_forest(*ends)), ["a", "b"])
+def _link_tile(outsiders: pa.Table, partners: pa.Table, similarity: Similarity) -> pa.Table:
+    names = "doc_id", "label", "turn", "outside"
+    own = {name: outsiders[name].to_numpy()[:, None] for name in names}
+    other = {name: partners[name].to_numpy() for name in names}
 
-    return left.cogroup(right).applyInArrow(link, "a long, b long")
+    # Two outsiders come together twice, and are compared where the partner is the earlier one.
+    by_id = other["doc_id"] < own["doc_id"]
+    is_earlier = np.where(other["turn"] == own["turn"], by_id, other["turn"] < own["turn"])
+    wanted = (own["label"] != other["label"]) & (is_earlier | ~other["outside"])
+    bags = [values_of(side["bag"].combine_chunks()) for side in (outsiders, partners)]
+    rows, columns = close_pairs(*bags, wanted, similarity.threshold, similarity.reached)
+    return pa.table(list(_forest(own["label"][rows, 0], other["label"][columns])), ["a", "b"])
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

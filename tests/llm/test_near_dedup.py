@@ -1,10 +1,12 @@
+import random
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from starcast.llm import bagminhash, near_dedup
+from starcast.llm import bagminhash, near_dedup, prefix_filter
 from starcast.llm.bagminhash import shingle_bags, signatures
 from starcast.llm.near_dedup import Similarity, near_duplicates
 from tests.llm import brute_force
@@ -82,6 +84,63 @@ def test_large_buckets_cost_a_few_comparisons_per_document(spark, monkeypatch):
     assert in_tiles < 100
 
 
+def templated(count, values):
+    """Texts of 200 words that differ only in eight slots, each with one of so many values."""
+    chance, words = random.Random(0), [f"word{place}" for place in range(200)]
+    fillings = [[chance.randrange(values) for _ in range(8)] for _ in range(count)]
+    for filling in fillings:
+        words[10:170:20] = [f"value{value}" for value in filling]
+        yield " ".join(words), filling
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_the_filter_loses_no_close_pair(monkeypatch, threshold):
+    chance, similarity = random.Random(0), Similarity(threshold)
+    parts = [prose(seed, chance.choice([1, 2, 5, 30])) for seed in range(30)]
+    texts = [" ".join(chance.choices(parts, k=chance.randint(1, 3))) for _ in range(600)]
+    bags = [shingle_bags(pa.array(half), 2) for half in (texts[:300], texts[300:])]
+    left, right = ((bag.occurrences(), bag.totals) for bag in bags)
+    expected = similarity.reached(bagminhash.overlaps(left, right), left[1][:, None] + right[1])
+
+    monkeypatch.delattr(prefix_filter, "overlaps")
+    everyone = np.ones(expected.shape, bool)
+    found = prefix_filter.close_pairs(left, right, everyone, threshold, similarity.reached)
+    assert expected.any()
+    assert np.array_equal(found, expected.nonzero())
+
+
+def test_a_templated_family_has_few_pairs_verified_and_none_twice(spark, monkeypatch, tmp_path):
+    def recording(outsiders, partners, similarity, link=near_dedup._link_tile):
+        def verifying(atoms, a, b):
+            ids = np.concatenate([outsiders["doc_id"], partners["doc_id"]])
+            np.save(tmp_path / uuid4().hex, np.sort([ids[a], ids[b]], axis=0).T)
+            return verify(atoms, a, b)
+
+        names = link.__globals__["close_pairs"].__globals__
+        names["_verify"], names["overlaps"] = verifying, None
+        return link(outsiders, partners, similarity)
+
+    verify = prefix_filter._verify
+    monkeypatch.setattr(near_dedup, "_link_tile", recording)
+    texts, fillings = zip(*templated(2000, values=20))
+    found = classes_of(documents(spark, dict(enumerate(texts))))
+
+    # Two of these texts are near copies if they agree in half of the slots.
+    linked = (np.array(fillings)[:, None] == fillings).sum(axis=2) >= 4
+    classes, before = np.arange(len(texts)), None
+    while not np.array_equal(classes, before):
+        classes, before = np.where(linked, classes, len(texts)).min(axis=1), classes
+    assert found == dict(enumerate(classes))
+    verified = np.concatenate([np.load(file) for file in tmp_path.iterdir()])
+    assert len(np.unique(verified, axis=0)) == len(verified) < linked.size / 2 / 10
+
+
+def test_a_family_that_is_met_in_turns_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "FIRST_PARTNERS", 10)
+    texts = {doc_id: text for doc_id, (text, _) in enumerate(templated(150, values=8))}
+    assert classes_of(documents(spark, texts)) == brute_force.near_duplicate_classes(texts)
+
+
 def test_odd_rows(spark):
     found = classes_of(untidy(documents(spark, ODD_TEXTS)))
     assert found == brute_force.near_duplicate_classes(ODD_TEXTS)

@@ -4,13 +4,15 @@ One suffix array of the corpus would not fit a task, and is not needed: equal wi
 the same anchor (`starcast.llm.anchors`), so each key's segments can be sorted on their own.
 
 1. Keys alone are shuffled. A segment whose key is unique repeats nothing, and its bytes never move.
-2. The other segments are cut out. Identical ones combine into the earliest, already map-side.
-3. A key that still has many segments is split by the bytes around its anchor, again and again.
-4. In each key's suffix array equal windows are neighbours, and the earliest of them is fresh.
+2. The other segments are cut out, and each key's get a suffix array. There equal windows are
+   neighbours, and the earliest of them is fresh.
+3. A key with too many segments for that is thinned first: identical segments combine into the
+   earliest, and what remains is split by the bytes around its anchor, again and again.
 
 A window that is not found fresh is a repeat. Hashes only route; bytes decide, so this is exact.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -98,28 +100,32 @@ def _runs_by_document(fresh: DataFrame) -> DataFrame:
 def _earliest_windows(segments: DataFrame, window: int, group_segments: int) -> DataFrame:
     """`RUNS` of the windows in these segments that none of them has at an earlier place."""
     found = []
+
+    def settle(rows: DataFrame, limit: float = group_segments) -> DataFrame | None:
+        """Search the keys with at most `limit` segments. Returns those of the others, if any."""
+        rows = stored(rows)
+        scratch.keep(rows, *found)
+        crowded = stored(rows.groupBy("key").count().where(F.col("count") > limit).select("key"))
+        found.append(stored(_search_groups(lacking(rows, crowded), window)))
+        return None if crowded.isEmpty() else having(rows, crowded)
+
     with Scratch() as scratch:
-        segments = stored(segments)
+        left = settle(segments)
+        if left is not None:
+            left = settle(_earliest_copies(left))
         for width in _band_widths(window):
-            distinct = stored(_earliest_copies(segments))
-            scratch.keep(distinct, *found)
-            sizes = distinct.groupBy("key").count()
-            crowded = stored(sizes.where(F.col("count") > group_segments).select("key"))
-            if width is None or crowded.isEmpty():
-                found.append(stored(_search_groups(distinct, window)))
-                break
-            found.append(stored(_search_groups(lacking(distinct, crowded), window)))
-            segments = _split_into_bands(having(distinct, crowded), width, window)
+            if left is not None:
+                banded = _earliest_copies(_split_into_bands(left, width, window))
+                left = settle(banded) if width > 1 else settle(banded, math.inf)
         return scratch.result(union_all(found))
 
 
-def _band_widths(window: int) -> Iterator[int | None]:
+def _band_widths(window: int) -> Iterator[int]:
     """Ever narrower bands. After bands of one window a key is a whole window, and cannot split."""
     width = window - ANCHOR_BYTES + 1
-    while width > 1:
-        width = max(width // BANDS, 1)
+    while (width := width // BANDS) > 1:
         yield width
-    yield None
+    yield 1
 
 
 def _earliest_copies(segments: DataFrame) -> DataFrame:

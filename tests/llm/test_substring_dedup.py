@@ -41,7 +41,7 @@ def test_crowded_keys_are_split_and_the_result_stays_exact(spark, monkeypatch, w
     search, largest = substring_dedup._search_groups, []
 
     def measuring(segments, *rest):
-        largest.append(segments.groupBy("key").count().agg(F.max("count")).first()[0])
+        largest.append(segments.groupBy("key").count().agg(F.max("count")).first()[0] or 0)
         return search(segments, *rest)
 
     monkeypatch.setattr(substring_dedup, "_search_groups", measuring)
@@ -60,6 +60,23 @@ def test_crowded_keys_are_split_and_the_result_stays_exact(spark, monkeypatch, w
     assert max(largest) == 3
 
 
+def test_suffix_arrays_find_most_repeats_of_the_sample(spark, sample_dir, monkeypatch):
+    search, repeats = substring_dedup._search_groups, []
+
+    def measuring(segments, window):
+        fresh = search(segments, window)
+        given = segments.agg(F.sum(F.length("data") - window + 1)).first()[0] or 0
+        repeats.append(given - sum(row.run % window for row in fresh.collect()))
+        return fresh
+
+    monkeypatch.setattr(substring_dedup, "_search_groups", measuring)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    remove_repeats(docs)
+    texts = [row.text.encode() for row in docs.collect()]
+    windows = [text[start : start + 100] for text in texts for start in range(len(text) - 99)]
+    assert sum(repeats) > 0.8 * (len(windows) - len(set(windows)))
+
+
 def test_odd_rows(spark):
     assert_equals_brute_force(untidy(documents(spark, ODD_TEXTS)), ODD_TEXTS)
 

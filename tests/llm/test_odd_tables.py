@@ -69,9 +69,11 @@ def test_empty_tables_give_no_rows(spark, folders, query):
 def test_secret_report(spark, folders):
     rows = by_id(queries.secret_report(spark, folders["odd"]))
     for doc_id, text in TEXTS.items():
-        listed = ",".join(":".join(map(str, span)) for span in brute_force.known_secrets(text))
-        digest = sha256(listed.encode()).hexdigest()
-        assert rows[doc_id][1:6] == (int(doc_id == 1), 0, 0, digest, listed)
+        spans = brute_force.known_secrets(text)
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
+        assert rows[doc_id][1:6] == (*counts, sha256(listed.encode()).hexdigest(), listed)
+    assert rows[1].n_assign == 1
 
 
 def test_contamination_report(spark, folders):

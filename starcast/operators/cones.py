@@ -45,6 +45,23 @@ def correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
     return n, np.where(np.rint(correlation * 1e9) == 0, 0, weight)
 
 
+def pair_ceilings(
+    rated: np.ndarray, pointing: np.ndarray, profiles: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The overlap of every seeker with every profile, and a close bound on their correlation.
+
+    These are matrix products, which cost a fraction of `correlations` but may lose digits.
+    """
+    other_rated = ~np.isnan(profiles)
+    other, other_rated = directions(profiles, other_rated).T, other_rated.T.astype(float)
+    n, own_total, other_total = rated @ other_rated, pointing @ other_rated, rated @ other
+    own_mean, other_mean = own_total / n.clip(1), other_total / n.clip(1)
+    product = (pointing @ other - own_total * other_mean).clip(0) + SQUARES_SLACK
+    squares = (pointing**2 @ other_rated - own_total * own_mean - SQUARES_SLACK).clip(1e-100)
+    squares *= (rated @ other**2 - other_total * other_mean - SQUARES_SLACK).clip(1e-100)
+    return n, (product / np.sqrt(squares) + BOUND_SLACK).clip(max=1)
+
+
 class Cone(NamedTuple):
     """The keys that all and that any of a group have, and its `axis` and angle over the former."""
 

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 
-from starcast.operators.cones import Cone, ConeTree, correlations, directions
+from starcast.operators.cones import Cone, ConeTree, correlations, directions, pair_ceilings
 from starcast.operators.similarity import FORWARD, NeighborRule
 
 ANY_KEY = -1
@@ -23,6 +23,9 @@ STEP_STARS = 2**17
 # The first stretch of a scan in id order, and the size of the subtree that sets a first bar.
 FIRST_STRETCH = 64
 
+# If cones let more than this share of the pairs through, the pairs are bounded one by one instead.
+USELESS_SHARE = 0.75
+
 _WEIGHED = {"n": "long", "weight": "double"}
 MATCHES = dict.fromkeys(["a", "needs", "b"], "long") | _WEIGHED
 LEADS = dict.fromkeys(["proxy", "depth", "lowest", "witness", "tier"], "long") | _WEIGHED
@@ -83,6 +86,7 @@ class Search:
         self._bar_tier, self._bar_id = proxies["bar_tier"].copy(), proxies["bar_id"].copy()
         self._found: list[Columns] = []
         self._patience = len(rated)
+        self._offered, self._let_through = len(rated) * FIRST_STRETCH, 0
         self.everyone = np.arange(len(rated))
 
     def nearness(self, rows: np.ndarray, cone: Cone) -> np.ndarray:
@@ -121,12 +125,26 @@ class Search:
 
     def _descend(self, tree: ConeTree, rows: np.ndarray, profiles: Columns) -> None:
         ends = profiles["lowest"][tree.rows].min(), profiles["highest"][tree.rows].max()
-        rows = self.hopeful(rows, tree.cone, *ends)
-        if not tree.children:
-            self._meet(rows, profiles, tree.rows)
-        elif len(rows):
+        hopeful = self.hopeful(rows, tree.cone, *ends)
+        self._offered += (len(rows) - len(hopeful)) * len(tree.rows)
+        if not len(hopeful):
+            return
+        if len(tree.rows) <= FIRST_STRETCH and self._let_through > USELESS_SHARE * self._offered:
+            self._screen(hopeful, profiles, tree.rows)
+        elif tree.children:
             for child in tree.children:
-                self._descend(child, rows, profiles)
+                self._descend(child, hopeful, profiles)
+        else:
+            self._meet(hopeful, profiles, tree.rows)
+            self._offered += len(hopeful) * len(tree.rows)
+            self._let_through += len(hopeful) * len(tree.rows)
+
+    def _screen(self, rows: np.ndarray, profiles: Columns, columns: np.ndarray) -> None:
+        stars, lowest = profiles["profile"][columns], profiles["lowest"][columns]
+        n, ceilings = pair_ceilings(self._rated[rows], self._pointing[rows], stars)
+        hopeful = self._clears(rows[:, None], _tiers(ceilings, n, self._rule), lowest)
+        for few in np.array_split(np.arange(len(columns)), min(len(columns), 8)):
+            self._meet(rows[hopeful[:, few].any(axis=1)], profiles, columns[few])
 
     def _meet(self, rows: np.ndarray, profiles: Columns, columns: np.ndarray) -> None:
         for met in _compare(self._own, rows, profiles, columns, self._rule):

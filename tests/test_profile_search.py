@@ -5,7 +5,7 @@ import pytest
 
 from starcast import NeighborRule
 from starcast.operators import profile_search
-from starcast.operators.cones import ConeTree, correlations, directions
+from starcast.operators.cones import ConeTree, correlations, directions, pair_ceilings
 from starcast.operators.profile_search import ANY_KEY, NO_ID, Search, first_perfect_matches
 from tests.support import exact_weights
 
@@ -69,6 +69,7 @@ def test_correlations_equal_exact_arithmetic_for_stars_of_any_size():
 def test_no_member_of_a_cone_correlates_above_its_ceiling(stars, density):
     crowd = profiles(400, 6, density, stars)
     rated, (_, weight) = ~np.isnan(crowd), correlations(crowd, crowd)
+    assert (weight <= pair_ceilings(rated.astype(float), directions(crowd, rated), crowd)[1]).all()
     trees = [ConeTree.grow(crowd, np.arange(len(crowd)))]
     for tree in trees:
         ceiling = tree.cone.ceiling(rated.astype(float), directions(crowd, rated))
@@ -77,10 +78,10 @@ def test_no_member_of_a_cone_correlates_above_its_ceiling(stars, density):
 
 
 @pytest.mark.parametrize("rule", RULES)
-@pytest.mark.parametrize(("keys", "density"), [(3, 0.9), (12, 1.0), (12, 0.7), (30, 0.4)])
+@pytest.mark.parametrize(("keys", "density"), [(3, 0.9), (12, 1), (12, 0.7), (30, 0.4), (30, 0.9)])
 def test_lists_equal_those_of_comparing_all(rule, keys, density):
-    crowd = profiles(300, keys, density)
-    seekers = np.arange(len(crowd))
+    crowd = profiles(600, keys, density)
+    seekers = np.arange(0, len(crowd), 2)
     assert search(crowd, seekers, rule) == compare_all(crowd, seekers, rule)
 
 
@@ -95,6 +96,7 @@ def test_four_times_the_members_cost_far_less_than_sixteen_times_the_comparisons
         return correlations(left, right)
 
     monkeypatch.setattr(profile_search, "correlations", counting)
+    monkeypatch.delattr(profile_search, "pair_ceilings")
     for size in (1000, 4000):
         crowd, per_seeker[size] = profiles(size, keys, density), 0
         seekers = np.arange(0, len(crowd), size // 100)

@@ -1,5 +1,5 @@
 """Prepare a text corpus for training language models: filter, deduplicate, score and pack it.
 
-Every operator takes a DataFrame with an integer `doc_id` and a string `text`. They all treat odd
+The text operators take a DataFrame with an integer `doc_id` and a string `text`. They all treat odd
 input alike, by the rules of `starcast.llm.corpus`. Nothing outside this package depends on it.
 """

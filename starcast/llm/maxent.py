@@ -53,7 +53,9 @@ WEIGHTS_SHAPE = (len(TEMPLATES), 2**ROW_BITS, WIDTH)
 # The precision of the Gaussian prior on each weight, per update.
 PENALTY = 8.0
 
-CHUNK = 2**13
+# Features are hashed for `CHUNK` symbols at once. Rows are fetched for as many as fit in a cache.
+CHUNK = 2**15
+FETCHED_ROWS = 2**11
 
 # Running sums as a product with this matrix are several times faster than `cumsum`.
 _RUNNING_SUMS = np.triu(np.ones((WIDTH, WIDTH), np.float32))
@@ -63,7 +65,7 @@ class _Choices(NamedTuple):
     """Choices on one level: their `places`, their softmax, its outcome, and rows by template."""
 
     level: int
-    places: slice | np.ndarray
+    places: np.ndarray
     softmax: np.ndarray
     outcome: np.ndarray
     rows: dict[int, np.ndarray]
@@ -74,12 +76,12 @@ class Predictor:
 
     def __init__(self, weights: np.ndarray, prior: np.ndarray) -> None:
         # Multiplying rows of factors spares an exponential per token and outcome.
-        self._factors = np.exp(weights)
+        self._factors = _aligned(np.exp(weights))
         self._priors, self._is_open = [], []
         for level in range(LEVELS):
             mass = prior.reshape(WIDTH**level, WIDTH, -1).sum(axis=2)
             shares = mass / np.maximum(mass.sum(axis=1, keepdims=True), 1)
-            self._priors.append(np.maximum(shares, 1e-20).astype(np.float32))
+            self._priors.append(_aligned(np.maximum(shares, 1e-20)))
             self._is_open.append(np.count_nonzero(mass, axis=1) > 1)
 
     def gains(
@@ -119,7 +121,7 @@ class Predictor:
 
         for template, parts in enumerate(cells):
             for total, touched in zip(counts[:, template], np.hstack(parts) if parts else ()):
-                np.add.at(total.reshape(-1), touched, total.dtype.type(1))
+                np.add.at(total.reshape(-1), np.sort(touched), total.dtype.type(1))
 
     def _tilt(self, choices: _Choices) -> np.ndarray:
         """By choice and outcome, the factor by which the features multiply its prior."""
@@ -146,13 +148,16 @@ class Predictor:
             for level in range(LEVELS):
                 path = own >> CHOICE_BITS * (LEVELS - 1 - level)
                 used = [number for number, kind in enumerate(TEMPLATES) if level in kind.levels]
-                places, features = part, contexts[used]
+                places, features = start + np.arange(len(own)), contexts[used]
                 if not (is_open := self._is_open[level].take(path >> CHOICE_BITS)).all():
                     kept = np.flatnonzero(is_open)
                     places, features, path = start + kept, features.take(kept, 1), path.take(kept)
-                softmax = path >> CHOICE_BITS
-                rows = dict(zip(used, feature_rows(features, level, softmax)))
-                yield _Choices(level, places, softmax, path & WIDTH - 1, rows)
+                softmax, outcome = path >> CHOICE_BITS, path & WIDTH - 1
+                rows = feature_rows(features, level, softmax)
+                for first in range(0, len(path), FETCHED_ROWS):
+                    few = slice(first, first + FETCHED_ROWS)
+                    own_rows = dict(zip(used, rows[:, few]))
+                    yield _Choices(level, places[few], softmax[few], outcome[few], own_rows)
 
 
 def feature_rows(contexts: np.ndarray, level: int, softmax: np.ndarray) -> np.ndarray:
@@ -172,6 +177,14 @@ def gradient_step(weights: np.ndarray, counts: np.ndarray, rate: float) -> np.nd
     return (weights + rate * gradient / ((observed + expected) / 2 + PENALTY)).astype(np.float32)
 
 
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """A copy whose rows start on cache lines, so that fetching one takes two lines, not three."""
+    spare = np.empty(table.size + WIDTH, np.float32)
+    copy = spare[-spare.ctypes.data // spare.itemsize % WIDTH :][: table.size].reshape(table.shape)
+    copy[:] = table
+    return copy
+
+
 def _earlier(values: np.ndarray, lengths: np.ndarray) -> dict[int, np.ndarray]:
     """By distance, the value that stands so far before each place."""
     starts = offsets_of(lengths)[:-1]

@@ -59,7 +59,8 @@ def predict_files(
             other number raises `ValueError` before anything is written.
         rule: The neighbours of cases 2 and 3. By default only greater ids qualify.
         rejects_path: Where unusable lines go. By default, `<output_path>-rejects`.
-        run_id: A name for the run. If the output has a run of that name, it stays as it is.
+        run_id: A name for the run. However often it is tried under that name, its predictions and
+            its rejects are added once.
 
     Returns:
         The rows that this run wrote, with the `source` of each prediction.
@@ -68,7 +69,7 @@ def predict_files(
     rejects_path = rejects_path or _beside(output_path)
     inputs = {"training": (training_path, TRAINING), "requests": (request_path, REQUESTS)}
     with Scratch() as scratch:
-        predictions = _predict(predictor, *_scan_all(spark, rejects_path, **inputs), rule)
+        predictions = _predict(predictor, *_scan_all(spark, rejects_path, run_id, **inputs), rule)
         written = _append(predictions, output_path, f"{rejects_path}/predictions", run_id)
         return scratch.result(written)
 
@@ -147,14 +148,14 @@ def _append(
 
 
 def _scan_all(
-    spark: SparkSession, rejects_path: str, **inputs: tuple[str, Layout]
+    spark: SparkSession, rejects_path: str, run_id: str | None = None, **inputs: tuple[str, Layout]
 ) -> list[DataFrame]:
     """The good lines of each input. Its bad lines go to a table that bears the input's name."""
     for path, _ in inputs.values():
         if not matches_any(spark, path):
             raise FileNotFoundError(f"There is no input at {path}.")
     return side_by_side(
-        spark, lambda name: scan(spark, *inputs[name], f"{rejects_path}/{name}"), inputs
+        spark, lambda name: scan(spark, *inputs[name], f"{rejects_path}/{name}", run_id), inputs
     )
 
 

@@ -17,6 +17,7 @@ from starcast.axes import PAIR
 from starcast.functions.values import parse_decimal
 from starcast.operators.joins import lookup
 from starcast.operators.ordering import running_total
+from starcast.sources.rejects import set_aside
 from starcast.sources.text import append_run, first_line, read_lines, read_text
 from starcast.sources.workspace import materialize
 
@@ -76,8 +77,13 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select("line_no", "line_text", "reason")
 
 
-def scan(spark: SparkSession, path: str, layout: Layout, rejects_path: str) -> DataFrame:
-    """Read the good lines of a file or folder, and append the others to a Parquet table."""
+def scan(
+    spark: SparkSession, path: str, layout: Layout, rejects_path: str, run_id: str | None = None
+) -> DataFrame:
+    """Read the good lines of a file or folder, and append the others to a Parquet table.
+
+    Under one `run_id` they are appended just once.
+    """
     is_header = _is_header(layout, lambda: first_line(spark, path))
 
     def parse(lines: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def scan(spark: SparkSession, path: str, layout: Layout, rejects_path: str) -> D
         return _parse(lines, layout.schema, is_header).withColumn("line_text", text_if_bad)
 
     parsed = read_lines(spark, path, parse)
-    bad_lines(parsed).withColumn("input_path", F.lit(path)).write.parquet(rejects_path, "append")
+    set_aside(bad_lines(parsed).withColumn("input_path", F.lit(path)), rejects_path, run_id)
     return good_lines(parsed)
 
 
@@ -100,13 +106,13 @@ def append_predictions(
 
     Values are unquoted and unrounded, and earlier files stay as they are. The format cannot hold an
     id with a comma or a line break. Such rows are appended to the Parquet table at `rejects_path`
-    instead, once per attempt. The run itself is added whole or not at all, and just once under one
-    `run_id`. Returns its rows, with all their columns.
+    instead. The run is added whole or not at all, and under one `run_id` both it and its rejects
+    are added just once. Returns its rows, with all their columns.
     """
     rows = materialize(predictions)
     unwritable = F.concat_ws("", *PAIR).rlike(r"[,\r\n]")
     rejects = rows.where(unwritable).select(*SCORES.schema.names)
-    rejects.withColumn("reason", F.lit("separator_in_id")).write.parquet(rejects_path, "append")
+    set_aside(rejects.withColumn("reason", F.lit("separator_in_id")), rejects_path, run_id)
 
     written = rows.where(~unwritable)
     line = F.concat_ws(",", *PAIR, F.col("prediction").cast("string"))

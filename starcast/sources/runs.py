@@ -35,7 +35,7 @@ def whole_runs(spark: SparkSession, path: str) -> dict[str, str]:
 
 def has_run(spark: SparkSession, path: str, run_id: str | None) -> bool:
     """Whether a run was published under this id. None is no id, and so never was."""
-    return run_id is not None and _token(run_id) in whole_runs(spark, path).values()
+    return run_id is not None and run_token(run_id) in whole_runs(spark, path).values()
 
 
 def publish_run(
@@ -45,7 +45,7 @@ def publish_run(
 
     If another writer takes the same place first, `FileExistsError` is raised and nothing is added.
     """
-    seal = f"_{len(files)}-files-of-{_token(uuid4().hex if run_id is None else run_id)}"
+    seal = f"_{len(files)}-files-of-{run_token(uuid4().hex if run_id is None else run_id)}"
     publish_text(spark, f"{draft.path}/_run/{seal}", "")
     for place, file in enumerate(files):
         draft.hand_over(file, f"{draft.path}/_run/part-{place:08d}.txt")
@@ -58,5 +58,6 @@ def publish_run(
         raise FileExistsError(run)
 
 
-def _token(run_id: str) -> str:
+def run_token(run_id: str) -> str:
+    """A form of any run id that is safe in a file name."""
     return sha256(run_id.encode()).hexdigest()

@@ -10,18 +10,26 @@ list per symbol to their left, so that positions from different lists also diffe
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
 from starcast.llm.arrays import GOLDEN, covered, mix, runs
 
+# A class list is cut into blocks of at most this many positions, and an insertion shifts just one.
+BLOCK_POSITIONS = 1024
+
+_ClassList = list[list[int]]
+_last = itemgetter(-1)
+
 
 class _Interval(NamedTuple):
     """Consecutive `leaves` of the tree, and their positions in ascending order by left symbol."""
 
     leaves: range
-    classes: dict[int, list[int]]
+    classes: dict[int, _ClassList]
 
 
 def periodic_runs(symbols: np.ndarray, min_length: int) -> np.ndarray:
@@ -116,22 +124,41 @@ def _close_pairs(
         for other_left, others in among.classes.items():
             if other_left != left:
                 # An occurrence between the two would give the run a smaller period.
-                place = bisect_left(others, position)
-                yield from others[max(place - 1, 0) : place + 1]
+                yield from _either_side(others, position)
 
     unfinished: list[tuple[int, _Interval]] = []
     for leaf, next_depth in enumerate(depths):
-        child = _Interval(range(leaf, leaf + 1), {lefts[leaf]: [positions[leaf]]})
+        child = _Interval(range(leaf, leaf + 1), {lefts[leaf]: [[positions[leaf]]]})
         while unfinished and unfinished[-1][0] >= next_depth:
             depth, parent = unfinished.pop()
             small, large = sorted((child, parent), key=lambda interval: len(interval.leaves))
-            moved = [(left, at) for left, listed in small.classes.items() for at in listed]
+            moved = [(left, at) for left, blocks in small.classes.items() for at in chain(*blocks)]
             for left, position in moved:
                 for other in partners(position, left, large, depth):
                     if abs(other - position) <= depth:
                         yield min(position, other), abs(other - position), depth
             for left, position in moved:
-                insort(large.classes.setdefault(left, []), position)
+                _insert(large.classes.setdefault(left, [[]]), position)
             child = _Interval(range(parent.leaves.start, leaf + 1), large.classes)
         if next_depth:
             unfinished.append((next_depth, child))
+
+
+def _block_of(blocks: _ClassList, position: int) -> int:
+    return bisect_left(blocks, position, hi=len(blocks) - 1, key=_last)
+
+
+def _either_side(blocks: _ClassList, position: int) -> list[int]:
+    """The nearest listed position below one that is not listed, and the nearest above it."""
+    number = _block_of(blocks, position)
+    place = bisect_left(blocks[number], position)
+    if number and not place:
+        return [blocks[number - 1][-1], blocks[number][0]]
+    return blocks[number][max(place - 1, 0) : place + 1]
+
+
+def _insert(blocks: _ClassList, position: int) -> None:
+    number = _block_of(blocks, position)
+    insort(block := blocks[number], position)
+    if len(block) > BLOCK_POSITIONS:
+        blocks[number : number + 1] = block[: len(block) // 2], block[len(block) // 2 :]

@@ -1,10 +1,14 @@
 """Periodic runs. The looping texts are made up for the tests."""
 
+from bisect import insort
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starcast.llm import maximal_pairs
 from starcast.llm.maximal_pairs import periodic_runs
 from starcast.llm.periodic import collapse_runs
 from tests.llm import brute_force
@@ -24,6 +28,24 @@ def test_runs_equal_brute_force(parts, times, min_length):
     assert runs_of(symbols, min_length) == brute_force.periodic_runs(symbols, min_length)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(loops, max_size=8), st.integers(1, 4), st.sampled_from([1, 2, 3]))
+def test_the_blocks_of_class_lists_change_no_run(parts, times, block):
+    symbols = [symbol for root, repeats in parts for symbol in root * repeats] * times
+    with patch.object(maximal_pairs, "BLOCK_POSITIONS", block):
+        assert runs_of(symbols, 2) == brute_force.periodic_runs(symbols, 2)
+
+
+def test_several_long_loops_of_one_word_never_shift_a_long_list(monkeypatch):
+    def bounded_insort(block, position):
+        assert len(block) <= maximal_pairs.BLOCK_POSITIONS
+        insort(block, position)
+
+    monkeypatch.setattr(maximal_pairs, "insort", bounded_insort)
+    symbols = [symbol for stop in (1, 2, 3) for symbol in [0] * 5000 + [stop]]
+    assert runs_of(symbols) == [(start, 5000, 1) for start in (0, 5001, 10_002)]
+
+
 def test_a_fibonacci_word_has_nested_runs_of_many_periods():
     shorter, word = [0], [0, 1]
     while len(word) < 2000:

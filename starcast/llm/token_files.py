@@ -10,6 +10,9 @@ Each id is replaced by its rank in frequency, so the commonest ids fit one byte
   written last, so a folder without it is incomplete.
 """
 
+import math
+from urllib.parse import unquote
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +22,7 @@ from starcast.llm import varbyte
 from starcast.llm.arrays import Batches, binary_array, bounded, bytes_of, offsets_of
 from starcast.llm.corpus import stored
 from starcast.llm.tokenizing import ID_TYPE, ids_of, tokenize
-from starcast.sources.files import publish_json, read_json
+from starcast.sources.files import publish_json, read_json, size_of
 from starcast.sources.workspace import Scratch, write_table
 
 CODED = "doc_id long, n_tokens long, control binary, data binary, shard int"
@@ -27,6 +30,9 @@ SHARD = f"{CODED}, offset long"
 
 BATCH_BYTES = 2**20
 
+# A shard holds about this many bytes of compressed ids at most.
+SHARD_BYTES = 128 * 2**20
+
 # The ids that are sampled for each shard, to make the shards about equally large.
 IDS_PER_SHARD = 64
 
@@ -36,16 +42,17 @@ def write_token_files(
 ) -> None:
     """Encode every whole text, end it with `end_id`, and write the ids to the new folder `path`.
 
-    There are up to `shards` shards, by default one per shuffle partition.
+    There are up to `shards` shards. By default there is one per shuffle partition, and more if a
+    shard would otherwise exceed `SHARD_BYTES` on average.
 
     A null or empty text has `end_id` alone. Ids of equal frequency rank in ascending order. Rows
     without a `doc_id` are skipped, a repeated one is written once, and other columns are ignored.
     No documents make a valid folder that reads back as no rows.
     """
     spark = docs.sparkSession
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     with Scratch():
         tokens = stored(tokenize(docs, tokenizer_path, end_id))
+        shards = shards or _shards_for(tokens)
         vocabulary = _ids_by_frequency(tokens)
         coded = _encode(tokens, vocabulary, _first_ids(tokens, shards))
         in_order = coded.repartitionById(shards, "shard").sortWithinPartitions("doc_id")
@@ -77,6 +84,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return shards.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _shards_for(tokens: DataFrame) -> int:
+    """The size of the stored ids is known from their folder, so it takes no scan."""
+    spark = tokens.sparkSession
+    folders = {unquote(file.rpartition("/")[0]) for file in tokens.inputFiles()}
+    size = sum(size_of(spark, folder) for folder in folders)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / SHARD_BYTES))
+
+
 def _ids_by_frequency(tokens: DataFrame) -> np.ndarray:
     """The ids that occur, commonest first. They are no more than the tokenizer has, plus one."""
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starcast.llm import tokenizing, varbyte
+from starcast.llm import token_files, tokenizing, varbyte
 from starcast.llm.token_files import read_token_files, write_token_files
 from starcast.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, by_id, documents, id_list, prose, untidy
@@ -74,6 +74,19 @@ def test_odd_rows_come_back_in_order(spark, many_partitions, tmp_path, tokenizer
     assert vocabulary == sorted(counts, key=lambda token: (-counts[token], token))
 
 
+def test_a_large_corpus_gets_more_shards_than_the_session_has_partitions(
+    spark, configure, monkeypatch, tmp_path, tokenizer_path, encode
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(token_files, "SHARD_BYTES", 2**14)
+    texts = {number: prose(number, 100) for number in range(100)}
+    write_token_files(documents(spark, texts), str(tmp_path), tokenizer_path, end_id=1)
+
+    assert len(list(tmp_path.glob("shards/part-*"))) > 2
+    rows = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
+    assert [id_list(row.ids) for row in rows] == [[*encode(text), 1] for text in texts.values()]
+
+
 def test_no_documents(spark, tmp_path, tokenizer_path):
     write_token_files(documents(spark, {}), str(tmp_path), tokenizer_path, end_id=1)
     assert read_token_files(spark, str(tmp_path)).collect() == []

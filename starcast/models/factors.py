@@ -58,8 +58,9 @@ class FactorModel:
 
     def newcomer_ratings(self, ratings: DataFrame) -> DataFrame:
         """The ratings by unknown users of known businesses, with their `item_factors`."""
-        by_newcomers = lookup(ratings, one_axis(self.table, USER, "id"), [USER.id], "left_anti")
-        return lookup(by_newcomers, one_axis(self.table, ITEM, "id", "factors"), [ITEM.id])
+        known = self._rows_for(ratings)
+        by_newcomers = lookup(ratings, one_axis(known, USER, "id"), [USER.id], "left_anti")
+        return lookup(by_newcomers, one_axis(known, ITEM, "id", "factors"), [ITEM.id])
 
     def newcomers(self, ratings: DataFrame) -> DataFrame:
         """Rows of `table` for unknown users: their best vectors given the trained businesses."""
@@ -97,8 +98,9 @@ class FactorModel:
 def fold_into_saved_model(path: str, ratings: DataFrame) -> FactorModel:
     """Append the new users in `ratings` to a saved model, and return the extended model.
 
-    Nothing that was saved before is rewritten, and a second call finds no new users.
+    Only the buckets of the ids in `ratings` are read. No saved file changes, and a second call
+    finds no new users.
     """
     model = FactorModel.load(ratings.sparkSession, path)
-    model.saved.add(model.newcomers(ratings))
+    model.saved.add(model.newcomers(ratings), USER)
     return FactorModel.load(ratings.sparkSession, path)

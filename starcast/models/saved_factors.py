@@ -1,8 +1,16 @@
-"""The factors of a saved model, laid out by id so that a request reads little and moves less."""
+"""The factors of a saved model, laid out by id so that a request reads little and moves less.
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+A model is a list of *layers*, each a bucketed table of ids of one axis. Training gives one layer
+per axis, which is never rewritten. Ids that arrive later form new layers. Such a layer absorbs the
+added ones before it unless they are over twice its size, so both the number of layers and the times
+that a row is copied grow only with the logarithm of the added rows.
+"""
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +18,8 @@ from starcast.axes import AXES, Axis, labelled, one_axis
 from starcast.operators.joins import union_all
 from starcast.session import side_by_side
 from starcast.sources.buckets import Buckets
-from starcast.sources.files import publish_json, read_json
 from starcast.sources.store import TableStore
+from starcast.sources.workspace import Scratch, materialize
 
 FIELDS = {"id": "string", "n": "long", "mean": "double", "factors": "array<double>"}
 
@@ -19,60 +27,109 @@ FIELDS = {"id": "string", "n": "long", "mean": "double", "factors": "array<doubl
 BUCKET_IDS = 2**15, 2**19
 
 
+@dataclass(frozen=True)
+class Layer:
+    """A `folder` of the model, with `size` ids of the named `axis` in so many `buckets`."""
+
+    axis: str
+    folder: str
+    size: int
+    buckets: int
+
+    @classmethod
+    def write(cls, rows: DataFrame, size: int, axis: Axis, path: str) -> Self:
+        """Write `size` rows of `FIELDS` to a new folder of the model at `path`."""
+        layout, folder = Buckets.sized("id", rows, size, *BUCKET_IDS), f"{axis.name}-{uuid4().hex}"
+        layout.write(layout.arrange(rows), f"{path}/{folder}")
+        return cls(axis.name, folder, size, layout.count)
+
+    @property
+    def layout(self) -> Buckets:
+        return Buckets("id", self.buckets)
+
+
 @dataclass(frozen=True)
 class SavedFactors:
-    """The `trained` rows of each axis in their `layouts`, and those `added` to a `store`."""
+    """The `layers` that the manifest of a `store` listed when it was opened."""
 
-    layouts: Mapping[Axis, Buckets]
-    trained: Mapping[Axis, DataFrame]
-    added: DataFrame
     store: TableStore
+    layers: Sequence[Layer]
 
     @staticmethod
     def write(table: DataFrame, path: str) -> None:
-        """Write an id table of factors to a folder. The layout goes last and marks it whole."""
+        """Write an id table of factors to a folder. The manifest goes last and marks it whole."""
 
-        def write_axis(axis: Axis) -> tuple[str, int]:
-            rows = one_axis(table, axis, *FIELDS).toDF(*FIELDS)
-            layout = Buckets.sized("id", rows, rows.count(), *BUCKET_IDS)
-            layout.write(layout.arrange(rows), f"{path}/{axis.name}")
-            return axis.name, layout.count
+        def write_axis(axis: Axis) -> Layer:
+            rows = _fields(table, axis)
+            return Layer.write(rows, rows.count(), axis, path)
 
         spark = table.sparkSession
-        publish_json(spark, f"{path}/buckets.json", dict(side_by_side(spark, write_axis, AXES)))
+        _publish(TableStore(spark, path, keys={}), side_by_side(spark, write_axis, AXES))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """The state of a folder as of now."""
-        counts = read_json(spark, f"{path}/buckets.json")
-        schema = ", ".join(map(" ".join, FIELDS.items()))
-        layouts = {axis: Buckets("id", counts[axis.name]) for axis in AXES}
-        trained = {axis: layouts[axis].read(spark, f"{path}/{axis.name}", schema) for axis in AXES}
-        store = TableStore(spark, path, keys={"added": []})
-        added = store.read("added", like=labelled(trained[AXES[0]], AXES[0]))
-        return cls(layouts, trained, added, store)
+        store = TableStore(spark, path, keys={})
+        if not (listed := store.notes().get("layers")):
+            raise FileNotFoundError(f"There is no whole factor model at {path}.")
+        return cls(store, [Layer(**layer) for layer in listed])
 
     def table(self) -> DataFrame:
         """The whole id table."""
-        return union_all([*[labelled(self.trained[axis], axis) for axis in AXES], self.added])
+        return union_all(
+            labelled(self._rows[layer], axis) for axis in AXES for layer in self._layers_of(axis)
+        )
 
     def rows_for(self, requests: DataFrame) -> DataFrame:
         """At least the rows of `table` for the requested ids.
 
         Only buckets that may hold such an id are opened, and each id is brought to its bucket just
-        once, so a hot one costs no more than another.
+        once, so a hot one costs no more than another. A layer of one bucket is taken whole: it is
+        small, whereas all requested ids would have to meet it in one task.
         """
 
-        def of_axis(axis: Axis) -> DataFrame:
-            layout, rows = self.layouts[axis], self.trained[axis]
-            wanted = requests.select(axis.id).toDF("id")
+        def of_layer(layer: Layer, axis: Axis) -> DataFrame:
+            layout, rows = layer.layout, self._rows[layer]
             if layout.count > 1:
+                wanted = requests.select(axis.id).toDF("id")
                 numbers = wanted.select(layout.number_of("id")).distinct().collect()
-                rows = layout.only(rows, [number for (number,) in numbers])
-            return labelled(rows.join(layout.arrange(wanted.distinct()), "id", "left_semi"), axis)
+                opened = layout.only(rows, [number for (number,) in numbers])
+                rows = opened.join(layout.arrange(wanted.distinct()), "id", "left_semi")
+            return labelled(rows, axis)
 
-        return union_all([*map(of_axis, AXES), self.added])
+        return union_all(of_layer(layer, axis) for axis in AXES for layer in self._layers_of(axis))
 
-    def add(self, rows: DataFrame) -> None:
-        """Append rows for new ids. Nothing that was saved before is rewritten."""
-        self.store.commit({"added": rows})
+    def add(self, table: DataFrame, axis: Axis) -> None:
+        """Add an id table's rows of one axis, whose ids must be new, in one visible step.
+
+        No file that was saved before changes, so a model that was opened earlier stays usable.
+        """
+        with Scratch():
+            rows = materialize(_fields(table, axis))
+            if not (size := rows.count()):
+                return
+            trained, *added = self._layers_of(axis)
+            while added and added[-1].size <= 2 * size:
+                absorbed = added.pop()
+                rows, size = rows.unionByName(self._rows[absorbed]), size + absorbed.size
+            newest = Layer.write(rows, size, axis, self.store.path)
+        _publish(self.store, [*self._layers_of(axis.other), trained, *added, newest])
+
+    def _layers_of(self, axis: Axis) -> list[Layer]:
+        return [layer for layer in self.layers if layer.axis == axis.name]
+
+    @cached_property
+    def _rows(self) -> dict[Layer, DataFrame]:
+        spark, schema = self.store.spark, ", ".join(map(" ".join, FIELDS.items()))
+        return {
+            layer: layer.layout.read(spark, f"{self.store.path}/{layer.folder}", schema)
+            for layer in self.layers
+        }
+
+
+def _fields(table: DataFrame, axis: Axis) -> DataFrame:
+    return one_axis(table, axis, *FIELDS).toDF(*FIELDS)
+
+
+def _publish(store: TableStore, layers: Sequence[Layer]) -> None:
+    store.commit({}, layers=[asdict(layer) for layer in layers])

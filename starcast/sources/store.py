@@ -60,7 +60,7 @@ class TableStore:
         untouched = self._scan(table, [base]).join(changed, list(self.keys[name]), "left_anti")
         return changed.unionByName(untouched)
 
-    def commit(self, changes: Mapping[str, DataFrame], **notes: int | str | None) -> None:
+    def commit(self, changes: Mapping[str, DataFrame], **notes: int | str | list | None) -> None:
         """Apply new and changed rows, at most one per key, to any tables in one visible step.
 
         `notes` are small facts about the state, such as a batch number, that change in that step.

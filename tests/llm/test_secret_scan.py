@@ -135,3 +135,9 @@ def test_keys_are_found_however_rare_they_are_among_identifiers(spark, names):
 
 def test_no_documents(spark):
     assert find_secrets(documents(spark, {})).collect() == []
+
+
+def test_the_span_of_an_assignment_starts_with_its_name(spark):
+    text = f"é API_KEY = '{'0a' * 16}' password=short"
+    found = find_secrets(documents(spark, {0: text})).where(f"kind != '{RANDOM}'").collect()
+    assert sorted(row[1:4] for row in found) == [("assign", 2, 45), ("hex", 13, 45)]

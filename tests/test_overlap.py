@@ -1,5 +1,7 @@
 """The pair search finds exactly what comparing everyone with everyone finds."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from starcast.operators.similarity import decode_pairs, weigh
 from tests.support import (
     assert_same_rows,
     exact_weights,
+    final_plan,
     random_triples,
     rated_by_user,
     ratings_of,
@@ -121,3 +124,22 @@ def test_stars_whose_squares_overflow_or_vanish_correlate_like_any_others(spark,
     found = weights_of(matrix, axis)
     assert_same_rows(found, as_rows(exact_weights(triples)))
     assert max(found) == ("x", "y", 3, pytest.approx(0.9707, abs=1e-4))
+
+
+@pytest.mark.parametrize("tile_side", [3, 60], ids=["all keys held back", "popular keys held back"])
+def test_extreme_stars_correlate_whichever_keys_are_held_back(spark, tile_side):
+    scales = [1, 1, 1, 1e200, -3e307, 1e-200, 1e-300, 0, 1e120, 1e-121]
+    triples = [
+        (user, business, stars * scales[int(user[1:]) // 8 * int(business[1:]) // 3 % len(scales)])
+        for user, business, stars in TRIPLES
+    ]
+    found = weights_of(RatingMatrix.build(ratings_of(spark, triples)), USER, tile_side=tile_side)
+    assert_same_rows(found, as_rows(exact_weights(triples)))
+
+
+def test_meetings_are_shuffled_once_to_tasks_of_bounded_size(matrix, monkeypatch):
+    monkeypatch.setattr(overlap, "MEETINGS_PER_TASK", 100)
+    meetings, _ = overlap._meetings(overlap._entries(matrix.cells, USER), None, 1000)
+    plan = final_plan(overlap.pair_moments(matrix.cells, USER, tile_side=1000))
+    (dealt,) = [line for line in plan.splitlines() if "Exchange hashpartitioning(b#" in line]
+    assert f", {math.ceil(meetings.count() / 100)})" in dealt

@@ -1,8 +1,14 @@
 """Working tables go when nothing reads them any more, and nothing else is ever removed."""
 
+import threading
+import time
+from pathlib import Path
+
 import pytest
 
 from starcast.session import side_by_side
+from starcast.sources import workspace
+from starcast.sources.buckets import Buckets
 from starcast.sources.workspace import Scratch, fresh_path, materialize, write_table
 from tests.support import working_folders
 
@@ -37,3 +43,36 @@ def test_a_failing_block_removes_its_own_tables_and_no_others(spark):
         raise KeyError
     assert working_folders(spark) == before
     assert earlier.count() == output.count() == 3
+
+
+@pytest.mark.parametrize("store", [materialize, Buckets("id", 3).materialize])
+def test_a_stored_step_leaves_no_shuffle_files(spark, store):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*")}
+
+    before, deadline = shuffle_files(), time.monotonic() + 10
+    table = store(spark.range(1000).repartition(3, "id"))
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert table.count() == 1000
+
+
+def test_the_last_of_overlapping_steps_restores_the_session(spark):
+    first, second = (workspace.releasing_shuffles(spark) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "true"
+    assert spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_only_small_jobs_run_at_the_same_time(spark):
+    def thread(_):
+        time.sleep(0.3)
+        return threading.get_ident()
+
+    assert len(set(side_by_side(spark, thread, range(3), rows=10))) > 1
+    assert len(set(side_by_side(spark, thread, range(3), rows=10**12))) == 1

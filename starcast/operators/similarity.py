@@ -56,12 +56,19 @@ DEFAULT_RULE = NeighborRule()
 ONE_WAY_RULE = NeighborRule(direction=FORWARD)
 
 
-def pair_weights(matrix: RatingMatrix, axis: Axis, focus: DataFrame | None = None) -> DataFrame:
+def pair_weights(
+    matrix: RatingMatrix, axis: Axis, focus: DataFrame | None = None, with_via: bool = False
+) -> DataFrame:
     """`(a, b, n, weight)`, `a < b`: Pearson's correlation over the `n >= 2` ratings of both.
 
-    Each side is centred on its mean over the shared ratings alone. See `pair_moments` for `focus`.
+    Each side is centred on its mean over the shared ratings alone. See `pair_moments` for `focus`,
+    and for the column that `with_via` adds.
     """
-    return weigh(pair_moments(matrix.cells, axis, focus))
+    moments = pair_moments(matrix.cells, axis, focus)
+    if not with_via:
+        return weigh(moments)
+    ends = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
+    return weigh(moments.withColumns(ends), *ends, "via")
 
 
 def weigh(moments: DataFrame, *columns: str) -> DataFrame:

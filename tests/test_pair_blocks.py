@@ -54,3 +54,10 @@ def test_co_ratings_are_not_shuffled_to_get_their_ids(spark, sample_dir, configu
     moved = shuffled_columns(similarity.user_co_ratings(spark, sample_dir), capsys)
     assert "id" in moved
     assert not moved & {"a", "b", "stars_a", "stars_b"}
+
+
+def test_edges_are_not_shuffled_to_get_their_ids(spark, sample_dir, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    moved = shuffled_columns(similarity.neighbor_edges(spark, sample_dir), capsys)
+    assert "id" in moved
+    assert not moved & {"a", "b", "weight"}

@@ -4,6 +4,9 @@ The cells are the leaves of a k-d tree (Bentley, 1975) over the principal axes o
 cuts are the medians of a bounded sample, but every point is indexed, and each node knows the box
 and the greatest length of all its points. A query descends the tree and leaves out every node whose
 ceiling is too low, so it looks at few nodes however many there are.
+
+The highest dot products mostly belong to a few long points, which would raise the ceilings of nodes
+all over the tree. A large index can set those apart in a cell of their own.
 """
 
 import math
@@ -24,6 +27,11 @@ MIN_CELL_SIZE = 16
 MAX_DEPTH = 16
 SAMPLE_PER_CELL = 8
 
+# The cell outside the tree, the most points in it, and the size from which an index has it.
+LONGEST_CELL = 0
+LONGEST_POINTS = 2048
+LEAST_SIZE_TO_SET_APART = 16 * LONGEST_POINTS
+
 # The most numbers that a task holds in one matrix of queries, nodes and dimensions.
 MAX_MATRIX_SIZE = 2**23
 
@@ -85,10 +93,11 @@ class VectorIndex:
 
     points: DataFrame
     boxes: Boxes
+    has_longest_cell: bool = False
 
     @classmethod
-    def build(cls, points: DataFrame) -> Self:
-        """Index a non-empty table `(point, vector)`."""
+    def build(cls, points: DataFrame, longest_apart: bool = False) -> Self:
+        """Index a non-empty table `(point, vector)`, with a `LONGEST_CELL` if asked and large."""
         size = points.count()
         depth = min(int(math.log2(max(size / MIN_CELL_SIZE, 1))), MAX_DEPTH)
         sample = _sample(points, size, min(size, SAMPLE_PER_CELL * 2**MAX_DEPTH))
@@ -109,7 +118,10 @@ class VectorIndex:
 
         placed = points.select("point", "vector", place("vector").alias("at"))
         placed = materialize(placed.select("point", "vector", "at.*"))
-        return cls(placed.drop("turned"), _boxes(placed, axes, depth))
+        longest_apart &= size >= LEAST_SIZE_TO_SET_APART
+        if longest_apart:
+            placed = _with_longest_apart(placed)
+        return cls(placed.drop("turned"), _boxes(placed, axes, depth), longest_apart)
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -117,6 +129,13 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def _with_longest_apart(placed: DataFrame) -> DataFrame:
+    lengths = placed.select(length("vector").alias("length")).orderBy(F.desc("length"))
+    bar = lengths.limit(LONGEST_POINTS + 1).agg(F.min("length")).first()[0]
+    cell = F.when(length("vector") > bar, LONGEST_CELL).otherwise(F.col("cell"))
+    return materialize(placed.withColumn("cell", cell))
+
+
 def _sample(points: DataFrame, size: int, wanted: int) -> np.ndarray:
     chosen = points.where(F.pmod(F.xxhash64("point"), F.lit(size)) < wanted).limit(wanted)
     return as_matrix(chosen.select("vector").toArrow()["vector"].combine_chunks())

@@ -1,8 +1,12 @@
 """Exact top-k search by dot product or cosine, without comparing every query with every point.
 
-A query first visits the most promising cells of a `VectorIndex`. The k-th best score found there is
-its *floor*, and a second pass visits just the cells whose ceiling reaches that floor. Spark routes
-the queries to the cells, and NumPy scores one bounded tile at a time.
+A query first visits the longest points of a `VectorIndex`, if those lie apart, and then the most
+promising cells. The k-th best score found so far is its *floor*, and each later pass visits just
+cells whose ceiling reaches that floor, the last pass all of them. Spark routes the queries to the
+cells, and NumPy scores one bounded tile at a time.
+
+Cells are small, and a query visits many that lie close together. So the cells under one node form a
+*shard*, and a query travels once to each shard, with a bit for every cell that it visits there.
 """
 
 import math
@@ -17,7 +21,7 @@ from starcast.functions.vectors import unit
 from starcast.operators.joins import lookup, spread
 from starcast.operators.ordering import top_k
 from starcast.operators.tiling import TILE, cut_into_tiles
-from starcast.operators.vector_index import VectorIndex, as_matrix
+from starcast.operators.vector_index import LONGEST_CELL, VectorIndex, as_matrix
 from starcast.sources.workspace import materialize
 
 SCORES = "query string, point string, score double"
@@ -25,6 +29,12 @@ SCORES = "query string, point string, score double"
 # Queries and points per side of a tile, whose scores then take about 32 MB.
 TILE_SIDE = 2048
 
+# A shard spans this many levels of the tree, so that a long has a bit for each of its cells.
+SHARD_LEVELS = 6
+
+# The share of a query's room in a tile that an excluded pair takes.
+EXCLUSION_BULK = 1 / 32
+
 # The cells that a query visits to find its floor.
 FIRST_CELLS = 6
 
@@ -47,7 +57,8 @@ def top_dot_products(
         return _no_results(points)
 
     def search(some_queries: DataFrame, some_points: DataFrame) -> DataFrame:
-        return _search(some_queries, VectorIndex.build(some_points), k, excluded)
+        index = VectorIndex.build(some_points, longest_apart=True)
+        return _search(some_queries, index, k, excluded)
 
     lowest = _lowest_copies(points, k + SPARE_COPIES)
     cut_short = lowest.where(F.col("rank") == k + SPARE_COPIES).select("vector")
@@ -93,65 +104,111 @@ def _search(
         def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             return boxes.value.route(as_matrix(vectors), floors.to_numpy(), beam)
 
-        return route("vector", "floor")
+        return F.sort_array(route("vector", "floor"))
 
-    def visit(routes: DataFrame) -> DataFrame:
-        visits = routes.select("query", "vector", "floor", F.explode("cells").alias("cell"))
-        return _score(visits, index.points, k, excluded)
+    def visit(routes: DataFrame, points: DataFrame) -> DataFrame:
+        stops = F.posexplode("cells").alias("place", "cell")
+        visits = routes.select("query", "vector", "floor", "cells", stops)
+        return _score(visits, points, k, skips)
 
-    unbounded = queries.withColumn("floor", F.lit(-math.inf))
-    first_routes = materialize(unbounded.withColumn("cells", within_reach(FIRST_CELLS)))
-    found = materialize(_best(visit(first_routes), k))
-
-    kth_scores = found.where(F.col("rank") == k).select("query", "score")
-    second_routes = materialize(
-        first_routes.join(kth_scores, "query", "left")
-        .withColumn("floor", F.coalesce("score", "floor"))
-        .withColumn("cells", F.array_except(within_reach(None), "cells"))
-    )
-    return _best(found.drop("rank").unionByName(visit(second_routes)), k)
+    def onward(routes: DataFrame, found: DataFrame | None, beam: int | None) -> DataFrame:
+        if found is not None:
+            kth_scores = found.where(F.col("rank") == k).select("query", "score")
+            routes = routes.join(kth_scores, "query", "left")
+            routes = routes.withColumn("floor", F.coalesce("score", "floor")).drop("score")
+        return materialize(routes.withColumn("cells", F.array_except(within_reach(beam), "cells")))
 
+    def merged(found: DataFrame | None, scores: DataFrame) -> DataFrame:
+        return _best(scores if found is None else found.drop("rank").unionByName(scores), k)
 
-def _score(visits: DataFrame, points: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
-    """`(query, point, score)`: per visited tile, a query's `k` best points that reach its floor."""
-    asking, offered = cut_into_tiles(visits, points, ["cell"], ("query", "point"), TILE_SIDE)
+    skips = found = None
     if excluded is not None:
-        asking = _with_points_to_skip(asking, offered, excluded)
-
-    def score_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        candidates = candidates.sort_by("point")
-        rows = columns = np.empty(0, int)
-        scores = np.empty((0, 0))
-        if len(queries) and len(candidates):
-            left, right = (as_matrix(t["vector"].combine_chunks()) for t in (queries, candidates))
-            scores = left @ right.T
-            if "skip" in queries.column_names:
-                skip = queries["skip"].combine_chunks()
-                skipped = pc.index_in(skip.flatten(), candidates["point"].combine_chunks())
-                scores[skip.value_parent_indices().to_numpy(), skipped.to_numpy()] = -np.inf
-
-            last = min(k, len(candidates))
-            kth = np.partition(scores, -last, axis=1)[:, -last]
-            floors = np.maximum(kth, queries["floor"].to_numpy())
-            rows, columns = np.nonzero((scores >= floors[:, None]) & (scores > -np.inf))
-            # Ties with the k-th score can leave a query more than k points. Keep the lowest.
-            order = np.lexsort((columns, -scores[rows, columns], rows))
-            kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            rows, columns = rows[kept], columns[kept]
-        found = [queries["query"].take(rows), candidates["point"].take(columns)]
-        return pa.table([*found, scores[rows, columns]], ["query", "point", "score"])
-
-    tile = ["cell", *TILE]
-    tiles = spread(asking, *tile).groupBy(*tile).cogroup(spread(offered, *tile).groupBy(*tile))
-    return tiles.applyInArrow(score_tile, SCORES)
+        shards = index.points.select("point", _shard(F.col("cell")).alias("shard"))
+        skips = materialize(lookup(excluded, shards, ["point"]).select("query", "point", "shard"))
 
+    is_apart = F.col("cell") == LONGEST_CELL
+    start = {"floor": F.lit(-math.inf), "cells": F.lit([LONGEST_CELL]).cast("array<long>")}
+    routes, in_tree = queries.withColumns(start), index.points.where(~is_apart)
+    if index.has_longest_cell:
+        found = materialize(_best(visit(routes, index.points.where(is_apart)), k))
+    routes = onward(routes, found, FIRST_CELLS)
+    found = materialize(merged(found, visit(routes, in_tree)))
+    return merged(found, visit(onward(routes, found, None), in_tree))
 
-def _with_points_to_skip(asking: DataFrame, offered: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Add `skip`, a query's excluded points in one tile, so the list is no longer than a side."""
-    places = offered.where(F.col("tile_row") == 0).select("point", "cell", "tile_column")
-    query_in_tile = ["query", "cell", "tile_column"]
-    skips = lookup(excluded, places, ["point"]).groupBy(*query_in_tile)
-    return lookup(asking, skips.agg(F.collect_set("point").alias("skip")), query_in_tile, "left")
+
+def _score(visits: DataFrame, points: DataFrame, k: int, skips: DataFrame | None) -> DataFrame:
+    """`(query, point, score)`: per visited tile, a query's `k` best points that reach its floor.
+
+    A visit has the ascending `cells` of its query, and the `place` of its own `cell` among them.
+    `skips` are the excluded pairs, each with the `shard` of its point.
+    """
+    shard = _shard(F.col("cell")).alias("shard")
+    asking = _trips(visits).withColumn("bulk", F.lit(1.0))
+    if skips is not None:
+        skips = skips.withColumn("bulk", F.lit(EXCLUSION_BULK))
+        asking = asking.unionByName(skips, allowMissingColumns=True)
+    offered = points.select("point", "vector", "cell", shard, F.lit(1.0).alias("bulk"))
+    asking, offered = cut_into_tiles(
+        asking, offered, ["shard"], ("query", "point"), TILE_SIDE, F.col("bulk"), few_keys=True
+    )
+    tile = ["shard", *TILE]
+    tiles = spread(asking, *tile).groupBy(*tile).cogroup(spread(offered, *tile).groupBy(*tile))
+    return tiles.applyInArrow(lambda asked, candidates: _score_tile(asked, candidates, k), SCORES)
+
+
+def _shard(cell: Column) -> Column:
+    return F.shiftright(cell, SHARD_LEVELS)
+
+
+def _trips(visits: DataFrame) -> DataFrame:
+    """Each query's first visit to a `shard`, with the bits of all its `stops` there."""
+
+    def marked(stops: Column, cell: Column) -> Column:
+        place = (cell % 2**SHARD_LEVELS).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        return F.when(_shard(cell) == shard, stops.bitwiseOR(bit)).otherwise(stops)
+
+    shard, before = _shard(F.col("cell")), _shard(F.get("cells", F.col("place") - 1))
+    ahead = F.slice("cells", F.col("place") + 1, 2**SHARD_LEVELS)
+    stops = F.aggregate(ahead, F.lit(0).cast("long"), marked).alias("stops")
+    firsts = visits.where(~shard.eqNullSafe(before))
+    return firsts.select("query", "vector", "floor", shard.alias("shard"), stops)
+
+
+def _score_tile(asked: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """The rows of `_score` for one tile. Rows of `asked` without `stops` are excluded pairs."""
+    queries, candidates = asked.filter(pc.is_valid(asked["stops"])), candidates.sort_by("point")
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if len(queries) and len(candidates):
+        left, right = (as_matrix(t["vector"].combine_chunks()) for t in (queries, candidates))
+        stops, floors = queries["stops"].to_numpy(), queries["floor"].to_numpy()
+        cells = candidates["cell"].to_numpy() % 2**SHARD_LEVELS
+        is_excluded = _exclusions(asked, queries, candidates)
+        for cell in np.unique(cells):
+            rows, columns = np.flatnonzero(stops >> cell & 1), np.flatnonzero(cells == cell)
+            scores = left[rows] @ right[columns].T
+            scores[is_excluded[np.ix_(rows, columns)]] = -np.inf
+            last = min(k, len(columns))
+            bars = np.maximum(np.partition(scores, -last, axis=1)[:, -last], floors[rows])
+            hits = np.nonzero((scores >= bars[:, None]) & (scores > -np.inf))
+            found.append((rows[hits[0]], columns[hits[1]], scores[hits]))
+
+    rows, columns, scores = map(np.concatenate, zip(*found))
+    order = np.lexsort((columns, -scores, rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+    ids = [queries["query"].take(rows[kept]), candidates["point"].take(columns[kept])]
+    return pa.table([*ids, scores[kept]], ["query", "point", "score"])
+
+
+def _exclusions(asked: pa.Table, queries: pa.Table, candidates: pa.Table) -> np.ndarray:
+    """For each query and each candidate of a tile, whether the pair is excluded."""
+    is_excluded = np.zeros((len(queries), len(candidates)), bool)
+    if "point" in asked.column_names:
+        sides = {"query": queries, "point": candidates}
+        places = {end: pc.index_in(asked[end], sides[end][end].combine_chunks()) for end in sides}
+        rows, columns = pa.table(places).drop_null().columns
+        is_excluded[rows.to_numpy(), columns.to_numpy()] = True
+    return is_excluded
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:

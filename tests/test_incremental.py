@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from starcast import ITEM, USER, NeighborRule
+from starcast import ITEM, USER, NeighborRule, RatingMatrix
 from starcast.incremental import StoredIndex, StoredLatest, StoredMeans
 from starcast.neighbor_lists import StoredNeighbors
 from starcast.operators import crowds
@@ -162,3 +162,14 @@ def test_two_hot_users_cost_rows_in_proportion_to_the_businesses(spark, tmp_path
     assert len(lists) <= businesses + 10
     assert max(len(row.neighbors) for row in lists) == 10
     assert {folder.name for folder in tmp_path.iterdir()} == {"cells", "lists", "manifests"}
+
+
+def test_only_pairs_that_can_enter_a_list_get_their_ids(spark, tmp_path):
+    users = [f"u{number:02d}" for number in range(60)]
+    triples = [(user, *rating) for user in users for rating in [("b1", 1.0), ("b2", 5.0)]]
+    neighbors = StoredNeighbors(spark, str(tmp_path), USER, NeighborRule(k=1), reserve=1)
+    pairs = neighbors._weigh(
+        RatingMatrix.build(ratings_of(spark, triples)), spark.range(len(users)).toDF("idx")
+    )
+    expected = [(a, b) for a in users[:2] for b in users if a < b]
+    assert sorted(pairs.select("a", "b").collect()) == expected

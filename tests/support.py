@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from fractions import Fraction
+from hashlib import sha512
 from itertools import combinations
 from pathlib import Path
 
@@ -119,6 +120,30 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(rows):
+    """The bytes that the shuffles of a DataFrame write when it is collected."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def with_long_ids(triples):
+    """The same ratings under made-up ids of 128 characters, which hardly compress."""
+    return [
+        (*[sha512(name.encode()).hexdigest() for name in pair], stars) for *pair, stars in triples
+    ]
+
+
 def working_folders(spark):
     """The names of the working tables that exist now."""
     return {folder.name for folder in Path(spark.conf.get("spark.checkpoint.dir")).glob("steps-*")}

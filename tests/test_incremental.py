@@ -173,3 +173,17 @@ def test_only_pairs_that_can_enter_a_list_get_their_ids(spark, tmp_path):
     )
     expected = [(a, b) for a in users[:2] for b in users if a < b]
     assert sorted(pairs.select("a", "b").collect()) == expected
+
+
+def test_a_wide_load_is_weighed_and_repaired_from_one_matrix(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starcast.neighbor_lists.WIDE_CHANGE_CELLS", 1)
+    neighbors = StoredNeighbors(spark, str(tmp_path), USER, NeighborRule(k=2), reserve=0)
+    neighbors.merge(history_in_order(ratings_of(spark, HISTORY)))
+    build, repair, calls = RatingMatrix.build, neighbors._repair, []
+    monkeypatch.setattr(RatingMatrix, "build", lambda cells: calls.append("build") or build(cells))
+    monkeypatch.setattr(neighbors, "_repair", lambda *rows: calls.append("repair") or repair(*rows))
+
+    for _ in range(2):
+        neighbors.merge(feed_in_order(events(spark, FEED)))
+        assert_same_rows(neighbors.read().collect(), exact_neighbors(HISTORY + FEED, k=2))
+    assert calls == ["build", "repair"]

@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starcast import ITEM, USER, AlsSettings, FactorModel
-from starcast.operators import rating_blocks
-from tests.support import random_triples, ratings_of
+from starcast.operators import rating_blocks, tags
+from starcast.sources.buckets import Buckets
+from tests.support import random_triples, ratings_of, shuffled_bytes, with_long_ids
 
 
 def towns():
@@ -54,3 +56,26 @@ def test_the_factors_are_those_of_a_single_block(spark, request):
     in_one = fit()
     request.getfixturevalue("many_blocks")
     assert fit() == pytest.approx(in_one, abs=1e-9)
+
+
+def test_ratings_reach_their_blocks_without_their_ids(spark, configure, many_blocks, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    materialize, moved = Buckets.materialize, []
+
+    def measuring(layout, rows, **options):
+        moved.append(shuffled_bytes(rows))
+        return materialize(layout, rows, **options)
+
+    monkeypatch.setattr(Buckets, "materialize", measuring)
+    arranged(spark, with_long_ids(random_triples(1, users=3000, businesses=3000, size=50_000)))
+    assert 0 < sum(moved) < 150 * 50_000
+
+
+def test_ids_whose_hashes_clash_keep_their_own_factors(spark, many_blocks, monkeypatch):
+    def fit():
+        rows = FactorModel.fit(ratings_of(spark, towns()), AlsSettings(iterations=1)).table
+        return np.array([[row.n, row.mean, *row.factors] for row in sorted(rows.collect())])
+
+    expected = fit()
+    monkeypatch.setattr(tags, "_hash", lambda ids: F.xxhash64(ids) % 1000)
+    assert fit() == pytest.approx(expected, abs=1e-9)

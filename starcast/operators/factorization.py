@@ -14,6 +14,7 @@ give the same factors, up to rounding, however they are partitioned.
 """
 
 import math
+import zlib
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from typing import Self
@@ -38,7 +39,10 @@ ITERATIONS_PER_CHECKPOINT = 5
 
 MAIL = "block long, source long, vectors binary, sums binary"
 
-# Factors never repeat, so trying to compress them only takes time.
+# The low bytes of a factor, which are as good as random. The others hold its sign and magnitude.
+RANDOM_BYTES = 6
+
+# Mail is packed already, so trying to compress it again only takes time.
 INCOMPRESSIBLE = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
@@ -187,7 +191,7 @@ def _factors(blocks: RatingBlocks, axis: Axis, mail: DataFrame, settings: AlsSet
 def _solve(block: Block, received: pa.Table, settings: AlsSettings) -> np.ndarray:
     rank, in_order = settings.rank, received.sort_by("source")
     vectors, sums_of_peers = (
-        np.frombuffer(b"".join(in_order[name].to_pylist())).reshape(-1, width)
+        np.frombuffer(b"".join(map(_inflate, in_order[name].to_pylist()))).reshape(-1, width)
         for name, width in (("vectors", rank), ("sums", normal_equations.row_size(rank)))
     )
     expected = block["slot"].max(initial=-1) + 1, len(block["stubs"])
@@ -207,7 +211,7 @@ def _outgoing(row: pa.Table, block: Block, factors: np.ndarray) -> pa.Table:
 
     def per_peer(rows: np.ndarray, counts: np.ndarray) -> pa.Array:
         parts = np.split(rows, np.cumsum(counts))[:-1]
-        return pa.array([part.tobytes() for part in parts], pa.binary())
+        return pa.array([_deflate(part) for part in parts], pa.binary())
 
     return pa.table(
         {
@@ -219,5 +223,22 @@ def _outgoing(row: pa.Table, block: Block, factors: np.ndarray) -> pa.Table:
     )
 
 
+def _deflate(numbers: np.ndarray) -> bytes:
+    """Doubles, to the last bit, with a Huffman code for each of their high bytes."""
+    octets = np.frombuffer(numbers.tobytes(), np.uint8).reshape(-1, 8)
+    low, high = np.hsplit(octets, [RANDOM_BYTES])
+    coder = zlib.compressobj(strategy=zlib.Z_HUFFMAN_ONLY)
+    coded = [coder.compress(column.tobytes()) + coder.flush(zlib.Z_BLOCK) for column in high.T]
+    return b"".join([*coded, coder.flush(), low.tobytes()])
+
+
+def _inflate(packed: bytes) -> bytes:
+    """The bytes of the doubles that `_deflate` was given."""
+    decoder = zlib.decompressobj()
+    high = np.frombuffer(decoder.decompress(packed), np.uint8).reshape(8 - RANDOM_BYTES, -1)
+    low = np.frombuffer(decoder.unused_data, np.uint8).reshape(-1, RANDOM_BYTES)
+    return np.hstack([low, high.T]).tobytes()
+
+
 def _as_lists(vectors: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * vectors.shape[1], vectors.ravel())

@@ -134,6 +134,14 @@ def test_iterations_shuffle_only_mail(spark, configure, small_blocks, monkeypatc
     assert all("vectors#" in source for source in shuffled)
 
 
+def test_mail_is_smaller_than_its_numbers_and_loses_no_bit():
+    vectors = np.random.default_rng(0).normal(size=(1000, 8))
+    odd = np.array([[-0.0, 5e-324, 1.7e308, np.inf, np.nan]])
+    for numbers in (vectors, vectors.T, vectors[:0], odd):
+        assert factorization._inflate(factorization._deflate(numbers)) == numbers.tobytes()
+    assert len(factorization._deflate(vectors)) < 0.93 * vectors.nbytes
+
+
 def test_a_saved_model_is_neither_shuffled_nor_read_whole(spark, configure, monkeypatch, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(saved_factors, "BUCKET_IDS", (20, 20))

@@ -11,7 +11,7 @@ from starcast.operators.joins import lookup
 from starcast.operators.similarity import nearest_neighbors, pair_weights
 from starcast.operators.tiling import TILE, tiled_join
 from starcast.plans import inputs, matrix
-from tests.support import final_plan
+from tests.support import final_plan, shuffled_bytes
 
 
 @pytest.fixture
@@ -39,6 +39,16 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, like_a_cluster):
     assert "skew=true" in final_plan(residuals(lookup(rows, means, ["key"], "left")))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_gives_and_shuffles_what_a_plain_join_does(spark, like_a_cluster, how):
+    rows = spark.range(60_000, numPartitions=2).selectExpr("id AS `a.b`", "nullif(id, 7) AS key")
+    table = spark.range(0, 60_000, 2, numPartitions=2).selectExpr("-id AS value", "id AS key")
+    plain, found = rows.join(table, "key", how), lookup(rows, table, ["key"], how)
+    assert shuffled_bytes(found) < 1.1 * shuffled_bytes(plain)
+    assert found.columns == plain.columns
+    assert sorted(found.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
 def test_keys_that_would_hash_differently_are_refused(spark):
     with pytest.raises(TypeError):
         lookup(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"])

@@ -2,18 +2,21 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from starcast import ITEM, USER, RatingMatrix
-from starcast.operators import pair_blocks
+from starcast.operators import pair_blocks, parcels
 from starcast.operators.overlap import co_ratings
 from starcast.plans import similarity
+from starcast.sources.buckets import Buckets
 from tests.support import (
     assert_same_rows,
     exact_weights,
     random_triples,
     rated_by_user,
     ratings_of,
+    shuffled_bytes,
 )
 
 
@@ -61,3 +64,19 @@ def test_edges_are_not_shuffled_to_get_their_ids(spark, sample_dir, configure, c
     moved = shuffled_columns(similarity.neighbor_edges(spark, sample_dir), capsys)
     assert "id" in moved
     assert not moved & {"a", "b", "weight"}
+
+
+def test_a_pair_reaches_its_block_in_a_few_bytes(spark, monkeypatch):
+    monkeypatch.setattr(Buckets, "materialize", lambda layout, rows, **options: rows)
+    pairs = spark.range(100_000, numPartitions=2).selectExpr(
+        "xxhash64(id div 50) AS a", "xxhash64(id div 2500, id % 50) AS b", "id div 2500 AS via"
+    )
+    blocks = pair_blocks._arrange(pairs).drop("block")
+    assert shuffled_bytes(blocks) < 2 * 100_000
+    assert sorted(blocks.collect()) == sorted(pairs.collect())
+
+
+def test_a_task_gathers_a_bounded_number_of_rows_for_its_parcels(monkeypatch):
+    monkeypatch.setattr(parcels, "GATHERED_ROWS", 5)
+    batches = [pa.record_batch({"block": [0, 1, 2]})] * 5
+    assert [len(rows) for rows in parcels._gather(iter(batches))] == [6, 6, 3]

@@ -35,6 +35,9 @@ from starcast.sources.workspace import Scratch, materialize
 # The 64-bit words of the filter that tells who may have rated an id.
 SCREEN_WORDS = 8
 
+# A request compares its edges and its raters as whole lists if neither is longer than this.
+SHORT_LIST = 1000
+
 
 @dataclass(frozen=True)
 class NeighborModel:
@@ -113,31 +116,43 @@ def _votes_of_raters(
     crowd = Crowd.find(matrix, axis, requested)
     weights = crowd.acquaintances if crowd else pair_weights(matrix, axis, requested)
     edges = materialize(directed_edges(weights, rule).drop("n"))
-    votes = _votes_along_edges(pairs, edges, matrix, axis)
+    votes = _votes_along_edges(pairs, edges, matrix, axis, rule.k)
     if crowd:
         votes = votes.unionByName(_votes_of_strangers(pairs, crowd, matrix, axis, rule))
     return votes
 
 
 def _votes_along_edges(
-    pairs: DataFrame, edges: DataFrame, matrix: RatingMatrix, axis: Axis
+    pairs: DataFrame, edges: DataFrame, matrix: RatingMatrix, axis: Axis, k: int
 ) -> DataFrame:
-    """What `collect_votes` gives, for ids that may have many edges.
+    """At least the best `k` of what `collect_votes` gives, for ids that may have many edges.
 
     A request's candidates lie on two lists: the edges of its user and the raters of its business
-    (or the transpose). Each request walks the shorter list and probes the other, so the raters of
+    (or the transpose). If both are short, the request takes the raters to the edges, and only its
+    best matches move on. Any other walks the shorter list and probes the longer, so the raters of
     a hot business are not listed again for every request that names it.
     """
-    reach = edges.groupBy(F.col("a").alias(axis.idx)).agg(F.count("*").alias("edges"))
+    target, cast = axis.other.idx, ballots(matrix, axis)
+    edges = edges.withColumnRenamed("a", axis.idx)
+    reach = edges.groupBy(axis.idx).agg(F.count("*").alias("edges"))
     pairs = materialize(lookup(pairs, reach, [axis.idx]))
+    is_short = F.greatest("edges", axis.other.n) <= SHORT_LIST
     fewer_edges = F.col("edges") <= F.col(axis.other.n)
-
-    by_edges = collect_votes(pairs.where(fewer_edges).select(*IDX_PAIR), edges, matrix, axis)
-    raters = lookup(
-        pairs.where(~fewer_edges).select(*IDX_PAIR), ballots(matrix, axis), [axis.other.idx]
+    short, along_edges, along_raters = (
+        pairs.where(way).select(*IDX_PAIR)
+        for way in (is_short, ~is_short & fewer_edges, ~is_short & ~fewer_edges)
     )
-    by_raters = lookup(raters, edges.withColumnRenamed("a", axis.idx), [axis.idx, "b"])
-    return by_edges.unionByName(by_raters)
+
+    lists = matrix.cells.where(F.col(axis.other.n) <= SHORT_LIST).groupBy(target)
+    lists = lists.agg(F.sort_array(F.collect_list(axis.idx)).alias("raters"))
+    matches = lookup(lookup(short, lists, [target]), edges, [axis.idx])
+    matches = matches.where(F.array_contains("raters", F.col("b"))).drop("raters")
+    best = top_k(matches, IDX_PAIR, best_first("weight", "b"), k).drop("rank")
+    reached = best.unionByName(lookup(along_edges, edges, [axis.idx]))
+
+    probed = lookup(along_raters.select(axis.idx).distinct(), edges, [axis.idx])
+    by_raters = lookup(lookup(along_raters, cast, [target]), probed, [axis.idx, "b"])
+    return lookup(reached, cast, ["b", target]).unionByName(by_raters)
 
 
 def _votes_of_strangers(

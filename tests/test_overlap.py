@@ -1,6 +1,7 @@
 """The pair search finds exactly what comparing everyone with everyone finds."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tests.support import (
     random_triples,
     rated_by_user,
     ratings_of,
+    shuffled_bytes,
     transposed,
 )
 
@@ -141,5 +143,31 @@ def test_meetings_are_shuffled_once_to_tasks_of_bounded_size(matrix, monkeypatch
     monkeypatch.setattr(overlap, "MEETINGS_PER_TASK", 100)
     meetings, _ = overlap._meetings(overlap._entries(matrix.cells, USER), None, 1000)
     plan = final_plan(overlap.pair_moments(matrix.cells, USER, tile_side=1000))
-    (dealt,) = [line for line in plan.splitlines() if "Exchange hashpartitioning(b#" in line]
+    (dealt,) = [line for line in plan.splitlines() if "Exchange hashpartitioning(home#" in line]
     assert f", {math.ceil(meetings.count() / 100)})" in dealt
+
+
+def test_a_meeting_takes_a_few_bytes_of_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "MAX_ORDINARY_KEYS", 1000)
+    triples = random_triples(2, users=600, businesses=60, size=6000)
+    cells = RatingMatrix.build(ratings_of(spark, triples)).cells
+    meetings, _ = overlap._meetings(overlap._entries(cells, USER), None, overlap.TILE_SIDE)
+    total = weigh(overlap.pair_moments(cells, USER)).agg(F.sum("weight"))
+    assert shuffled_bytes(total) < 4 * meetings.count()
+
+
+@pytest.mark.parametrize("popular_keys", [2, 1000])
+def test_stars_that_are_too_varied_for_codes_correlate(spark, monkeypatch, popular_keys):
+    monkeypatch.setattr(overlap, "MAX_POPULAR_KEYS", popular_keys)
+    chance = random.Random(0)
+    triples = [(user, business, chance.uniform(1, 5)) for user, business, _ in TRIPLES]
+    found = weights_of(RatingMatrix.build(ratings_of(spark, triples)), USER, tile_side=20)
+    assert_same_rows(found, as_rows(exact_weights(triples)))
+
+
+def test_numbers_beyond_an_int_meet_like_any_others(matrix):
+    shifted = matrix.cells.withColumn(USER.idx, F.col(USER.idx) + 2**31 - 30)
+    pairs = weigh(overlap.pair_moments(shifted, USER))
+    pairs = pairs.withColumns({end: F.col(end) - 2**31 + 30 for end in "ab"})
+    found = decode_pairs(pairs, matrix.index, USER, "a", "b").collect()
+    assert_same_rows(found, as_rows(exact_weights(TRIPLES)))

@@ -12,6 +12,7 @@ taught much.
 """
 
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -54,18 +55,18 @@ WEIGHTS_SHAPE = (len(TEMPLATES), 2**ROW_BITS, WIDTH)
 PENALTY = 8.0
 
 # Features are hashed for `CHUNK` symbols at once. Rows are fetched for as many as fit in a cache.
-CHUNK = 2**15
+CHUNK = 2**13
 FETCHED_ROWS = 2**11
 
 # Running sums as a product with this matrix are several times faster than `cumsum`.
-_RUNNING_SUMS = np.triu(np.ones((WIDTH, WIDTH), np.float32))
+_RUNNING_SUMS = np.tril(np.ones((WIDTH, WIDTH), np.float32))
 
 
 class _Choices(NamedTuple):
     """Choices on one level: their `places`, their softmax, its outcome, and rows by template."""
 
     level: int
-    places: np.ndarray
+    places: np.ndarray | slice
     softmax: np.ndarray
     outcome: np.ndarray
     rows: dict[int, np.ndarray]
@@ -77,6 +78,8 @@ class Predictor:
     def __init__(self, weights: np.ndarray, prior: np.ndarray) -> None:
         # Multiplying rows of factors spares an exponential per token and outcome.
         self._factors = _aligned(np.exp(weights))
+        self._is_trained = weights.any()
+        self._buffers = _aligned(np.zeros((2, FETCHED_ROWS, WIDTH)))
         self._priors, self._is_open = [], []
         for level in range(LEVELS):
             mass = prior.reshape(WIDTH**level, WIDTH, -1).sum(axis=2)
@@ -90,9 +93,11 @@ class Predictor:
         """For each symbol, log10 of its probability in context over its prior probability."""
         ratios = np.ones(len(symbols))
         for choices in self._choices(symbols, lengths, words):
-            tilt, priors = self._tilt(choices), self._priors[choices.level].take(choices.softmax, 0)
-            own = tilt.take(np.arange(0, tilt.size, WIDTH) + choices.outcome)
-            ratios[choices.places] *= own / np.einsum("ij,ij->i", tilt, priors)
+            own, total = np.empty((2, len(choices.outcome)), np.float32)
+            for few, tilt, priors in self._fetch(choices):
+                own[few] = tilt.take(np.arange(0, tilt.size, WIDTH) + choices.outcome[few])
+                np.einsum("ij,ij->i", tilt, priors, out=total[few])
+            ratios[choices.places] *= own / total
         return np.log10(ratios)
 
     def tally(
@@ -110,60 +115,83 @@ class Predictor:
         seeds = mix(ranges(lengths.astype(np.int64) << 32, lengths).view(np.uint64))
         cells = [[] for _ in TEMPLATES]
         for choices in self._choices(symbols, lengths, words):
-            odds = self._tilt(choices)
-            odds *= self._priors[choices.level].take(choices.softmax, 0)
-            so_far = odds @ _RUNNING_SUMS
-            chance = mix(seeds[choices.places] + sum(choices.rows.values()).view(np.uint64)) >> 41
-            mark = chance.astype(np.float32) / 2**23 * so_far[:, -1]
-            outcomes = np.stack([choices.outcome, (so_far > mark[:, None]).argmax(axis=1)])
+            hashes = seeds[choices.places] + sum(choices.rows.values()).view(np.uint64)
+            chance = (mix(hashes) >> 41).astype(np.int32).astype(np.float32) / 2**23
+            outcomes = np.array([choices.outcome, self._draw(choices, chance)], np.int32)
             for template, rows in choices.rows.items():
-                cells[template].append((rows * WIDTH + outcomes).astype(np.int32))
+                cells[template].append(rows.astype(np.int32) * WIDTH + outcomes)
 
         for template, parts in enumerate(cells):
-            for total, touched in zip(counts[:, template], np.hstack(parts) if parts else ()):
-                np.add.at(total.reshape(-1), np.sort(touched), total.dtype.type(1))
-
-    def _tilt(self, choices: _Choices) -> np.ndarray:
-        """By choice and outcome, the factor by which the features multiply its prior."""
-        first, *others = choices.rows.items()
-        tilt = self._factors[first[0]].take(first[1], axis=0)
-        for template, rows in others:
-            tilt *= self._factors[template].take(rows, axis=0)
-        return tilt
+            for kind, total in enumerate(counts[:, template]):
+                for touched in parts:
+                    np.add.at(total.reshape(-1), touched[kind], total.dtype.type(1))
+
+    def _draw(self, choices: _Choices, chance: np.ndarray) -> np.ndarray:
+        """The first outcome of each softmax at which its running probability exceeds `chance`."""
+        passed = np.empty(len(chance), np.uint8)
+        for few, odds, priors in self._fetch(choices):
+            odds *= priors
+            # With a row per outcome, NumPy's loops run along all choices and not along `WIDTH`.
+            so_far = _RUNNING_SUMS @ odds.T
+            is_passed = so_far <= chance[few] * so_far[-1]
+            is_passed.view(np.uint8).sum(axis=0, dtype=np.uint8, out=passed[few])
+        return passed & WIDTH - 1
+
+    def _fetch(self, choices: _Choices) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For a few choices at a time, the features' factor on each outcome, and its prior.
+
+        Both arrays are overwritten in the next step.
+        """
+        (first, first_rows), *others = choices.rows.items()
+        for start in range(0, len(choices.outcome), FETCHED_ROWS):
+            few = slice(start, start + FETCHED_ROWS)
+            tilt, fetched = self._buffers[:, : len(choices.outcome) - start]
+            if self._is_trained:
+                # No row is out of range. In its default mode, `take` would fill a copy of `out`.
+                self._factors[first].take(first_rows[few], 0, tilt, "clip")
+                for template, rows in others:
+                    tilt *= self._factors[template].take(rows[few], 0, fetched, "clip")
+            else:
+                tilt.fill(1)
+            self._priors[choices.level].take(choices.softmax[few], 0, fetched, "clip")
+            yield few, tilt, fetched
 
     def _choices(
         self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None
     ) -> Iterator[_Choices]:
-        """Chunk by chunk and level by level, the choices that have more than one outcome."""
+        """Level by level and chunk by chunk, the choices that have more than one outcome.
+
+        Fetching rows from memory is the main cost. One level alone uses far fewer different rows
+        than all of them do, so more are found in the cache.
+        """
         sources = {"words": symbols if words is None else words, "bins": symbols // BIN_SYMBOLS}
         earlier = {name: _earlier(values, lengths) for name, values in sources.items()}
-        for start in range(0, len(symbols), CHUNK):
-            part = slice(start, start + CHUNK)
-            own = symbols[part].astype(np.int64)
-            contexts = np.zeros((len(TEMPLATES), len(own)), np.int64)
-            for context, (source, distances, _) in zip(contexts, TEMPLATES):
-                for distance in distances:
-                    context[:] = context << 32 | earlier[source][distance][part]
-
-            for level in range(LEVELS):
-                path = own >> CHOICE_BITS * (LEVELS - 1 - level)
-                used = [number for number, kind in enumerate(TEMPLATES) if level in kind.levels]
-                places, features = start + np.arange(len(own)), contexts[used]
-                if not (is_open := self._is_open[level].take(path >> CHOICE_BITS)).all():
-                    kept = np.flatnonzero(is_open)
-                    places, features, path = start + kept, features.take(kept, 1), path.take(kept)
-                softmax, outcome = path >> CHOICE_BITS, path & WIDTH - 1
-                rows = feature_rows(features, level, softmax)
-                for first in range(0, len(path), FETCHED_ROWS):
-                    few = slice(first, first + FETCHED_ROWS)
-                    own_rows = dict(zip(used, rows[:, few]))
-                    yield _Choices(level, places[few], softmax[few], outcome[few], own_rows)
+        for level, start in product(range(LEVELS), range(0, len(symbols), CHUNK)):
+            places = slice(start, start + CHUNK)
+            path = symbols[places].astype(np.int64) >> CHOICE_BITS * (LEVELS - 1 - level)
+            if not (is_open := self._is_open[level].take(path >> CHOICE_BITS)).all():
+                kept = np.flatnonzero(is_open)
+                places, path = start + kept, path.take(kept)
+
+            used = {number: kind for number, kind in enumerate(TEMPLATES) if level in kind.levels}
+            contexts = np.empty((len(used), len(path)), np.int64)
+            for context, (source, (nearest, *further), _) in zip(contexts, used.values()):
+                context[:] = earlier[source][nearest][places]
+                for distance in further:
+                    context[:] = context << 32 | earlier[source][distance][places]
+            softmax, outcome = path >> CHOICE_BITS, path & WIDTH - 1
+            rows = feature_rows(contexts, level, softmax)
+            yield _Choices(level, places, softmax, outcome, dict(zip(used, rows)))
 
 
 def feature_rows(contexts: np.ndarray, level: int, softmax: np.ndarray) -> np.ndarray:
     """The row of weights that each context has for a softmax of a level."""
-    hashes = (contexts * (SYMBOLS + 1) + (softmax * LEVELS + level)).view(np.uint64) * GOLDEN
-    return (hashes >> 64 - ROW_BITS).view(np.int64)
+    keys = contexts * (SYMBOLS + 1)
+    keys += softmax * LEVELS + level
+    hashes = keys.view(np.uint64)
+    hashes *= GOLDEN
+    hashes >>= 64 - ROW_BITS
+    return hashes.view(np.int64)
 
 
 def gradient_step(weights: np.ndarray, counts: np.ndarray, rate: float) -> np.ndarray:

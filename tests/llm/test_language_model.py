@@ -41,6 +41,31 @@ def test_probabilities_add_up_to_one_and_tallies_estimate_their_gradient():
     assert np.log(10) * (above - below) / 2 == pytest.approx(slope, rel=0.003)
 
 
+def test_one_level_is_finished_before_the_weights_of_the_next_are_fetched():
+    predictor = maxent.Predictor(np.ones(maxent.WEIGHTS_SHAPE, np.float32), np.ones(maxent.SYMBOLS))
+    symbols = np.arange(3 * maxent.CHUNK)
+    levels = [found.level for found in predictor._choices(symbols, np.array([len(symbols)]), None)]
+    assert levels == sorted(levels)
+    assert set(levels) == set(range(maxent.LEVELS))
+
+
+def test_an_untrained_model_draws_the_same_without_fetching_weights():
+    chance = np.random.default_rng(0)
+    prior, lengths = chance.integers(0, 3, maxent.SYMBOLS).astype(float), np.arange(1, 200)
+    symbols = chance.choice(np.flatnonzero(prior), lengths.sum())
+    # A weight this small still has a factor of exactly 1.
+    untrained, neutral = (
+        maxent.Predictor(np.full(maxent.WEIGHTS_SHAPE, weight, np.float32), prior)
+        for weight in (0, 1e-20)
+    )
+    del untrained._factors
+    counts = np.zeros((2, 2, *maxent.WEIGHTS_SHAPE), np.uint32)
+    for predictor, own in zip((untrained, neutral), counts):
+        predictor.tally(symbols, lengths, own)
+    assert counts[0, 1].any()
+    assert np.array_equal(*counts)
+
+
 def test_context_helps_on_unseen_texts_however_training_is_partitioned(spark):
     training = documents(spark, {seed: with_skips(seed) for seed in range(300)})
     model = LanguageModel.fit(training)

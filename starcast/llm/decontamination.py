@@ -19,8 +19,13 @@ from starcast.sources.workspace import Scratch, write_table
 
 PASSAGE_WORDS = 10
 
-# A word is a stretch of ASCII letters, ASCII digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a stretch of ASCII letters, ASCII digits and characters beyond ASCII. The others are
+# listed one by one, as Java looks single characters up in one table but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
+
+# The term that follows the last word of each text. No word is empty, so no phrase has it.
+END = ""
 
 POSTINGS = "term string, doc_id long, position int"
 
@@ -42,11 +47,13 @@ class PositionalIndex:
 
         An index that is `only_for` some phrases leaves out the words that none of them has.
         """
-        words = texts(docs).select("doc_id", F.posexplode(_words("text")).alias("position", "word"))
+        ended = F.array_append(_words("text"), END)
+        words = texts(docs).select("doc_id", F.posexplode(ended).alias("position", "word"))
         postings = words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
         if only_for is not None:
-            needed = only_for.select(F.explode(_terms("phrase")).alias("term")).distinct()
-            postings = having(postings, needed)
+            needed = only_for.select(F.explode(_terms("phrase")).alias("term"))
+            end = docs.sparkSession.range(1).select(F.lit(END))
+            postings = having(postings, needed.union(end).distinct())
         # Any order of the terms will do, and Spark sorts by a single number without comparing rows.
         postings = postings.sortWithinPartitions(F.hash("term"))
         return cls(write_table(postings, path, compression="zstd") if path else stored(postings))
@@ -56,6 +63,11 @@ class PositionalIndex:
         """An index that `build` wrote, to be searched for further benchmarks."""
         return cls(spark.read.schema(POSTINGS).parquet(path))
 
+    def lengths(self) -> DataFrame:
+        """`(doc_id, n_words)` for every document, counting the words that were left out too."""
+        ends = self.postings.where(F.col("term") == END)
+        return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
+
     def search(self, phrases: DataFrame, slack: int = 0) -> DataFrame:
         """`(phrase, doc_id, start, end)` for every occurrence of each distinct `phrase`.
 
@@ -119,12 +131,12 @@ def contamination(
     """
     with Scratch() as scratch:
         sought = passages(benchmark, words)
-        matches = PositionalIndex.build(docs, only_for=sought).search(sought, slack)
+        index = PositionalIndex.build(docs, only_for=sought)
+        matches = index.search(sought, slack)
 
         cited = lookup(matches.select("doc_id", "phrase").distinct(), sought, ["phrase"])
         items = cited.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-        n_words = F.size(_words("text")).cast("long").alias("n_words")
-        report = texts(docs).select("doc_id", n_words)
+        report = index.lengths()
         for part in (_merge_spans(matches), items):
             report = report.join(part, "doc_id", "left")
         lists = {name: F.coalesce(name, F.array()) for name in ("spans", "items")}

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from starcast.llm.decontamination import PositionalIndex, contamination
 from tests.llm import brute_force
 from tests.llm.samples import LONG, ODD_TEXTS, by_id, documents, untidy
@@ -49,6 +51,20 @@ def test_a_saved_index_finds_phrases_exactly_or_nearby(spark, tmp_path):
     assert sorted(row[1:] for row in nearby) == [(0, 1, 5), (1, 0, 5)]
 
 
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    texts = {1: "a rare old bird", 2: "?!", 3: "x".join(map(chr, range(300)))}
+    docs = documents(spark, texts).withColumn("text", counted("text"))
+    assert_equals_brute_force(spark, docs, texts, [(1, "Rare old")])
+    assert reads.value == len(texts)
+
+
 def test_empty_tables(spark):
     assert_equals_brute_force(spark, documents(spark, {}), {}, [(1, "word")])
     assert_equals_brute_force(spark, documents(spark, {1: "word"}), {1: "word"}, [])

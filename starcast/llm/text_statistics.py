@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+BREAK = r"[\t\n\x0B\f\r]"
 SYMBOL = r"[#*$%&|<>]"
 
 WINDOW_WORDS = 3
@@ -27,6 +28,8 @@ def with_statistics(rows: DataFrame) -> DataFrame:
     `family` is a min-hash of the windows, which copies share, and near copies mostly do.
     """
     words = F.col("_words")
+    # Splitting at blanks takes no regular expression, and so no match for every word.
+    split = F.array_remove(F.split(F.regexp_replace("text", BREAK, " "), " "), "")
     lines = F.filter(F.split("text", r"\n"), lambda line: line.rlike(WORD))
 
     def key(_: Column, place: Column) -> Column:
@@ -41,6 +44,7 @@ def with_statistics(rows: DataFrame) -> DataFrame:
     # Hashes only narrow the search. Windows count as equal by their words.
     first_words = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
     suspects = _like_a_neighbor("_keys", lambda key: F.shiftright(key, _PLACE_BITS))
+    suspects = F.array_distinct(suspects)
     repeated = _like_a_neighbor("_suspects", lambda suspect: suspect["words"])["place"]
     covered = F.transform(repeated, lambda place: F.sequence(place, place + WINDOW_WORDS - 1))
     counts = [
@@ -51,7 +55,7 @@ def with_statistics(rows: DataFrame) -> DataFrame:
         F.size(F.array_distinct(F.flatten(covered))),
     ]
     return (
-        rows.withColumns({"_words": F.regexp_extract_all("text", F.lit(WORD), 0), "_lines": lines})
+        rows.withColumns({"_words": split, "_lines": lines})
         .withColumn("_keys", F.sort_array(F.transform(first_words, key)))
         .withColumn("_suspects", F.sort_array(F.transform(suspects, window)))
         .withColumns({name: count.cast("long") for name, count in zip(STATISTICS, counts)})
@@ -61,10 +65,10 @@ def with_statistics(rows: DataFrame) -> DataFrame:
 
 
 def _like_a_neighbor(ordered: str, trait: Callable[[Column], Column]) -> Column:
-    """The elements of an array column that share a trait with the element before or after."""
+    """The elements of an array column, once for each neighbour with which they share a trait."""
 
-    def is_alike(element: Column, place: Column) -> Column:
-        before, after = (trait(F.get(ordered, place + step)) for step in (-1, 1))
-        return (trait(element) == before) | (trait(element) == after)
+    def is_like_the_next(place: Column) -> Column:
+        return trait(F.get(ordered, place - 1)) == trait(F.get(ordered, place))
 
-    return F.filter(ordered, is_alike)
+    firsts = F.filter(F.sequence(F.lit(1), F.size(ordered)), is_like_the_next)
+    return F.flatten(F.transform(firsts, lambda first: F.slice(ordered, first, 2)))

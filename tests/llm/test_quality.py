@@ -47,6 +47,18 @@ def test_windows_whose_hashes_agree_are_not_repeats(spark):
     assert with_statistics(documents(spark, {1: text})).select("n_repeat_words").first()[0] == 0
 
 
+def test_texts_are_read_once_for_their_counts_and_once_for_their_terms(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    rows = by_id(judge_quality(corpus(spark, []).withColumn("text", counted("text"))))
+    assert reads.value == 2 * len(rows) == 120
+
+
 def test_distance_equals_its_definition(spark):
     pairs = [([1.0, 0.0], [0.0, 1.0]), ([0.3, 0.7], [0.3, 0.7]), ([0.5, 0.5, 0], [0.1, 0.9, 0])]
     rows = frame(spark, pairs, "p array<double>, q array<double>")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +172,21 @@ def test_numbers_beyond_an_int_meet_like_any_others(matrix):
     pairs = pairs.withColumns({end: F.col(end) - 2**31 + 30 for end in "ab"})
     found = decode_pairs(pairs, matrix.index, USER, "a", "b").collect()
     assert_same_rows(found, as_rows(exact_weights(TRIPLES)))
+
+
+def test_a_list_holds_one_number_for_an_entity_and_its_stars(matrix, capsys):
+    overlap.pair_moments(matrix.cells, USER).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\n(.*)", capsys.readouterr().out)
+    (dealt,) = [columns for columns, way in exchanges if "hashpartitioning(home#" in way]
+    assert set(re.findall(r"(\w+)#", dealt)) == {"home", "b", "key", "y", "a", "anchor"}
+
+
+@pytest.mark.parametrize("beyond", [0, 1], ids=["the last that fits", "the first that does not"])
+def test_the_greatest_numbers_that_fit_beside_their_stars_meet_like_any_others(matrix, beyond):
+    codes = len({stars for *_, stars in TRIPLES}) + 1
+    shift = 2**31 // codes**2 - len(rated_by_user(TRIPLES)) + beyond
+    shifted = matrix.cells.withColumn(USER.idx, F.col(USER.idx) + shift)
+    pairs = weigh(overlap.pair_moments(shifted, USER, tile_side=40))
+    pairs = pairs.withColumns({end: F.col(end) - shift for end in "ab"})
+    found = decode_pairs(pairs, matrix.index, USER, "a", "b").collect()
+    assert_same_rows(found, as_rows(exact_weights(TRIPLES)))

@@ -190,3 +190,9 @@ def test_the_greatest_numbers_that_fit_beside_their_stars_meet_like_any_others(m
     pairs = pairs.withColumns({end: F.col(end) - shift for end in "ab"})
     found = decode_pairs(pairs, matrix.index, USER, "a", "b").collect()
     assert_same_rows(found, as_rows(exact_weights(TRIPLES)))
+
+
+def test_entries_are_shuffled_once_to_be_listed_when_no_key_needs_tiles(matrix, monkeypatch):
+    monkeypatch.setattr(overlap, "MAX_ORDINARY_KEYS", 1000)
+    plan = final_plan(overlap.pair_moments(matrix.cells, USER))
+    assert plan.count("Exchange hashpartitioning(key#") == 1

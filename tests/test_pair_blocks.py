@@ -1,9 +1,12 @@
 """Pairs get their ids where they lie, and no pair is shuffled with an id."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starcast import ITEM, USER, RatingMatrix
 from starcast.operators import pair_blocks, parcels
@@ -80,3 +83,21 @@ def test_a_task_gathers_a_bounded_number_of_rows_for_its_parcels(monkeypatch):
     monkeypatch.setattr(parcels, "GATHERED_ROWS", 5)
     batches = [pa.record_batch({"block": [0, 1, 2]})] * 5
     assert [len(rows) for rows in parcels._gather(iter(batches))] == [6, 6, 3]
+
+
+def test_pairs_wait_for_their_blocks_in_little_space(spark, monkeypatch):
+    arrange, sizes = pair_blocks._arrange, []
+
+    def measuring(stored):
+        sizes.extend(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles())
+        return arrange(stored)
+
+    monkeypatch.setattr(pair_blocks, "_arrange", measuring)
+    mixed = spark.range(100_000, numPartitions=1).sortWithinPartitions(F.hash("id"))
+    pairs = mixed.selectExpr(
+        "id div 2500 * 50 + id % 50 AS a", "id div 50 AS b", "id div 2500 AS via"
+    )
+    ids = spark.range(2000).selectExpr("'user' AS axis", "id AS idx", "string(id) AS id")
+    named = pair_blocks.attach_in_blocks(pairs, ids, {"a": USER, "b": USER}, "id")
+    assert named.distinct().count() == 100_000
+    assert 0 < sum(sizes) < 100_000
